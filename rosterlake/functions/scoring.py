@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 StarterMatch = Literal["exact", "substring"]
 
 _TEAM_POINTS = "decimal(16,2)"
+_USUAL_SLOTS = 10
 
 
 def starter_flag(player_id: Column, starters: Column, match: StarterMatch = "exact") -> Column:
@@ -41,6 +42,22 @@ def sum_points(points: Column) -> Column:
     )
 
 
+def starter_total(match: StarterMatch = "exact") -> Column:
+    """The exact points of a line-up's `starters`, which must be distinct; null if none is rostered.
+
+    This runs on every row of the largest table. Spark interprets lambdas but compiles plain
+    expressions, so the usual slots are spelled out, and only a longer line-up takes the general way.
+    """
+    started = F.map_values(started_players(match))
+    general = F.when(F.size(started) > 0, sum_points(started))
+    if match != "exact":
+        return general
+    slots = [f"players_points[get(starters, {slot})]" for slot in range(_USUAL_SLOTS)]
+    is_usual = F.expr(f"size(starters) <= {_USUAL_SLOTS} AND {slots[0]} IS NOT NULL")
+    usual = F.expr(" + ".join(f"coalesce({points}, 0.00)" for points in slots))
+    return F.when(is_usual, usual.cast(_TEAM_POINTS)).otherwise(general)
+
+
 def root_margin() -> Column:
     """By how many points the root side of a game row leads."""
     return F.col("points_root") - F.col("points_challenger")

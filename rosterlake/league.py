@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.scoring import StarterMatch
-from rosterlake.operators import lineups, membership, players, transactions
+from rosterlake.operators import lineups, membership, players, top_scores, transactions
 from rosterlake.operators.fetches import latest_fetch
 from rosterlake.operators.keys import ENTRY, TRANSACTION
+from rosterlake.session import materialize
 from rosterlake.sources.feeds import Feeds
 from rosterlake.sources.warehouse import Warehouse
 
@@ -99,13 +100,19 @@ class LeagueTables:
 
     def scores_of(self, entries: DataFrame) -> DataFrame:
         """`scores` as they are for one chosen version of each entry in `scored_fetches`."""
-        return lineups.team_week_scores(lineups.with_owner(entries, self.teams))
+        owned = lineups.with_owner(entries, self.teams.hint("shuffle_hash"))
+        return lineups.team_week_scores(owned)
 
     @cached_property
     def games(self) -> DataFrame:
         """One row per side of each game."""
         return lineups.pair_opponents(self.scores)
 
+    @cached_property
+    def contenders(self) -> DataFrame:
+        """The teams that may have a week's top score. These few rows are computed once."""
+        return materialize(top_scores.contenders(self.games))
+
     @cached_property
     def transactions(self) -> DataFrame:
         """The current version of each transaction in a horizon week, with its whole payload."""

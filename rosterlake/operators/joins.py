@@ -1,4 +1,4 @@
-"""Join and union shapes that recur throughout the library."""
+"""Join, union and shuffle shapes that recur throughout the library."""
 
 from __future__ import annotations
 
@@ -20,6 +20,14 @@ def splittable(summary: DataFrame) -> DataFrame:
     return summary.hint("rebalance")
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle compact rows over all partitions before they are multiplied into much more work.
+
+    Adaptive execution sizes tasks by the bytes they read, and would give such rows to too few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def join_zero_fill(rows: DataFrame, amounts: DataFrame, key: Sequence[str]) -> DataFrame:
     """Left-join per-key amounts; rows without a match get 0 for each of them."""
     filled = {name: or_zero(name) for name in amounts.columns if name not in key}

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import total
-from rosterlake.functions.scoring import StarterMatch, started_players, starter_flag, sum_points
+from rosterlake.functions.scoring import StarterMatch, starter_flag, starter_total
 from rosterlake.operators.keys import ENTRY, GAME, TEAM
 from rosterlake.operators.membership import USER_COLUMNS, in_horizon, per_horizon_week
 
@@ -64,11 +66,10 @@ def score_lineups(matchups: DataFrame, starter_match: StarterMatch = "exact") ->
 
     Summing within the row leaves a few numbers to shuffle instead of a row per player.
     """
-    started = F.col("started")
     return (
-        matchups.withColumn("started", F.map_values(started_players(starter_match)))
-        .withColumn("points", F.when(F.size(started) > 0, sum_points(started)))
-        .drop("starters", "players_points", "started")
+        matchups.withColumn("starters", F.array_distinct("starters"))
+        .withColumn("points", starter_total(starter_match))
+        .drop("starters", "players_points")
     )
 
 
@@ -92,11 +93,15 @@ def lineups_from_results(results: DataFrame) -> DataFrame:
     )
 
 
-def pair_opponents(scores: DataFrame) -> DataFrame:
-    """Put each team's score beside its opponent's. A game gives two rows, one from each side."""
+def pair_opponents(scores: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """Put each team's score, and any extra columns, beside its opponent's.
+
+    A game gives two rows, one from each side.
+    """
 
-    def side(suffix: str) -> list:
-        return [F.col(name).alias(f"{name}_{suffix}") for name in _SIDE_COLUMNS]
+    def side(suffix: str) -> list[Column]:
+        names = [*_SIDE_COLUMNS, *extra_columns]
+        return [F.col(name).alias(f"{name}_{suffix}") for name in names]
 
     roots = scores.select("league_id", "season", "week", "matchup_id", *side("root"))
     challengers = scores.select(*GAME, *side("challenger"))

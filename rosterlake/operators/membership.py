@@ -22,10 +22,10 @@ def league_settings(leagues: DataFrame) -> DataFrame:
     )
 
 
-def calendar_now(season_state: DataFrame) -> DataFrame:
-    """Exactly one row: the latest season and the week being played in it, or nulls."""
-    season = season_year(F.col("season"))
-    return season_state.agg(F.max(season).alias("season"), F.max_by("week", season).alias("week"))
+def calendar_now(season_state: DataFrame) -> tuple[int | None, int | None]:
+    """The latest season and the week being played in it, if the state names any."""
+    dated = season_state.select(season_year(F.col("season")).alias("season"), "week")
+    return tuple(dated.orderBy(F.desc("season")).first() or (None, None))
 
 
 def with_end_week(settings: DataFrame, season_state: DataFrame) -> DataFrame:
@@ -33,11 +33,9 @@ def with_end_week(settings: DataFrame, season_state: DataFrame) -> DataFrame:
 
     A past season is loaded up to its playoffs, and any other up to the week being played.
     """
-    now = calendar_now(season_state).first()
-    this_season = F.lit(now.season).cast("int")
-    end_week = F.when(F.col("season") < this_season, F.col("playoff_week_start")).when(
-        F.col("season") >= this_season, F.lit(now.week).cast("int")
-    )
+    this_season, this_week = (F.lit(value).cast("int") for value in calendar_now(season_state))
+    is_past = F.col("season") < this_season
+    end_week = F.when(is_past, F.col("playoff_week_start")).when(~is_past, this_week)
     return settings.withColumn("end_week", end_week).where(F.col("end_week") > 1)
 
 

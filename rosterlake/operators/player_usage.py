@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import or_zero, ratio, total, total_where
-from rosterlake.functions.scoring import started_players, sum_points
+from rosterlake.functions.scoring import sum_points
 from rosterlake.operators.joins import splittable, union_batches
 from rosterlake.operators.keys import ENTRY, ROSTER_SPOT, TEAM
 from rosterlake.operators.lineups import player_results, starts
@@ -130,7 +130,7 @@ def starter_pairs(lineups: DataFrame, one_in: int = 200, at_least: int = 2) -> D
     leaves at most `one_in` players per starting slot, which bounds both the list kept per season
     and the number of distinct pairs that each task counts before the shuffle.
     """
-    started = F.sort_array(F.map_keys(started_players()))
+    started = F.sort_array(F.array_intersect(F.map_keys("players_points"), "starters"))
     baskets = materialize(lineups.select("season", started.alias("players")))
     sizes = baskets.groupBy("season").agg(F.count_if(F.size("players") > 0).alias("lineups"))
 

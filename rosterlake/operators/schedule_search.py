@@ -25,7 +25,7 @@ from rosterlake.operators.drafts import (
     with_label,
 )
 from rosterlake.operators.fixtures import games_from_rounds, seat_teams
-from rosterlake.operators.joins import splittable
+from rosterlake.operators.joins import splittable, spread
 from rosterlake.session import materialize
 
 
@@ -108,9 +108,10 @@ def _try_seatings(wishes: DataFrame, seed: int, policy: SchedulePolicy, attempts
     seats, draw = F.col("seats"), _draw(seed)
     shifts = F.greatest(seats - 1 - policy.quick_rematch_gap, F.lit(1))
     placed = (
-        wishes.withColumn("attempt", F.explode(F.sequence(F.lit(0), F.lit(attempts - 1))))
-        .repartition("league_id", "attempt", "seat_a")
-        .withColumns({name: shuffled_seat(F.col(name), seats, draw) for name in ("seat_a", "seat_b")})
+        spread(wishes, "league_id", "seat_a", "seat_b")
+        .withColumn("attempt", F.explode(F.sequence(F.lit(0), F.lit(attempts - 1))))
+        .withColumn("seat_a", shuffled_seat(F.col("seat_a"), seats, draw))
+        .withColumn("seat_b", shuffled_seat(F.col("seat_b"), seats, draw))
         .withColumn("shift", F.pmod(draw, shifts))
         .withColumn("round", meeting_round(F.col("seat_a"), F.col("seat_b"), seats))
         .withColumn("place", _place_in_cycle(F.col("week")))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import or_zero
+from rosterlake.operators.joins import spread
 from rosterlake.operators.keys import TEAM
 from rosterlake.session import materialize
 
@@ -46,7 +47,8 @@ def similar_rosters(lineups: DataFrame, orderings: int = 32) -> DataFrame:
 def _candidates(rosters: DataFrame, orderings: int) -> DataFrame:
     """Neighbours are sought within even slices of the sort, which also cut through equal rosters."""
     hashes = F.transform("ids", lambda player: F.hash("ordering", player))
-    signed = rosters.withColumn("ordering", F.explode(F.lit(list(range(orderings))))).select(
+    repeated = spread(rosters, *TEAM).withColumn("ordering", F.explode(F.lit([*range(orderings)])))
+    signed = repeated.select(
         *TEAM,
         "season",
         "ordering",

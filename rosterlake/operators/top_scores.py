@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import Amount, money
@@ -16,12 +16,23 @@ Scope = Literal["league", "season"]
 
 _CONTESTS = {"league": LEAGUE_WEEK, "season": ["season", "week"]}
 _CONTENDER = ["league_id", "season", "week", "roster_id", "user_id", "username", "points"]
+_ROSTERS_PER_HEAT = 4096
 
 
-def top_scorers(games: DataFrame, scope: Scope = "league") -> DataFrame:
+def contenders(games: DataFrame) -> DataFrame:
+    """The teams that lead their heat of a league week, and so may have its top score.
+
+    A heat is a bounded range of roster ids. Most leagues are one heat, and a huge one is many.
+    """
+    heat = F.floor(F.col("roster_id") / _ROSTERS_PER_HEAT)
+    ranking = Window.partitionBy(*LEAGUE_WEEK, heat).orderBy(F.desc("points"))
+    ranked = root_side(games).withColumn("rank", F.rank().over(ranking))
+    return ranked.where(F.col("rank") == 1).select(_CONTENDER)
+
+
+def top_scorers(contenders: DataFrame, scope: Scope = "league") -> DataFrame:
     """The teams with the week's greatest score in their league, or in all leagues of the season."""
     contest = _CONTESTS[scope]
-    contenders = root_side(games).select(_CONTENDER)
     best = contenders.groupBy(contest).agg(F.max("points").alias("points"))
     return contenders.join(best, [*contest, "points"]).select(_CONTENDER).distinct()
 
@@ -54,9 +65,10 @@ def high_scores(games: DataFrame) -> DataFrame:
     )
 
 
-def weekly_winners(games: DataFrame, scope: Scope = "league") -> DataFrame:
+def weekly_winners(contenders: DataFrame, scope: Scope = "league") -> DataFrame:
     """One row per league week and manager who won it, however many of their rosters did."""
-    return top_scorers(games, scope).select("season", *LEAGUE_WEEK, "user_id", "points").distinct()
+    leaders = top_scorers(contenders, scope)
+    return leaders.select("season", *LEAGUE_WEEK, "user_id", "points").distinct()
 
 
 def wins_by_league(winners: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from rosterlake.operators.top_scores import weekly_winners, wins_by_league, wins
 
 def compare_scenarios(tables: LeagueTables, rules: PrizeRules = PrizeRules()) -> DataFrame:
     """`scenario_comparison` in exact decimals, for tables that are already open."""
-    wins = wins_by_user(weekly_winners(tables.games))
+    wins = wins_by_user(weekly_winners(tables.contenders))
     return payouts.scenario_comparison(*_accounts(tables), wins, rules)
 
 
 def value_placements(tables: LeagueTables, rules: PrizeRules = PrizeRules()) -> DataFrame:
     """`weekly_value_by_placement` in exact decimals, for tables that are already open."""
-    wins = wins_by_league(weekly_winners(tables.games))
+    wins = wins_by_league(weekly_winners(tables.contenders))
     return payouts.weekly_value_by_placement(wins, tables.feeds["standings"], rules)
 
 
@@ -75,7 +75,7 @@ def profit_weekly_bonus(
 ) -> DataFrame:
     """Each manager's profit had a higher buy-in also paid for each week's top score."""
     tables = LeagueTables.open(spark, data_dir)
-    wins = wins_by_user(weekly_winners(tables.games))
+    wins = wins_by_user(weekly_winners(tables.contenders))
     return _worst_first(payouts.weekly_bonus_profit(*_accounts(tables), wins, rules))
 
 
@@ -113,5 +113,5 @@ def scenario_pot_balance(
 ) -> DataFrame:
     """Whether each finished league's higher buy-ins would have covered each prize list."""
     tables = LeagueTables.open(spark, data_dir)
-    wins, feeds = wins_by_league(weekly_winners(tables.games)), tables.feeds
+    wins, feeds = wins_by_league(weekly_winners(tables.contenders)), tables.feeds
     return as_report(payouts.pot_balance(wins, feeds["standings"], feeds["payouts"], rules))

@@ -53,7 +53,7 @@ def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest-scoring teams of every league week, ties included."""
-    leaders = top_scores.top_scorers(LeagueTables.open(spark, data_dir).games)
+    leaders = top_scores.top_scorers(LeagueTables.open(spark, data_dir).contenders)
     return as_report(top_scores.with_leader_counts(leaders))
 
 
@@ -64,13 +64,13 @@ def weekly_high_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_wins(spark: SparkSession, data_dir: str, scope: Scope = "league") -> DataFrame:
     """How many weeks each manager has topped."""
-    games = LeagueTables.open(spark, data_dir).games
-    return top_scores.wins_by_user(top_scores.weekly_winners(games, scope))
+    winners = top_scores.weekly_winners(LeagueTables.open(spark, data_dir).contenders, scope)
+    return top_scores.wins_by_user(winners)
 
 
 def weekly_wins_by_league(spark: SparkSession, data_dir: str, scope: Scope = "league") -> DataFrame:
     """How many weeks each manager has topped in each league, and over their career."""
-    winners = top_scores.weekly_winners(LeagueTables.open(spark, data_dir).games, scope)
+    winners = top_scores.weekly_winners(LeagueTables.open(spark, data_dir).contenders, scope)
     return top_scores.with_career_wins(top_scores.wins_by_league(winners))
 
 

@@ -12,10 +12,10 @@ _USES = "-- uses:"
 
 
 class Statements:
-    """The relations defined under this package and under any further folders."""
+    """The relations defined anywhere in the library, and under any further folders."""
 
     def __init__(self, *folders: Path):
-        roots = (Path(__file__).parent, *folders)
+        roots = (Path(__file__).parents[1], *folders)
         self._files = {file.stem: file for root in roots for file in root.rglob("*.sql")}
 
     def __contains__(self, name: str) -> bool:

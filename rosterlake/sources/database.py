@@ -31,11 +31,13 @@ class Database:
         self._options = {**_DEFAULT_OPTIONS, **options}
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
-        """The database that the session's `spark.rosterlake.jdbc.*` settings describe."""
+    def from_settings(
+        cls, spark: SparkSession, settings: Mapping[str, str] | None = None
+    ) -> Database:
+        """The database described by `spark.rosterlake.jdbc.*`: in `settings`, or in the session."""
         options = {
             key.removeprefix(SETTINGS_PREFIX): value
-            for key, value in spark.conf.getAll.items()
+            for key, value in (spark.conf.getAll if settings is None else settings).items()
             if key.startswith(SETTINGS_PREFIX)
         }
         return cls(spark, options)

@@ -21,12 +21,15 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, statement: str, data_dir: str, may_be_empty: bool = False
+) -> None:
     """Same columns, types and rows, in any order. Doubles may differ in their last digits."""
     actual, expected = _plain(result.toArrow()), _plain(run_sql(statement, data_dir))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
+    assert actual.num_rows > 0 or may_be_empty
     order = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     keys = [(field.name, "ascending") for field in order]
     actual, expected = actual.sort_by(keys), expected.sort_by(keys)
