@@ -2,36 +2,21 @@
 
 from __future__ import annotations
 
-from typing import Literal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-StarterMatch = Literal["exact", "substring"]
-
 _TEAM_POINTS = "decimal(16,2)"
 _USUAL_SLOTS = 10
 
 
-def starter_flag(player_id: Column, starters: Column, match: StarterMatch = "exact") -> Column:
-    """Whether a player is among the starters; never null.
-
-    `substring` also accepts an id that is only part of a starter's id. It miscounts, and is meant
-    for reproducing history that was recorded by that rule.
-    """
-    if match == "exact":
-        found = F.array_contains(starters, player_id)
-    elif match == "substring":
-        found = F.exists(starters, lambda starter: starter.contains(player_id))
-    else:
-        raise ValueError(f"unknown starter match: {match!r}")
-    return F.coalesce(found, F.lit(False))
+def starter_flag(player_id: Column) -> Column:
+    """Whether a player is one of the row's `starters`; never null."""
+    return F.coalesce(F.array_contains("starters", player_id), F.lit(False))
 
 
-def started_players(match: StarterMatch = "exact") -> Column:
+def started_players() -> Column:
     """The part of a line-up's `players_points` that belongs to its `starters`."""
-    starters = F.col("starters")
-    return F.map_filter("players_points", lambda player, _: starter_flag(player, starters, match))
+    return F.map_filter("players_points", lambda player, _: starter_flag(player))
 
 
 def sum_points(points: Column) -> Column:
@@ -42,16 +27,14 @@ def sum_points(points: Column) -> Column:
     )
 
 
-def starter_total(match: StarterMatch = "exact") -> Column:
+def starter_total() -> Column:
     """The exact points of a line-up's `starters`, which must be distinct; null if none is rostered.
 
     This runs on every row of the largest table. Spark interprets lambdas but compiles plain
-    expressions, so the usual slots are spelled out, and only a longer line-up takes the general way.
+    expressions, so the usual slots are spelled out, and only odd line-ups take the general way.
     """
-    started = F.map_values(started_players(match))
+    started = F.map_values(started_players())
     general = F.when(F.size(started) > 0, sum_points(started))
-    if match != "exact":
-        return general
     slots = [f"players_points[get(starters, {slot})]" for slot in range(_USUAL_SLOTS)]
     is_usual = F.expr(f"size(starters) <= {_USUAL_SLOTS} AND {slots[0]} IS NOT NULL")
     usual = F.expr(" + ".join(f"coalesce({points}, 0.00)" for points in slots))

@@ -4,8 +4,8 @@ WITH snapshots AS (
     FROM (SELECT DISTINCT fetched_at FROM player_docs)
 ), runs AS (
     SELECT player_id, team, position, injury_status, min(fetched_at) AS began, max(number) AS last
-    FROM (SELECT *, number - row_number() OVER (PARTITION BY player_id, team, position, injury_status
-                                                ORDER BY number) AS run
+    FROM (SELECT *, number - row_number() OVER (
+                     PARTITION BY player_id, team, position, injury_status ORDER BY number) AS run
           FROM catalog_entries JOIN snapshots USING (fetched_at))
     GROUP BY player_id, team, position, injury_status, run
 )

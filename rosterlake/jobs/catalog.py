@@ -23,7 +23,7 @@ _HISTORY_WRITER = "snapshots"
 def load_catalog(
     docs: DataFrame, warehouse: Warehouse, extra_columns: Mapping[str, str] | None = None
 ) -> None:
-    """Replace `players` by the newest snapshot, and set its invalid entries aside with their text."""
+    """Replace `players` by the newest snapshot, and quarantine the text of invalid entries."""
     with cached(players.parse_entries(players.newest_snapshot(docs))) as entries:
         warehouse.replace(QUARANTINE, players.invalid_entries(entries))
         warehouse.replace(PLAYERS, players.players_table(entries, extra_columns))

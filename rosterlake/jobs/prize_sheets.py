@@ -21,7 +21,7 @@ def load_prize_sheets(landing_dir: str, warehouse: Warehouse) -> None:
 
 
 def sheet_summary(warehouse: Warehouse) -> DataFrame:
-    """Per stored sheet and year: its rows, the incomplete ones, its managers and its prize money."""
+    """Per stored sheet and year: its rows, the incomplete ones, managers and prize money."""
     cells = []
     for sheet in PRIZE_SHEETS:
         rows = warehouse.read(sheet)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.functions.scoring import StarterMatch
 from rosterlake.operators import lineups, membership, players, top_scores, transactions
 from rosterlake.operators.fetches import latest_fetch
 from rosterlake.operators.keys import ENTRY, TRANSACTION
-from rosterlake.session import materialize
+from rosterlake.session import cached, materialize
 from rosterlake.sources.feeds import Feeds
 from rosterlake.sources.warehouse import Warehouse
 
@@ -29,9 +30,8 @@ STORED_AS = {
 class LeagueTables:
     """The derived tables of any number of leagues. One `league_id` is one season of one league."""
 
-    def __init__(self, feeds: Feeds, starter_match: StarterMatch = "exact"):
+    def __init__(self, feeds: Feeds):
         self.feeds = feeds
-        self.starter_match = starter_match
 
     @staticmethod
     def open(spark: SparkSession, folder: str) -> LeagueTables:
@@ -41,9 +41,14 @@ class LeagueTables:
             return StoredTables(warehouse)
         return LeagueTables(Feeds.open(spark, folder))
 
-    def with_feeds(self, feeds: Feeds) -> LeagueTables:
-        """The same derivations over other inputs."""
-        return LeagueTables(feeds, self.starter_match)
+    @contextmanager
+    def sharing_work(self) -> Iterator[LeagueTables]:
+        """The same tables for a block that writes several: each large feed is parsed only once."""
+        shared = LeagueTables(self.feeds)
+        scored = lineups.score_lineups(shared.lineups)
+        with cached(shared.transactions), cached(shared.lineups), cached(scored):
+            shared.scores = lineups.team_week_scores(scored)
+            yield shared
 
     def rows_for(self, stored_table: str) -> DataFrame:
         """The rows that belong in a warehouse table."""
@@ -86,12 +91,12 @@ class LeagueTables:
     @cached_property
     def results(self) -> DataFrame:
         """One row per player of each line-up."""
-        return lineups.player_results(self.lineups, self.starter_match)
+        return lineups.player_results(self.lineups)
 
     @cached_property
     def scored_fetches(self) -> DataFrame:
         """The starter total of every fetched line-up, in all weeks and versions."""
-        return lineups.score_lineups(self.feeds["matchups"], self.starter_match)
+        return lineups.score_lineups(self.feeds["matchups"])
 
     @cached_property
     def scores(self) -> DataFrame:

@@ -17,7 +17,7 @@ PLAYER_IN_WEEK = ["season", "week", "player_id"]
 
 
 def player_weeks(results: DataFrame) -> DataFrame:
-    """Per player and week over all rosters: mean points, rosters, and the share that started them."""
+    """Per player and week: mean points, the rosters that held them and the share starting them."""
     return results.groupBy(PLAYER_IN_WEEK).agg(
         ratio(F.sum("points"), F.count("points")).alias("actual"),
         F.count("*").alias("rosters"),

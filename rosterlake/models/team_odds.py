@@ -18,7 +18,7 @@ from rosterlake.operators.playoffs import PlayoffField
 
 
 def game_odds(scores: DataFrame, first_week: int = 4) -> DataFrame:
-    """The root side's chance in each of the latest season's games, from both teams' earlier weeks."""
+    """The root side's chance in each of the latest season's games, from the weeks before it."""
     by_week = Window.partitionBy(TEAM).orderBy("week")
     # A score of 0 is a line-up that wasn't set, and says little about the team.
     points = F.nullifzero("points").cast("double")
@@ -40,7 +40,7 @@ def game_odds(scores: DataFrame, first_week: int = 4) -> DataFrame:
 
 
 def playoff_odds(games: DataFrame, standings: DataFrame, through_week: int = 7) -> DataFrame:
-    """Each manager's chance of the playoffs after `through_week`, for the latest recorded season."""
+    """Each manager's playoff chance after `through_week`, for the latest recorded season."""
     manager = ["league_id", "user_id"]
     records = (
         root_side(games.where(F.col("week") <= through_week))

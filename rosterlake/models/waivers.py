@@ -36,7 +36,7 @@ def claim_odds(moves: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def recommend_pickups(moves: DataFrame, results: DataFrame, places: int = 10) -> DataFrame:
-    """For the latest week with results, each league's best players that it didn't hold a week before.
+    """For the latest week with results, the best players that each league lacked a week before.
 
     Players are ranked once, by the learned chance of being picked up where they are free. A league
     then takes the first ranks that it doesn't hold, so leagues are never multiplied by players.

@@ -28,7 +28,7 @@ _PAIR = ["league_id", "mu"]
 
 @dataclass(frozen=True)
 class SchedulePolicy:
-    """The season's length, the weeks closed to marquee games, and the longest gap that is too soon."""
+    """The season's length, the weeks closed to marquee games, and the longest too-short gap."""
 
     weeks: int = SEASON_WEEKS
     forbidden_weeks: tuple[int, ...] = (1, SEASON_WEEKS)

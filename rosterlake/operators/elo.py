@@ -8,6 +8,7 @@ grows only linearly, after which the ratings are stored.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -17,7 +18,7 @@ from rosterlake.functions.amounts import or_zero
 from rosterlake.functions.scoring import root_margin
 from rosterlake.session import materialize
 
-_WEEKS_PER_PLAN = 4
+_WEEKS_PER_PLAN = 5
 
 
 @dataclass(frozen=True)
@@ -48,10 +49,11 @@ def manager_elo(
 
     # One row per week ever played: this grows with the calendar, not with the leagues.
     calendar = sorted(pairings.select("season", "week").distinct().collect())
+    play_week = _weekly_step(scale)
     for weeks in itertools.batched(calendar, _WEEKS_PER_PLAN):
         for season, week in weeks:
             this_week = schedule.where((F.col("season") == season) & (F.col("week") == week))
-            ratings = _play_week(ratings, this_week, scale)
+            ratings = play_week(ratings, this_week)
         ratings = materialize(ratings)
     return ratings.select("user_id", "games", "rating", "peak")
 
@@ -82,19 +84,25 @@ def _newcomers(pairings: DataFrame, scale: EloScale, opponents_per_shard: int) -
     )
 
 
-def _play_week(ratings: DataFrame, pairings: DataFrame, scale: EloScale) -> DataFrame:
+def _weekly_step(scale: EloScale) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """The function from the ratings before a week, and its pairings, to the ratings after it."""
+    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     # Every pairing has a mirror row, which carries the opponent's rating. An idle manager is alone.
     pair = Window.partitionBy(F.least("user_id", "opponent"), F.greatest("user_id", "opponent"))
     pair = pair.orderBy("user_id")
     opponent_rating = F.coalesce(F.lag("rating").over(pair), F.lead("rating").over(pair))
     expected = 1 / (1 + F.pow(10.0, (opponent_rating - F.col("rating")) / scale.spread))
-    rating = F.col("rating") + scale.k_factor * or_zero("surprise")
-    return (
-        ratings.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        .join(pairings, ["user_id", "shard"], "left")
-        .withColumn("surprise", F.col("score") - F.col("meetings") * expected)
-        .groupBy(ratings.columns)
-        .agg((F.sum("surprise") / F.sum("meetings")).alias("surprise"))
-        .withColumns({"rating": rating, "peak": F.greatest("peak", rating)})
-        .drop("surprise")
-    )
+    surprise = (F.col("score") - F.col("meetings") * expected).alias("surprise")
+    rating = F.max("rating") + scale.k_factor * or_zero(F.sum("surprise") / F.sum("meetings"))
+    updates = rating.alias("rating"), F.greatest(F.max("peak"), rating).alias("peak")
+
+    def play_week(ratings: DataFrame, pairings: DataFrame) -> DataFrame:
+        return (
+            ratings.select("*", shard)
+            .join(pairings, ["user_id", "shard"], "left")
+            .select("*", surprise)
+            .groupBy("user_id", "games", "shards")
+            .agg(*updates)
+        )
+
+    return play_week

@@ -1,6 +1,6 @@
 """Round-robin schedules for every league at once.
 
-A schedule has the columns `league_id, week, slot, team_a, team_b`. `team_a` is the smaller name, and
+A schedule's columns are `league_id, week, slot, team_a, team_b`. `team_a` is the smaller name, and
 `team_b` is null for a bye. Each team works out its own slot for every week, and the two teams of a
 slot then find each other in a grouping, so no league is ever gathered in one place.
 """
@@ -57,7 +57,7 @@ def round_robin(teams: DataFrame, weeks: int = SEASON_WEEKS) -> DataFrame:
 
 
 def season_schedule(teams: DataFrame, weeks: int = SEASON_WEEKS, seed: int = 0) -> DataFrame:
-    """Exactly `weeks` weeks of round robins, with the seats drawn anew for each league and cycle."""
+    """Exactly `weeks` weeks of round robins, with seats drawn anew for each league and cycle."""
     _check_weeks(weeks)
     cycle_length, start = F.col("seats") - 1, F.col("cycle_start")
     draw = F.xxhash64(F.lit(seed), "league_id", start)

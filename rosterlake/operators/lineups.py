@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import total
-from rosterlake.functions.scoring import StarterMatch, starter_flag, starter_total
+from rosterlake.functions.scoring import starter_flag, starter_total
 from rosterlake.operators.keys import ENTRY, GAME, TEAM
 from rosterlake.operators.membership import USER_COLUMNS, in_horizon, per_horizon_week
 
@@ -28,6 +28,18 @@ _OWNED_ENTRY = ["season", "league_id", "week", "user_id", "username", "roster_id
 _SIDE_COLUMNS = ["roster_id", "user_id", "username", "points"]
 
 
+def match_starters_by_substring(matchups: DataFrame) -> DataFrame:
+    """Also start every rostered player whose id is part of a starter's id.
+
+    This miscounts. It is for reproducing history that was recorded by that rule.
+    """
+
+    def within_a_starter(player: Column) -> Column:
+        return F.exists("starters", lambda starter: starter.contains(player))
+
+    return matchups.withColumn("starters", F.filter(F.map_keys("players_points"), within_a_starter))
+
+
 def with_owner(entries: DataFrame, teams: DataFrame) -> DataFrame:
     """Keep the entries of owned rosters in horizon weeks, and add the owner and the season."""
     owners = teams.select(*USER_COLUMNS, "end_week")
@@ -50,25 +62,24 @@ def explode_player_points(lineups: DataFrame) -> DataFrame:
     return lineups.select("*", players).drop("players_points")
 
 
-def player_results(lineups: DataFrame, starter_match: StarterMatch = "exact") -> DataFrame:
+def player_results(lineups: DataFrame) -> DataFrame:
     """Every rostered player's points in every owned line-up, and whether they started."""
-    is_starter = starter_flag(F.col("player_id"), F.col("starters"), starter_match)
     players = explode_player_points(lineups)
-    return players.withColumn("is_starter", is_starter).select(RESULT_COLUMNS)
+    return players.withColumn("is_starter", starter_flag(F.col("player_id"))).select(RESULT_COLUMNS)
 
 
 def starts(results: DataFrame) -> DataFrame:
     return results.where(F.col("is_starter"))
 
 
-def score_lineups(matchups: DataFrame, starter_match: StarterMatch = "exact") -> DataFrame:
+def score_lineups(matchups: DataFrame) -> DataFrame:
     """Replace each line-up's players by its starters' `points`: null if no starter is rostered.
 
     Summing within the row leaves a few numbers to shuffle instead of a row per player.
     """
     return (
         matchups.withColumn("starters", F.array_distinct("starters"))
-        .withColumn("points", starter_total(starter_match))
+        .withColumn("points", starter_total())
         .drop("starters", "players_points")
     )
 
@@ -106,7 +117,7 @@ def pair_opponents(scores: DataFrame, extra_columns: Sequence[str] = ()) -> Data
     roots = scores.select("league_id", "season", "week", "matchup_id", *side("root"))
     challengers = scores.select(*GAME, *side("challenger"))
     return (
-        roots.join(challengers, GAME)
+        roots.join(challengers.hint("merge"), GAME)
         .where(F.col("roster_id_root") != F.col("roster_id_challenger"))
         .select(*roots.columns, *challengers.columns[len(GAME) :])
     )
@@ -114,7 +125,8 @@ def pair_opponents(scores: DataFrame, extra_columns: Sequence[str] = ()) -> Data
 
 def root_side(games: DataFrame) -> DataFrame:
     """Game rows with the root side's columns under their plain names."""
-    return games.withColumns({name: F.col(f"{name}_root") for name in _SIDE_COLUMNS})
+    own = [name for name in games.columns if name.endswith("_root")]
+    return games.withColumns({name.removesuffix("_root"): F.col(name) for name in own})
 
 
 def once_per_game(games: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import ratio
 from rosterlake.functions.text import season_year
+from rosterlake.operators.joins import splittable
+from rosterlake.session import materialize
 
 USER_COLUMNS = ["league_id", "season", "user_id", "username", "roster_id"]
 
@@ -86,3 +88,24 @@ def manager_retention(members: DataFrame) -> DataFrame:
         "returned",
         ratio(F.col("active"), size).alias("retention"),
     )
+
+
+def name_history(members: DataFrame) -> DataFrame:
+    """Every name that each manager has gone by, and when.
+
+    Careers are kept by name, so a manager with several `names` has theirs split, and a name with
+    several `bearers` mixes theirs.
+    """
+    used = materialize(
+        members.dropna(subset="username")
+        .groupBy("user_id", "username")
+        .agg(
+            F.min("season").alias("first_season"),
+            F.max("season").alias("last_season"),
+            F.count("*").alias("leagues"),
+        )
+    )
+    counted = used
+    for key, count in (("user_id", "names"), ("username", "bearers")):
+        counted = counted.join(splittable(used.groupBy(key).agg(F.count("*").alias(count))), key)
+    return counted.select(*used.columns, "names", "bearers")

@@ -18,10 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     The result has the columns `node` and `component`, which is some node of the component. A node
     that is only linked to itself doesn't appear.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass, every node merges
-    into whichever of itself and its neighbours hashes lowest. The graph shrinks by a constant factor
-    in expectation, so even a long chain takes a logarithmic number of passes, and no step gathers a
-    component or a node's neighbours.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass, every node
+    merges into whichever of itself and its neighbours hashes lowest. The graph shrinks by a
+    constant factor in expectation, so even a long chain takes a logarithmic number of passes, and
+    no step gathers a component or a node's neighbours.
     """
     links = materialize(_distinct_links(links))
     merges = []

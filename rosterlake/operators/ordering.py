@@ -2,7 +2,7 @@
 
 A window moves each group into one task, which fails for a league or an account that holds a large
 share of the data. Here rows are range-partitioned into even slices instead, so a large group spans
-many of them. Windows run within a slice, and are then corrected by what the group has in the others.
+many of them. Windows run within a slice, and are corrected by what the group has in the others.
 
 `order` must tell the rows of a group apart, or their numbering is arbitrary.
 """

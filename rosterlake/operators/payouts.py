@@ -88,7 +88,9 @@ def payout_schedule(payouts: DataFrame) -> DataFrame:
     )
 
 
-def with_proposed_prizes(placements: DataFrame, payouts: DataFrame, how: str = "inner") -> DataFrame:
+def with_proposed_prizes(
+    placements: DataFrame, payouts: DataFrame, how: str = "inner"
+) -> DataFrame:
     """Add what each scenario pays for a row's placement. The broadcast has three rows at most."""
     return placements.join(F.broadcast(payout_schedule(payouts)), "placement", how)
 
@@ -143,7 +145,8 @@ def weekly_bonus_profit(
     require_weekly_win: bool = False,
 ) -> DataFrame:
     """Profit under scenario 2. `require_weekly_win` leaves out those who never topped a week."""
-    bonus = weekly_wins.withColumn("weekly_profit", F.col("weekly_wins") * money(rules.weekly_prize))
+    prizes = F.col("weekly_wins") * money(rules.weekly_prize)
+    bonus = weekly_wins.withColumn("weekly_profit", prizes)
     base = podium_profit(members, podium, payouts, rules, "scenario_2")
     profits = _with_bonus(base, bonus, "weekly_profit")
     return profits.where(F.col("weekly_wins") > 0) if require_weekly_win else profits
@@ -192,6 +195,25 @@ def scenario_comparison(
     return accounts.select("user_id", *profits).toDF("user_id", *PROFIT_COLUMNS)
 
 
+def scenario_summary(comparison: DataFrame) -> DataFrame:
+    """How a vote on each rule would go: who would have gained or lost by it, and the extremes."""
+    profit, recorded = F.col("profit"), F.col("recorded")
+    return (
+        comparison.withColumn("recorded", F.col("hist_profit"))
+        .unpivot("recorded", list(PROFIT_COLUMNS), "scenario", "profit")
+        .groupBy("scenario")
+        .agg(
+            F.count("*").alias("managers"),
+            F.count_if(profit > 0).alias("in_profit"),
+            F.count_if(profit > recorded).alias("better_off"),
+            F.count_if(profit < recorded).alias("worse_off"),
+            ratio(F.sum(profit), F.count("*")).alias("mean_profit"),
+            F.min(profit).alias("worst_profit"),
+            F.max(profit).alias("best_profit"),
+        )
+    )
+
+
 def profit_histogram(
     comparison: DataFrame,
     columns: Sequence[str] = PROFIT_COLUMNS,
@@ -217,7 +239,8 @@ def profit_histogram(
         )
     )
     bands = comparison.sparkSession.range(lowest, highest, width, 1).select(
-        F.explode(F.lit(list(columns))).alias("scenario"), F.col("id").cast("int").alias("bin_start")
+        F.explode(F.lit(list(columns))).alias("scenario"),
+        F.col("id").cast("int").alias("bin_start"),
     )
     return (
         union_batches([counted, bands])

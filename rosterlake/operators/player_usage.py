@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import or_zero, ratio, total, total_where
-from rosterlake.functions.scoring import sum_points
-from rosterlake.operators.joins import splittable, union_batches
+from rosterlake.functions.scoring import starter_flag
+from rosterlake.operators.joins import union_batches
 from rosterlake.operators.keys import ENTRY, ROSTER_SPOT, TEAM
-from rosterlake.operators.lineups import player_results, starts
+from rosterlake.operators.lineups import starts
 from rosterlake.operators.transactions import added_players, completed
 from rosterlake.session import materialize
 
@@ -23,20 +23,19 @@ def lineup_efficiency(results: DataFrame, players: DataFrame) -> DataFrame:
 
     Players of unknown position count as one more position, and null points as 0.
     """
-    is_starter = F.col("is_starter")
-    best_first = F.sort_array(F.collect_list("points"), asc=False)
-    positions = (
+    is_starter, spot = F.col("is_starter"), [*ENTRY, "position"]
+    # The leading hash changes no group, but lets the sort tell groups apart without reading rows.
+    best_first = Window.partitionBy("spot_hash", *spot).orderBy(F.desc("points"))
+    everyone = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_best = F.row_number().over(best_first) <= F.count_if(is_starter).over(everyone)
+    amounts = {"started": is_starter, "best": F.col("is_best"), "bench": ~is_starter}
+    weeks = (
         _with_position(results, players)
-        .withColumn("points", or_zero("points"))
-        .groupBy(*ENTRY, "position")
-        .agg(
-            total_where(is_starter, "points").alias("started"),
-            total_where(~is_starter, "points").alias("bench"),
-            sum_points(F.slice(best_first, 1, F.count_if(is_starter).cast("int"))).alias("best"),
-        )
+        .withColumns({"points": F.expr("coalesce(points, 0.00)"), "spot_hash": F.xxhash64(*spot)})
+        .withColumn("is_best", is_best)
+        .groupBy(ENTRY)
+        .agg(*[total_where(chosen, "points").alias(name) for name, chosen in amounts.items()])
     )
-    amounts = ("started", "best", "bench")
-    weeks = positions.groupBy(ENTRY).agg(*[F.sum(name).alias(name) for name in amounts])
     return weeks.groupBy(TEAM).agg(
         F.count("*").alias("weeks"),
         *[F.sum(name).alias(f"{name}_points") for name in amounts],
@@ -81,20 +80,27 @@ def scoring_rollup(results: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def player_ownership(lineups: DataFrame) -> DataFrame:
-    """For each player and week, the share of leagues in which some roster holds or starts them."""
-    calendar = ["season", "week"]
-    filled = lineups.where(F.size("players_points") > 0)
-    leagues = filled.groupBy(calendar).agg(F.count_distinct("league_id").alias("leagues"))
+    """For each player and week, the share of leagues in which some roster holds or starts them.
+
+    The windows run over the counts, which grow only with the player catalog and the calendar.
+    """
+    calendar, player_id = ["season", "week"], F.col("player_id")
+    # A null player on every roster counts the leagues themselves in the same pass.
+    held = F.concat(F.map_keys("players_points"), F.array(F.lit(None)))
+    leagues = F.max("rostered_in").over(Window.partitionBy(calendar))
     counts = (
-        player_results(filled)
-        .groupBy(*calendar, "player_id", "league_id")
-        .agg(F.bool_or("is_starter").alias("started"))
-        .groupBy(*calendar, "player_id")
+        lineups.where(F.size("players_points") > 0)
+        .withColumn("player_id", F.explode(held))
+        .groupBy(*calendar, player_id, "league_id")
+        .agg(F.bool_or(starter_flag(player_id)).alias("started"))
+        .groupBy(*calendar, player_id)
         .agg(F.count("*").alias("rostered_in"), F.count_if("started").alias("started_in"))
+        .withColumn("leagues", leagues)
+        .dropna(subset="player_id")
     )
     week_before = Window.partitionBy("season", "player_id").orderBy("week").rangeBetween(-1, -1)
     change = F.col("rostered_in") - or_zero(F.sum("rostered_in").over(week_before))
-    return counts.join(leagues, calendar).select(
+    return counts.select(
         *calendar,
         "player_id",
         "leagues",
@@ -126,42 +132,30 @@ def position_leaders(results: DataFrame, players: DataFrame, places: int = 5) ->
 def starter_pairs(lineups: DataFrame, one_in: int = 200, at_least: int = 2) -> DataFrame:
     """Pairs of players who start together in `one_in` of a season's line-ups, and their lift.
 
-    A pair can be no more frequent than either player, so rare starters are removed first. That
-    leaves at most `one_in` players per starting slot, which bounds both the list kept per season
-    and the number of distinct pairs that each task counts before the shuffle.
+    Pairs are formed within a line-up's own row and counted before the shuffle, so what is shuffled
+    grows with the player catalog and not with the leagues.
     """
+    players, player_a = F.col("players"), F.col("player_a")
     started = F.sort_array(F.array_intersect(F.map_keys("players_points"), "starters"))
-    baskets = materialize(lineups.select("season", started.alias("players")))
-    sizes = baskets.groupBy("season").agg(F.count_if(F.size("players") > 0).alias("lineups"))
-
-    def frequent(counts: DataFrame, name: str) -> DataFrame:
-        often = (F.col(name) >= at_least) & (F.col(name) * one_in >= F.col("lineups"))
-        return counts.where(often)
-
-    singles = (
-        baskets.select("season", F.explode("players").alias("player"))
-        .groupBy("season", "player")
-        .agg(F.count("*").alias("starts"))
-    )
-    singles = materialize(frequent(singles.join(sizes, "season"), "starts"))
-    regulars = singles.groupBy("season", "lineups").agg(F.collect_list("player").alias("regulars"))
-    players = F.col("players")
+    # A null closes every line-up, so that the same pass counts a player's starts as (player, null)
+    # and the line-ups as (null, null).
+    padded = F.when(F.size(players) > 0, F.concat(players, F.array(F.lit(None))))
     partners = F.slice(players, F.col("index") + 2, F.size(players))
-    pairs = (
-        baskets.join(splittable(regulars), "season")
-        .withColumn("players", F.filter(players, lambda p: F.array_contains("regulars", p)))
-        .select("season", "lineups", players, F.posexplode(players).alias("index", "player_a"))
-        .select("season", "lineups", "player_a", F.explode(partners).alias("player_b"))
-        .groupBy("season", "lineups", "player_a", "player_b")
+    counts = materialize(
+        lineups.select("season", started.alias("players"))
+        .withColumn("players", padded)
+        .select("season", players, F.posexplode(players).alias("index", "player_a"))
+        .select("season", player_a, F.explode_outer(partners).alias("player_b"))
+        .groupBy("season", player_a, "player_b")
         .agg(F.count("*").alias("together"))
     )
-    pairs = frequent(pairs, "together")
+    sizes = counts.where(player_a.isNull()).select("season", F.col("together").alias("lineups"))
+    singles = counts.where(F.isnull("player_b")).select("season", player_a, "together")
+    pairs = counts.join(sizes, "season").where(
+        (F.col("together") >= at_least) & (F.col("together") * one_in >= F.col("lineups"))
+    )
     for side in "ab":
-        own_starts = singles.select(
-            "season",
-            F.col("player").alias(f"player_{side}"),
-            F.col("starts").alias(f"starts_{side}"),
-        )
+        own_starts = singles.toDF("season", f"player_{side}", f"starts_{side}")
         pairs = pairs.join(own_starts, ["season", f"player_{side}"])
     together = F.col("together").cast("double")
     by_chance = F.col("starts_a").cast("double") * F.col("starts_b")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.scoring import root_margin
 from rosterlake.operators.keys import TEAM
+from rosterlake.operators.lineups import root_side
 from rosterlake.session import materialize
 
 _SOLVED = "league_id string, roster_id bigint, edge double"
@@ -32,8 +33,8 @@ def power_ratings(
     Leagues of up to `direct_limit` teams are solved in a task; the default needs a 32 MB matrix.
     """
     pairings = materialize(
-        games.withColumnsRenamed({"roster_id_root": "roster_id", "roster_id_challenger": "opponent"})
-        .groupBy(*TEAM, "opponent")
+        root_side(games)
+        .groupBy(*TEAM, F.col("roster_id_challenger").alias("opponent"))
         .agg(F.count("*").alias("games"), F.sum(root_margin()).alias("margin"))
     )
     teams = _per_team(pairings)

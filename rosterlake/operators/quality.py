@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rosterlake.functions.amounts import or_zero, total, total_where
 from rosterlake.functions.nested import element_count, labels_that_apply, player_ids
 from rosterlake.functions.scoring import root_margin
-from rosterlake.operators.joins import join_zero_fill, union_batches
+from rosterlake.functions.text import blank_cells_to_null
+from rosterlake.operators.joins import join_zero_fill, splittable, union_batches
 from rosterlake.operators.keys import ENTRY, GAME_SIDE, LEAGUE_WEEK, TEAM
 from rosterlake.operators.lineups import once_per_game
 from rosterlake.operators.membership import per_horizon_week
@@ -17,12 +18,16 @@ from rosterlake.operators.transactions import MOVE_TYPES, completed
 # The id that fills a starting slot nobody was put in.
 EMPTY_SLOT = "0"
 
+# A spreadsheet keeps this many digits of a number, and turns the rest into zeros.
+SPREADSHEET_DIGITS = 15
+
 
 def with_lineup_reasons(
     current: DataFrame, leagues: DataFrame, league_users: DataFrame, rosters: DataFrame
 ) -> DataFrame:
     """Add to each current line-up the `reasons` why a load would drop or miscount it."""
-    named = F.filter("starters", lambda player: player != EMPTY_SLOT)
+    named = F.col("named")
+    named_slots = F.filter("starters", lambda player: player != EMPTY_SLOT)
     reasons = {
         "unknown_league": F.col("league_known").isNull(),
         "unknown_roster": F.col("owned").isNull(),
@@ -31,7 +36,8 @@ def with_lineup_reasons(
         "null_points": F.exists(F.map_values("players_points"), lambda points: points.isNull()),
         "no_starters": element_count("starters") == 0,
         "unscored_starter": F.size(F.array_except(named, player_ids("players_points"))) > 0,
-        "repeated_starter": F.size(F.array_distinct(named)) < F.size(named),
+        "repeated_starter": (F.size(named) < F.size("starters"))
+        & (F.size(named) < F.size(named_slots)),
     }
     # The lookups run on the keys alone, so the line-ups themselves stay where they are.
     lookups = (
@@ -39,8 +45,10 @@ def with_lineup_reasons(
         .join(_roster_ownership(league_users, rosters), TEAM, "left")
         .join(leagues.select("league_id", F.lit(True).alias("league_known")), "league_id", "left")
     )
-    return current.join(lookups.hint("shuffle_hash"), ENTRY).select(
-        *current.columns, labels_that_apply(reasons).alias("reasons")
+    return (
+        current.join(lookups.hint("shuffle_hash"), ENTRY)
+        .withColumn("named", F.array_except("starters", F.lit([EMPTY_SLOT, None])))
+        .select(*current.columns, labels_that_apply(reasons).alias("reasons"))
     )
 
 
@@ -156,6 +164,33 @@ def sheet_disagreements(podium: DataFrame, standings: DataFrame, first_year: int
     )
 
 
+def unknown_sheet_ids(sheet: DataFrame, members: DataFrame) -> DataFrame:
+    """The ids on a prize sheet that belong to no member, with the member who was probably meant.
+
+    Their prize money is missing from every profit report. A member is proposed only if no other
+    fits: by the digits that a spreadsheet leaves intact, or failing that by name.
+    """
+    digits = F.left("user_id", F.lit(SPREADSHEET_DIGITS))
+    known = members.withColumn("digits", digits)
+    strays = (
+        blank_cells_to_null(sheet)
+        .dropna(subset="user_id")
+        .groupBy("user_id", "username")
+        .agg(F.count("*").alias("sheet_rows"), total("payout").alias("payout"))
+        .join(splittable(members.select("user_id").distinct()), "user_id", "left_anti")
+    )
+    matched, clues = strays.withColumn("digits", digits), ("digits", "username")
+    only_fit = F.when(F.min("user_id") == F.max("user_id"), F.min("user_id"))
+    for clue in clues:
+        fits = known.groupBy(clue).agg(only_fit.alias(f"by_{clue}"))
+        matched = matched.join(splittable(fits), clue, "left")
+    return matched.select(
+        *strays.columns,
+        F.coalesce(*[f"by_{clue}" for clue in clues]).alias("proposed_user_id"),
+        F.coalesce(*[F.when(F.isnotnull(f"by_{clue}"), clue) for clue in clues]).alias("evidence"),
+    )
+
+
 def unexplained_roster_changes(lineups: DataFrame, transactions: DataFrame) -> DataFrame:
     """Players whose week-to-week arrival (+1) or departure (-1) differs from the logged moves.
 

@@ -11,6 +11,7 @@ from rosterlake.operators.joins import join_zero_fill
 from rosterlake.operators.keys import LEAGUE_WEEK, TEAM
 from rosterlake.operators.lineups import pair_opponents, root_side
 from rosterlake.operators.ordering import with_comparisons, with_positions, with_running_totals
+from rosterlake.session import materialize
 
 
 def _wins_and_losses() -> list[Column]:
@@ -100,10 +101,37 @@ def all_play_records(scores: DataFrame) -> DataFrame:
         F.sum("higher").alias("all_play_losses"),
         total(ratio(F.col("lower"), others)).alias("expected_wins"),
     )
-    real = root_side(pair_opponents(scores)).groupBy(TEAM).agg(*_wins_and_losses())
+    real = root_side(pair_opponents(compared)).groupBy(TEAM).agg(*_wins_and_losses())
     return join_zero_fill(all_play, real.drop("losses"), TEAM)
 
 
+def strength_of_schedule(games: DataFrame) -> DataFrame:
+    """What each team's opponents scored against it, beside what they scored against the others.
+
+    `bad_luck` is the difference: the points per game by which opponents outdid themselves.
+    """
+    pairings = materialize(
+        root_side(games)
+        .groupBy(*TEAM, "roster_id_challenger")
+        .agg(F.count("*").alias("met"), F.sum("points").alias("scored"))
+    )
+    seasons = pairings.groupBy(TEAM).agg(
+        F.sum("met").alias("all_games"), F.sum("scored").alias("all_points")
+    )
+    here = ratio(F.sum("scored"), F.sum("met"))
+    elsewhere = ratio(F.sum("all_points") - F.sum("scored"), F.sum("all_games") - F.sum("met"))
+    return (
+        pairings.join(seasons, TEAM)
+        .groupBy("league_id", F.col("roster_id_challenger").alias("roster_id"))
+        .agg(
+            F.sum("met").alias("games"),
+            here.alias("mean_against"),
+            elsewhere.alias("opponents_mean_elsewhere"),
+            (here - elsewhere).alias("bad_luck"),
+        )
+    )
+
+
 def win_streaks(games: DataFrame) -> DataFrame:
     """Each manager's longest runs of wins and of losses, and the current one (losses negative).
 

@@ -6,7 +6,7 @@ so that a game pinned to a late week needn't first be played in a forbidden one.
 
 The round in which two seats meet has a closed form. A seating can therefore be judged from the
 league's few wishes alone, and the order of rounds follows from it: pinned rounds take their places,
-featured rounds take open weeks, and other rounds fill the rest. All seatings of all leagues are
+featured rounds take open weeks, and other rounds fill the rest. Many seatings of all leagues are
 judged in one aggregation, and only each league's best one is turned into games.
 """
 
@@ -28,13 +28,16 @@ from rosterlake.operators.fixtures import games_from_rounds, seat_teams
 from rosterlake.operators.joins import splittable, spread
 from rosterlake.session import materialize
 
+# Nearly every league is satisfied within this many seatings; only the others try the rest.
+_FIRST_ATTEMPTS = 8
+
 
 def search_schedules(
     teams: DataFrame,
     rules: DataFrame,
     seed: int = 0,
     policy: SchedulePolicy = SchedulePolicy(),
-    attempts: int = 64,
+    attempts: int = 128,
 ) -> DataFrame:
     """A balanced schedule for every league of two or more teams, from the best of so many seatings.
 
@@ -43,12 +46,19 @@ def search_schedules(
     if attempts < 1 or policy.weeks < 1:
         raise ValueError("the search needs at least one attempt and one week")
     seated = materialize(seat_teams(teams))
-    trials = _try_seatings(_seated_wishes(seated, rules, policy), seed, policy, attempts)
-    plans = _order_rounds(_best_seatings(trials, policy), seed, policy)
+    wishes = materialize(_seated_wishes(seated, rules, policy))
+
+    def best_of(wishes: DataFrame, count: int) -> DataFrame:
+        return _best_seatings(_try_seatings(wishes, seed, policy, count), policy)
+
+    quick = materialize(best_of(wishes, min(attempts, _FIRST_ATTEMPTS)))
+    satisfied = F.col("conflicts") == 0
+    harder = wishes.join(quick.where(~satisfied), "league_id", "left_semi")
+    plans = _order_rounds(quick.where(satisfied).union(best_of(harder, attempts)), seed, policy)
 
     place = _place_in_cycle(F.col("week"))
     team_weeks = (
-        seated.join(splittable(plans), "league_id", "left")
+        spread(seated.join(splittable(plans), "league_id", "left"), "league_id", "seat")
         .withColumns({"attempt": or_zero("attempt"), "shift": or_zero("shift")})
         .withColumn("seat", shuffled_seat(F.col("seat"), F.col("seats"), _draw(seed)))
         .withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(policy.weeks))))
@@ -145,9 +155,12 @@ def _best_seatings(trials: DataFrame, policy: SchedulePolicy) -> DataFrame:
         F.size(F.array_intersect(featured, in_forbidden_weeks)) > 0,
         F.size(F.array_except(featured, pinned)) > F.size(open_places),
     ]
-    merit = F.struct(sum(conflict.cast("int") for conflict in conflicts), "attempt")
-    seating = F.struct("seats", "attempt", "shift", "pinned", "featured")
-    best = trials.groupBy("league_id").agg(F.min_by(seating, merit).alias("seating"))
+    seating = F.struct("conflicts", "attempt", "seats", "shift", "pinned", "featured")
+    best = (
+        trials.withColumn("conflicts", sum(conflict.cast("int") for conflict in conflicts))
+        .groupBy("league_id")
+        .agg(F.min(seating).alias("seating"))
+    )
     return best.select("league_id", "seating.*")
 
 

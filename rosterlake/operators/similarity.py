@@ -22,7 +22,8 @@ def similar_rosters(lineups: DataFrame, orderings: int = 32) -> DataFrame:
     is compared only with its nearest outsider on either side: the work is linear in the teams.
     """
     opening = lineups.where((F.col("week") == 1) & (F.size("players_points") > 0))
-    rosters = materialize(opening.select(*TEAM, "season", F.map_keys("players_points").alias("ids")))
+    ids = F.map_keys("players_points").alias("ids")
+    rosters = materialize(opening.select(*TEAM, "season", ids))
     others = rosters.select(*TEAM, "ids").toDF(*_MATCH, "match_ids")
 
     shared = F.size(F.array_intersect("ids", "match_ids"))
@@ -45,7 +46,7 @@ def similar_rosters(lineups: DataFrame, orderings: int = 32) -> DataFrame:
 
 
 def _candidates(rosters: DataFrame, orderings: int) -> DataFrame:
-    """Neighbours are sought within even slices of the sort, which also cut through equal rosters."""
+    """Neighbours are sought within even slices of the sort, which cut through equal rosters."""
     hashes = F.transform("ids", lambda player: F.hash("ordering", player))
     repeated = spread(rosters, *TEAM).withColumn("ordering", F.explode(F.lit([*range(orderings)])))
     signed = repeated.select(

@@ -24,7 +24,7 @@ def reach_summaries(results: DataFrame, precision: int = 13) -> DataFrame:
 
 
 def player_reach(summaries: DataFrame) -> DataFrame:
-    """Estimated distinct managers per player and season, and with a null season over all seasons."""
+    """Estimated distinct managers per player and season, and overall with a null season."""
     seasons = F.explode(F.array("season", F.lit(None)))
     return (
         summaries.withColumn("season", seasons)

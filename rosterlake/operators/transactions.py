@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.nested import (
@@ -11,13 +11,10 @@ from rosterlake.functions.nested import (
     first_map_key,
     first_map_value,
 )
-from rosterlake.operators.joins import union_batches
 from rosterlake.operators.membership import in_horizon
 
 MOVE_TYPES = ("waiver", "free_agent")
 
-_TRADE = ["league_id", "season", "transaction_id", "week"]
-
 
 def in_loaded_weeks(current: DataFrame, horizon: DataFrame) -> DataFrame:
     """Keep the transactions of horizon weeks, whole, and add the league's season and bid rule."""
@@ -70,34 +67,42 @@ def free_agent_moves(transactions: DataFrame) -> DataFrame:
     )
 
 
-def player_legs(transactions: DataFrame) -> DataFrame:
-    """One row per traded player whom one roster gives up and another gains."""
-    player_id = F.col("player_id")
-    return (
-        of_type(transactions, "trade")
-        .select(*_TRADE, "drops", F.explode("adds").alias("player_id", "roster_id_to"))
-        .where(F.map_contains_key("drops", player_id))
-        .withColumn("roster_id_from", F.col("drops")[player_id])
-        .drop("drops")
+def trade_legs(transactions: DataFrame) -> DataFrame:
+    """Everything that changes hands in trades, as from-to rows.
+
+    A player row needs one roster to give the player up and another to gain them. A row without a
+    player is a transfer of bidding money, in a league where bids count.
+    """
+    adds, drops, nothing = F.col("adds"), F.col("drops"), F.lit(None)
+    players = F.transform(
+        F.array_intersect(F.map_keys(adds), F.map_keys(drops)),
+        lambda player: _leg(player, adds[player], nothing, drops[player]),
+    )
+    budget = F.transform(
+        F.when(F.col("bids_count"), F.array_compact("waiver_budget")),
+        lambda paid: _leg(nothing, paid["receiver"], paid["amount"], paid["sender"]),
+    )
+    legs = F.flatten(F.array_compact(F.array(players, budget)))
+    return of_type(transactions, "trade").select(
+        "league_id", "season", "transaction_id", "week", F.inline(legs)
     )
 
 
-def budget_legs(transactions: DataFrame) -> DataFrame:
-    """One row per transfer of bidding money within a trade, in leagues where bids count."""
-    return (
-        of_type(transactions, "trade")
-        .where(F.col("bids_count"))
-        .select(*_TRADE, F.inline(F.array_compact("waiver_budget")))
-        .withColumnsRenamed(
-            {"sender": "roster_id_from", "receiver": "roster_id_to", "amount": "waiver_amount"}
-        )
+def _leg(player_id: Column, receiver: Column, amount: Column, sender: Column) -> Column:
+    return F.struct(
+        player_id.cast("string").alias("player_id"),
+        receiver.alias("roster_id_to"),
+        amount.cast("int").alias("waiver_amount"),
+        sender.alias("roster_id_from"),
     )
 
 
-def trade_legs(transactions: DataFrame) -> DataFrame:
-    """Everything that changes hands in trades: a row has either a player or an amount."""
-    legs = union_batches([player_legs(transactions), budget_legs(transactions)])
-    return legs.select(*_TRADE, "player_id", "roster_id_to", "waiver_amount", "roster_id_from")
+def player_legs(trades: DataFrame) -> DataFrame:
+    return trades.where(F.isnotnull("player_id")).drop("waiver_amount")
+
+
+def budget_legs(trades: DataFrame) -> DataFrame:
+    return trades.where(F.isnull("player_id")).drop("player_id")
 
 
 def added_players(transactions: DataFrame) -> DataFrame:

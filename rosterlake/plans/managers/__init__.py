@@ -14,6 +14,11 @@ def manager_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.manager_retention(LeagueTables.open(spark, data_dir).members)
 
 
+def manager_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names each manager has used, which shows whose careers are split or mixed by name."""
+    return membership.name_history(LeagueTables.open(spark, data_dir).members)
+
+
 def league_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-season leagues chained into histories by their links to the season before."""
     return networks.league_lineage(Feeds.open(spark, data_dir)["leagues"])

@@ -7,5 +7,6 @@ WITH played AS (
 SELECT cohort, season, cohort_size, count(*) AS active,
        count(*) FILTER (previous < season - 1) AS returned, count(*) / cohort_size AS retention
 FROM played
-JOIN (SELECT cohort, count(DISTINCT user_id) AS cohort_size FROM played GROUP BY cohort) USING (cohort)
+JOIN (SELECT cohort, count(DISTINCT user_id) AS cohort_size FROM played GROUP BY cohort)
+    USING (cohort)
 GROUP BY cohort, season, cohort_size

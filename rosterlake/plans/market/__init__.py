@@ -24,7 +24,7 @@ def trade_impact(spark: SparkSession, data_dir: str, trade_id: str | None = None
 def trade_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who won each completed trade, by the starter points that each side gained and gave away."""
     tables = LeagueTables.open(spark, data_dir)
-    return as_report(market.trade_balance(tables.completed_trades, tables.results))
+    return as_report(market.trade_balance(tables.completed_trades, tables.lineups))
 
 
 def trade_partners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def trade_partners(spark: SparkSession, data_dir: str) -> DataFrame:
 def pickup_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The starter points that each completed pickup brought, in all and per unit of bid."""
     tables = LeagueTables.open(spark, data_dir)
-    return as_report(market.pickup_value(tables.moves, tables.results))
+    return as_report(market.pickup_value(tables.moves, tables.lineups))
 
 
 def waiver_contests(spark: SparkSession, data_dir: str) -> DataFrame:

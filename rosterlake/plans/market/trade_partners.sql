@@ -1,5 +1,6 @@
 -- uses: completed_trade_legs, users_table
-SELECT least(giver.user_id, taker.user_id) AS user_a, greatest(giver.user_id, taker.user_id) AS user_b,
+SELECT least(giver.user_id, taker.user_id) AS user_a,
+       greatest(giver.user_id, taker.user_id) AS user_b,
        count(DISTINCT t.transaction_id) AS trades, count(DISTINCT t.league_id) AS leagues,
        count(t.player_id) FILTER (taker.user_id < giver.user_id) AS players_to_a,
        count(t.player_id) FILTER (taker.user_id > giver.user_id) AS players_to_b

@@ -2,8 +2,10 @@
 WITH flows AS (
     SELECT league_id, roster_id, week, 'spent' AS flow, bid AS amount
     FROM free_agent_table WHERE type = 'waiver' AND status = 'complete'
-    UNION ALL SELECT league_id, roster_id_from, week, 'sent', waiver_amount FROM completed_trade_legs
-    UNION ALL SELECT league_id, roster_id_to, week, 'received', waiver_amount FROM completed_trade_legs
+    UNION ALL
+    SELECT league_id, roster_id_from, week, 'sent', waiver_amount FROM completed_trade_legs
+    UNION ALL
+    SELECT league_id, roster_id_to, week, 'received', waiver_amount FROM completed_trade_legs
 ), weekly AS (
     SELECT league_id, roster_id, week,
            CAST(coalesce(sum(amount) FILTER (flow = 'spent'), 0) AS BIGINT) AS spent,

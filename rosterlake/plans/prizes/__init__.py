@@ -94,6 +94,14 @@ def scenario_comparison(
     return as_report(compare_scenarios(LeagueTables.open(spark, data_dir), rules))
 
 
+def scenario_summary(
+    spark: SparkSession, data_dir: str, rules: PrizeRules = PrizeRules()
+) -> DataFrame:
+    """How many managers each proposed prize rule would have left better or worse off."""
+    comparison = compare_scenarios(LeagueTables.open(spark, data_dir), rules)
+    return as_report(payouts.scenario_summary(comparison))
+
+
 def profit_histogram(
     spark: SparkSession, data_dir: str, rules: PrizeRules = PrizeRules()
 ) -> DataFrame:

@@ -9,5 +9,6 @@ SELECT s.scenario, CAST(b.low AS INTEGER) AS bin_start, CAST(b.low + 25 AS INTEG
        (SELECT count(*) FROM profits p
         WHERE p.scenario = s.scenario AND p.profit >= b.low
           AND (p.profit < b.low + 25 OR (b.low = 350 AND p.profit = 375))) AS users
-FROM unnest(['hist_profit', 'scenario_1_profit', 'scenario_2_profit', 'scenario_3_profit']) s(scenario),
+FROM unnest(['hist_profit', 'scenario_1_profit', 'scenario_2_profit', 'scenario_3_profit'])
+         s(scenario),
      range(-200, 375, 25) b(low)

@@ -14,7 +14,7 @@ WITH finished AS (
                 ELSE 0 END AS extra
     FROM finished f, unnest([1, 2, 3]) s(scenario)
 )
-SELECT league_id, scenario, teams, CAST(50 * teams AS DOUBLE) AS pot, CAST(owed AS DOUBLE) AS prizes,
-       CAST(extra AS DOUBLE) AS bonus,
+SELECT league_id, scenario, teams, CAST(50 * teams AS DOUBLE) AS pot,
+       CAST(owed AS DOUBLE) AS prizes, CAST(extra AS DOUBLE) AS bonus,
        CAST(50 * teams - owed - CAST(extra AS BIGINT) AS DOUBLE) AS surplus
 FROM priced

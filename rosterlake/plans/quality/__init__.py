@@ -59,6 +59,12 @@ def podium_standings_reconcile(
     return as_report(issues)
 
 
+def podium_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Podium ids that match no member, the prize money at stake, and who was probably meant."""
+    tables = LeagueTables.open(spark, data_dir)
+    return as_report(quality.unknown_sheet_ids(tables.feeds["podium"], tables.members))
+
+
 def roster_move_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes between weekly line-ups that the transaction log doesn't explain, and the reverse."""
     tables = LeagueTables.open(spark, data_dir)

@@ -46,6 +46,11 @@ def all_play_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.all_play_records(LeagueTables.open(spark, data_dir).scores)
 
 
+def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strong each team's opponents were, and whether they saved their best for it."""
+    return records.strength_of_schedule(LeagueTables.open(spark, data_dir).games)
+
+
 def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manager's longest and current runs of wins and losses."""
     return records.win_streaks(LeagueTables.open(spark, data_dir).games)

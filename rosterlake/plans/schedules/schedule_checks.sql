@@ -14,5 +14,6 @@ WITH checked AS (
             WHERE g.league_id = d.league_id AND g.candidate = d.candidate) AS min_gap
     FROM (SELECT DISTINCT league_id, candidate FROM schedule_candidates) d
 )
-SELECT *, coalesce(min_gap > 3, true) AS rematch_ok, marquee_ok AND pinned_ok AND rematch_ok AS passed
+SELECT *, coalesce(min_gap > 3, true) AS rematch_ok,
+       marquee_ok AND pinned_ok AND rematch_ok AS passed
 FROM checked

@@ -2,7 +2,8 @@ WITH weekly AS (
     SELECT league_id, candidate, unnest(rounds) AS games, generate_subscripts(rounds, 1) AS week
     FROM (SELECT DISTINCT * FROM schedule_candidates)
 ), listed AS (
-    SELECT league_id, candidate, week, generate_subscripts(games, 1) - 1 AS slot, unnest(games) AS game
+    SELECT league_id, candidate, week, generate_subscripts(games, 1) - 1 AS slot,
+           unnest(games) AS game
     FROM weekly
 )
 SELECT league_id, candidate, CAST(week AS INTEGER) AS week, CAST(slot AS INTEGER) AS slot,

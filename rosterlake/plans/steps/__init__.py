@@ -20,7 +20,7 @@ def league_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_player_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The players of every current line-up, also of the weeks and rosters that a load leaves out."""
+    """The players of every current line-up, also of weeks and rosters that a load leaves out."""
     current = latest_fetch(LeagueTables.open(spark, data_dir).feeds["matchups"], ENTRY)
     players = lineups.explode_player_points(current)
     return as_report(players.select(*ENTRY, "matchup_id", "player_id", "points"))
@@ -39,12 +39,12 @@ def trade_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_player_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players that trades move."""
-    return transactions.player_legs(LeagueTables.open(spark, data_dir).transactions)
+    return transactions.player_legs(LeagueTables.open(spark, data_dir).trades)
 
 
 def trade_budget_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bidding money that trades move."""
-    return transactions.budget_legs(LeagueTables.open(spark, data_dir).transactions)
+    return transactions.budget_legs(LeagueTables.open(spark, data_dir).trades)
 
 
 def starts_since_trade(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,2 @@
 -- uses: trade_table
-SELECT league_id, season, transaction_id, week, roster_id_from, roster_id_to, waiver_amount
-FROM trade_table
-WHERE player_id IS NULL
+SELECT * EXCLUDE (player_id) FROM trade_table WHERE player_id IS NULL

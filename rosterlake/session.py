@@ -13,17 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.sources.files import Folder
 
-# One league or one account can hold a large share of a table. Spark splits such a join partition,
-# but by default only where that costs no extra shuffle, which rules out a join that feeds a
-# grouping on the same key.
-SKEW_SETTINGS = {
+# Settings that the jobs' plans count on. All can be changed in a running session.
+PLAN_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One league or account can hold a large share of a table. By default Spark splits such a join
+    # partition only if that costs no extra shuffle, which rules out a join that feeds a grouping.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task keeps a file open per season instead of sorting its rows by season first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 SESSION_SETTINGS = {
-    **SKEW_SETTINGS,
+    **PLAN_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Iterative jobs run the same stages many times; these let them share compiled code.
@@ -44,9 +46,9 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def enable_skew_handling(spark: SparkSession) -> None:
-    """Apply `SKEW_SETTINGS` to a session built elsewhere, keeping any value its owner has set."""
-    for key, value in SKEW_SETTINGS.items():
+def apply_plan_settings(spark: SparkSession) -> None:
+    """Apply `PLAN_SETTINGS` to a session built elsewhere, keeping any value its owner has set."""
+    for key, value in PLAN_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.session import enable_skew_handling
+from rosterlake.session import apply_plan_settings
 from rosterlake.sources import landing
 from rosterlake.sources.files import Folder
 from rosterlake.sources.schemas import PRIZE_SHEETS, SCHEMAS
@@ -26,7 +26,7 @@ class Feeds:
 
         Landed prize sheets are CSV and all other landed feeds JSON.
         """
-        enable_skew_handling(spark)
+        apply_plan_settings(spark)
         present = Folder(spark, folder)
 
         def open_feed(name: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rosterlake.session import enable_skew_handling, scratch_folder
+from rosterlake.session import apply_plan_settings, scratch_folder
 from rosterlake.sources.files import Folder
 
 _WRITE = "write"
@@ -64,7 +64,7 @@ class Warehouse:
     """The tables under one root folder. Without a root, they last as long as the application."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        enable_skew_handling(spark)
+        apply_plan_settings(spark)
         self.spark = spark
         self.root = scratch_folder(spark) if root is None else root.rstrip("/")
 
@@ -86,7 +86,7 @@ class Warehouse:
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now. Later writes don't change the returned frame.
 
-        `matching` holds some of the table's columns and keeps only the rows equal to one of its own.
+        `matching` holds some of the table's columns and keeps only the rows that it lists.
         Partitions that it doesn't touch aren't read.
         """
         version = self._existing(name)

@@ -31,6 +31,7 @@ def maintain_trending_adds(
         .agg(F.count("*").alias("adds"))
     )
     ranking = Window.partitionBy("window_start").orderBy(F.desc("adds"), "player_id")
+    place = F.row_number().over(ranking).alias("place")
 
     def apply_batch(risen: DataFrame, mark: Mark) -> None:
         windows = risen.select("window_start").distinct()
@@ -40,7 +41,7 @@ def maintain_trending_adds(
         leaders = (
             risen.groupBy("window_start", "player_id")
             .agg(F.max("adds").alias("adds"))
-            .select("window_start", F.row_number().over(ranking).alias("place"), "player_id", "adds")
+            .select("window_start", place, "player_id", "adds")
             .where(F.col("place") <= places)
         )
         warehouse.merge(TRENDING, leaders, windows, mark=mark)

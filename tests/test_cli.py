@@ -39,7 +39,7 @@ def output_of(spark, tmp_path):
     "name",
     ["career_record", "trade_impact", "scenario_comparison", "all_play_record", "player_ownership"],
 )
-def test_reports_from_the_warehouse_equal_those_from_the_feeds(loaded, output_of, awkward_dir, name):
+def test_reports_from_the_warehouse_match_the_feeds(loaded, output_of, awkward_dir, name):
     assert_is_relation(output_of("report", name, loaded), name, awkward_dir)
 
 
@@ -59,12 +59,14 @@ def test_report_settings_reach_the_prize_rules(landed, output_of):
 
 
 def test_sql_with_a_parameter(loaded, capsys):
-    main(["sql", loaded, "SELECT min(season) FROM users WHERE season > :after", "--param", "after=2023"])
+    text = "SELECT min(season) FROM users WHERE season > :after"
+    main(["sql", loaded, text, "--param", "after=2023"])
     assert "2024" in capsys.readouterr().out
 
 
 def test_maintenance_leaves_a_current_warehouse_as_it_is(spark, landed, loaded, awkward_dir):
-    main(["reload", landed, loaded, "--league", stated_rows("matchup_table", awkward_dir)[0]["league_id"]])
+    league = stated_rows("matchup_table", awkward_dir)[0]["league_id"]
+    main(["reload", landed, loaded, "--league", league])
     main(["dedupe", loaded, "users"])
     main(["compact", loaded, "matchup"])
     main(["drop", loaded, "players_quarantine"])

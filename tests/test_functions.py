@@ -1,12 +1,10 @@
 import json
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from rosterlake.functions import documents, nested, text
 from rosterlake.functions.amounts import money, ratio
-from rosterlake.functions.scoring import starter_flag
 from rosterlake.operators.joins import union_batches
 from rosterlake.operators.lineups import score_lineups
 from tests.helpers import bag, frame
@@ -28,7 +26,8 @@ def test_pair_labels_are_sorted_before_apostrophes_are_removed():
 
 
 def test_a_player_without_a_name_goes_by_id():
-    names = evaluate(lambda name: text.player_name(name, F.lit("7")), ["Al", "nan", "NaN", "", None])
+    full_names = ["Al", "nan", "NaN", "", None]
+    names = evaluate(lambda name: text.player_name(name, F.lit("7")), full_names)
     assert names == ["Al", "7", "NaN", "", "7"]
 
 
@@ -65,11 +64,6 @@ def test_starter_totals_of_short_long_and_broken_lineups():
     assert totals == [one, one, 0, 1, 11 * one, Decimal("2499999999.75"), *[None] * 4]
 
 
-def test_unknown_starter_match_is_refused():
-    with pytest.raises(ValueError):
-        starter_flag(F.lit("1"), F.array(), "prefix")
-
-
 def test_only_a_whole_json_object_has_attributes():
     # Made-up documents, each corrupted in its own way.
     broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}{}', '{"a": 1},{}', '{"a": 1}]', "{'a': 1}"]

@@ -54,7 +54,8 @@ def test_leagues_loaded_apart_add_up_to_one_load(awkward_dir, warehouse):
 def test_reload_replaces_only_the_leagues_with_fresh_fetches(awkward, awkward_dir, warehouse):
     matchups, names = awkward.feeds["matchups"], ["results", "matchup"]
     stale = matchups.where(F.col("fetched_at") < START + timedelta(days=32))
-    league_load.append_tables(LeagueTables(awkward.feeds.replacing(matchups=stale)), warehouse, names)
+    outdated = LeagueTables(awkward.feeds.replacing(matchups=stale))
+    league_load.append_tables(outdated, warehouse, names)
     before = warehouse.read("results")
     fresh = league_load.recently_fetched_leagues(matchups, timedelta(days=28))
     for _ in range(2):
@@ -138,7 +139,8 @@ def test_a_catalog_load_replaces_the_last_and_keeps_invalid_text(awkward, awkwar
     valid = {row.player_id for row in stored.collect()}
     invalid = [row for row in players.newest_snapshot(docs).collect() if row[0] not in valid]
     assert bag(warehouse.read(catalog.QUARANTINE).drop("problem")) == bag(invalid)
-    assert [row.player_id for row in catalog.preview_players(stored, 3).collect()] == sorted(valid)[:3]
+    preview = catalog.preview_players(stored, 3).collect()
+    assert [row.player_id for row in preview] == sorted(valid)[:3]
 
 
 def test_history_is_the_same_however_the_snapshots_arrive(awkward, awkward_dir, warehouse):

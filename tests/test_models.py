@@ -169,7 +169,10 @@ def test_claim_odds_ignore_the_outcome_and_the_weeks_points(medium):
     moves, results = materialize(medium.moves), materialize(medium.results)
     moves = moves.where("season < 2024 OR week <= 3")
     all_failed = F.when(F.col("status") != "pending", "failed")
-    altered = from_week(moves, 1, "status", all_failed, 2024), from_week(results, 3, "points", 9, 2024)
+    altered = (
+        from_week(moves, 1, "status", all_failed, 2024),
+        from_week(results, 3, "points", 9, 2024),
+    )
     assert_same_predictions(waivers.claim_odds(moves, results), waivers.claim_odds(*altered), 1)
 
 
@@ -221,7 +224,8 @@ def test_a_single_season_falls_back_to_the_baseline_and_even_odds(awkward):
 
 
 @pytest.mark.parametrize(
-    "cases", [[(1, True)], [(0, False), (0, False)], [(None, True), (None, False)], [(0, False), (9, True)]]
+    "cases",
+    [[(1, True)], [(0, False)] * 2, [(None, True), (None, False)], [(0, False), (9, True)]],
 )
 def test_degenerate_training_data_still_gives_probabilities(cases):
     rows = frame(cases, "x int, won boolean")

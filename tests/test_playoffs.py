@@ -12,7 +12,11 @@ TEAMS = """league_id string, roster_id long, user_id string, username string, se
 def test_bracket_with_byes_upsets_placement_games_and_a_tie():
     # Week 1 seeds the rosters by their number. In later weeks the winner is listed first.
     seeding = [(1, 7), (2, 8), (3, 9), (4, 10), (5, 11), (6, 12)]
-    entries = [("L", 1, r, game, Decimal(100 - r)) for game, pair in enumerate(seeding) for r in pair]
+    entries = [
+        ("L", 1, roster, game, Decimal(100 - roster))
+        for game, pair in enumerate(seeding)
+        for roster in pair
+    ]
     bracket = {
         2: [(6, 3), (4, 5), (10, 7), (8, 9)],
         3: [(6, 2), (1, 4), (5, 3), (10, 8), (7, 9)],

@@ -8,6 +8,7 @@ import pytest
 from rosterlake import Feeds, LeagueTables
 from rosterlake.functions.amounts import as_report
 from rosterlake.operators import market, payouts, records, top_scores
+from rosterlake.operators.lineups import match_starters_by_substring
 from rosterlake.operators.membership import per_horizon_week
 from rosterlake.operators.payouts import PrizeRules
 from rosterlake.sources.schemas import SCHEMAS
@@ -149,7 +150,8 @@ def test_careers_count_a_tie_as_two_losses_and_come_most_wins_first(tables):
 
 
 def test_substring_matching_starts_a_benched_player_and_turns_a_game(tables):
-    loose = LeagueTables(tables.feeds, starter_match="substring")
+    matchups = match_starters_by_substring(tables.feeds["matchups"])
+    loose = LeagueTables(tables.feeds.replacing(matchups=matchups))
     assert [t.results.where("is_starter").count() for t in (tables, loose)] == [11, 12]
     assert records.career_records(loose.games).first()[:3] == ("ash", 3, 0)
 
