@@ -5,18 +5,22 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+from argparse import ArgumentParser
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from decimal import Decimal
-from typing import Any
+from functools import partial
+from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.jobs import catalog, export, league_load, prize_sheets, repairs
+from rosterlake.jobs import fetch as fetch_jobs
 from rosterlake.league import LeagueTables, StoredTables
 from rosterlake.plans.catalog import Query, all_queries
 from rosterlake.session import build_session, materialize
 from rosterlake.sources import landing
+from rosterlake.sources.api import Api
 from rosterlake.sources.database import Database
 from rosterlake.sources.feeds import Feeds
 from rosterlake.sources.warehouse import Warehouse
@@ -37,6 +41,21 @@ STREAMS = {
 }
 
 
+def fetch(spark: SparkSession, args: Arguments) -> None:
+    """Fetch leagues from the host's API into a new landing folder."""
+    fetch_jobs.fetch_leagues(_api(args), _chosen_leagues(spark, args), args.landing)
+
+
+def fetch_missing(spark: SparkSession, args: Arguments) -> None:
+    """Fetch again the weeks that a landing folder lacks."""
+    fetch_jobs.fetch_missing_weeks(spark, _api(args), args.landing)
+
+
+def fetch_players(spark: SparkSession, args: Arguments) -> None:
+    """Fetch a snapshot of the player catalog."""
+    fetch_jobs.fetch_catalog(spark, _api(args), args.landing)
+
+
 def load(spark: SparkSession, args: Arguments) -> None:
     """Append landed leagues to the five league tables."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -46,8 +65,8 @@ def load(spark: SparkSession, args: Arguments) -> None:
 def reload(spark: SparkSession, args: Arguments) -> None:
     """Replace the stored rows of the listed leagues, or of those with recent fetches."""
     tables = _landed_tables(spark, args)
-    if args.league:
-        leagues = spark.createDataFrame([(league,) for league in args.league], "league_id string")
+    if args.league or args.league_file:
+        leagues = _chosen_leagues(spark, args)
     else:
         lookback = timedelta(days=args.lookback_days)
         leagues = league_load.recently_fetched_leagues(tables.feeds["matchups"], lookback)
@@ -149,27 +168,55 @@ def database_drop(spark: SparkSession, args: Arguments) -> None:
     Database.from_settings(spark).drop(args.table)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rosterlake", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    pairs = {"action": "append", "default": [], "type": _key_and_value, "metavar": "KEY=VALUE"}
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="rosterlake", description=__doc__)
+    command = partial(_add_command, parser.add_subparsers(required=True, metavar="COMMAND"))
+    for add_commands in (_add_fetching, _add_loading, _add_querying, _add_upkeep):
+        add_commands(command)
+    return parser
+
+
+def _add_command(commands: Any, run: Callable, *positionals: str) -> ArgumentParser:
+    """Add the command that `run` carries out. One that returns rows gets options for them."""
+    name, layout = run.__name__.replace("_", "-"), argparse.RawDescriptionHelpFormatter
+    sub = commands.add_parser(
+        name, help=run.__doc__, description=run.__doc__, formatter_class=layout
+    )
+    sub.set_defaults(run=run)
+    for positional in positionals:
+        sub.add_argument(positional)
+    _add_pairs(sub, "--conf", "a Spark setting")
+    if get_type_hints(run)["return"] is DataFrame:
+        sub.add_argument("--output", help="a new folder to write all rows to")
+        sub.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+        sub.add_argument("--rows", type=int, default=20, help="how many to show otherwise")
+    return sub
+
+
+def _add_pairs(sub: ArgumentParser, flag: str, meaning: str) -> None:
+    sub.add_argument(
+        flag, action="append", default=[], type=_key_and_value, metavar="KEY=VALUE", help=meaning
+    )
 
-    def command(run: Callable, *positionals: str) -> argparse.ArgumentParser:
-        name, layout = run.__name__.replace("_", "-"), argparse.RawDescriptionHelpFormatter
-        sub = commands.add_parser(
-            name, help=run.__doc__, description=run.__doc__, formatter_class=layout
-        )
-        sub.set_defaults(run=run)
-        for positional in positionals:
-            sub.add_argument(positional)
-        sub.add_argument("--conf", **pairs, help="a Spark setting")
-        if run.__annotations__["return"] == "DataFrame":
-            sub.add_argument("--output", help="a new folder to write all rows to")
-            sub.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
-            sub.add_argument("--rows", type=int, default=20, help="how many to show otherwise")
-        return sub
 
-    def loader(run: Callable) -> argparse.ArgumentParser:
+def _add_league_choice(sub: ArgumentParser, required: bool) -> None:
+    choice = sub.add_mutually_exclusive_group(required=required)
+    choice.add_argument("--league", action="append", help="a league id; may be repeated")
+    choice.add_argument("--league-file", help="a file or folder with one league id per line")
+
+
+def _add_fetching(command: Callable[..., ArgumentParser]) -> None:
+    for run in (fetch, fetch_missing, fetch_players):
+        sub = command(run, "url", "landing")
+        sub.add_argument("--sport", default=Api.sport)
+        sub.add_argument("--connections", type=int, default=Api.connections)
+        sub.add_argument("--pause", type=float, default=Api.pause, help="seconds before each call")
+        if run is fetch:
+            _add_league_choice(sub, required=True)
+
+
+def _add_loading(command: Callable[..., ArgumentParser]) -> None:
+    def loader(run: Callable) -> ArgumentParser:
         sub = command(run, "landing", "warehouse")
         sub.add_argument("--multiline", action="store_true", help="the JSON files are indented")
         return sub
@@ -178,13 +225,13 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--league", action="append", help="only this league; may be repeated")
     sub.add_argument("--load-id", help="a rerun under the same id writes only what is missing")
     sub = loader(reload)
-    sub.add_argument("--league", action="append", help="may be repeated")
+    _add_league_choice(sub, required=False)
     sub.add_argument("--lookback-days", type=float, default=28)
     loader(load_weeks)
     loader(apply_corrections)
     sub = loader(load_players)
     sub.add_argument("--whole-files", action="store_true", help="each file is a whole catalog")
-    sub.add_argument("--column", **pairs, help="an attribute to store as a column of a SQL type")
+    _add_pairs(sub, "--column", "an attribute to store as a column, and its SQL type")
     command(load_sheets, "landing", "warehouse")
 
     sub = command(stream)
@@ -194,22 +241,25 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--interval", help='such as "1 minute"; without it, stop when caught up')
     sub.add_argument("--files-per-batch", type=int)
 
+
+def _add_querying(command: Callable[..., ArgumentParser]) -> None:
     sub, queries = command(report), all_queries()
     sub.add_argument("name", choices=queries, metavar="name")
     sub.add_argument("data")
-    sub.add_argument("--set", **pairs, help="a parameter of the query, such as buy_in=40")
+    _add_pairs(sub, "--set", "a parameter of the query, such as buy_in=40")
     sub.epilog = "\n".join(f"{name}: {query.__doc__}" for name, query in sorted(queries.items()))
-    command(sql, "warehouse", "text").add_argument("--param", **pairs, help="a value for :KEY")
+    _add_pairs(command(sql, "warehouse", "text"), "--param", "a value for :KEY")
     command(totals, "warehouse")
+
+
+def _add_upkeep(command: Callable[..., ArgumentParser]) -> None:
     for run in (dedupe, compact, drop):
         command(run, "warehouse", "table")
-
     sub = command(database_export, "warehouse")
     sub.add_argument("--mode", default="replace", choices=["replace", "append"])
     sub.add_argument("--table", action="append", help="only this table; may be repeated")
     command(database_sql, "text")
     command(database_drop, "table")
-    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -225,6 +275,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         rows.write.save(args.output, args.format)
 
 
+def _api(args: Arguments) -> Api:
+    return Api(args.url, args.sport, args.connections, args.pause)
+
+
+def _chosen_leagues(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.league_file:
+        return spark.read.csv(args.league_file, "league_id string")
+    return spark.createDataFrame([(league,) for league in args.league], "league_id string")
+
+
 def _landed_tables(spark: SparkSession, args: Arguments) -> LeagueTables:
     return LeagueTables(Feeds.open(spark, args.landing, args.multiline))
 

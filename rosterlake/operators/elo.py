@@ -47,14 +47,10 @@ def manager_elo(
     by_season = sharded.drop("shards").hint("rebalance", "season", "week")
     schedule = materialize(by_season.sortWithinPartitions("season", "week"), ("season",))
 
-    # One row per week ever played: this grows with the calendar, not with the leagues.
-    calendar = sorted(pairings.select("season", "week").distinct().collect())
-    play_week = _weekly_step(scale)
-    for weeks in itertools.batched(calendar, _WEEKS_PER_PLAN):
-        for season, week in weeks:
-            this_week = schedule.where((F.col("season") == season) & (F.col("week") == week))
-            ratings = play_week(ratings, this_week)
-        ratings = materialize(ratings)
+    # One value per week ever played: this grows with the calendar, not with the leagues.
+    calendar = pairings.groupBy("season").agg(F.sort_array(F.collect_set("week"))).collect()
+    for season, weeks in sorted(calendar):
+        ratings = _play_season(ratings, season, weeks, schedule, scale)
     return ratings.select("user_id", "games", "rating", "peak")
 
 
@@ -78,12 +74,27 @@ def _newcomers(pairings: DataFrame, scale: EloScale, opponents_per_shard: int) -
         .groupBy("user_id")
         .agg(
             F.sum("games").alias("games"),
+            F.collect_set("season").alias("seasons"),
             F.ceil(F.max("opponents") / opponents_per_shard).alias("shards"),
         )
         .withColumns({name: F.lit(float(scale.initial)) for name in ("rating", "peak")})
     )
 
 
+def _play_season(
+    ratings: DataFrame, season: int, weeks: list[int], schedule: DataFrame, scale: EloScale
+) -> DataFrame:
+    """Only the managers who play in the season are carried through its weeks."""
+    plays, play_week = F.array_contains("seasons", season), _weekly_step(scale)
+    playing = ratings.where(plays)
+    for run_of_weeks in itertools.batched(weeks, _WEEKS_PER_PLAN):
+        for week in run_of_weeks:
+            this_week = (F.col("season") == season) & (F.col("week") == week)
+            playing = play_week(playing, schedule.where(this_week))
+        playing = materialize(playing)
+    return playing.unionByName(ratings.where(~plays))
+
+
 def _weekly_step(scale: EloScale) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """The function from the ratings before a week, and its pairings, to the ratings after it."""
     shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
@@ -101,7 +112,7 @@ def _weekly_step(scale: EloScale) -> Callable[[DataFrame, DataFrame], DataFrame]
             ratings.select("*", shard)
             .join(pairings, ["user_id", "shard"], "left")
             .select("*", surprise)
-            .groupBy("user_id", "games", "shards")
+            .groupBy("user_id", "games", "seasons", "shards")
             .agg(*updates)
         )
 

@@ -86,10 +86,11 @@ def attribute_periods(docs: DataFrame, open_periods: DataFrame | None = None) ->
     invalid; `valid_to` is null while it lasts. `open_periods` are the periods that were still
     running just before the first of these snapshots. They come back continued or closed.
     """
-    # The calendar has one row per snapshot, so it can be ordered in one task.
-    in_time = Window.orderBy("fetched_at")
-    snapshots = docs.select("fetched_at").distinct()
-    calendar = snapshots.withColumn("valid_to", F.lead("fetched_at").over(in_time))
+    # One value per snapshot ever taken, however many players there are.
+    snapshots = docs.agg(F.sort_array(F.collect_set("fetched_at")).alias("times"))
+    calendar = snapshots.select("times", F.posexplode("times").alias("index", "fetched_at")).select(
+        "fetched_at", F.get("times", F.col("index") + 1).alias("valid_to")
+    )
     pieces = (
         parse_entries(docs)
         .where(F.col("problem").isNull())

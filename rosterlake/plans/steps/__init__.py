@@ -69,9 +69,13 @@ def payout_by_user(
     return as_report(payouts.payout_by_user(podium, rules.first_year))
 
 
-def payout_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The proposed prize for each paid placement, as the scenarios read it."""
-    return as_report(payouts.payout_schedule(LeagueTables.open(spark, data_dir).feeds["payouts"]))
+def repriced_placements(
+    spark: SparkSession, data_dir: str, rules: PrizeRules = PrizeRules()
+) -> DataFrame:
+    """Each paid top-three finish beside what every proposed prize list would have paid for it."""
+    feeds = LeagueTables.open(spark, data_dir).feeds
+    paid = payouts.paid_placements(feeds["podium"], rules.first_year)
+    return as_report(payouts.with_proposed_prizes(paid, feeds["payouts"]))
 
 
 def consolation_wins(

@@ -28,6 +28,7 @@ SESSION_SETTINGS = {
     **PLAN_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Iterative jobs run the same stages many times; these let them share compiled code.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -53,6 +54,11 @@ def apply_plan_settings(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows as a frame of another session. A union takes the session of its first part."""
+    return spark.createDataFrame([], rows.schema).limit(0).unionByName(rows)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder that all executors share, as named by `spark.checkpoint.dir`.
 

@@ -21,6 +21,7 @@ _SHEET_FORMAT = {
     "header": True,
     "nullValue": MISSING_CELL,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -60,14 +61,16 @@ def read_catalog_snapshots(spark: SparkSession, path: str) -> DataFrame:
 
     The rows have the shape of the `player_docs` feed; a file's time names its snapshot.
     """
-    entries = F.from_json("value", "map<string, string>", {"mode": "FAILFAST"})
-    return (
-        spark.read.text(path, wholetext=True)
-        .select(
-            F.col("_metadata.file_modification_time").alias("fetched_at"),
-            F.explode(entries).alias("player_key", "doc"),
-        )
-        .select("player_key", "fetched_at", "doc")
+    files = spark.read.text(path, wholetext=True)
+    landed_at = F.col("_metadata.file_modification_time")
+    return catalog_entries(files.select("value", landed_at).toDF("body", "fetched_at"))
+
+
+def catalog_entries(snapshots: DataFrame) -> DataFrame:
+    """Split whole catalogs, given as `body` and `fetched_at`, into rows of `player_docs`."""
+    entries = F.from_json("body", "map<string, string>", {"mode": "FAILFAST"})
+    return snapshots.select("fetched_at", F.explode(entries).alias("player_key", "doc")).select(
+        "player_key", "fetched_at", "doc"
     )
 
 

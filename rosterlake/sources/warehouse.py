@@ -18,13 +18,14 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rosterlake.session import apply_plan_settings, scratch_folder
+from rosterlake.session import apply_plan_settings, run_together, scratch_folder
 from rosterlake.sources.files import Folder
 
 _WRITE = "write"
@@ -106,14 +107,21 @@ class Warehouse:
 
     def sql(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run SQL over the stored tables by name. `:name` parameters are bound, never spliced."""
-        names = self.tables()
-        for name in names:
-            self.read(name).createOrReplaceTempView(name)
+        names, catalog = self.tables(), self.spark.catalog
+        hidden_views = {
+            name: self.spark.table(name)
+            for name in names
+            if catalog.tableExists(name) and catalog.getTable(name).isTemporary
+        }
         try:
+            for name in names:
+                self.read(name).createOrReplaceTempView(name)
             return self.spark.sql(text, args=dict(parameters or {}))
         finally:
             for name in names:
-                self.spark.catalog.dropTempView(name)
+                catalog.dropTempView(name)
+            for name, view in hidden_views.items():
+                view.createTempView(name)
 
     def append(
         self,
@@ -196,9 +204,13 @@ class Warehouse:
 
         write = f"{version.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         folder = f"{_WRITE}={write}"
-        rows.write.partitionBy(*version.partition_by).parquet(self._path(name, "rows", folder))
+        outputs = {"rows": rows.write.partitionBy(*version.partition_by)}
         if keys is not None:
-            keys.write.parquet(self._path(name, "keys", folder))
+            outputs["keys"] = keys.write
+        run_together(
+            self.spark,
+            [partial(out.parquet, self._path(name, kind, folder)) for kind, out in outputs.items()],
+        )
         version.writes[write] = [column for column, _ in key]
         self._commit(name, version)
 

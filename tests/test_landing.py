@@ -2,6 +2,7 @@
 
 import json
 import os
+from itertools import product
 
 import pytest
 
@@ -10,7 +11,7 @@ from rosterlake.functions.text import blank_cells_to_null
 from rosterlake.operators import players
 from rosterlake.sources import landing
 from rosterlake.sources.schemas import PRIZE_SHEETS, SCHEMAS
-from tests.helpers import bag
+from tests.helpers import bag, frame
 
 LEAGUE = "900000000000000001"
 
@@ -89,3 +90,14 @@ def test_a_whole_catalog_file_becomes_entries_with_chosen_columns(spark, tmp_pat
     assert player.attributes["tags"] == '["a"]'
     invalid = players.invalid_entries(entries).select("player_key", "problem")
     assert bag(invalid) == bag([("3", "no_document")])
+
+
+@pytest.mark.parametrize("name", ["podium", "league_users"])
+def test_any_short_text_survives(spark, tmp_path, name):
+    troublesome = [*'",\\\r\n\t #\'', "NA", "\0", "\ufeff", "\u2028", "🌲"]
+    texts = ["".join(parts) for size in (1, 2, 3) for parts in product(troublesome, repeat=size)]
+    columns = ("season", "username", "league_id", "user_id", "display_name")
+    rows = frame([dict.fromkeys(columns, text) for text in texts if text != "NA"], SCHEMAS[name])
+    write = landing.write_sheet if name in PRIZE_SHEETS else landing.write_feed
+    write(rows, str(tmp_path / name))
+    assert bag(Feeds.open(spark, str(tmp_path))[name]) == bag(rows)

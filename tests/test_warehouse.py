@@ -100,6 +100,13 @@ def test_sql_parameters_are_values_and_leave_no_views(spark, filled):
     assert not spark.catalog.tableExists("t")
 
 
+def test_sql_gives_a_view_of_the_same_name_back(spark, filled):
+    spark.range(1).createTempView("t")
+    assert filled.sql("SELECT * FROM t").count() == len(ROWS)
+    assert spark.table("t").count() == 1
+    spark.catalog.dropTempView("t")
+
+
 def test_a_log_record_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("1.json", "naïve")
