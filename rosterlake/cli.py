@@ -23,7 +23,7 @@ from rosterlake.sources import landing
 from rosterlake.sources.api import Api
 from rosterlake.sources.database import Database
 from rosterlake.sources.feeds import Feeds
-from rosterlake.sources.warehouse import Warehouse
+from rosterlake.sources.warehouse import MissingTableError, Warehouse
 from rosterlake.streaming import activity, ingest, scores, trade_points
 from rosterlake.streaming.runner import Cadence
 
@@ -82,8 +82,11 @@ def load_weeks(spark: SparkSession, args: Arguments) -> None:
 
 
 def apply_corrections(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Merge newer line-ups into the stored player results, and show what changed."""
-    return repairs.upsert_results(_landed_tables(spark, args), Warehouse(spark, args.warehouse))
+    """Merge newer line-ups into the stored results and games, and show what changed."""
+    corrections, warehouse = _landed_tables(spark, args), Warehouse(spark, args.warehouse)
+    changes = repairs.upsert_results(corrections, warehouse)
+    repairs.rebuild_games(warehouse, corrections.feeds["matchups"])
+    return changes
 
 
 def load_players(spark: SparkSession, args: Arguments) -> None:
@@ -264,7 +267,10 @@ def _add_upkeep(command: Callable[..., ArgumentParser]) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    rows = args.run(build_session(settings=dict(args.conf)), args)
+    try:
+        rows = args.run(build_session(settings=dict(args.conf)), args)
+    except (FileExistsError, FileNotFoundError, MissingTableError) as mistake:
+        raise SystemExit(f"rosterlake: {mistake}") from None
     if rows is None:
         return
     if args.output is None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TEAM_POINTS = "decimal(16,2)"
+TEAM_POINTS = "decimal(16,2)"
 _USUAL_SLOTS = 10
 
 
@@ -21,9 +21,9 @@ def started_players() -> Column:
 
 def sum_points(points: Column) -> Column:
     """The exact sum of an array of points, with null elements as 0."""
-    zero = F.lit(0).cast(_TEAM_POINTS)
+    zero = F.lit(0).cast(TEAM_POINTS)
     return F.aggregate(
-        points, zero, lambda so_far, value: F.coalesce((so_far + value).cast(_TEAM_POINTS), so_far)
+        points, zero, lambda so_far, value: F.coalesce((so_far + value).cast(TEAM_POINTS), so_far)
     )
 
 
@@ -38,7 +38,7 @@ def starter_total() -> Column:
     slots = [f"players_points[get(starters, {slot})]" for slot in range(_USUAL_SLOTS)]
     is_usual = F.expr(f"size(starters) <= {_USUAL_SLOTS} AND {slots[0]} IS NOT NULL")
     usual = F.expr(" + ".join(f"coalesce({points}, 0.00)" for points in slots))
-    return F.when(is_usual, usual.cast(_TEAM_POINTS)).otherwise(general)
+    return F.when(is_usual, usual.cast(TEAM_POINTS)).otherwise(general)
 
 
 def root_margin() -> Column:

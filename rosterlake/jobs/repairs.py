@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.league import LeagueTables
-from rosterlake.operators.keys import ENTRY, PLAYER_WEEK
+from rosterlake.operators.keys import ENTRY, LEAGUE_WEEK, PLAYER_WEEK
+from rosterlake.operators.lineups import pair_opponents, scores_from_results
 from rosterlake.session import materialize
 from rosterlake.sources.warehouse import Mark, Warehouse
 
@@ -64,6 +65,13 @@ def upsert_results(corrections: LeagueTables, warehouse: Warehouse) -> DataFrame
     return log
 
 
+def rebuild_games(warehouse: Warehouse, weeks: DataFrame) -> None:
+    """Work out the given league weeks of `matchup` again from the stored `results`."""
+    weeks = materialize(weeks.select(LEAGUE_WEEK).distinct())
+    scores = scores_from_results(warehouse.read("results", matching=weeks))
+    warehouse.merge("matchup", pair_opponents(scores), weeks, ["season"])
+
+
 def remove_duplicates(warehouse: Warehouse, name: str) -> None:
     """Replace a table by its distinct rows.
 

@@ -37,7 +37,7 @@ class LeagueTables:
     def open(spark: SparkSession, folder: str) -> LeagueTables:
         """The tables of a folder that holds either raw feeds or a loaded warehouse."""
         warehouse = Warehouse(spark, folder)
-        if warehouse.exists("users"):
+        if STORED_AS.keys() & warehouse.tables():
             return StoredTables(warehouse)
         return LeagueTables(Feeds.open(spark, folder))
 

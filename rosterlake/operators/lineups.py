@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import total
-from rosterlake.functions.scoring import starter_flag, starter_total
+from rosterlake.functions.scoring import TEAM_POINTS, starter_flag, starter_total
 from rosterlake.operators.keys import ENTRY, GAME, TEAM
 from rosterlake.operators.membership import USER_COLUMNS, in_horizon, per_horizon_week
 
@@ -92,8 +92,8 @@ def team_week_scores(scored_entries: DataFrame) -> DataFrame:
 
 def scores_from_results(results: DataFrame) -> DataFrame:
     """`team_week_scores` from stored player results."""
-    entries = starts(results).groupBy(_OWNED_ENTRY).agg(total("points").alias("points"))
-    return team_week_scores(entries)
+    points = total("points").cast(TEAM_POINTS).alias("points")
+    return team_week_scores(starts(results).groupBy(_OWNED_ENTRY).agg(points))
 
 
 def lineups_from_results(results: DataFrame) -> DataFrame:

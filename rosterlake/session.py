@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -54,11 +53,6 @@ def apply_plan_settings(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """The same rows as a frame of another session. A union takes the session of its first part."""
-    return spark.createDataFrame([], rows.schema).limit(0).unionByName(rows)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder that all executors share, as named by `spark.checkpoint.dir`.
 
@@ -76,7 +70,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder under the checkpoint root. It lasts until the application ends."""
-    return Folder(spark, checkpoint_root(spark)).make_temporary(f"rosterlake-{uuid.uuid4().hex}")
+    return Folder(spark, checkpoint_root(spark)).make_temporary().path
 
 
 def materialize(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -85,10 +79,24 @@ def materialize(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFram
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
     table also gives the optimizer true sizes and lets later reads skip columns.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through_table(rows.sparkSession, rows, scratch_folder(rows.sparkSession), partition_by)
+
+
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a long-running stream leaves nothing behind.
+
+    The table is read in `spark`, whichever session the rows come from.
+    """
+    with Folder(spark, checkpoint_root(spark)).temporary() as folder:
+        yield _through_table(spark, rows, folder.path, ())
+
+
+def _through_table(
+    spark: SparkSession, rows: DataFrame, folder: str, partition_by: tuple[str, ...]
+) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager

@@ -32,6 +32,8 @@ class Feeds:
         def open_feed(name: str) -> DataFrame:
             if present.contains(f"{name}.parquet"):
                 return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+            if not present.contains(name):
+                raise FileNotFoundError(f"{folder} has neither {name}.parquet nor {name}/")
             if name in PRIZE_SHEETS:
                 return landing.read_sheet(spark, f"{folder}/{name}", name)
             return landing.read_feed(spark, f"{folder}/{name}", name, multiline)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,10 +14,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._settings = spark._jsc.hadoopConfiguration()
         self._root = self._hadoop.Path(self.path)
-        self._files = self._root.getFileSystem(self._settings)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
         """The visible entries in sorted order; none if the folder doesn't exist."""
@@ -45,14 +47,22 @@ class Folder:
         if self.contains(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def make_temporary(self, name: str) -> str:
-        """Create a subfolder that is removed when the application ends. The name must be free."""
-        if self.contains(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        made = self._child(name)
-        self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
-        return f"{self.path}/{name}"
+    def make_temporary(self) -> Folder:
+        """Create a subfolder with a new name, which is removed when the application ends."""
+        name = f"rosterlake-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        self._files.deleteOnExit(self._child(name))
+        return Folder(self._spark, f"{self.path}/{name}")
+
+    @contextmanager
+    def temporary(self) -> Iterator[Folder]:
+        """Create a subfolder with a new name, which is removed when the block ends."""
+        made = self.make_temporary()
+        try:
+            yield made
+        finally:
+            self._files.delete(made._root, True)
+            self._files.cancelDeleteOnExit(made._root)
 
     def _child(self, name: str):
         return self._hadoop.Path(self._root, name)

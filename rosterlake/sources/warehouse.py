@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rosterlake.operators.joins import splittable
 from rosterlake.session import apply_plan_settings, run_together, scratch_folder
 from rosterlake.sources.files import Folder
 
@@ -35,6 +36,9 @@ _TABLE_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 class MissingTableError(LookupError):
     """The named table was never written, or has been dropped."""
 
+    def __str__(self) -> str:
+        return f"there is no table {self.args[0]}"
+
 
 class Mark(NamedTuple):
     """Names a write, so that repeating it has no effect: a load, or a stream and its batch."""
@@ -97,7 +101,7 @@ class Warehouse:
             for column in set(version.partition_by) & set(matching.columns):
                 touched = matching.agg(F.collect_set(column)).first()[0]
                 rows = rows.where(F.col(column).isin(touched))
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = rows.join(splittable(matching), matching.columns, "left_semi")
         for key in sorted({tuple(key) for key in version.writes.values() if key}):
             merges = [write for write, its_key in version.writes.items() if tuple(its_key) == key]
             replaced = self._scan(name, "keys", merges, [schema[column] for column in key])

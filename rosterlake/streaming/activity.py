@@ -14,39 +14,41 @@ from rosterlake.operators.transactions import MOVE_TYPES, added_players, complet
 from rosterlake.sources.warehouse import Mark, Warehouse
 from rosterlake.streaming.runner import Cadence, start_stream
 
+ADD_COUNTS = "add_counts"
 TRENDING = "trending_adds"
 SESSIONS = "move_sessions"
 
+_TREND = ["window_start", "player_id"]
+
 
 def maintain_trending_adds(
     transactions: DataFrame, warehouse: Warehouse, places: int = 10, cadence: Cadence = Cadence()
 ) -> StreamingQuery:
     """Maintain `trending_adds`: the most-added players of the 48 hours from each UTC midnight."""
-    counts = (
+    adds = (
         added_players(completed(of_type(transactions, *MOVE_TYPES)))
         .select(F.window("created", "48 hours", "24 hours"), "player_id", "transaction_id")
         .select(F.col("window.start").alias("window_start"), "player_id", "transaction_id")
-        .dropDuplicates()
-        .groupBy("window_start", "player_id")
-        .agg(F.count("*").alias("adds"))
     )
     ranking = Window.partitionBy("window_start").orderBy(F.desc("adds"), "player_id")
     place = F.row_number().over(ranking).alias("place")
 
-    def apply_batch(risen: DataFrame, mark: Mark) -> None:
-        windows = risen.select("window_start").distinct()
-        # Counts only rise, so the new leaders are among the old ones and those that just rose.
-        if warehouse.exists(TRENDING):
-            risen = risen.unionByName(warehouse.read(TRENDING, matching=windows).drop("place"))
-        leaders = (
-            risen.groupBy("window_start", "player_id")
-            .agg(F.max("adds").alias("adds"))
-            .select("window_start", place, "player_id", "adds")
-            .where(F.col("place") <= places)
+    def apply_batch(new_adds: DataFrame, mark: Mark) -> None:
+        risen = new_adds.select(_TREND).distinct()
+        counts = new_adds.select(*_TREND, F.lit(1).alias("adds"))
+        if warehouse.exists(ADD_COUNTS):
+            counts = counts.unionByName(warehouse.read(ADD_COUNTS, matching=risen))
+        totals = counts.groupBy(_TREND).agg(F.sum("adds").alias("adds"))
+        warehouse.merge(ADD_COUNTS, totals, risen, mark=mark)
+
+        windows = new_adds.select("window_start").distinct()
+        ranked = warehouse.read(ADD_COUNTS, matching=windows).select(
+            "window_start", place, "player_id", "adds"
         )
-        warehouse.merge(TRENDING, leaders, windows, mark=mark)
+        warehouse.merge(TRENDING, ranked.where(F.col("place") <= places), windows, mark=mark)
 
-    return start_stream(counts, apply_batch, warehouse, [TRENDING], cadence)
+    tables = [ADD_COUNTS, TRENDING]
+    return start_stream(_first_sightings(adds), apply_batch, warehouse, tables, cadence)
 
 
 def maintain_move_sessions(
@@ -61,12 +63,11 @@ def maintain_move_sessions(
     join two sessions. So new moves are merged into their teams' stored sessions instead.
     """
     gap = idle // timedelta(microseconds=1)
-    new_moves = (
+    all_moves = (
         of_type(transactions, *MOVE_TYPES)
         .withColumn("roster_id", first_element("roster_ids"))
         .select(*TEAM, "transaction_id", "created")
         .dropna(subset="roster_id")
-        .dropDuplicates()
     )
 
     def apply_batch(moves: DataFrame, mark: Mark) -> None:
@@ -76,7 +77,22 @@ def maintain_move_sessions(
             spans = spans.unionByName(warehouse.read(SESSIONS, matching=teams))
         warehouse.merge(SESSIONS, _join_close_spans(spans, gap), teams, mark=mark)
 
-    return start_stream(new_moves, apply_batch, warehouse, [SESSIONS], cadence)
+    return start_stream(_first_sightings(all_moves), apply_batch, warehouse, [SESSIONS], cadence)
+
+
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    Unlike `dropDuplicates` on a stream, an aggregation collapses copies before the shuffle. The
+    current time is fixed per batch, also on a replay, and so tells batches apart.
+    """
+    return (
+        rows.withColumn("seen_at", F.current_timestamp())
+        .groupBy(rows.columns)
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def _bursts(moves: DataFrame, gap: int) -> DataFrame:

@@ -58,6 +58,13 @@ def test_report_settings_reach_the_prize_rules(landed, output_of):
         main(["report", "buy_ins", landed, "--set", "stake=1"])
 
 
+def test_missing_inputs_are_named(loaded):
+    with pytest.raises(SystemExit, match="neither leagues.parquet nor leagues/"):
+        main(["report", "league_lineage", loaded])
+    with pytest.raises(SystemExit, match="there is no table nothing"):
+        main(["drop", loaded, "nothing"])
+
+
 def test_sql_with_a_parameter(loaded, capsys):
     text = "SELECT min(season) FROM users WHERE season > :after"
     main(["sql", loaded, text, "--param", "after=2023"])
@@ -67,6 +74,8 @@ def test_sql_with_a_parameter(loaded, capsys):
 def test_maintenance_leaves_a_current_warehouse_as_it_is(spark, landed, loaded, awkward_dir):
     league = stated_rows("matchup_table", awkward_dir)[0]["league_id"]
     main(["reload", landed, loaded, "--league", league])
+    main(["load-weeks", landed, loaded])
+    main(["apply-corrections", landed, loaded])
     main(["dedupe", loaded, "users"])
     main(["compact", loaded, "matchup"])
     main(["drop", loaded, "players_quarantine"])

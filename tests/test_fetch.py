@@ -65,7 +65,7 @@ def test_fetch_then_fetch_what_was_missing(spark, answer, tmp_path):
     main(["fetch-missing", *options])
     scores = LeagueTables.open(spark, folder).scores
     assert bag(scores.select("week", "points")) == bag([(1, 10.5), (1, 9), (2, 1), (2, 2)])
-    with pytest.raises(FileExistsError):
+    with pytest.raises(SystemExit, match="already holds a fetch"):
         main(["fetch", *options, "--league", "1"])
 
 

@@ -67,6 +67,13 @@ def test_reload_replaces_only_the_leagues_with_fresh_fetches(awkward, awkward_di
     assert all(league.rows_before == league.rows_after for league in kept)
 
 
+def test_reload_keeps_a_league_that_the_feeds_lack(awkward, awkward_dir, warehouse):
+    league_load.append_tables(awkward, warehouse, ["users"])
+    only_two = LeagueTables(awkward.feeds.for_leagues(LEAGUES[:2]))
+    league_load.reload_leagues(only_two, warehouse, awkward.settings, ["users"])
+    assert_fully_loaded(warehouse, awkward_dir, ["users"])
+
+
 @pytest.mark.parametrize("name", ["matchup", "free_agent_transactions"])
 def test_new_weeks_are_appended_once(awkward, awkward_dir, warehouse, name):
     early = awkward.feeds["season_state"].withColumn("week", F.lit(3))
@@ -83,13 +90,14 @@ def test_new_weeks_are_appended_once(awkward, awkward_dir, warehouse, name):
 def test_corrections_are_merged_and_logged_once_despite_a_crash(awkward, awkward_dir, warehouse):
     first_fetches = earliest_fetch(awkward.feeds["matchups"], ENTRY)
     first = LeagueTables(awkward.feeds.replacing(matchups=first_fetches))
-    league_load.append_tables(first, warehouse, ["results"])
+    league_load.append_tables(first, warehouse, ["results", "matchup"])
     before = warehouse.read("results")
     with pytest.raises(Crash):
         repairs.upsert_results(awkward, CrashingWarehouse(warehouse, "results"))
     changes = repairs.upsert_results(awkward, warehouse)
     assert repairs.upsert_results(awkward, warehouse).isEmpty()
-    assert_fully_loaded(warehouse, awkward_dir, ["results"])
+    repairs.rebuild_games(warehouse, changes)
+    assert_fully_loaded(warehouse, awkward_dir, ["results", "matchup"])
 
     old, new = (
         {tuple(row[name] for name in PLAYER_WEEK): row for row in rows.collect()}

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from rosterlake.operators import top_scores
 from rosterlake.operators.fetches import latest_fetch
 from rosterlake.operators.keys import ENTRY
-from rosterlake.session import apply_plan_settings, checkpoint_root, materialize
+from rosterlake.session import apply_plan_settings, checkpoint_root, materialize, materialized
+from rosterlake.sources.files import Folder
 
 
 def final_plan(rows) -> str:
@@ -70,6 +71,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(checkpoint_root(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_table_for_one_block_is_removed_after_it(spark):
+    shared = Folder(spark, checkpoint_root(spark))
+    with materialized(spark, spark.range(3)) as rows:
+        made = rows.inputFiles()[0].split("/")[-3]
+        assert rows.count() == 3 and shared.contains(made)
+    assert not shared.contains(made)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
