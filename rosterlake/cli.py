@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlake.jobs import catalog, export, league_load, prize_sheets, repairs
 from rosterlake.jobs import fetch as fetch_jobs
 from rosterlake.league import LeagueTables, StoredTables
+from rosterlake.operators.players import inferred_columns
 from rosterlake.plans.catalog import Query, all_queries
 from rosterlake.session import build_session, materialize
 from rosterlake.sources import landing
@@ -96,7 +97,8 @@ def load_players(spark: SparkSession, args: Arguments) -> None:
     else:
         docs = _landed_tables(spark, args).feeds["player_docs"]
     warehouse = Warehouse(spark, args.warehouse)
-    catalog.load_catalog(docs, warehouse, dict(args.column))
+    columns = inferred_columns(docs) if args.all_columns else {}
+    catalog.load_catalog(docs, warehouse, {**columns, **dict(args.column)})
     catalog.merge_history(docs, warehouse)
 
 
@@ -172,6 +174,7 @@ def database_drop(spark: SparkSession, args: Arguments) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """The parser of all commands."""
     parser = ArgumentParser(prog="rosterlake", description=__doc__)
     command = partial(_add_command, parser.add_subparsers(required=True, metavar="COMMAND"))
     for add_commands in (_add_fetching, _add_loading, _add_querying, _add_upkeep):
@@ -234,6 +237,7 @@ def _add_loading(command: Callable[..., ArgumentParser]) -> None:
     loader(apply_corrections)
     sub = loader(load_players)
     sub.add_argument("--whole-files", action="store_true", help="each file is a whole catalog")
+    sub.add_argument("--all-columns", action="store_true", help="store each attribute as a column")
     _add_pairs(sub, "--column", "an attribute to store as a column, and its SQL type")
     command(load_sheets, "landing", "warehouse")
 
@@ -266,6 +270,7 @@ def _add_upkeep(command: Callable[..., ArgumentParser]) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or write the rows that it returns."""
     args = build_parser().parse_args(argv)
     try:
         rows = args.run(build_session(settings=dict(args.conf)), args)

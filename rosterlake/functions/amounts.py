@@ -17,6 +17,7 @@ def money(amount: Amount) -> Column:
 
 
 def or_zero(value: Column | str) -> Column:
+    """The value, with null as 0."""
     return F.coalesce(value, F.lit(0))
 
 

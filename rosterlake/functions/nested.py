@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 
 def first_element(array: Column | str) -> Column:
+    """The first element, or null if there is none."""
     return F.get(array, 0)
 
 
 def first_map_key(mapping: Column | str) -> Column:
+    """The key of the first entry, or null if there is none."""
     return first_element(F.map_keys(mapping))
 
 
 def first_map_value(mapping: Column | str) -> Column:
+    """The value of the first entry, whatever its key, or null if there is none."""
     return first_element(F.map_values(mapping))
 
 

@@ -16,6 +16,7 @@ def digits_to_int(text: Column, shortest: int, longest: int) -> Column:
 
 
 def season_year(season: Column) -> Column:
+    """A season as an integer; null unless it is exactly four digits."""
     return digits_to_int(season, 4, 4)
 
 

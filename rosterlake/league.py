@@ -116,7 +116,7 @@ class LeagueTables:
     @cached_property
     def contenders(self) -> DataFrame:
         """The teams that may have a week's top score. These few rows are computed once."""
-        return materialize(top_scores.contenders(self.games))
+        return materialize(top_scores.contenders(self.scores))
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -169,3 +169,7 @@ class StoredTables(LeagueTables):
     @cached_property
     def lineups(self) -> DataFrame:
         return lineups.lineups_from_results(self.results)
+
+    @cached_property
+    def contenders(self) -> DataFrame:
+        return materialize(top_scores.contenders(lineups.root_side(self.games)))

@@ -51,6 +51,7 @@ def form_before_week(weeks: DataFrame, last_week: int) -> DataFrame:
 
 
 def last_week_of(rows: DataFrame) -> int:
+    """The greatest week in any season, or 0 without rows."""
     return rows.agg(F.max("week")).first()[0] or 0
 
 

@@ -39,6 +39,7 @@ class SchedulePolicy:
 
 
 def draft_keys(candidates: DataFrame) -> DataFrame:
+    """Every draft once, whether or not it has games."""
     return candidates.select(DRAFT).distinct()
 
 
@@ -66,6 +67,7 @@ def draft_games(candidates: DataFrame) -> DataFrame:
 
 
 def with_label(pairs: DataFrame) -> DataFrame:
+    """Add `mu`, the label by which games and rules are matched."""
     return pairs.withColumn("mu", pair_label(F.col("team_a"), F.col("team_b")))
 
 

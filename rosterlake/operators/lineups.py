@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import total
 from rosterlake.functions.scoring import TEAM_POINTS, starter_flag, starter_total
-from rosterlake.operators.keys import ENTRY, GAME, TEAM
+from rosterlake.operators.keys import ENTRY, TEAM
 from rosterlake.operators.membership import USER_COLUMNS, in_horizon, per_horizon_week
 
 RESULT_COLUMNS = [
@@ -69,6 +69,7 @@ def player_results(lineups: DataFrame) -> DataFrame:
 
 
 def starts(results: DataFrame) -> DataFrame:
+    """The results of the players who started."""
     return results.where(F.col("is_starter"))
 
 
@@ -109,18 +110,14 @@ def pair_opponents(scores: DataFrame, extra_columns: Sequence[str] = ()) -> Data
 
     A game gives two rows, one from each side.
     """
-
-    def side(suffix: str) -> list[Column]:
-        names = [*_SIDE_COLUMNS, *extra_columns]
-        return [F.col(name).alias(f"{name}_{suffix}") for name in names]
-
-    roots = scores.select("league_id", "season", "week", "matchup_id", *side("root"))
-    challengers = scores.select(*GAME, *side("challenger"))
-    return (
-        roots.join(challengers.hint("merge"), GAME)
-        .where(F.col("roster_id_root") != F.col("roster_id_challenger"))
-        .select(*roots.columns, *challengers.columns[len(GAME) :])
+    game, own = ["league_id", "season", "week", "matchup_id"], [*_SIDE_COLUMNS, *extra_columns]
+    # The two sides differ only in their column names, which lets Spark shuffle them once.
+    roots, challengers = (
+        scores.select(*game, *[F.col(name).alias(f"{name}_{side}") for name in own])
+        for side in ("root", "challenger")
     )
+    paired = roots.join(challengers.hint("shuffle_hash"), game)
+    return paired.where(F.col("roster_id_root") != F.col("roster_id_challenger"))
 
 
 def root_side(games: DataFrame) -> DataFrame:

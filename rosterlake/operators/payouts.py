@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.functions.amounts import Amount, money, ratio, total, total_where
+from rosterlake.functions.amounts import Amount, money, ratio, total
 from rosterlake.functions.text import blank_cells_to_null
 from rosterlake.operators.joins import join_zero_fill, union_batches
 from rosterlake.operators.ordering import with_comparisons
@@ -56,10 +56,12 @@ def usable_placements(podium: DataFrame, first_year: int) -> DataFrame:
 
 
 def paid_placements(podium: DataFrame, first_year: int) -> DataFrame:
+    """The usable podium rows that carried a prize."""
     return usable_placements(podium, first_year).where(F.col("payout") > 0)
 
 
 def payout_by_user(podium: DataFrame, first_year: int) -> DataFrame:
+    """Each manager's recorded prize money."""
     return paid_placements(podium, first_year).groupBy(_USER).agg(F.sum("payout").alias("payout"))
 
 

@@ -9,7 +9,7 @@ from rosterlake.functions.amounts import or_zero, ratio, total, total_where
 from rosterlake.functions.scoring import starter_flag
 from rosterlake.operators.joins import union_batches
 from rosterlake.operators.keys import ENTRY, ROSTER_SPOT, TEAM
-from rosterlake.operators.lineups import starts
+from rosterlake.operators.lineups import player_results, starts
 from rosterlake.operators.transactions import added_players, completed
 from rosterlake.session import materialize
 
@@ -171,13 +171,14 @@ def starter_pairs(lineups: DataFrame, one_in: int = 200, at_least: int = 2) -> D
     )
 
 
-def roster_stints(results: DataFrame, transactions: DataFrame) -> DataFrame:
+def roster_stints(lineups: DataFrame, transactions: DataFrame) -> DataFrame:
     """The unbroken spells of each player on each roster, and the kind of move that began them."""
     is_starter = F.col("is_starter")
     # Week minus row number is constant exactly while the weeks are consecutive.
     stint = F.col("week") - F.row_number().over(Window.partitionBy(ROSTER_SPOT).orderBy("week"))
     stints = (
-        results.withColumn("stint", stint)
+        player_results(lineups.repartition(*TEAM))
+        .withColumn("stint", stint)
         .groupBy(*ROSTER_SPOT, "stint")
         .agg(
             F.min("week").alias("first_week"),

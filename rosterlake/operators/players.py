@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,8 +14,11 @@ from rosterlake.functions.text import digits_to_int, player_name
 TRACKED_ATTRIBUTES = ["team", "position", "injury_status"]
 HISTORY_COLUMNS = ["player_id", "valid_from", "valid_to", *TRACKED_ATTRIBUTES]
 
+_SQL_TYPES = {"integer": "bigint", "empty": "string"}
+
 
 def newest_snapshot(docs: DataFrame) -> DataFrame:
+    """The entries that were fetched last. Each fetch time is one whole catalog."""
     return docs.where(F.col("fetched_at") == docs.agg(F.max("fetched_at")).scalar())
 
 
@@ -31,6 +35,7 @@ def parse_entries(docs: DataFrame) -> DataFrame:
 
 
 def invalid_entries(entries: DataFrame) -> DataFrame:
+    """The parsed entries that have a problem, with their original text."""
     return entries.where(F.col("problem").isNotNull()).drop("attributes")
 
 
@@ -48,7 +53,7 @@ def players_table(entries: DataFrame, extra_columns: Mapping[str, str] | None =
         *[_attribute(name).alias(name) for name in ("full_name", "position", "team")],
         digits_to_int(_attribute("age"), 1, 3).alias("age"),
         F.size(filled).alias("attribute_count"),
-        *[_attribute(name).try_cast(sql_type).alias(name) for name, sql_type in extras],
+        *[_typed(_attribute(name), sql_type).alias(name) for name, sql_type in extras],
         "attributes",
     )
 
@@ -79,6 +84,23 @@ def attribute_types(docs: DataFrame) -> DataFrame:
     )
 
 
+def inferred_columns(docs: DataFrame, most: int = 1000) -> dict[str, str]:
+    """`extra_columns` for all further attributes of the newest snapshot, by their inferred types.
+
+    A name that can't be a column, or that differs from another only in case, stays in the map.
+    """
+    found = attribute_types(newest_snapshot(docs)).orderBy("attribute").take(most + 1)
+    if len(found) > most:
+        raise ValueError(f"the catalog has over {most} attributes; choose the columns by hand")
+    taken = players_table(parse_entries(docs)).columns
+    uses = Counter([*taken, *(row.attribute.lower() for row in found)])
+    return {
+        row.attribute: _SQL_TYPES.get(row.inferred_type, row.inferred_type)
+        for row in found
+        if row.attribute.isidentifier() and uses[row.attribute.lower()] == 1
+    }
+
+
 def attribute_periods(docs: DataFrame, open_periods: DataFrame | None = None) -> DataFrame:
     """The periods over which each player's team, position and injury status stayed the same.
 
@@ -128,3 +150,10 @@ def _join_adjacent_periods(pieces: DataFrame) -> DataFrame:
 
 def _attribute(name: str) -> Column:
     return F.col("attributes")[name]
+
+
+def _typed(text: Column, sql_type: str) -> Column:
+    """A whole number may be written `2.0`, which only converts by way of a decimal."""
+    number = text.try_cast("decimal(38,10)")
+    whole = F.when(number % 1 == 0, number.try_cast("bigint").cast("string"))
+    return F.coalesce(text.try_cast(sql_type), whole.try_cast(sql_type))

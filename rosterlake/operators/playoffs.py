@@ -18,6 +18,7 @@ from rosterlake.functions.scoring import root_margin, root_wins
 from rosterlake.operators.joins import join_zero_fill
 from rosterlake.operators.keys import TEAM
 from rosterlake.operators.lineups import pair_opponents, root_side
+from rosterlake.operators.membership import calendar_now
 from rosterlake.operators.ordering import with_positions
 from rosterlake.session import materialize
 
@@ -36,11 +37,16 @@ class PlayoffField:
         return F.when(teams >= self.large_from, self.large_league).otherwise(self.small_league)
 
 
-def finished_teams(settings: DataFrame, rosters: DataFrame, users: DataFrame) -> DataFrame:
-    """Every roster of a completed league that has playoffs. An ownerless one has a null user."""
-    finished = settings.where(
-        (F.col("league_status") == "complete") & (F.col("playoff_week_start") > 1)
-    )
+def finished_leagues(settings: DataFrame, season_state: DataFrame) -> DataFrame:
+    """The leagues whose playoffs are over. One of a past season may still be marked as running."""
+    this_season, _ = calendar_now(season_state)
+    status, is_past = F.col("league_status"), F.col("season") < F.lit(this_season)
+    is_over = (status == "complete") | (is_past & (status == "in_season"))
+    return settings.where(is_over & (F.col("playoff_week_start") > 1)).dropna(subset="season")
+
+
+def finished_teams(finished: DataFrame, rosters: DataFrame, users: DataFrame) -> DataFrame:
+    """Every roster of the finished leagues. An ownerless one has a null user."""
     return (
         rosters.select(TEAM)
         .distinct()

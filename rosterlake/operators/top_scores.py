@@ -9,24 +9,32 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import Amount, money
 from rosterlake.operators.joins import splittable
-from rosterlake.operators.keys import LEAGUE_WEEK
-from rosterlake.operators.lineups import root_side
+from rosterlake.operators.keys import GAME, LEAGUE_WEEK
 
 Scope = Literal["league", "season"]
 
 _CONTESTS = {"league": LEAGUE_WEEK, "season": ["season", "week"]}
 _CONTENDER = ["league_id", "season", "week", "roster_id", "user_id", "username", "points"]
-_ROSTERS_PER_HEAT = 4096
+_GAMES_PER_HEAT = 2048
 
 
-def contenders(games: DataFrame) -> DataFrame:
-    """The teams that lead their heat of a league week, and so may have its top score.
+def _in_heats(scores: DataFrame) -> DataFrame:
+    """The teams that have an opponent, gathered by `heat`.
 
-    A heat is a bounded range of roster ids. Most leagues are one heat, and a huge one is many.
+    A heat is a bounded range of a league week's games. Most leagues are one heat, a huge one many.
     """
-    heat = F.floor(F.col("roster_id") / _ROSTERS_PER_HEAT)
-    ranking = Window.partitionBy(*LEAGUE_WEEK, heat).orderBy(F.desc("points"))
-    ranked = root_side(games).withColumn("rank", F.rank().over(ranking))
+    return (
+        scores.withColumn("heat", F.floor(F.col("matchup_id") / _GAMES_PER_HEAT))
+        .repartition(*LEAGUE_WEEK, "heat")
+        .withColumn("sides", F.count("*").over(Window.partitionBy(*GAME, "heat")))
+        .where(F.col("sides") > 1)
+    )
+
+
+def contenders(scores: DataFrame) -> DataFrame:
+    """The teams that lead their heat, and so may have their league week's top score."""
+    ranking = Window.partitionBy(*LEAGUE_WEEK, "heat").orderBy(F.desc("points"))
+    ranked = _in_heats(scores).withColumn("rank", F.rank().over(ranking))
     return ranked.where(F.col("rank") == 1).select(_CONTENDER)
 
 
@@ -43,13 +51,11 @@ def with_leader_counts(leaders: DataFrame) -> DataFrame:
     return leaders.join(splittable(counts), LEAGUE_WEEK).select(*leaders.columns, "leaders")
 
 
-def high_scores(games: DataFrame) -> DataFrame:
+def high_scores(scores: DataFrame) -> DataFrame:
     """Each week's record over all leagues: how many teams share it, and the first of them."""
     team = ["league_id", "roster_id", "user_id"]
     per_score = (
-        root_side(games)
-        .select("season", "week", "points", *team)
-        .distinct()
+        _in_heats(scores)
         .groupBy("season", "week", "points")
         .agg(F.count("*").alias("holders"), F.min(F.struct(*team)).alias("holder"))
     )
@@ -72,10 +78,12 @@ def weekly_winners(contenders: DataFrame, scope: Scope = "league") -> DataFrame:
 
 
 def wins_by_league(winners: DataFrame) -> DataFrame:
+    """The weeks that each manager won in each league."""
     return winners.groupBy("user_id", "league_id").agg(F.count("*").alias("weekly_wins"))
 
 
 def wins_by_user(winners: DataFrame) -> DataFrame:
+    """The weeks that each manager won in all. The same week won in two leagues counts twice."""
     return winners.groupBy("user_id").agg(F.count("*").alias("weekly_wins"))
 
 

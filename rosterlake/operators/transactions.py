@@ -23,10 +23,12 @@ def in_loaded_weeks(current: DataFrame, horizon: DataFrame) -> DataFrame:
 
 
 def of_type(transactions: DataFrame, *types: str) -> DataFrame:
+    """The rows whose type is exactly one of those given."""
     return transactions.where(F.col("type").isin(*types))
 
 
 def completed(transactions: DataFrame) -> DataFrame:
+    """The rows that went through, as opposed to failed and pending ones."""
     return transactions.where(F.col("status") == "complete")
 
 
@@ -98,10 +100,12 @@ def _leg(player_id: Column, receiver: Column, amount: Column, sender: Column) ->
 
 
 def player_legs(trades: DataFrame) -> DataFrame:
+    """The trade legs that move a player."""
     return trades.where(F.isnotnull("player_id")).drop("waiver_amount")
 
 
 def budget_legs(trades: DataFrame) -> DataFrame:
+    """The trade legs that move bidding money."""
     return trades.where(F.isnull("player_id")).drop("player_id")
 
 

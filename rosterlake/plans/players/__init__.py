@@ -43,7 +43,7 @@ def starter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken spells that each player spent on each roster, and how they arrived."""
     tables = LeagueTables.open(spark, data_dir)
-    return as_report(player_usage.roster_stints(tables.results, tables.transactions))
+    return as_report(player_usage.roster_stints(tables.lineups, tables.transactions))
 
 
 def similar_rosters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 def playoff_final_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finished league's final placements and consolation winner, from its playoff weeks."""
     tables = LeagueTables.open(spark, data_dir)
-    teams = playoffs.finished_teams(tables.settings, tables.feeds["rosters"], tables.users)
+    finished = playoffs.finished_leagues(tables.settings, tables.feeds["season_state"])
+    teams = playoffs.finished_teams(finished, tables.feeds["rosters"], tables.users)
     return playoffs.final_placements(latest_fetch(tables.scored_fetches, ENTRY), teams)
 
 
@@ -64,7 +65,7 @@ def weekly_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_high_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest team score of each week across all leagues, and who set it."""
-    return as_report(top_scores.high_scores(LeagueTables.open(spark, data_dir).games))
+    return as_report(top_scores.high_scores(LeagueTables.open(spark, data_dir).scores))
 
 
 def weekly_wins(spark: SparkSession, data_dir: str, scope: Scope = "league") -> DataFrame:

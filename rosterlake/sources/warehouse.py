@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import json
 import re
+import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any, NamedTuple
@@ -31,6 +33,7 @@ from rosterlake.sources.files import Folder
 
 _WRITE = "write"
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
+_VIEW_LOCK = threading.Lock()
 
 
 class MissingTableError(LookupError):
@@ -111,21 +114,8 @@ class Warehouse:
 
     def sql(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run SQL over the stored tables by name. `:name` parameters are bound, never spliced."""
-        names, catalog = self.tables(), self.spark.catalog
-        hidden_views = {
-            name: self.spark.table(name)
-            for name in names
-            if catalog.tableExists(name) and catalog.getTable(name).isTemporary
-        }
-        try:
-            for name in names:
-                self.read(name).createOrReplaceTempView(name)
+        with _as_views(self.spark, {name: self.read(name) for name in self.tables()}):
             return self.spark.sql(text, args=dict(parameters or {}))
-        finally:
-            for name in names:
-                catalog.dropTempView(name)
-            for name, view in hidden_views.items():
-                view.createTempView(name)
 
     def append(
         self,
@@ -253,3 +243,23 @@ class Warehouse:
 
 def _record_name(number: int) -> str:
     return f"{number:08d}.json"
+
+
+@contextmanager
+def _as_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[None]:
+    """Name tables for the length of a block, and then restore any views that they hid."""
+    with _VIEW_LOCK:
+        hidden = {
+            name: spark.table(name)
+            for name in tables
+            if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
+        }
+        try:
+            for name, rows in tables.items():
+                rows.createOrReplaceTempView(name)
+            yield
+        finally:
+            for name in tables:
+                spark.catalog.dropTempView(name)
+            for name, rows in hidden.items():
+                rows.createTempView(name)

@@ -151,6 +151,19 @@ def test_a_catalog_load_replaces_the_last_and_keeps_invalid_text(awkward, awkwar
     assert [row.player_id for row in preview] == sorted(valid)[:3]
 
 
+def test_every_attribute_can_get_a_column_of_its_own_type(awkward, warehouse):
+    docs = awkward.feeds["player_docs"]
+    columns = players.inferred_columns(docs)
+    assert columns == {
+        **dict.fromkeys(["digits", "gone", "quoted"], "string"),
+        **{"active": "boolean", "share": "double", "whole": "bigint"},
+    }
+    catalog.load_catalog(docs, warehouse, columns)
+    assert {player.whole for player in warehouse.read(catalog.PLAYERS).collect()} == {2, None}
+    with pytest.raises(ValueError, match="by hand"):
+        players.inferred_columns(docs, most=3)
+
+
 def test_history_is_the_same_however_the_snapshots_arrive(awkward, awkward_dir, warehouse):
     docs = awkward.feeds["player_docs"]
     for day in (-1, 0, 0, 2, 3, 1):

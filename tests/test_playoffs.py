@@ -40,7 +40,8 @@ def test_every_roster_of_a_finished_league_gets_its_own_placement(spark, awkward
     finished = {
         league.league_id
         for league in awkward.settings.collect()
-        if league.league_status == "complete" and (league.playoff_week_start or 0) > 1
+        if league.season and (league.playoff_week_start or 0) > 1
+        if league.league_status == "complete" or league.season < 2024
     }
     rosters = {row[:2] for row in awkward.feeds["rosters"].collect() if row.league_id in finished}
     result = playoff_final_placements(spark, awkward_dir).orderBy("placement").collect()

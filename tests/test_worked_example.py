@@ -197,6 +197,18 @@ def test_season_scope_has_one_contest_for_all_leagues():
     )
 
 
+def test_a_league_of_several_heats_has_one_top_score():
+    games = {1: [10, 30], 5000: [30, 5], 9000: [20, 1], 9001: [99]}
+    teams = [(game, points) for game, scores in games.items() for points in scores]
+    scores = frame(
+        [("A", 2021, 1, roster, f"u{roster}", "name", *team) for roster, team in enumerate(teams)],
+        "league_id string, season int, week int, roster_id long, user_id string, "
+        "username string, matchup_id long, points int",
+    )
+    leaders = top_scores.top_scorers(top_scores.contenders(scores))
+    assert bag(leaders.select("user_id", "points")) == bag([("u1", 30), ("u2", 30)])
+
+
 def test_weekly_prize_by_final_position(tables, winners):
     inputs = top_scores.wins_by_league(winners), tables.feeds["standings"]
     assert bag(payouts.weekly_value_by_placement(*inputs)) == bag(
