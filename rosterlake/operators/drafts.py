@@ -18,8 +18,9 @@ from rosterlake.functions.amounts import ratio, total, total_where
 from rosterlake.functions.nested import element_count, first_element
 from rosterlake.functions.text import pair_label
 from rosterlake.operators.fixtures import SEASON_WEEKS
-from rosterlake.operators.joins import join_zero_fill, splittable, union_batches
+from rosterlake.operators.joins import join_in_tiles, join_zero_fill, splittable, union_batches
 from rosterlake.operators.keys import DRAFT, LEAGUE_WEEK
+from rosterlake.session import materialize
 
 CHECKS = ("marquee", "pinned", "rematch")
 
@@ -116,12 +117,22 @@ def rematch_gaps(games: DataFrame) -> DataFrame:
 def marquee_first_weeks(
     drafts: DataFrame, games: DataFrame, rules: DataFrame, policy: SchedulePolicy = SchedulePolicy()
 ) -> DataFrame:
-    """When each featured pair first meets in each draft of its league; null if it never does."""
+    """When each featured pair first meets in each draft of its league; null if it never does.
+
+    A draft takes its own featured meetings along, so the rows of the result are never shuffled.
+    """
     featured = wishes_by_pair(rules).where("featured").select(_PAIR)
+    meetings = meeting_weeks(games.join(featured, _PAIR, "left_semi"))
+    per_draft = materialize(
+        union_batches([meetings.select(*DRAFT, F.struct("mu", "weeks").alias("met")), drafts])
+        .groupBy(DRAFT)
+        .agg(F.sort_array(F.collect_list("met")).alias("met"))
+    )
+    index = F.array_position("met.mu", F.col("mu")).cast("int") - 1
     first_week = first_element("weeks")
     return (
-        drafts.join(featured, "league_id")
-        .join(meeting_weeks(games), [*DRAFT, "mu"], "left")
+        join_in_tiles(per_draft, featured, ["league_id"])
+        .withColumn("weeks", F.get("met", index)["weeks"])
         .select(
             *DRAFT,
             "mu",

@@ -1,24 +1,32 @@
 """Elo ratings of all managers on one scale.
 
 Weeks depend on each other and are replayed in order, but each week is a distributed step over all
-leagues. A step uses the previous ratings exactly once, so several weeks chain into one plan that
-grows only linearly, after which the ratings are stored.
+leagues. Every manager's row carries their fixtures for the next few weeks. In a step, the row sends
+its rating to that week's opponents and is then grouped with what they sent: one shuffle, no join.
+
+An account with very many opponents is kept as several rows, its `shards`, each with a share of the
+fixtures. Only seasons that have such an account pay a second shuffle, to add its shards up.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import or_zero
 from rosterlake.functions.scoring import root_margin
+from rosterlake.operators.joins import union_batches
 from rosterlake.session import materialize
 
-_WEEKS_PER_PLAN = 5
+Step = Callable[[DataFrame], DataFrame]
+
+_WEEKS_PER_PLAN = 8
+_SHARD = ["user_id", "shard"]
+_STANDING = ["games", "seasons", "rating", "peak"]
 
 
 @dataclass(frozen=True)
@@ -31,38 +39,41 @@ class EloScale:
 
 
 def manager_elo(
-    games: DataFrame, scale: EloScale = EloScale(), opponents_per_shard: int = 100_000
+    games: DataFrame, scale: EloScale = EloScale(), opponents_per_shard: int = 20_000
 ) -> DataFrame:
     """Each manager's games, final rating and peak rating.
 
     All games of a week use the ratings from before it, and a manager moves by the mean of their
-    results less their expectations. Games between one manager's own rosters don't count. An account
-    with more than `opponents_per_shard` opponents in a week has them spread over several shards.
+    results less their expectations. Games between one manager's own rosters don't count. No row
+    holds much more than `opponents_per_shard` of a manager's opponents of one week.
     """
-    pairings = materialize(_weekly_pairings(games))
-    ratings = materialize(_newcomers(pairings, scale, opponents_per_shard))
-    sharded = pairings.join(ratings.select("user_id", "shards"), "user_id").withColumn(
-        "shard", F.pmod(F.xxhash64("opponent"), "shards")
-    )
-    by_season = sharded.drop("shards").hint("rebalance", "season", "week")
-    schedule = materialize(by_season.sortWithinPartitions("season", "week"), ("season",))
-
-    # One value per week ever played: this grows with the calendar, not with the leagues.
+    pairings = materialize(_weekly_pairings(games), partition_by=("season",))
+    managers = materialize(_newcomers(pairings, scale, opponents_per_shard))
+    split = managers.where(F.col("shards") > 1)
+    # One value per season and per week ever played: these grow with the calendar alone.
+    split_seasons = {row[0] for row in split.select(F.explode("seasons")).distinct().collect()}
     calendar = pairings.groupBy("season").agg(F.sort_array(F.collect_set("week"))).collect()
+
+    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    ratings = managers.withColumn("shard", shard).select(*_SHARD, *_STANDING)
     for season, weeks in sorted(calendar):
-        ratings = _play_season(ratings, season, weeks, schedule, scale)
-    return ratings.select("user_id", "games", "rating", "peak")
+        has_split, plays = season in split_seasons, F.array_contains("seasons", season)
+        schedule = pairings.where(F.col("season") == season)
+        schedule = _with_shards(schedule, split if has_split else None)
+        played = _play_season(ratings.where(plays), schedule, weeks, _weekly_step(scale, has_split))
+        ratings = played.unionByName(ratings.where(~plays))
+    return ratings.where(F.col("shard") == 0).select("user_id", "games", "rating", "peak")
 
 
 def _weekly_pairings(games: DataFrame) -> DataFrame:
-    """One row per week, manager and opponent, with their `meetings` and the manager's `score`."""
+    """One row per week, manager and opponent, with their `meetings` and the opponent's `score`."""
     return (
         games.withColumnsRenamed({"user_id_root": "user_id", "user_id_challenger": "opponent"})
         .where(F.col("user_id") != F.col("opponent"))
         .groupBy("season", "week", "user_id", "opponent")
         .agg(
             F.count("*").alias("meetings"),
-            F.sum((F.signum(root_margin()) + 1) / 2).alias("score"),
+            F.sum((1 - F.signum(root_margin())) / 2).alias("score"),
         )
     )
 
@@ -81,39 +92,83 @@ def _newcomers(pairings: DataFrame, scale: EloScale, opponents_per_shard: int) -
     )
 
 
+def _with_shards(pairings: DataFrame, split: DataFrame | None) -> DataFrame:
+    """Add which `shard` of the manager holds a pairing, and which one of the opponent."""
+    if split is None:
+        return pairings.withColumns({"shard": F.lit(0), "opponent_shard": F.lit(0)})
+    sides = {"shard": ("user_id", "opponent"), "opponent_shard": ("opponent", "user_id")}
+    for name, (holder, other) in sides.items():
+        shards = split.select(F.col("user_id").alias(holder), "shards")
+        pairings = (
+            pairings.join(shards, holder, "left")
+            .withColumn(name, or_zero(F.pmod(F.xxhash64(other), "shards")))
+            .drop("shards")
+        )
+    return materialize(pairings)
+
+
 def _play_season(
-    ratings: DataFrame, season: int, weeks: list[int], schedule: DataFrame, scale: EloScale
+    ratings: DataFrame, schedule: DataFrame, weeks: Sequence[int], play_week: Step
 ) -> DataFrame:
-    """Only the managers who play in the season are carried through its weeks."""
-    plays, play_week = F.array_contains("seasons", season), _weekly_step(scale)
-    playing = ratings.where(plays)
-    for run_of_weeks in itertools.batched(weeks, _WEEKS_PER_PLAN):
-        for week in run_of_weeks:
-            this_week = (F.col("season") == season) & (F.col("week") == week)
-            playing = play_week(playing, schedule.where(this_week))
-        playing = materialize(playing)
-    return playing.unionByName(ratings.where(~plays))
-
-
-def _weekly_step(scale: EloScale) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """The function from the ratings before a week, and its pairings, to the ratings after it."""
-    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    # Every pairing has a mirror row, which carries the opponent's rating. An idle manager is alone.
-    pair = Window.partitionBy(F.least("user_id", "opponent"), F.greatest("user_id", "opponent"))
-    pair = pair.orderBy("user_id")
-    opponent_rating = F.coalesce(F.lag("rating").over(pair), F.lead("rating").over(pair))
-    expected = 1 / (1 + F.pow(10.0, (opponent_rating - F.col("rating")) / scale.spread))
-    surprise = (F.col("score") - F.col("meetings") * expected).alias("surprise")
-    rating = F.max("rating") + scale.k_factor * or_zero(F.sum("surprise") / F.sum("meetings"))
-    updates = rating.alias("rating"), F.greatest(F.max("peak"), rating).alias("peak")
-
-    def play_week(ratings: DataFrame, pairings: DataFrame) -> DataFrame:
-        return (
-            ratings.select("*", shard)
-            .join(pairings, ["user_id", "shard"], "left")
-            .select("*", surprise)
-            .groupBy("user_id", "games", "seasons", "shards")
-            .agg(*updates)
+    """Several weeks chain into one plan, after which the ratings are stored."""
+    for stretch in itertools.batched(weeks, _WEEKS_PER_PLAN):
+        rows = _with_fixtures(ratings, schedule, list(stretch))
+        for _ in stretch:
+            rows = play_week(rows)
+        ratings = materialize(rows.select(*_SHARD, *[f"own.{name}" for name in _STANDING]))
+    return ratings
+
+
+def _with_fixtures(ratings: DataFrame, schedule: DataFrame, weeks: list[int]) -> DataFrame:
+    """Pack each shard's standing and fixtures into `own`. A `turn` is a week's place in `weeks`."""
+    turn = F.array_position(F.lit(weeks), F.col("week")).alias("turn")
+    fixture = F.struct(turn, "opponent", "opponent_shard", "meetings", "score")
+    fixtures = schedule.where(F.col("week").isin(weeks)).select(*_SHARD, fixture.alias("fixture"))
+    own = F.struct(
+        *[F.first(name, ignorenulls=True).alias(name) for name in _STANDING],
+        F.collect_list("fixture").alias("fixtures"),
+        F.lit(1).alias("turn"),
+    )
+    return union_batches([ratings, fixtures]).groupBy(_SHARD).agg(own.alias("own"))
+
+
+def _weekly_step(scale: EloScale, has_split: bool) -> Step:
+    """The function from the rows before their next turn to the rows after it."""
+
+    def over_opponents(amount: Callable[[Column], Column]) -> Column:
+        in_shard = F.aggregate("met", F.lit(0.0), lambda so_far, met: so_far + amount(met))
+        return F.sum(in_shard).over(Window.partitionBy("user_id")) if has_split else in_shard
+
+    def surprise(met: Column) -> Column:
+        odds_against = F.pow(10.0, (met["rating"] - F.col("own.rating")) / scale.spread)
+        return met["score"] - met["meetings"] / (1 + odds_against)
+
+    mean = F.try_divide(over_opponents(surprise), over_opponents(lambda met: met["meetings"]))
+    rating = F.col("own.rating") + scale.k_factor * or_zero(mean)
+    own = F.struct(
+        "own.games",
+        "own.seasons",
+        rating.alias("rating"),
+        F.greatest("own.peak", rating).alias("peak"),
+        F.filter("own.fixtures", lambda game: game["turn"] > F.col("own.turn")).alias("fixtures"),
+        (F.col("own.turn") + 1).alias("turn"),
+    ).alias("own")
+    gathered = F.first("own", ignorenulls=True).alias("own"), F.collect_list("met").alias("met")
+    shard, sent = [F.col(name) for name in _SHARD], F.inline(_messages())
+    return lambda rows: rows.select(sent).groupBy(shard).agg(*gathered).select(*shard, own)
+
+
+def _messages() -> Column:
+    """What a row sends: `own` to itself, and its rating and their result to each opponent."""
+
+    def to_opponent(game: Column) -> Column:
+        return F.struct(
+            game["opponent"].alias("user_id"),
+            game["opponent_shard"].alias("shard"),
+            F.lit(None).alias("own"),
+            F.struct("own.rating", game["meetings"], game["score"]).alias("met"),
         )
 
-    return play_week
+    due = F.filter("own.fixtures", lambda game: game["turn"] == F.col("own.turn"))
+    to_self = F.struct(*_SHARD, "own", F.lit(None).alias("met"))
+    return F.concat(F.array(to_self), F.transform(due, to_opponent))

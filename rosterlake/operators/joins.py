@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import or_zero
 
@@ -28,6 +29,33 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, key: Sequence[str], band_rows: int = 250
+) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides.
+
+    Such a key can be too small to look skewed, and still leave one task most of the output. So each
+    side of a key is cut into bands of about `band_rows`, and every two bands meet on their own.
+    """
+    tile = ["_left_band", "_right_band"]
+    sides = dict(zip(tile, (left, right)))
+    bands = (
+        union_batches(rows.select(*key, F.lit(1).alias(band)) for band, rows in sides.items())
+        .groupBy(*key)
+        .agg(*[F.ceil(F.sum(band) / band_rows).alias(band) for band in tile])
+    )
+
+    def in_tiles(own: str, other: str) -> DataFrame:
+        numbers = {
+            own: F.pmod(F.xxhash64(*sides[own].columns), own),
+            other: F.explode(F.sequence(F.lit(0), F.col(other) - 1)),
+        }
+        numbered = sides[own].join(splittable(bands), list(key)).withColumns(numbers)
+        return spread(numbered, *key, *tile)
+
+    return in_tiles(*tile).join(in_tiles(*reversed(tile)), [*key, *tile]).drop(*tile)
+
+
 def join_zero_fill(rows: DataFrame, amounts: DataFrame, key: Sequence[str]) -> DataFrame:
     """Left-join per-key amounts; rows without a match get 0 for each of them."""
     filled = {name: or_zero(name) for name in amounts.columns if name not in key}

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,9 @@ from rosterlake.operators.joins import splittable
 from rosterlake.operators.ordering import with_positions
 from rosterlake.session import materialize
 
+# A task connects so many Arrow batches at a time: by default, half a million links.
+_BATCHES_AT_ONCE = 50
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the ends of undirected links `(a, b)`: two nodes are connected if their labels match.
@@ -18,15 +24,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     The result has the columns `node` and `component`, which is some node of the component. A node
     that is only linked to itself doesn't appear.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass, every node
-    merges into whichever of itself and its neighbours hashes lowest. The graph shrinks by a
-    constant factor in expectation, so even a long chain takes a logarithmic number of passes, and
-    no step gathers a component or a node's neighbours.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020), sped up within tasks. In each
+    pass, a task connects a bounded run of links at a time, and every node merges into the
+    lowest-hashing node that any run connects it to. The graph shrinks by at least a constant factor
+    in expectation, so even a long chain takes a logarithmic number of passes, and no step needs a
+    whole component or all of a node's neighbours.
     """
     links = materialize(_distinct_links(links))
     merges = []
     for number in itertools.count():
-        merges.append(materialize(_lowest_neighbours(links, salt=number)))
+        merges.append(materialize(_lowest_in_reach(links, salt=number)))
         for end in "ab":
             renamed = merges[-1].withColumnRenamed("node", end)
             links = links.join(renamed, end).drop(end).withColumnRenamed("component", end)
@@ -47,12 +54,30 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return links.where(F.col("a") != F.col("b")).select(ends).distinct()
 
 
-def _lowest_neighbours(links: DataFrame, salt: int) -> DataFrame:
-    lots = [F.struct(F.xxhash64(end, F.lit(str(salt))), F.col(end).alias("end")) for end in "ab"]
+def _lowest_in_reach(links: DataFrame, salt: int) -> DataFrame:
+    # Defined here so that they are sent by value, and executors don't need this package.
+    def connect(run: pd.DataFrame) -> pd.DataFrame:
+        ends = [run[[end, f"lot_{end}"]].set_axis(["node", "lot"], axis=1) for end in "ab"]
+        nodes = pd.concat(ends).drop_duplicates("node").sort_values("lot")
+        names = pd.Index(nodes["node"])
+        linked = np.stack([names.get_indexer(run[end]) for end in "ab"])
+        lowest = np.arange(len(nodes))
+        while np.ptp(roots := lowest[linked], axis=0).any():
+            np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
+            while (lowest != lowest[lowest]).any():
+                lowest = lowest[lowest]
+        return nodes.assign(lot=nodes["lot"].to_numpy()[lowest], component=names[lowest])
+
+    def connect_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for run in itertools.batched(batches, _BATCHES_AT_ONCE):
+            yield connect(pd.concat(run))
+
+    drawn = links.withColumns({f"lot_{end}": F.xxhash64(end, F.lit(str(salt))) for end in "ab"})
+    found = drawn.select("a", "lot_a", "b").toDF("node", "lot", "component").schema
     return (
-        links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lot"))
+        drawn.mapInPandas(connect_runs, found)
         .groupBy("node")
-        .agg(F.min("lot")["end"].alias("component"))
+        .agg(F.min_by("component", "lot").alias("component"))
     )
 
 

@@ -4,67 +4,98 @@ With one extra drawn game against a team of the base rating, the ratings are the
 
     (games + 1) * rating - sum of the opponents' ratings = base + margin
 
-Leagues don't affect each other. One whose size has been checked is solved directly inside a task,
-which settles nearly all of them in a single pass. Larger ones are solved together by conjugate
-gradients, where each step is a distributed join. Both work on the `edge` over the base rating.
+Teams that no chain of games links don't affect each other, so the system falls into pools: leagues,
+and the divisions of a very large league. Pools of a checked size are solved inside tasks, which
+settles nearly all of them in a single pass. Any others are solved together, with a distributed join
+for each step. Both ways are conjugate gradients on the `edge` over the base rating.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.scoring import root_margin
+from rosterlake.operators.joins import spread, union_batches
 from rosterlake.operators.keys import TEAM
 from rosterlake.operators.lineups import root_side
+from rosterlake.operators.networks import connected_components
 from rosterlake.session import materialize
 
 _SOLVED = "league_id string, roster_id bigint, edge double"
 _MOST_STEPS = 1000
+_PAIRINGS_PER_BLOCK = 20_000
 
 
 def power_ratings(
-    games: DataFrame, base: float = 100.0, direct_limit: int = 2000, tolerance: float = 1e-9
+    games: DataFrame, base: float = 100.0, direct_limit: int = 100_000, tolerance: float = 1e-9
 ) -> DataFrame:
     """Each team's games, total margin and rating, to within `tolerance`.
 
-    Leagues of up to `direct_limit` teams are solved in a task; the default needs a 32 MB matrix.
+    A pool is solved in a task if it has at most `direct_limit` pairings of a team and an opponent.
     """
     pairings = materialize(
         root_side(games)
         .groupBy(*TEAM, F.col("roster_id_challenger").alias("opponent"))
         .agg(F.count("*").alias("games"), F.sum(root_margin()).alias("margin"))
     )
-    teams = _per_team(pairings)
-    large = materialize(teams.groupBy("league_id").count().where(F.col("count") > direct_limit))
-    inexact = pairings.withColumn("margin", F.col("margin").cast("double"))
-
-    edges = _solve_directly(inexact.join(large, "league_id", "left_anti"))
-    if not large.isEmpty():
-        oversized = materialize(inexact.join(large, "league_id", "left_semi"))
-        edges = edges.unionByName(_solve_iteratively(oversized, tolerance))
-    return teams.join(edges, TEAM).withColumn("rating", base + F.col("edge")).drop("edge")
+    unsolved, edges = pairings.withColumn("margin", F.col("margin").cast("double")), []
+    for into_pools in (_by_league, _by_division):
+        pooled = into_pools(unsolved)
+        large = materialize(pooled.groupBy("pool").count().where(F.col("count") > direct_limit))
+        edges.append(_solve_in_tasks(pooled.join(large, "pool", "left_anti"), tolerance))
+        if large.isEmpty():
+            break
+        unsolved = materialize(pooled.join(large, "pool", "left_semi").drop("pool"))
+    else:
+        edges.append(_solve_iteratively(unsolved, tolerance))
+    rated = _per_team(pairings).join(union_batches(edges), TEAM)
+    return rated.withColumn("rating", base + F.col("edge")).drop("edge")
 
 
 def _per_team(pairings: DataFrame) -> DataFrame:
     return pairings.groupBy(TEAM).agg(*[F.sum(name).alias(name) for name in ("games", "margin")])
 
 
-def _solve_directly(pairings: DataFrame) -> DataFrame:
-    # Defined here so that it is sent by value, and executors need only numpy and pyarrow.
-    def solve(league: pa.Table) -> pa.Table:
-        rosters, row = np.unique(league["roster_id"].to_numpy(), return_inverse=True)
-        column = np.searchsorted(rosters, league["opponent"].to_numpy())
-        meetings = np.zeros((len(rosters), len(rosters)))
-        meetings[row, column] = league["games"].to_numpy()
-        system = np.diag(meetings.sum(axis=1) + 1) - meetings
-        edges = np.linalg.solve(system, np.bincount(row, league["margin"].to_numpy()))
-        league_ids = league["league_id"][: len(rosters)]
-        return pa.table({"league_id": league_ids, "roster_id": rosters, "edge": edges})
+def _by_league(pairings: DataFrame) -> DataFrame:
+    return pairings.withColumn("pool", F.col("league_id"))
+
+
+def _by_division(pairings: DataFrame) -> DataFrame:
+    team, opponent = (F.concat_ws("/", "league_id", end) for end in ("roster_id", "opponent"))
+    divisions = connected_components(pairings.select(team.alias("a"), opponent.alias("b")))
+    labelled = pairings.join(divisions, team == F.col("node"))
+    return materialize(labelled.select(*pairings.columns, F.col("component").alias("pool")))
 
-    return pairings.groupBy("league_id").applyInArrow(solve, _SOLVED)
+
+def _solve_in_tasks(pairings: DataFrame, tolerance: float) -> DataFrame:
+    """Many pools are solved as one block, since a call per league would cost more than its sums."""
+
+    # Defined here so that it is sent by value, and executors don't need this package.
+    def solve(block: pd.DataFrame) -> pd.DataFrame:
+        teams = block.groupby(TEAM)[["games", "margin"]].sum()
+        team, opponent = (
+            teams.index.get_indexer(pd.MultiIndex.from_frame(block[["league_id", end]]))
+            for end in ("roster_id", "opponent")
+        )
+        meetings, weight = block["games"].to_numpy(), teams["games"].to_numpy() + 1
+        residual = direction = teams["margin"].to_numpy()
+        edge = np.zeros(len(teams))
+        for _ in range(_MOST_STEPS):
+            if np.abs(residual).max() <= tolerance:
+                return teams.index.to_frame(index=False).assign(edge=edge)
+            image = weight * direction - np.bincount(team, meetings * direction[opponent])
+            squared = np.sum(residual**2)
+            step = squared / np.sum(direction * image)
+            edge, residual = edge + step * direction, residual - step * image
+            direction = residual + np.sum(residual**2) / squared * direction
+        raise ArithmeticError(f"ratings are not within {tolerance} after {_MOST_STEPS} steps")
+
+    blocks = pairings.count() // _PAIRINGS_PER_BLOCK + 1
+    blocked = pairings.withColumn("block", F.pmod(F.xxhash64("pool"), blocks)).drop("pool")
+    return spread(blocked, "block").groupBy("block").applyInPandas(solve, _SOLVED)
 
 
 def _solve_iteratively(pairings: DataFrame, tolerance: float) -> DataFrame:

@@ -19,5 +19,10 @@ def test_long_chain_star_and_loop_stay_apart():
     assert components(links) == [[*range(200)], [*range(1000, 1100)], [2000, 2001, 2002]]
 
 
+def test_components_that_span_many_runs_of_links(configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    test_long_chain_star_and_loop_stay_apart()
+
+
 def test_no_links():
     assert components([]) == []

@@ -6,6 +6,7 @@ from decimal import Decimal
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterlake.operators.elo import manager_elo
 from rosterlake.operators.power_ratings import power_ratings
@@ -71,6 +72,19 @@ def test_power_ratings_satisfy_their_equations(games, direct_limit):
         assert team.rating == pytest.approx(balanced, abs=1e-9)
 
 
+def test_a_large_league_is_solved_division_by_division(games, monkeypatch):
+    renumbered = {
+        name: F.col(name) + 100 * F.col("league_id").cast("int")
+        for name in ("roster_id_root", "roster_id_challenger")
+    }
+    divisions = games.withColumns(renumbered)
+    apart = {team.roster_id: team.rating for team in power_ratings(divisions).collect()}
+
+    monkeypatch.delattr("rosterlake.operators.power_ratings._solve_iteratively")
+    together = power_ratings(divisions.withColumn("league_id", F.lit("open")), direct_limit=36)
+    assert {team.roster_id: team.rating for team in together.collect()} == pytest.approx(apart)
+
+
 def test_no_games():
     assert manager_elo(frame([], DDL)).isEmpty()
     assert power_ratings(frame([], DDL)).isEmpty()

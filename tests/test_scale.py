@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from rosterlake.operators import top_scores
 from rosterlake.operators.fetches import latest_fetch
+from rosterlake.operators.joins import join_in_tiles
 from rosterlake.operators.keys import ENTRY
 from rosterlake.session import apply_plan_settings, checkpoint_root, materialize, materialized
 from rosterlake.sources.files import Folder
+from tests.helpers import bag
 
 
 def final_plan(rows) -> str:
@@ -66,6 +68,17 @@ def test_an_account_with_a_third_of_the_rows_is_split_across_tasks(spark, config
     assert "skew=true" in final_plan(top_scores.with_career_wins(wins))
 
 
+def test_a_key_that_is_large_on_both_sides_is_joined_by_many_tasks(spark):
+    def side(name):
+        key = F.when(F.col("id") < 200, 0).otherwise(F.col("id") + len(name))
+        return spark.range(300).select(key.alias("key"), F.col("id").alias(name))
+
+    joined = join_in_tiles(side("one"), side("other"), ["key"], band_rows=20)
+    assert bag(joined) == bag(side("one").join(side("other"), "key"))
+    per_task = bag(joined.select(F.spark_partition_id()))
+    assert max(per_task.values()) < per_task.total() / 4
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(checkpoint_root(spark).removeprefix("file:") in file for file in files)
