@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import argparse
-import dataclasses
-import inspect
+import logging
 from argparse import ArgumentParser
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
-from decimal import Decimal
 from functools import partial
 from typing import Any, get_type_hints
 
@@ -16,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.jobs import catalog, export, league_load, prize_sheets, repairs
 from rosterlake.jobs import fetch as fetch_jobs
+from rosterlake.jobs.audit import audit_load
 from rosterlake.league import LeagueTables, StoredTables
 from rosterlake.operators.players import inferred_columns
-from rosterlake.plans.catalog import Query, all_queries
+from rosterlake.plans.catalog import OptionError, all_queries, query_options
 from rosterlake.session import build_session, materialize
 from rosterlake.sources import landing
 from rosterlake.sources.api import Api
@@ -90,6 +89,15 @@ def apply_corrections(spark: SparkSession, args: Arguments) -> DataFrame:
     return changes
 
 
+def audit(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the leagues whose stored rows differ from what the landed feeds give."""
+    tables, warehouse = _landed_tables(spark, args), Warehouse(spark, args.warehouse)
+    findings = materialize(audit_load(tables, warehouse))
+    if args.repair and not findings.isEmpty():
+        league_load.reload_leagues(tables, warehouse, findings)
+    return findings.orderBy("table_name", "league_id")
+
+
 def load_players(spark: SparkSession, args: Arguments) -> None:
     """Replace the players table by the newest catalog snapshot, and extend its history."""
     if args.whole_files:
@@ -125,7 +133,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 def report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query over raw feeds or a warehouse."""
     query = all_queries()[args.name]
-    return query(spark, args.data, **_query_options(query, dict(args.set)))
+    return query(spark, args.data, **query_options(query, dict(args.set)))
 
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -235,6 +243,7 @@ def _add_loading(command: Callable[..., ArgumentParser]) -> None:
     sub.add_argument("--lookback-days", type=float, default=28)
     loader(load_weeks)
     loader(apply_corrections)
+    loader(audit).add_argument("--repair", action="store_true", help="also reload those leagues")
     sub = loader(load_players)
     sub.add_argument("--whole-files", action="store_true", help="each file is a whole catalog")
     sub.add_argument("--all-columns", action="store_true", help="store each attribute as a column")
@@ -272,9 +281,11 @@ def _add_upkeep(command: Callable[..., ArgumentParser]) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show or write the rows that it returns."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         rows = args.run(build_session(settings=dict(args.conf)), args)
-    except (FileExistsError, FileNotFoundError, MissingTableError) as mistake:
+    except (FileExistsError, FileNotFoundError, MissingTableError, OptionError) as mistake:
         raise SystemExit(f"rosterlake: {mistake}") from None
     if rows is None:
         return
@@ -305,30 +316,3 @@ def _key_and_value(text: str) -> tuple[str, str]:
     if not equals:
         raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
     return key, value
-
-
-def _query_options(query: Query, settings: Mapping[str, str]) -> dict[str, Any]:
-    """Match settings to a query's parameters, or to the fields of its rules or policy."""
-    unused, options = dict(settings), {}
-
-    def take(defaults: Mapping[str, Any]) -> dict[str, Any]:
-        return {key: _like(defaults[key], unused.pop(key)) for key in defaults.keys() & unused}
-
-    for name, parameter in list(inspect.signature(query).parameters.items())[2:]:
-        default = parameter.default
-        if dataclasses.is_dataclass(default):
-            options[name] = dataclasses.replace(default, **take(vars(default)))
-        else:
-            options.update(take({name: default}))
-    if unused:
-        raise SystemExit(f"{query.__name__} has no parameter {', '.join(unused)}")
-    return options
-
-
-def _like(default: Any, text: str) -> Any:
-    """Read a setting as its default's kind of value. Ids have no default, and stay text."""
-    if isinstance(default, tuple):
-        return tuple(int(part) for part in text.split(",") if part)
-    if isinstance(default, int):
-        return Decimal(text) if "." in text else int(text)
-    return text

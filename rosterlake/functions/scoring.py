@@ -14,6 +14,15 @@ def starter_flag(player_id: Column) -> Column:
     return F.coalesce(F.array_contains("starters", player_id), F.lit(False))
 
 
+def substring_starters() -> Column:
+    """The rostered players whose id is all or part of a starter's id, as `10` is of `101`."""
+
+    def within_a_starter(player: Column) -> Column:
+        return F.exists("starters", lambda starter: starter.contains(player))
+
+    return F.filter(F.map_keys("players_points"), within_a_starter)
+
+
 def started_players() -> Column:
     """The part of a line-up's `players_points` that belongs to its `starters`."""
     return F.map_filter("players_points", lambda player, _: starter_flag(player))

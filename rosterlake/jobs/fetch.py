@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.league import LeagueTables
@@ -12,25 +16,34 @@ from rosterlake.sources.feeds import Feeds
 from rosterlake.sources.files import Folder
 from rosterlake.sources.landing import write_feed
 
-_LEAGUE_FEEDS = ("leagues", "league_users", "rosters")
+_log = logging.getLogger(__name__)
+
 _WEEKLY_FEEDS = ("league_transactions", "matchups")
 
 
 def fetch_leagues(api: Api, leagues: DataFrame, landing_dir: str) -> None:
     """Land everything that a load of the given leagues needs.
 
-    Leagues, members and rosters carry no fetch time to tell versions apart by, so the folder must
-    not hold them yet.
+    A fetch that stopped goes on with the first feed that it hadn't finished. A finished one can't
+    be repeated in the same folder: leagues, members and rosters carry no fetch time to tell
+    versions apart by.
     """
     spark = leagues.sparkSession
-    if any(map(Folder(spark, landing_dir).contains, ("season_state", *_LEAGUE_FEEDS))):
+    folder, landed = Folder(spark, landing_dir), LeagueTables(Feeds.open(spark, landing_dir))
+
+    def has_landed(feed: str) -> bool:
+        return folder.contains(f"{feed}/_SUCCESS")
+
+    def land_once(feeds: Sequence[str], requests: DataFrame) -> None:
+        for feed in itertools.filterfalse(has_landed, feeds):
+            _land(api, feed, requests, landing_dir)
+
+    if has_landed(_WEEKLY_FEEDS[-1]):
         raise FileExistsError(f"{landing_dir} already holds a fetch; choose a new folder")
-    _land(api, "season_state", spark.range(1), landing_dir)
-    for feed in _LEAGUE_FEEDS:
-        _land(api, feed, leagues.select("league_id").distinct(), landing_dir)
-    weeks = per_horizon_week(LeagueTables(Feeds.open(spark, landing_dir)).horizon)
-    for feed in _WEEKLY_FEEDS:
-        _land(api, feed, weeks, landing_dir)
+    land_once(["season_state"], spark.range(1))
+    land_once(["leagues"], leagues.select("league_id").distinct())
+    land_once(["league_users", "rosters"], landed.settings)
+    land_once(_WEEKLY_FEEDS, per_horizon_week(landed.horizon))
 
 
 def fetch_missing_weeks(spark: SparkSession, api: Api, landing_dir: str) -> None:
@@ -49,3 +62,4 @@ def fetch_catalog(spark: SparkSession, api: Api, landing_dir: str) -> None:
 
 def _land(api: Api, feed: str, requests: DataFrame, landing_dir: str) -> None:
     write_feed(api.fetch(feed, requests), f"{landing_dir}/{feed}")
+    _log.info("%s has landed in %s", feed, landing_dir)

@@ -46,7 +46,9 @@ def upsert_results(corrections: LeagueTables, warehouse: Warehouse) -> DataFrame
     """
     version = warehouse.version("results")
     entries = corrections.feeds["matchups"].select(ENTRY).distinct()
-    stored = warehouse.read("results", matching=entries)
+    # Naming the entries' seasons spares reading those that no correction concerns.
+    dated = entries.join(corrections.settings.select("league_id", "season"), "league_id")
+    stored = warehouse.read("results", matching=materialize(dated))
     changes = materialize(result_changes(stored, corrections.results))
     log = changes.select(
         *PLAYER_WEEK,

@@ -71,6 +71,23 @@ def season_schedule(teams: DataFrame, weeks: int = SEASON_WEEKS, seed: int = 0)
     return games_from_rounds(team_weeks, F.col("week") - start)
 
 
+def as_grid(schedule: DataFrame, games_per_line: int = 8) -> DataFrame:
+    """A schedule laid out for a spreadsheet: a row per week, with `game_1`, `game_2` and so on.
+
+    A week with more games than there are columns runs on over further `line` numbers.
+    """
+    if games_per_line < 1:
+        raise ValueError("a line needs at least one game")
+    slot, columns = F.col("slot"), [f"game_{n + 1}" for n in range(games_per_line)]
+    opponent = F.coalesce(F.concat(F.lit(" vs "), "team_b"), F.lit(" (bye)"))
+    return (
+        schedule.withColumn("column", F.lit(columns)[slot % games_per_line])
+        .groupBy("league_id", "week", (F.floor(slot / games_per_line) + 1).alias("line"))
+        .pivot("column", columns)
+        .agg(F.max(F.concat("team_a", opponent)))
+    )
+
+
 def _check_weeks(weeks: int) -> None:
     if weeks < 1:
         raise ValueError("a schedule needs at least one week")

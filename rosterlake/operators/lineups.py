@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import total
-from rosterlake.functions.scoring import TEAM_POINTS, starter_flag, starter_total
+from rosterlake.functions.scoring import (
+    TEAM_POINTS,
+    starter_flag,
+    starter_total,
+    substring_starters,
+)
+from rosterlake.operators.fetches import latest_fetch
 from rosterlake.operators.keys import ENTRY, TEAM
 from rosterlake.operators.membership import USER_COLUMNS, in_horizon, per_horizon_week
 
@@ -33,11 +39,14 @@ def match_starters_by_substring(matchups: DataFrame) -> DataFrame:
 
     This miscounts. It is for reproducing history that was recorded by that rule.
     """
+    return matchups.withColumn("starters", substring_starters())
 
-    def within_a_starter(player: Column) -> Column:
-        return F.exists("starters", lambda starter: starter.contains(player))
 
-    return matchups.withColumn("starters", F.filter(F.map_keys("players_points"), within_a_starter))
+def under_both_starter_rules(matchups: DataFrame) -> DataFrame:
+    """Each line-up twice: with its starters as listed, and as matched `by_substring`."""
+    rules = F.create_map(F.lit(False), "starters", F.lit(True), substring_starters())
+    others = [name for name in matchups.columns if name != "starters"]
+    return matchups.select(*others, F.explode(rules).alias("by_substring", "starters"))
 
 
 def with_owner(entries: DataFrame, teams: DataFrame) -> DataFrame:
@@ -85,6 +94,12 @@ def score_lineups(matchups: DataFrame) -> DataFrame:
     )
 
 
+def loaded_totals(matchups: DataFrame, horizon: DataFrame) -> DataFrame:
+    """The total of every current line-up in a horizon week, whether or not its roster is owned."""
+    current = latest_fetch(score_lineups(matchups), ENTRY)
+    return current.join(horizon, "league_id").where(in_horizon()).select(current.columns)
+
+
 def team_week_scores(scored_entries: DataFrame) -> DataFrame:
     """The owned entries that count as a team's week: with a game, a named owner and starters."""
     counted = scored_entries.dropna(subset=["matchup_id", "username", "points"])

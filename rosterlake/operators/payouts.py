@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.functions.amounts import Amount, money, ratio, total
+from rosterlake.functions.amounts import Amount, money, ratio, total, total_where
 from rosterlake.functions.text import blank_cells_to_null
 from rosterlake.operators.joins import join_zero_fill, union_batches
 from rosterlake.operators.ordering import with_comparisons
@@ -57,7 +57,11 @@ def usable_placements(podium: DataFrame, first_year: int) -> DataFrame:
 
 def paid_placements(podium: DataFrame, first_year: int) -> DataFrame:
     """The usable podium rows that carried a prize."""
-    return usable_placements(podium, first_year).where(F.col("payout") > 0)
+    return usable_placements(podium, first_year).where(_is_paid())
+
+
+def _is_paid() -> Column:
+    return F.col("payout") > 0
 
 
 def payout_by_user(podium: DataFrame, first_year: int) -> DataFrame:
@@ -171,22 +175,43 @@ def _with_bonus(profits: DataFrame, bonus: DataFrame, amount: str) -> DataFrame:
     return joined.withColumn("profit", F.col("base_profit") + F.col(amount)).drop("base_profit")
 
 
-def scenario_comparison(
+def manager_accounts(
     members: DataFrame,
     podium: DataFrame,
     payouts: DataFrame,
     weekly_wins: DataFrame,
     rules: PrizeRules = PrizeRules(),
 ) -> DataFrame:
-    """Every member's lifetime profit as recorded and under each scenario, side by side."""
+    """One row per member with everything they paid and won, or would have; 0 where nothing."""
     accounts = buy_ins(members, rules.buy_in)
-    for amounts in (
-        payout_by_user(podium, rules.first_year),
-        scenario_payouts(podium, payouts, rules.first_year),
-        consolation_wins(podium, rules),
-        weekly_wins,
-    ):
+    for amounts in (_podium_totals(podium, payouts, rules), weekly_wins):
         accounts = join_zero_fill(accounts, amounts, _USER)
+    return accounts
+
+
+def _podium_totals(podium: DataFrame, payouts: DataFrame, rules: PrizeRules) -> DataFrame:
+    """`payout_by_user`, `scenario_payouts` and `consolation_wins` in one pass over the sheet."""
+    titles = F.count_if(F.col("placement") == CONSOLATION_PLACEMENT)
+    return (
+        with_proposed_prizes(usable_placements(podium, rules.first_year), payouts, "left")
+        .groupBy(_USER)
+        .agg(
+            *[total_where(_is_paid(), name).alias(name) for name in ("payout", *SCENARIOS)],
+            titles.alias("consolation_wins"),
+            (titles * money(rules.refund)).alias("refund"),
+        )
+    )
+
+
+def scenario_comparison(
+    members: DataFrame,
+    podium: DataFrame,
+    payouts: DataFrame,
+    weekly_wins: DataFrame,
+    rules: PrizeRules = PrizeRules(),
+) -> DataFrame:
+    """Every member's lifetime profit as recorded and under each scenario, side by side."""
+    accounts = manager_accounts(members, podium, payouts, weekly_wins, rules)
     spend = F.col("seasons") * money(rules.new_buy_in)
     profits = (
         F.col("payout") - F.col("total_buy_in"),
@@ -272,6 +297,18 @@ def profit_by_year(
     )
 
 
+def finishes_with_wins(league_wins: DataFrame, standings: DataFrame) -> DataFrame:
+    """Each distinct finish of the standings, how often it is `listed`, and its `weekly_wins`."""
+    manager = ["league_id", "user_id"]
+    finishes = (
+        blank_cells_to_null(standings.select("placement", *manager))
+        .dropna(subset="placement")
+        .groupBy("placement", *manager)
+        .agg(F.count("*").alias("listed"))
+    )
+    return join_zero_fill(finishes, league_wins, manager)
+
+
 def weekly_value_by_placement(
     league_wins: DataFrame,
     standings: DataFrame,
@@ -282,17 +319,10 @@ def weekly_value_by_placement(
 
     The average is over the leagues that have the position, or over a fixed number of `seasons`.
     """
-    manager = ["league_id", "user_id"]
-    finishes = (
-        blank_cells_to_null(standings.select("placement", *manager))
-        .dropna(subset="placement")
-        .groupBy("placement", *manager)
-        .agg(F.count("*").alias("listed"))
-    )
     wins = total(F.col("weekly_wins") * F.col("listed"))
     paid, leagues = wins * money(rules.weekly_prize), F.count_distinct("league_id")
     return (
-        finishes.join(league_wins, manager, "left")
+        finishes_with_wins(league_wins, standings)
         .groupBy("placement")
         .agg(
             wins.alias("weekly_wins"),

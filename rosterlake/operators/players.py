@@ -34,6 +34,11 @@ def parse_entries(docs: DataFrame) -> DataFrame:
     return parsed.withColumn("problem", problem)
 
 
+def with_validity(docs: DataFrame) -> DataFrame:
+    """Add whether each entry is `valid`, and so would be loaded."""
+    return parse_entries(docs).select(*docs.columns, F.isnull("problem").alias("valid"))
+
+
 def invalid_entries(entries: DataFrame) -> DataFrame:
     """The parsed entries that have a problem, with their original text."""
     return entries.where(F.col("problem").isNotNull()).drop("attributes")

@@ -18,8 +18,10 @@ def reach_summaries(results: DataFrame, precision: int = 13) -> DataFrame:
 
     A sketch has `2 ** precision` registers; the default errs by about 1.2%.
     """
+    # Given as text, an empty id would be left out of the sketch.
+    manager = F.xxhash64("user_id")
     return results.groupBy("player_id", "season").agg(
-        F.count("*").alias("roster_weeks"), F.hll_sketch_agg("user_id", precision).alias("sketch")
+        F.count("*").alias("roster_weeks"), F.hll_sketch_agg(manager, precision).alias("sketch")
     )
 
 

@@ -17,10 +17,12 @@ def compare_scenarios(tables: LeagueTables, rules: PrizeRules = PrizeRules()) ->
     return payouts.scenario_comparison(*_accounts(tables), wins, rules)
 
 
-def value_placements(tables: LeagueTables, rules: PrizeRules = PrizeRules()) -> DataFrame:
+def value_placements(
+    tables: LeagueTables, rules: PrizeRules = PrizeRules(), seasons: int | None = None
+) -> DataFrame:
     """`weekly_value_by_placement` in exact decimals, for tables that are already open."""
     wins = wins_by_league(weekly_winners(tables.contenders))
-    return payouts.weekly_value_by_placement(wins, tables.feeds["standings"], rules)
+    return payouts.weekly_value_by_placement(wins, tables.feeds["standings"], rules, seasons)
 
 
 def _accounts(tables: LeagueTables) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -31,9 +33,7 @@ def _worst_first(profits: DataFrame) -> DataFrame:
     return as_report(profits.orderBy("profit", "user_id"))
 
 
-def buy_ins(
-    spark: SparkSession, data_dir: str, rules: PrizeRules = PrizeRules()
-) -> DataFrame:
+def buy_ins(spark: SparkSession, data_dir: str, rules: PrizeRules = PrizeRules()) -> DataFrame:
     """How many seasons each manager has joined, and what that cost."""
     return as_report(payouts.buy_ins(LeagueTables.open(spark, data_dir).members, rules.buy_in))
 
@@ -71,20 +71,27 @@ def profit_podium(
 
 
 def profit_weekly_bonus(
-    spark: SparkSession, data_dir: str, rules: PrizeRules = PrizeRules()
+    spark: SparkSession,
+    data_dir: str,
+    rules: PrizeRules = PrizeRules(),
+    require_weekly_win: bool = False,
 ) -> DataFrame:
     """Each manager's profit had a higher buy-in also paid for each week's top score."""
     tables = LeagueTables.open(spark, data_dir)
     wins = wins_by_user(weekly_winners(tables.contenders))
-    return _worst_first(payouts.weekly_bonus_profit(*_accounts(tables), wins, rules))
+    profits = payouts.weekly_bonus_profit(*_accounts(tables), wins, rules, require_weekly_win)
+    return _worst_first(profits)
 
 
 def profit_consolation(
-    spark: SparkSession, data_dir: str, rules: PrizeRules = PrizeRules()
+    spark: SparkSession,
+    data_dir: str,
+    rules: PrizeRules = PrizeRules(),
+    payout_column: str = "scenario_3",
 ) -> DataFrame:
     """Each manager's profit had the consolation winner got a higher buy-in back."""
     tables = LeagueTables.open(spark, data_dir)
-    return _worst_first(payouts.consolation_profit(*_accounts(tables), rules))
+    return _worst_first(payouts.consolation_profit(*_accounts(tables), rules, payout_column))
 
 
 def scenario_comparison(
@@ -110,10 +117,13 @@ def profit_histogram(
 
 
 def weekly_value_by_placement(
-    spark: SparkSession, data_dir: str, rules: PrizeRules = PrizeRules()
+    spark: SparkSession,
+    data_dir: str,
+    rules: PrizeRules = PrizeRules(),
+    seasons: int | None = None,
 ) -> DataFrame:
     """What a weekly top-score prize would have paid, on average, to each final position."""
-    return as_report(value_placements(LeagueTables.open(spark, data_dir), rules))
+    return as_report(value_placements(LeagueTables.open(spark, data_dir), rules, seasons))
 
 
 def scenario_pot_balance(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import as_report
 from rosterlake.jobs import quarantine
@@ -10,7 +11,7 @@ from rosterlake.league import LeagueTables
 from rosterlake.operators import quality
 from rosterlake.operators.fetches import earliest_fetch, latest_fetch
 from rosterlake.operators.keys import ENTRY
-from rosterlake.operators.lineups import pair_opponents
+from rosterlake.operators.lineups import pair_opponents, score_lineups, under_both_starter_rules
 from rosterlake.operators.payouts import PrizeRules
 from rosterlake.session import materialize
 from rosterlake.sources.feeds import Feeds
@@ -50,6 +51,18 @@ def stat_correction_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(quality.outcome_flips(old_games, new_games))
 
 
+def starter_rule_flips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games that records have wrong if they counted player `10` whenever `101` started."""
+    tables = LeagueTables.open(spark, data_dir)
+    scored = score_lineups(under_both_starter_rules(tables.feeds["matchups"]))
+    entries = materialize(latest_fetch(scored, [*ENTRY, "by_substring"]))
+    old_games, new_games = (
+        pair_opponents(tables.scores_of(entries.where(F.col("by_substring") == rule)))
+        for rule in (True, False)
+    )
+    return as_report(quality.outcome_flips(old_games, new_games))
+
+
 def podium_standings_reconcile(
     spark: SparkSession, data_dir: str, rules: PrizeRules = PrizeRules()
 ) -> DataFrame:

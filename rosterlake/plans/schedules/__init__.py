@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.jobs import scheduling
@@ -62,6 +64,19 @@ def select_schedule(
     )
 
 
+def schedule_grid(
+    spark: SparkSession,
+    data_dir: str,
+    source: Literal["drafts", "search"] = "drafts",
+    seed: int = 0,
+    policy: SchedulePolicy = SchedulePolicy(),
+) -> DataFrame:
+    """Each league's chosen draft, or its searched schedule, as a sheet with a row per week."""
+    if source == "search":
+        return fixtures.as_grid(schedule_search(spark, data_dir, seed, policy))
+    return fixtures.as_grid(select_schedule(spark, data_dir, policy).dropna(subset="week"))
+
+
 def schedule_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drafts with one labelled row per game."""
     return drafts.draft_games(Feeds.open(spark, data_dir)["schedule_candidates"])

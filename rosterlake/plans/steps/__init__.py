@@ -11,6 +11,7 @@ from rosterlake.operators import lineups, market, payouts, transactions
 from rosterlake.operators.fetches import latest_fetch
 from rosterlake.operators.keys import ENTRY
 from rosterlake.operators.payouts import PrizeRules
+from rosterlake.operators.top_scores import weekly_winners, wins_by_league, wins_by_user
 
 
 def league_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,13 @@ def starter_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(lineups.starts(LeagueTables.open(spark, data_dir).results))
 
 
+def owned_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loaded line-up's total and owner, before byes and unnamed owners are left out."""
+    tables = LeagueTables.open(spark, data_dir)
+    owned = lineups.with_owner(latest_fetch(tables.scored_fetches, ENTRY), tables.teams)
+    return as_report(owned.select(*ENTRY, "season", "user_id", "username", "matchup_id", "points"))
+
+
 def trade_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade once, including those that move nothing and so have no legs."""
     trades = transactions.of_type(LeagueTables.open(spark, data_dir).transactions, "trade")
@@ -47,6 +55,14 @@ def trade_budget_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.budget_legs(LeagueTables.open(spark, data_dir).trades)
 
 
+def named_trade_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players that trades move, by name and with the name of the manager who gains them."""
+    tables = LeagueTables.open(spark, data_dir)
+    legs = transactions.player_legs(tables.trades)
+    named = market.with_trade_names(legs, tables.users, tables.players)
+    return named.select(*legs.columns, "username", "player_name")
+
+
 def starts_since_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded players' starts since the trade, before names are looked up."""
     tables = LeagueTables.open(spark, data_dir)
@@ -86,6 +102,23 @@ def consolation_wins(
     return as_report(payouts.consolation_wins(podium, rules))
 
 
+def manager_accounts(
+    spark: SparkSession, data_dir: str, rules: PrizeRules = PrizeRules()
+) -> DataFrame:
+    """Each manager's buy-ins, prizes, titles and weekly wins: the parts of every profit figure."""
+    tables = LeagueTables.open(spark, data_dir)
+    sheets = tables.feeds["podium"], tables.feeds["payouts"]
+    wins = wins_by_user(weekly_winners(tables.contenders))
+    return as_report(payouts.manager_accounts(tables.members, *sheets, wins, rules))
+
+
+def finishes_with_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finish of the final tables beside the weeks that its manager topped that league."""
+    tables = LeagueTables.open(spark, data_dir)
+    wins = wins_by_league(weekly_winners(tables.contenders))
+    return payouts.finishes_with_wins(wins, tables.feeds["standings"])
+
+
 def players_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first hundred players of the catalog by id."""
     return catalog.preview_players(LeagueTables.open(spark, data_dir).players.drop("attributes"))

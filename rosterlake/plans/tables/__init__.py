@@ -35,6 +35,11 @@ LEFT JOIN trades_made USING (league_id, roster_id)
 WHERE roster_id IS NOT NULL AND season >= :first_season
 """
 
+SEASON_SCORING_SQL = """
+SELECT season, count(*) AS game_rows, max(points_root) AS best_score
+FROM matchup WHERE season >= :first_season GROUP BY season
+"""
+
 
 def week_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks to load: a past league's regular season, a running league's finished weeks."""
@@ -91,3 +96,9 @@ def warehouse_sql_query(spark: SparkSession, data_dir: str, first_season: int =
     """Each team's games, starters, moves and trades, asked in SQL of the stored tables."""
     warehouse = as_stored(LeagueTables.open(spark, data_dir)).warehouse
     return warehouse.sql(TEAM_ACTIVITY_SQL, {"first_season": first_season})
+
+
+def season_scoring(spark: SparkSession, data_dir: str, first_season: int = 2019) -> DataFrame:
+    """Each season's game rows and best score, asked in SQL of the stored games."""
+    warehouse = as_stored(LeagueTables.open(spark, data_dir), ["matchup"]).warehouse
+    return as_report(warehouse.sql(SEASON_SCORING_SQL, {"first_season": first_season}))

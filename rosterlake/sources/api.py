@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http import HTTPStatus
@@ -62,10 +62,13 @@ class Api:
             return catalog_entries(responses)
         return _records(responses, StructType.fromDDL(SCHEMAS[feed]))
 
-    def _download(self, calls: DataFrame) -> DataFrame:
+    def caller(self) -> Callable[[str], str | None]:
+        """The function from a URL to its body, or to None if the host doesn't know it.
+
+        It is a closure so that it is sent by value, and executors don't need this package.
+        """
         pause, attempts, timeout = self.pause, self.attempts, self.timeout
 
-        # Defined here so that they are sent by value, and executors don't need this package.
         def get(url: str, attempt: int = 1) -> str | None:
             time.sleep(pause * 4 ** (attempt - 1))
             try:
@@ -79,6 +82,11 @@ class Api:
                     raise
                 return get(url, attempt + 1)
 
+        return get
+
+    def _download(self, calls: DataFrame) -> DataFrame:
+        get = self.caller()
+
         def download(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             # Responses can be large, so each one is handed back on its own.
             for batch in batches:

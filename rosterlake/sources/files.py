@@ -15,8 +15,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._root = self._hadoop.Path(self.path)
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._as_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
@@ -65,4 +65,4 @@ class Folder:
             self._files.cancelDeleteOnExit(made._root)
 
     def _child(self, name: str):
-        return self._hadoop.Path(self._root, name)
+        return self._as_path(self._root, name)

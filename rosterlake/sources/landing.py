@@ -16,6 +16,9 @@ from rosterlake.sources.schemas import SCHEMAS
 # Spark writes milliseconds by default, which could make two different fetches look simultaneous.
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# By default a stream skips files a week older than its newest, such as copies that kept their time.
+_ANY_AGE = "36500d"
+
 # CSV as spreadsheets write it: doubled quotes, line breaks inside cells, significant spaces.
 _SHEET_FORMAT = {
     "header": True,
@@ -45,7 +48,8 @@ def stream_feed(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Follow a feed's folder as a stream of the files that land in it."""
-    reader = spark.readStream.format(file_format).schema(SCHEMAS[feed]).option("mode", "FAILFAST")
+    reader = spark.readStream.format(file_format).schema(SCHEMAS[feed])
+    reader = reader.options(mode="FAILFAST", maxFileAge=_ANY_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _as_declared(reader.load(path), feed)

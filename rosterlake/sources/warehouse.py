@@ -14,6 +14,7 @@ remove. A table takes one writer at a time, and any number of readers.
 from __future__ import annotations
 
 import json
+import logging
 import re
 import threading
 import uuid
@@ -31,6 +32,8 @@ from rosterlake.operators.joins import splittable
 from rosterlake.session import apply_plan_settings, run_together, scratch_folder
 from rosterlake.sources.files import Folder
 
+_log = logging.getLogger(__name__)
+
 _WRITE = "write"
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 _VIEW_LOCK = threading.Lock()
@@ -154,6 +157,7 @@ class Warehouse:
         version = self._current(name)
         if mark is not None:
             if mark.writer in version.marks and version.marks[mark.writer] >= mark.step:
+                _log.info("%s already has step %d of %s", name, mark.step, mark.writer)
                 return
             version.marks[mark.writer] = mark.step
         self._write(name, version, rows, keys if version.writes else None, partition_by)
@@ -212,6 +216,7 @@ class Warehouse:
         version.number += 1
         log = Folder(self.spark, self._path(name, "log"))
         log.publish_text(_record_name(version.number), json.dumps(asdict(version)))
+        _log.info("%s is at version %d", self._path(name), version.number)
 
     def _current(self, name: str) -> _Version:
         """The newest record. They are numbered without gaps, so a long log needn't be listed."""

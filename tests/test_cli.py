@@ -4,6 +4,7 @@ import pytest
 
 from rosterlake import Feeds, Warehouse
 from rosterlake.cli import main
+from rosterlake.plans.catalog import OptionError, all_queries, query_options
 from rosterlake.sources import landing
 from rosterlake.sources.schemas import PRIZE_SHEETS, SCHEMAS
 from tests.helpers import assert_is_relation, bag, stated_rows
@@ -58,6 +59,21 @@ def test_report_settings_reach_the_prize_rules(landed, output_of):
         main(["report", "buy_ins", landed, "--set", "stake=1"])
 
 
+@pytest.mark.parametrize(
+    "report, key, text, value",
+    [
+        ("profit_weekly_bonus", "require_weekly_win", "false", False),
+        ("weekly_value_by_placement", "seasons", "4", 4),
+        ("weekly_wins", "scope", "season", "season"),
+    ],
+)
+def test_settings_are_read_by_their_declared_types(report, key, text, value):
+    query = all_queries()[report]
+    assert query_options(query, {key: text})[key] == value
+    with pytest.raises(OptionError, match=key):
+        query_options(query, {key: "several"})
+
+
 def test_missing_inputs_are_named(loaded):
     with pytest.raises(SystemExit, match="neither leagues.parquet nor leagues/"):
         main(["report", "league_lineage", loaded])
@@ -85,6 +101,14 @@ def test_maintenance_leaves_a_current_warehouse_as_it_is(spark, landed, loaded,
     assert "players_quarantine" not in warehouse.tables()
 
 
+def test_an_audit_repairs_what_it_finds(spark, landed, loaded, output_of, awkward_dir):
+    warehouse = Warehouse(spark, loaded)
+    warehouse.append("users", warehouse.read("users").where("season = 2019"))
+    findings = output_of("audit", landed, loaded, "--repair").select("table_name", "issue")
+    assert bag(findings) == bag([("users", "repeated")])
+    assert_is_relation(warehouse.read("users"), "users_table", awkward_dir)
+
+
 def test_stream_catches_up_and_stops(landed, warehouse, awkward_dir):
     main(["stream", "results", landed, warehouse.root])
     assert_is_relation(warehouse.read("results"), "results_table", awkward_dir)

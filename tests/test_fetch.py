@@ -1,6 +1,8 @@
 """Fetching, against made-up responses that lie in files. No server is started."""
 
+import io
 import json
+from urllib.error import HTTPError
 
 import pytest
 from pyspark.errors import PythonException
@@ -72,3 +74,30 @@ def test_fetch_then_fetch_what_was_missing(spark, answer, tmp_path):
 def test_a_call_that_keeps_failing_fails_the_job(answer):
     with pytest.raises(PythonException, match="URLError"):
         Api(answer({}), pause=0).fetch("leagues", frame([("1",)], "league_id string"))
+
+
+def test_a_stopped_fetch_goes_on_without_calling_for_what_it_has(spark, answer, tmp_path):
+    weekly = {path: body for path, body in RESPONSES.items() if "matchups" in path}
+    others = {path: body for path, body in RESPONSES.items() if path not in weekly}
+    command = ["fetch", answer(others), str(tmp_path / "landing"), "--pause", "0", "--league", "1"]
+    with pytest.raises(PythonException):
+        main(command)
+    answer({**weekly, **dict.fromkeys(others, "not a record")})
+    main(command)
+    tables = LeagueTables.open(spark, str(tmp_path / "landing"))
+    assert tables.settings.count() == 1
+    assert bag(tables.scores.select("week", "points")) == bag([(1, 10.5), (1, 9)])
+
+
+@pytest.mark.parametrize("statuses, body", [([404], None), ([503, 429, 200], "[]")])
+def test_only_an_unknown_path_is_not_tried_again(monkeypatch, statuses, body):
+    pending = list(statuses)
+
+    def respond(url, timeout):
+        if (status := pending.pop(0)) != 200:
+            raise HTTPError(url, status, "", None, None)
+        return io.BytesIO(b"[]")
+
+    monkeypatch.setattr("urllib.request.urlopen", respond)
+    assert Api("{path}", pause=0).caller()("league/1") == body
+    assert not pending

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlake import LeagueTables
-from rosterlake.jobs import catalog, league_load, prize_sheets, quarantine, repairs
+from rosterlake.jobs import audit, catalog, league_load, prize_sheets, quarantine, repairs
 from rosterlake.operators import players
 from rosterlake.operators.fetches import earliest_fetch
 from rosterlake.operators.keys import ENTRY, PLAYER_WEEK, TRANSACTION
+from rosterlake.session import materialize
 from rosterlake.sources import landing
 from rosterlake.sources.schemas import PRIZE_SHEETS
 from tests.awkward import LEAGUES, START
@@ -111,6 +112,32 @@ def test_corrections_are_merged_and_logged_once_despite_a_crash(awkward, awkward
     assert bag(warehouse.read(repairs.CHANGE_LOG).select(changes.columns)) == bag(changes)
 
 
+def test_an_audit_finds_each_kind_of_damage_and_a_reload_mends_it(awkward, warehouse):
+    name, league = "free_agent_transactions", F.col("league_id")
+    moves = materialize(awkward.moves)
+    missing, repeated, swapped = LEAGUES[:3]
+    mixed_up = {"player_add": "player_drop", "player_drop": "player_add"}
+    for rows in (
+        moves.where(~league.isin(missing, swapped)),
+        moves.where(league == repeated),
+        moves.where(league == swapped).toDF(*[mixed_up.get(c, c) for c in moves.columns]),
+        moves.withColumn("league_id", F.lit("from another landing folder")),
+    ):
+        warehouse.append(name, rows)
+    sizes = dict(moves.groupBy(league).count().collect())
+
+    findings = audit.audit_load(awkward, warehouse, [name])
+    assert bag(findings) == bag(
+        [
+            (name, missing, sizes[missing], 0, "missing"),
+            (name, repeated, sizes[repeated], 2 * sizes[repeated], "repeated"),
+            (name, swapped, sizes[swapped], sizes[swapped], "outdated"),
+        ]
+    )
+    league_load.reload_leagues(awkward, warehouse, findings, [name])
+    assert audit.audit_load(awkward, warehouse, [name]).isEmpty()
+
+
 def test_repair_removes_repeats_and_counts_conflicts(awkward, warehouse):
     warehouse.append("results", awkward.results, ["season"])
     once = warehouse.read("results")

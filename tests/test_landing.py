@@ -101,3 +101,14 @@ def test_any_short_text_survives(spark, tmp_path, name):
     write = landing.write_sheet if name in PRIZE_SHEETS else landing.write_feed
     write(rows, str(tmp_path / name))
     assert bag(Feeds.open(spark, str(tmp_path))[name]) == bag(rows)
+
+
+def test_a_stream_takes_a_file_however_old_its_time(spark, tmp_path):
+    seen = []
+    for roster, days in enumerate([20_000, 20_001, 19_000]):
+        save(tmp_path, f"rosters/{roster}.json", {"roster_id": roster}, at=days * 86_400)
+        stream = landing.stream_feed(spark, str(tmp_path / "rosters"), "rosters").writeStream
+        stream = stream.foreachBatch(lambda batch, _: seen.extend(batch.collect()))
+        progress = str(tmp_path / "progress")
+        stream.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()
+    assert [row.roster_id for row in seen] == [0, 1, 2]
