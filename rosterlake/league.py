@@ -101,11 +101,8 @@ class LeagueTables:
     @cached_property
     def scores(self) -> DataFrame:
         """One row per team and horizon week in which it has a game."""
-        return self.scores_of(latest_fetch(self.scored_fetches, ENTRY))
-
-    def scores_of(self, entries: DataFrame) -> DataFrame:
-        """`scores` as they are for one chosen version of each entry in `scored_fetches`."""
-        owned = lineups.with_owner(entries, self.teams.hint("shuffle_hash"))
+        current = latest_fetch(self.scored_fetches, ENTRY)
+        owned = lineups.with_owner(current, self.teams.hint("shuffle_hash"))
         return lineups.team_week_scores(owned)
 
     @cached_property

@@ -42,13 +42,6 @@ def match_starters_by_substring(matchups: DataFrame) -> DataFrame:
     return matchups.withColumn("starters", substring_starters())
 
 
-def under_both_starter_rules(matchups: DataFrame) -> DataFrame:
-    """Each line-up twice: with its starters as listed, and as matched `by_substring`."""
-    rules = F.create_map(F.lit(False), "starters", F.lit(True), substring_starters())
-    others = [name for name in matchups.columns if name != "starters"]
-    return matchups.select(*others, F.explode(rules).alias("by_substring", "starters"))
-
-
 def with_owner(entries: DataFrame, teams: DataFrame) -> DataFrame:
     """Keep the entries of owned rosters in horizon weeks, and add the owner and the season."""
     owners = teams.select(*USER_COLUMNS, "end_week")
@@ -94,16 +87,40 @@ def score_lineups(matchups: DataFrame) -> DataFrame:
     )
 
 
+def first_and_latest_scores(scored_fetches: DataFrame) -> DataFrame:
+    """Each entry's current game and points, beside its `old_` ones from when it first landed."""
+    return scored_fetches.groupBy(ENTRY).agg(
+        *[
+            pick(name, "fetched_at").alias(prefix + name)
+            for prefix, pick in (("", F.max_by), ("old_", F.min_by))
+            for name in ("matchup_id", "points")
+        ]
+    )
+
+
+def substring_and_exact_scores(matchups: DataFrame) -> DataFrame:
+    """Each entry's current game and points, beside its `old_` ones with starters by substring."""
+    scored = (
+        matchups.withColumn("listed", F.col("starters"))
+        .transform(match_starters_by_substring)
+        .withColumn("old_points", starter_total())
+        .drop("starters")
+        .withColumnRenamed("listed", "starters")
+        .transform(score_lineups)
+    )
+    return latest_fetch(scored, ENTRY).withColumn("old_matchup_id", F.col("matchup_id"))
+
+
 def loaded_totals(matchups: DataFrame, horizon: DataFrame) -> DataFrame:
     """The total of every current line-up in a horizon week, whether or not its roster is owned."""
     current = latest_fetch(score_lineups(matchups), ENTRY)
     return current.join(horizon, "league_id").where(in_horizon()).select(current.columns)
 
 
-def team_week_scores(scored_entries: DataFrame) -> DataFrame:
+def team_week_scores(scored_entries: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """The owned entries that count as a team's week: with a game, a named owner and starters."""
     counted = scored_entries.dropna(subset=["matchup_id", "username", "points"])
-    return counted.select(*_OWNED_ENTRY, "points")
+    return counted.select(*_OWNED_ENTRY, "points", *extra_columns)
 
 
 def scores_from_results(results: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import or_zero, ratio, total, total_where
@@ -15,7 +15,8 @@ from rosterlake.session import materialize
 
 
 def _with_position(results: DataFrame, players: DataFrame) -> DataFrame:
-    return results.join(players.select("player_id", "position"), "player_id", "left")
+    """Once stored, the positions have a true size, so Spark can spare the results a shuffle."""
+    return results.join(materialize(players.select("player_id", "position")), "player_id", "left")
 
 
 def lineup_efficiency(results: DataFrame, players: DataFrame) -> DataFrame:
@@ -129,31 +130,65 @@ def position_leaders(results: DataFrame, players: DataFrame, places: int = 5) ->
     )
 
 
-def starter_pairs(lineups: DataFrame, one_in: int = 200, at_least: int = 2) -> DataFrame:
+def starter_pairs(
+    lineups: DataFrame, one_in: int = 200, at_least: int = 2, usual_starters: int = 32
+) -> DataFrame:
     """Pairs of players who start together in `one_in` of a season's line-ups, and their lift.
 
     Pairs are formed within a line-up's own row and counted before the shuffle, so what is shuffled
-    grows with the player catalog and not with the leagues.
+    grows with the player catalog and not with the leagues. A line-up of more than `usual_starters`
+    waits for a second pass, and then pairs only players who start often enough to be reported.
     """
-    players, player_a = F.col("players"), F.col("player_a")
     started = F.sort_array(F.array_intersect(F.map_keys("players_points"), "starters"))
-    # A null closes every line-up, so that the same pass counts a player's starts as (player, null)
-    # and the line-ups as (null, null).
-    padded = F.when(F.size(players) > 0, F.concat(players, F.array(F.lit(None))))
-    partners = F.slice(players, F.col("index") + 2, F.size(players))
-    counts = materialize(
-        lineups.select("season", started.alias("players"))
-        .withColumn("players", padded)
-        .select("season", players, F.posexplode(players).alias("index", "player_a"))
-        .select("season", player_a, F.explode_outer(partners).alias("player_b"))
-        .groupBy("season", player_a, "player_b")
-        .agg(F.count("*").alias("together"))
+    teams = lineups.select(*ENTRY, "season", started.alias("players"))
+    counts = materialize(_count_together(teams, F.size("players") <= usual_starters))
+
+    sizes = counts.where(F.isnull("player_a")).select("season", F.col("together").alias("lineups"))
+    is_often = (F.col("together") >= at_least) & (F.col("together") * one_in >= F.col("lineups"))
+    singles = (
+        counts.where(F.isnull("player_b"))
+        .join(sizes, "season")
+        .where(is_often)
+        .select("season", "player_a", "together")
     )
-    sizes = counts.where(player_a.isNull()).select("season", F.col("together").alias("lineups"))
-    singles = counts.where(F.isnull("player_b")).select("season", player_a, "together")
-    pairs = counts.join(sizes, "season").where(
-        (F.col("together") >= at_least) & (F.col("together") * one_in >= F.col("lineups"))
+    if not counts.where("has_unpaired").isEmpty():
+        oversized = _only_players(teams.where(F.size("players") > usual_starters), singles)
+        counts = (
+            counts.union(_count_together(oversized, F.lit(True)))
+            .groupBy("season", "player_a", "player_b")
+            .agg(F.sum("together").alias("together"))
+        )
+    return _with_lift(counts.join(sizes, "season").where(is_often), singles)
+
+
+def _count_together(teams: DataFrame, is_paired: Column) -> DataFrame:
+    """Count the pairs among each row's sorted `players`, for the rows that are to be paired.
+
+    A null closes every row, so that the same pass counts a player's starts as (player, null) and
+    the rows as (null, null).
+    """
+    players, size = F.col("players"), F.size("players")
+    closed = F.when(size > 0, F.concat(players, F.array(F.lit(None))))
+    partners = F.when(F.col("is_paired"), F.slice(players, F.col("index") + 2, size))
+    return (
+        teams.select("season", is_paired.alias("is_paired"), closed.alias("players"))
+        .select("*", F.posexplode(players).alias("index", "player_a"))
+        .withColumn("player_b", F.explode_outer(partners))
+        .groupBy("season", "player_a", "player_b")
+        .agg(F.count("*").alias("together"), F.bool_or(~F.col("is_paired")).alias("has_unpaired"))
     )
+
+
+def _only_players(teams: DataFrame, kept: DataFrame) -> DataFrame:
+    return (
+        teams.withColumn("player_a", F.explode("players"))
+        .join(kept, ["season", "player_a"], "left_semi")
+        .groupBy(*ENTRY, "season")
+        .agg(F.sort_array(F.collect_list("player_a")).alias("players"))
+    )
+
+
+def _with_lift(pairs: DataFrame, singles: DataFrame) -> DataFrame:
     for side in "ab":
         own_starts = singles.toDF("season", f"player_{side}", f"starts_{side}")
         pairs = pairs.join(own_starts, ["season", f"player_{side}"])

@@ -11,7 +11,7 @@ from rosterlake.functions.scoring import root_margin
 from rosterlake.functions.text import blank_cells_to_null
 from rosterlake.operators.joins import join_zero_fill, splittable, union_batches
 from rosterlake.operators.keys import ENTRY, GAME_SIDE, LEAGUE_WEEK, TEAM
-from rosterlake.operators.lineups import once_per_game
+from rosterlake.operators.lineups import once_per_game, pair_opponents, team_week_scores, with_owner
 from rosterlake.operators.membership import per_horizon_week
 from rosterlake.operators.transactions import MOVE_TYPES, completed
 
@@ -109,24 +109,28 @@ def fetch_backlog(horizon: DataFrame, rosters: DataFrame, matchups: DataFrame) -
     )
 
 
-def outcome_flips(old_games: DataFrame, new_games: DataFrame) -> DataFrame:
-    """The games, present in both versions, whose winner differs between them."""
+def outcome_flips(versions: DataFrame, teams: DataFrame) -> DataFrame:
+    """The games, present in both versions of the scores, whose winner differs between them.
 
-    def margins(games: DataFrame, name: str) -> DataFrame:
-        return once_per_game(games).select(*GAME_SIDE, root_margin().alias(name))
+    `versions` has each entry's `matchup_id` and `points`, and the same two with the prefix `old_`.
+    Both travel in one row, so the teams are paired only once.
+    """
 
     def outcome(margin: Column) -> Column:
         return F.when(margin > 0, "root").when(margin < 0, "challenger").otherwise("tie")
 
+    old = ["old_matchup_id", "old_points"]
+    owned = with_owner(versions.dropna(subset=old), teams.hint("shuffle_hash"))
+    old_margin = F.col("old_points_root") - F.col("old_points_challenger")
     return (
-        margins(old_games, "old_margin")
-        .join(margins(new_games, "new_margin"), GAME_SIDE)
+        once_per_game(pair_opponents(team_week_scores(owned, old), old))
+        .where(F.col("old_matchup_id_root") == F.col("old_matchup_id_challenger"))
         .select(
             *GAME_SIDE,
-            outcome(F.col("old_margin")).alias("old_outcome"),
-            outcome(F.col("new_margin")).alias("new_outcome"),
-            "old_margin",
-            "new_margin",
+            outcome(old_margin).alias("old_outcome"),
+            outcome(root_margin()).alias("new_outcome"),
+            old_margin.alias("old_margin"),
+            root_margin().alias("new_margin"),
         )
         .where(F.col("old_outcome") != F.col("new_outcome"))
     )

@@ -3,17 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import as_report
 from rosterlake.jobs import quarantine
 from rosterlake.league import LeagueTables
-from rosterlake.operators import quality
-from rosterlake.operators.fetches import earliest_fetch, latest_fetch
-from rosterlake.operators.keys import ENTRY
-from rosterlake.operators.lineups import pair_opponents, score_lineups, under_both_starter_rules
+from rosterlake.operators import lineups, quality
 from rosterlake.operators.payouts import PrizeRules
-from rosterlake.session import materialize
 from rosterlake.sources.feeds import Feeds
 from rosterlake.sources.warehouse import Warehouse
 
@@ -43,24 +38,15 @@ def fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def stat_correction_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games whose outcome changed between the first and the latest fetch."""
     tables = LeagueTables.open(spark, data_dir)
-    fetches = materialize(tables.scored_fetches)
-    old_games, new_games = (
-        pair_opponents(tables.scores_of(version(fetches, ENTRY)))
-        for version in (earliest_fetch, latest_fetch)
-    )
-    return as_report(quality.outcome_flips(old_games, new_games))
+    versions = lineups.first_and_latest_scores(tables.scored_fetches)
+    return as_report(quality.outcome_flips(versions, tables.teams))
 
 
 def starter_rule_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games that records have wrong if they counted player `10` whenever `101` started."""
     tables = LeagueTables.open(spark, data_dir)
-    scored = score_lineups(under_both_starter_rules(tables.feeds["matchups"]))
-    entries = materialize(latest_fetch(scored, [*ENTRY, "by_substring"]))
-    old_games, new_games = (
-        pair_opponents(tables.scores_of(entries.where(F.col("by_substring") == rule)))
-        for rule in (True, False)
-    )
-    return as_report(quality.outcome_flips(old_games, new_games))
+    versions = lineups.substring_and_exact_scores(tables.feeds["matchups"])
+    return as_report(quality.outcome_flips(versions, tables.teams))
 
 
 def podium_standings_reconcile(

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from rosterlake.functions import documents, nested, text
 from rosterlake.functions.amounts import money, ratio
 from rosterlake.operators.joins import union_batches
-from rosterlake.operators.lineups import score_lineups
+from rosterlake.operators.lineups import score_lineups, substring_and_exact_scores
+from rosterlake.sources.schemas import SCHEMAS
+from tests.awkward import START
 from tests.helpers import bag, frame
 
 
@@ -96,3 +98,10 @@ def test_attribute_kinds_tell_quoted_values_from_bare_ones():
 def test_batches_are_stacked_by_name():
     stacked = union_batches([frame([(1, "x")] * 2, "a int, b string"), frame([("y",)], "b string")])
     assert bag(stacked) == bag([(1, "x"), (1, "x"), (None, "y")])
+
+
+def test_substring_matching_may_start_more_players_than_a_lineup_has_slots():
+    starters = [f"{digit}0" for digit in "123456789"]
+    points = dict.fromkeys([*starters, *"123456789", "DEF"], Decimal(1))
+    matchups = frame([("L", 1, 1, 1, starters, points, START)], SCHEMAS["matchups"])
+    assert substring_and_exact_scores(matchups).select("old_points", "points").first() == (18, 9)

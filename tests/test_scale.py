@@ -6,13 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlake.operators import top_scores
+from rosterlake.operators import player_usage, top_scores
 from rosterlake.operators.fetches import latest_fetch
 from rosterlake.operators.joins import join_in_tiles
 from rosterlake.operators.keys import ENTRY
 from rosterlake.session import apply_plan_settings, checkpoint_root, materialize, materialized
 from rosterlake.sources.files import Folder
-from tests.helpers import bag
+from tests.helpers import assert_is_relation, bag, frame
 
 
 def final_plan(rows) -> str:
@@ -79,6 +79,21 @@ def test_a_key_that_is_large_on_both_sides_is_joined_by_many_tasks(spark):
     assert max(per_task.values()) < per_task.total() / 4
 
 
+def test_oversized_lineups_are_pruned_without_losing_a_pair(awkward, awkward_dir):
+    pairs = player_usage.starter_pairs(awkward.lineups, usual_starters=2)
+    assert_is_relation(pairs, "starter_pairs", awkward_dir)
+
+
+def test_a_lineup_of_thousands_is_not_paired_off():
+    rosters = [["1", "2"], [str(player) for player in range(20_000)]]
+    lineups = frame(
+        [("L", 1, n, 2024, ids, dict.fromkeys(ids, 1)) for n, ids in enumerate(rosters)],
+        """league_id string, week int, roster_id int, season int,
+        starters array<string>, players_points map<string, int>""",
+    )
+    assert bag(player_usage.starter_pairs(lineups)) == bag([(2024, "1", "2", 2, 2, 2, 1.0, 1.0)])
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(checkpoint_root(spark).removeprefix("file:") in file for file in files)
