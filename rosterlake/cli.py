@@ -16,6 +16,7 @@ from rosterlake.jobs import catalog, export, league_load, prize_sheets, repairs
 from rosterlake.jobs import fetch as fetch_jobs
 from rosterlake.jobs.audit import audit_load
 from rosterlake.league import LeagueTables, StoredTables
+from rosterlake.operators.payouts import SCENARIOS
 from rosterlake.operators.players import inferred_columns
 from rosterlake.plans.catalog import OptionError, all_queries, query_options
 from rosterlake.session import build_session, materialize
@@ -117,6 +118,13 @@ def load_sheets(spark: SparkSession, args: Arguments) -> DataFrame:
     return prize_sheets.sheet_summary(warehouse).orderBy("sheet", "year")
 
 
+def derive_sheets(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replace the podium and standings tables by the placements that the games give."""
+    warehouse = Warehouse(spark, args.warehouse)
+    prize_sheets.derive_prize_sheets(_landed_tables(spark, args), warehouse, args.paid_by)
+    return prize_sheets.sheet_summary(warehouse).orderBy("sheet", "year")
+
+
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current as feed files land. League and roster changes need a restart."""
     start, followed, lookup = STREAMS[args.name]
@@ -249,6 +257,7 @@ def _add_loading(command: Callable[..., ArgumentParser]) -> None:
     sub.add_argument("--all-columns", action="store_true", help="store each attribute as a column")
     _add_pairs(sub, "--column", "an attribute to store as a column, and its SQL type")
     command(load_sheets, "landing", "warehouse")
+    loader(derive_sheets).add_argument("--paid-by", choices=SCENARIOS, default=SCENARIOS[0])
 
     sub = command(stream)
     sub.add_argument("name", choices=STREAMS)

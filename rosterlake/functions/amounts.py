@@ -10,10 +10,12 @@ from pyspark.sql.types import DecimalType
 
 Amount = int | float | Decimal
 
+MONEY = "decimal(12,2)"
+
 
 def money(amount: Amount) -> Column:
     """An amount of money as a literal that is exact to the cent."""
-    return F.lit(str(amount)).cast("decimal(12,2)")
+    return F.lit(str(amount)).cast(MONEY)
 
 
 def or_zero(value: Column | str) -> Column:

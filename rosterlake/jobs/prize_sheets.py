@@ -1,4 +1,4 @@
-"""Store the hand-kept prize sheets as typed tables."""
+"""Store the prize sheets as typed tables: as they are kept by hand, or as the games give them."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import or_zero, total
+from rosterlake.league import LeagueTables
 from rosterlake.operators.joins import union_batches
 from rosterlake.operators.payouts import SCENARIOS, is_prize_row
+from rosterlake.operators.playoffs import as_podium, as_standings
+from rosterlake.session import materialize
 from rosterlake.sources.feeds import Feeds
 from rosterlake.sources.schemas import PRIZE_SHEETS
 from rosterlake.sources.warehouse import Warehouse
@@ -20,6 +23,19 @@ def load_prize_sheets(landing_dir: str, warehouse: Warehouse) -> None:
         warehouse.replace(sheet, feeds[sheet])
 
 
+def derive_prize_sheets(
+    tables: LeagueTables, warehouse: Warehouse, payout_column: str = SCENARIOS[0]
+) -> None:
+    """Replace `podium` and `standings` by what the games give, so that nobody need keep them.
+
+    Only the prize list still has to land. Its `payout_column` says what each placement was paid.
+    """
+    placements, payouts = materialize(tables.placements), tables.feeds["payouts"]
+    warehouse.replace("payouts", payouts)
+    warehouse.replace("podium", as_podium(placements, payouts, payout_column))
+    warehouse.replace("standings", as_standings(placements, payouts, payout_column))
+
+
 def sheet_summary(warehouse: Warehouse) -> DataFrame:
     """Per stored sheet and year: its rows, the incomplete ones, managers and prize money."""
     cells = []

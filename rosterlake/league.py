@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.operators import lineups, membership, players, top_scores, transactions
+from rosterlake.operators import lineups, membership, players, playoffs, top_scores, transactions
 from rosterlake.operators.fetches import latest_fetch
 from rosterlake.operators.keys import ENTRY, TRANSACTION
 from rosterlake.session import cached, materialize
@@ -115,6 +115,13 @@ class LeagueTables:
         """The teams that may have a week's top score. These few rows are computed once."""
         return materialize(top_scores.contenders(self.scores))
 
+    @cached_property
+    def placements(self) -> DataFrame:
+        """One row per team of a finished league, placed by its games including the playoffs."""
+        finished = playoffs.finished_leagues(self.settings, self.feeds["season_state"])
+        teams = playoffs.finished_teams(finished, self.feeds["rosters"], self.users)
+        return playoffs.final_placements(latest_fetch(self.scored_fetches, ENTRY), teams)
+
     @cached_property
     def transactions(self) -> DataFrame:
         """The current version of each transaction in a horizon week, with its whole payload."""

@@ -144,9 +144,12 @@ def marquee_first_weeks(
 
 
 def check_drafts(
-    drafts: DataFrame, games: DataFrame, rules: DataFrame, policy: SchedulePolicy = SchedulePolicy()
+    drafts: DataFrame | None,
+    games: DataFrame,
+    rules: DataFrame,
+    policy: SchedulePolicy = SchedulePolicy(),
 ) -> DataFrame:
-    """Each draft's verdict on the three checks. `drafts` also names those that have no games.
+    """Each draft's verdict on the three checks. `drafts` is needed only if some have no games.
 
     A draft passes when the wishes it meets are as many as its league has, so drafts are never
     multiplied by rules.
@@ -159,8 +162,9 @@ def check_drafts(
     weeks, first_week = F.col("weeks"), first_element("weeks")
     gaps = F.transform(weeks, lambda week, index: F.get(weeks, index + 1) - week)
     premiere = F.when(F.col("featured") & ~policy.forbids(first_week), first_week)
+    pairs = meeting_weeks(games).join(wishes, _PAIR, "left")
     met = (
-        union_batches([meeting_weeks(games).join(wishes, _PAIR, "left"), drafts])
+        (pairs if drafts is None else union_batches([pairs, drafts]))
         .groupBy(DRAFT)
         .agg(
             F.size(F.collect_set(premiere)).alias("marquee_met"),

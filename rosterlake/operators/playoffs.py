@@ -13,13 +13,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.amounts import or_zero
+from rosterlake.functions.amounts import MONEY, or_zero
 from rosterlake.functions.scoring import root_margin, root_wins
 from rosterlake.operators.joins import join_zero_fill
 from rosterlake.operators.keys import TEAM
 from rosterlake.operators.lineups import pair_opponents, root_side
 from rosterlake.operators.membership import calendar_now
 from rosterlake.operators.ordering import with_positions
+from rosterlake.operators.payouts import (
+    CONSOLATION_PLACEMENT,
+    PAID_PLACEMENTS,
+    with_proposed_prizes,
+)
 from rosterlake.session import materialize
 
 _NEVER = 2**31 - 1
@@ -90,6 +95,32 @@ def final_placements(
     )
 
 
+def as_standings(placements: DataFrame, payouts: DataFrame, payout_column: str) -> DataFrame:
+    """Final placements in the form of the standings sheet, paid by one column of the prize list."""
+    return with_proposed_prizes(placements, payouts, "left").select(
+        "league_id",
+        "year",
+        F.col("placement").cast("int"),
+        "username",
+        "user_id",
+        or_zero(payout_column).cast(MONEY).alias("payout"),
+        "playoff",
+    )
+
+
+def as_podium(placements: DataFrame, payouts: DataFrame, payout_column: str) -> DataFrame:
+    """The top three and the consolation winner, in the form of the podium sheet.
+
+    Its free `season` label holds the league's id, which the hand-kept sheet lacks.
+    """
+    consoled = F.col("consolation_winner")
+    honoured = placements.where(consoled | F.col("placement").isin(*PAID_PLACEMENTS)).withColumn(
+        "placement", F.when(consoled, CONSOLATION_PLACEMENT).otherwise(F.col("placement"))
+    )
+    paid = as_standings(honoured, payouts, payout_column)
+    return paid.withColumnRenamed("league_id", "season").drop("playoff")
+
+
 def _seed(teams: DataFrame, regular_games: DataFrame) -> DataFrame:
     records = (
         root_side(regular_games)

@@ -17,13 +17,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import or_zero
 from rosterlake.functions.circle import meeting_round, shuffled_seat
-from rosterlake.operators.drafts import (
-    SchedulePolicy,
-    check_drafts,
-    draft_keys,
-    usable_rules,
-    with_label,
-)
+from rosterlake.operators.drafts import SchedulePolicy, check_drafts, usable_rules, with_label
 from rosterlake.operators.fixtures import games_from_rounds, seat_teams
 from rosterlake.operators.joins import splittable, spread
 from rosterlake.session import materialize
@@ -71,7 +65,7 @@ def check_schedules(
 ) -> DataFrame:
     """Each league's verdict, from the same checks that judge hand-made drafts."""
     games = with_label(schedules).withColumn("candidate", F.lit(0))
-    return check_drafts(draft_keys(games), games, rules, policy).drop("candidate", "has_games")
+    return check_drafts(None, games, rules, policy).drop("candidate", "has_games")
 
 
 def _draw(seed: int) -> Column:
@@ -126,10 +120,14 @@ def _try_seatings(wishes: DataFrame, seed: int, policy: SchedulePolicy, attempts
         .withColumn("round", meeting_round(F.col("seat_a"), F.col("seat_b"), seats))
         .withColumn("place", _place_in_cycle(F.col("week")))
     )
-    at_place = [F.when(F.col("place") == place, F.col("round")) for place in range(policy.weeks)]
+
+    def per_place(pick: str) -> Column:
+        picks = [f"{pick}(round) FILTER (WHERE place = {place})" for place in range(policy.weeks)]
+        return F.expr(f"array({', '.join(picks)})")
+
     return placed.groupBy("league_id", "seats", "attempt", "shift").agg(
-        F.array(*map(F.min, at_place)).alias("pinned"),
-        F.array(*map(F.max, at_place)).alias("also_pinned"),
+        per_place("min").alias("pinned"),
+        per_place("max").alias("also_pinned"),
         F.sort_array(F.collect_list(F.when(F.isnull("week"), F.col("round")))).alias("featured"),
     )
 

@@ -14,7 +14,7 @@ SELECT league_id, transaction_id, roster_id,
        CAST(coalesce(sum(worth) FILTER (direction = 1), 0) AS DOUBLE) AS points_in,
        CAST(coalesce(sum(worth) FILTER (direction = -1), 0) AS DOUBLE) AS points_out,
        CAST(sum(worth * direction) AS DOUBLE) AS net_points,
-       CAST(coalesce(sum(waiver_amount * direction), 0) AS BIGINT) AS net_budget
+       CAST(coalesce(sum(CAST(waiver_amount AS BIGINT) * direction), 0) AS BIGINT) AS net_budget
 FROM sides
 WHERE roster_id IS NOT NULL
 GROUP BY ALL

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.functions.amounts import as_report
 from rosterlake.league import LeagueTables
-from rosterlake.operators import payouts
+from rosterlake.operators import payouts, playoffs
 from rosterlake.operators.payouts import PrizeRules
 from rosterlake.operators.top_scores import weekly_winners, wins_by_league, wins_by_user
 
@@ -133,3 +133,11 @@ def scenario_pot_balance(
     tables = LeagueTables.open(spark, data_dir)
     wins, feeds = wins_by_league(weekly_winners(tables.contenders)), tables.feeds
     return as_report(payouts.pot_balance(wins, feeds["standings"], feeds["payouts"], rules))
+
+
+def derived_podium(
+    spark: SparkSession, data_dir: str, payout_column: str = "scenario_1"
+) -> DataFrame:
+    """The podium sheet as the games give it, for leagues that keep none by hand."""
+    tables = LeagueTables.open(spark, data_dir)
+    return as_report(playoffs.as_podium(tables.placements, tables.feeds["payouts"], payout_column))

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlake.functions.amounts import as_report
 from rosterlake.jobs.league_load import as_stored
 from rosterlake.league import LeagueTables
-from rosterlake.operators import elo, playoffs, power_ratings, records, top_scores
-from rosterlake.operators.fetches import latest_fetch
-from rosterlake.operators.keys import ENTRY
+from rosterlake.operators import elo, power_ratings, records, top_scores
 from rosterlake.operators.top_scores import Scope
 
 
@@ -31,10 +29,7 @@ def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playoff_final_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finished league's final placements and consolation winner, from its playoff weeks."""
-    tables = LeagueTables.open(spark, data_dir)
-    finished = playoffs.finished_leagues(tables.settings, tables.feeds["season_state"])
-    teams = playoffs.finished_teams(finished, tables.feeds["rosters"], tables.users)
-    return playoffs.final_placements(latest_fetch(tables.scored_fetches, ENTRY), teams)
+    return LeagueTables.open(spark, data_dir).placements
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def stream_feed(
 
 def write_feed(rows: DataFrame, path: str, file_format: str = "json") -> None:
     """Add rows to a feed's folder, in a form that reads back unchanged."""
-    rows.write.save(path, file_format, mode="append", timestampFormat=_MICROSECONDS)
+    rows.write.save(path, file_format, mode="append", timestampFormat=_MICROSECONDS, timeZone="UTC")
 
 
 def read_catalog_snapshots(spark: SparkSession, path: str) -> DataFrame:

@@ -24,7 +24,7 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -98,19 +98,19 @@ class Warehouse:
         """The table as it is now. Later writes don't change the returned frame.
 
         `matching` holds some of the table's columns and keeps only the rows that it lists.
-        Partitions that it doesn't touch aren't read.
+        Partitions that it doesn't touch, and files outside the range of its values, aren't read.
         """
         version = self._existing(name)
         schema = StructType.fromJson(version.schema)
         rows = self._scan(name, "rows", list(version.writes), schema.fields)
+        bounds = {} if matching is None else _bounds(matching, version.partition_by)
+        rows = _within(rows, bounds)
         if matching is not None:
-            for column in set(version.partition_by) & set(matching.columns):
-                touched = matching.agg(F.collect_set(column)).first()[0]
-                rows = rows.where(F.col(column).isin(touched))
             rows = rows.join(splittable(matching), matching.columns, "left_semi")
         for key in sorted({tuple(key) for key in version.writes.values() if key}):
             merges = [write for write, its_key in version.writes.items() if tuple(its_key) == key]
             replaced = self._scan(name, "keys", merges, [schema[column] for column in key])
+            replaced = _within(replaced, bounds)
             same_key = [rows[column] == replaced[column] for column in key]
             rows = rows.join(replaced, [*same_key, rows[_WRITE] < replaced[_WRITE]], "left_anti")
         return rows.select(schema.names)
@@ -246,6 +246,26 @@ class Warehouse:
         return "/".join([self.root, check_table_name(name), *parts])
 
 
+def _bounds(rows: DataFrame, partition_by: Sequence[str]) -> dict[str, Column]:
+    """Per column, a condition that all its values meet and that a scan can skip data by."""
+
+    def summary(name: str) -> Column:
+        return F.collect_set(name) if name in partition_by else F.array(F.min(name), F.max(name))
+
+    # Unlike `first`, Arrow keeps the zone of a time.
+    (found,) = rows.agg(*[summary(name).alias(name) for name in rows.columns]).toArrow().to_pylist()
+    return {
+        name: F.col(name).isin(values) if name in partition_by else F.col(name).between(*values)
+        for name, values in found.items()
+    }
+
+
+def _within(rows: DataFrame, bounds: Mapping[str, Column]) -> DataFrame:
+    for name in bounds.keys() & rows.columns:
+        rows = rows.where(bounds[name])
+    return rows
+
+
 def _record_name(number: int) -> str:
     return f"{number:08d}.json"
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+from datetime import UTC, datetime
 from itertools import product
 
 import pytest
@@ -39,6 +40,13 @@ def test_every_input_survives_its_files(spark, awkward, tmp_path, name):
     assert exact(Feeds.open(spark, str(tmp_path))[name]) == exact(rows)
 
 
+def test_times_survive_a_zone_whose_offset_had_odd_seconds(spark, tmp_path, configure):
+    configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
+    docs = frame([("7", datetime(1899, 12, 30, tzinfo=UTC), "{}")], SCHEMAS["player_docs"])
+    landing.write_feed(docs, str(tmp_path / "player_docs"))
+    assert exact(Feeds.open(spark, str(tmp_path))["player_docs"]) == exact(docs)
+
+
 @pytest.mark.parametrize("indent", [None, 2])
 def test_saved_responses_take_league_week_and_time_from_their_files(spark, tmp_path, indent):
     def response(path, document, at=None):

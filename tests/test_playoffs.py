@@ -1,8 +1,13 @@
+import math
+from collections import defaultdict
 from decimal import Decimal
+from itertools import permutations
 
+from rosterlake.cli import main
 from rosterlake.operators.playoffs import PlayoffField, final_placements
+from rosterlake.plans.prizes import derived_podium, historical_profit
 from rosterlake.plans.records import playoff_final_placements
-from tests.helpers import frame
+from tests.helpers import bag, frame
 
 ENTRIES = "league_id string, week int, roster_id long, matchup_id long, points decimal(16,2)"
 TEAMS = """league_id string, roster_id long, user_id string, username string, season int,
@@ -50,3 +55,67 @@ def test_every_roster_of_a_finished_league_gets_its_own_placement(spark, awkward
         table = [team for team in result if team.league_id == league]
         assert [team.placement for team in table] == list(range(1, len(table) + 1))
         assert all(team.playoff == (team.placement <= PlayoffField.small_league) for team in table)
+
+
+def placed_by_hand(rosters, fetches, playoff_week):
+    """A league's rosters from first to last."""
+    current = {(row.week, row.roster_id): row for row in sorted(fetches, key=lambda row: row[-1])}
+    sides = defaultdict(list)
+    for (week, roster), row in current.items():
+        if week >= 1 and roster in rosters and row.matchup_id is not None:
+            points = [(row.players_points or {}).get(player) for player in set(row.starters or [])]
+            sides[week, row.matchup_id].append((roster, sum(filter(None, points))))
+    games = defaultdict(list)
+    for (week, _), teams in sides.items():
+        for (roster, points), (opponent, against) in permutations(teams, 2):
+            games[roster, week >= playoff_week].append((week, points, against, opponent))
+
+    def record(roster):
+        played = games[roster, False]
+        return sum(game[1] > game[2] for game in played), sum(game[1] for game in played), -roster
+
+    seed = {roster: n for n, roster in enumerate(sorted(rosters, key=record, reverse=True), 1)}
+
+    def run(roster):
+        lost = [
+            week
+            for week, points, against, opponent in games[roster, True]
+            if (points, -seed[roster]) < (against, -seed[opponent])
+        ]
+        wins = len(games[roster, True]) - len(lost)
+        lasted = [*sorted(set(lost)), math.inf] if wins or lost else []
+        return seed[roster] <= PlayoffField.small_league, lasted, wins, -seed[roster]
+
+    return sorted(rosters, key=run, reverse=True)
+
+
+def test_placements_of_awkward_leagues_match_plain_python(awkward):
+    placed, fetches = defaultdict(list), awkward.feeds["matchups"].collect()
+    for team in awkward.placements.orderBy("placement").collect():
+        placed[team.league_id].append(team.roster_id)
+    playoff_weeks = dict(awkward.settings.select("league_id", "playoff_week_start").collect())
+    assert len(placed) > 5
+    for league, rosters in placed.items():
+        own = [row for row in fetches if row.league_id == league]
+        assert rosters == placed_by_hand(set(rosters), own, playoff_weeks[league])
+
+
+def test_derived_sheets_stand_in_for_the_hand_kept_ones(spark, awkward, awkward_dir, warehouse):
+    main(["derive-sheets", awkward_dir, warehouse.root, "--paid-by", "scenario_2"])
+    podium, standings = warehouse.read("podium"), warehouse.read("standings")
+    assert podium.dtypes == awkward.feeds["podium"].dtypes
+    assert standings.dtypes == awkward.feeds["standings"].dtypes
+
+    prizes = defaultdict(int)
+    for prize in awkward.feeds["payouts"].collect():
+        prizes[prize.placement] += prize.scenario_2 or 0
+    table = standings.collect()
+    assert all(row.payout == (row.placement <= 3) * prizes[str(row.placement)] for row in table)
+    assert bag(podium) == bag(
+        (*row[:2], min(row.placement, 4), *row[3:6])
+        for row in table
+        if row.placement in (1, 2, 3, PlayoffField.small_league + 1)
+    )
+    assert bag(derived_podium(spark, awkward_dir).drop("payout")) == bag(podium.drop("payout"))
+    warehouse.append("users", awkward.users)
+    assert not historical_profit(spark, warehouse.root).where("payout > 0").isEmpty()

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 
 import pytest
@@ -55,6 +56,16 @@ def test_merges_update_delete_and_reinsert_by_any_key(filled):
     assert not any(folder in file for folder in unused for file in filled.read("t").inputFiles())
 
 
+def test_a_lookup_hands_the_range_of_its_keys_to_the_scan(filled, capsys):
+    found = filled.read("t", matching=frame([("B", 2023)], "league_id string, season int"))
+    assert bag(found) == bag([("B", 2023, 1)])
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(league_id,B)" in plan
+    assert re.search(r"PartitionFilters: .*season#\d+ >= 2023", plan)
+    assert filled.read("t", matching=frame([], "league_id string")).isEmpty()
+
+
 def test_a_marked_write_happens_once_also_after_compaction(warehouse):
     for step in (0, 0, 1, 0):
         warehouse.append("t", rows_of(("A", 2023, step)), mark=Mark("feed", step))
