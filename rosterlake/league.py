@@ -105,6 +105,11 @@ class LeagueTables:
         owned = lineups.with_owner(current, self.teams.hint("shuffle_hash"))
         return lineups.team_week_scores(owned)
 
+    @cached_property
+    def game_scores(self) -> DataFrame:
+        """`scores` for uses that ignore teams without an opponent, who may be absent here."""
+        return self.scores
+
     @cached_property
     def games(self) -> DataFrame:
         """One row per side of each game."""
@@ -113,7 +118,7 @@ class LeagueTables:
     @cached_property
     def contenders(self) -> DataFrame:
         """The teams that may have a week's top score. These few rows are computed once."""
-        return materialize(top_scores.contenders(self.scores))
+        return materialize(top_scores.contenders(self.game_scores))
 
     @cached_property
     def placements(self) -> DataFrame:
@@ -175,5 +180,5 @@ class StoredTables(LeagueTables):
         return lineups.lineups_from_results(self.results)
 
     @cached_property
-    def contenders(self) -> DataFrame:
-        return materialize(top_scores.contenders(lineups.root_side(self.games)))
+    def game_scores(self) -> DataFrame:
+        return lineups.team_week_scores(lineups.root_side(self.games)).distinct()

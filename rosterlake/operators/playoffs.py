@@ -25,6 +25,7 @@ from rosterlake.operators.payouts import (
     PAID_PLACEMENTS,
     with_proposed_prizes,
 )
+from rosterlake.operators.records import season_records, with_table_positions
 from rosterlake.session import materialize
 
 _NEVER = 2**31 - 1
@@ -68,10 +69,10 @@ def final_placements(
     A tied playoff game goes to the better seed. Teams without a playoff game close their bracket
     in seed order. The best team outside the championship bracket is the consolation winner.
     """
-    scores = scored_entries.join(teams, TEAM).where(F.col("week") >= 1)
+    scores = scored_entries.dropna(subset="matchup_id").join(teams, TEAM).where(F.col("week") >= 1)
     scores = materialize(scores.withColumn("points", or_zero("points")))
     in_playoffs = F.col("week") >= F.col("playoff_week_start")
-    seeded = _seed(teams, pair_opponents(scores.where(~in_playoffs)))
+    seeded = materialize(_seed(teams, scores.where(~in_playoffs)))
     runs = _playoff_runs(pair_opponents(scores.where(in_playoffs)), seeded)
 
     contenders = seeded.join(runs, TEAM, "left").withColumns(
@@ -121,14 +122,9 @@ def as_podium(placements: DataFrame, payouts: DataFrame, payout_column: str) ->
     return paid.withColumnRenamed("league_id", "season").drop("playoff")
 
 
-def _seed(teams: DataFrame, regular_games: DataFrame) -> DataFrame:
-    records = (
-        root_side(regular_games)
-        .groupBy(TEAM)
-        .agg(F.count_if(root_wins()).alias("wins"), F.sum("points").alias("points_for"))
-    )
-    order = [F.desc("wins"), F.desc("points_for"), "roster_id"]
-    ranked = with_positions(join_zero_fill(teams, records, TEAM), ["league_id"], order)
+def _seed(teams: DataFrame, regular_scores: DataFrame) -> DataFrame:
+    records = season_records(regular_scores).select(*TEAM, "wins", "points_for")
+    ranked = with_table_positions(join_zero_fill(teams, records, TEAM))
     return ranked.withColumnsRenamed({"position": "seed", "group_size": "teams"})
 
 

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import or_zero, ratio, total
 from rosterlake.functions.scoring import root_margin, root_wins
 from rosterlake.operators.joins import join_zero_fill
-from rosterlake.operators.keys import LEAGUE_WEEK, TEAM
-from rosterlake.operators.lineups import pair_opponents, root_side
+from rosterlake.operators.keys import GAME, LEAGUE_WEEK, TEAM
+from rosterlake.operators.lineups import root_side
 from rosterlake.operators.ordering import with_comparisons, with_positions, with_running_totals
 from rosterlake.session import materialize
 
 
-def _wins_and_losses() -> list[Column]:
-    return [F.count_if(root_wins()).alias("wins"), F.count_if(~root_wins()).alias("losses")]
-
-
 def game_outcomes(games: DataFrame) -> DataFrame:
     """Each side of every game, with its `result`."""
     return games.select(
@@ -44,7 +40,8 @@ def career_records(games: DataFrame) -> DataFrame:
         root_side(games)
         .groupBy("username")
         .agg(
-            *_wins_and_losses(),
+            F.count_if(root_wins()).alias("wins"),
+            F.count_if(~root_wins()).alias("losses"),
             F.sum("points").alias("points_sum"),
             ratio(F.sum("points"), F.count("*")).alias("points_mean"),
         )
@@ -56,19 +53,42 @@ def career_records(games: DataFrame) -> DataFrame:
     )
 
 
-def league_standings(games: DataFrame) -> DataFrame:
-    """Each league's table: by wins, then points scored, then roster id."""
-    records = (
-        root_side(games)
+def season_records(scores: DataFrame) -> DataFrame:
+    """The record and points of every team that has played.
+
+    A team beats those that rank below it in its game, so however many share a game, no pairs of
+    teams are formed.
+    """
+    in_game = Window.partitionBy(GAME).orderBy("points")
+    whole_game = in_game.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    points, opponents = F.col("points"), F.col("opponents")
+    figures = {
+        "beaten": F.rank().over(in_game) - 1,
+        "opponents": F.count("*").over(whole_game) - 1,
+        "conceded": F.sum(points).over(whole_game) - points,
+    }
+    return (
+        scores.withColumns(figures)
+        .where(opponents > 0)
         .groupBy("league_id", "season", "roster_id", "user_id")
         .agg(
-            *_wins_and_losses(),
-            F.sum("points").alias("points_for"),
-            F.sum("points_challenger").alias("points_against"),
+            F.sum("beaten").alias("wins"),
+            F.sum(opponents - F.col("beaten")).alias("losses"),
+            F.sum(points * opponents).alias("points_for"),
+            F.sum("conceded").alias("points_against"),
         )
     )
+
+
+def with_table_positions(records: DataFrame) -> DataFrame:
+    """Add each team's `position` by wins, then points scored, then roster id, and `group_size`."""
     order = [F.desc("wins"), F.desc("points_for"), "roster_id"]
-    return with_positions(records, ["league_id"], order).drop("group_size")
+    return with_positions(records, ["league_id"], order)
+
+
+def league_standings(scores: DataFrame) -> DataFrame:
+    """Each league's table of the teams that have played."""
+    return with_table_positions(season_records(scores)).drop("group_size")
 
 
 def head_to_head(games: DataFrame) -> DataFrame:
@@ -101,8 +121,7 @@ def all_play_records(scores: DataFrame) -> DataFrame:
         F.sum("higher").alias("all_play_losses"),
         total(ratio(F.col("lower"), others)).alias("expected_wins"),
     )
-    real = root_side(pair_opponents(compared)).groupBy(TEAM).agg(*_wins_and_losses())
-    return join_zero_fill(all_play, real.drop("losses"), TEAM)
+    return join_zero_fill(all_play, season_records(compared).select(*TEAM, "wins"), TEAM)
 
 
 def strength_of_schedule(games: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def career_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams of every league, ranked by record and points."""
-    return as_report(records.league_standings(LeagueTables.open(spark, data_dir).games))
+    return as_report(records.league_standings(LeagueTables.open(spark, data_dir).game_scores))
 
 
 def playoff_final_placements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def weekly_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_high_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest team score of each week across all leagues, and who set it."""
-    return as_report(top_scores.high_scores(LeagueTables.open(spark, data_dir).scores))
+    return as_report(top_scores.high_scores(LeagueTables.open(spark, data_dir).game_scores))
 
 
 def weekly_wins(spark: SparkSession, data_dir: str, scope: Scope = "league") -> DataFrame:

@@ -22,9 +22,10 @@ class Feeds:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, multiline: bool = False) -> Feeds:
-        """The inputs under a folder, each as a table `<name>.parquet` or landed in `<name>/`.
+        """The inputs under a folder, each as a table `<name>.parquet` or as landed files.
 
-        Landed prize sheets are CSV and all other landed feeds JSON.
+        Landed prize sheets are CSV and all other feeds JSON: one file `<name>.csv` or
+        `<name>.json`, or any number of them in `<name>/`.
         """
         apply_plan_settings(spark)
         present = Folder(spark, folder)
@@ -32,11 +33,15 @@ class Feeds:
         def open_feed(name: str) -> DataFrame:
             if present.contains(f"{name}.parquet"):
                 return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-            if not present.contains(name):
-                raise FileNotFoundError(f"{folder} has neither {name}.parquet nor {name}/")
+            one_file = f"{name}.csv" if name in PRIZE_SHEETS else f"{name}.json"
+            landed = next(filter(present.contains, (name, one_file)), None)
+            if landed is None:
+                raise FileNotFoundError(
+                    f"{folder} has neither {name}.parquet nor {name}/ nor {one_file}"
+                )
             if name in PRIZE_SHEETS:
-                return landing.read_sheet(spark, f"{folder}/{name}", name)
-            return landing.read_feed(spark, f"{folder}/{name}", name, multiline)
+                return landing.read_sheet(spark, f"{folder}/{landed}", name)
+            return landing.read_feed(spark, f"{folder}/{landed}", name, multiline)
 
         return cls(open_feed)
 

@@ -104,6 +104,10 @@ class _Maker(random.Random):
         starters = self.sample(held, max(len(held) - self.randint(0, 2), 0))
         for extra in self.some(["0", "0", None, self.choice(PLAYERS)], 2):
             starters.insert(self.randint(0, len(starters)), extra)
+        if week == 2 and roster % 2:
+            # A benched player scores well, and their id is part of a starter's.
+            points = list({**dict(points), "10": Decimal(30)}.items())
+            starters = ["101", *(player for player in starters if player != "10")]
         game = self.choice([(roster + week) % 8 // 2] * 6 + [1, None])
         return game, self.maybe(starters), self.maybe(points)
 

@@ -38,7 +38,14 @@ def output_of(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "name",
-    ["career_record", "trade_impact", "scenario_comparison", "all_play_record", "player_ownership"],
+    [
+        "career_record",
+        "league_standings",
+        "trade_impact",
+        "scenario_comparison",
+        "all_play_record",
+        "player_ownership",
+    ],
 )
 def test_reports_from_the_warehouse_match_the_feeds(loaded, output_of, awkward_dir, name):
     assert_is_relation(output_of("report", name, loaded), name, awkward_dir)

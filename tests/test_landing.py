@@ -120,3 +120,11 @@ def test_a_stream_takes_a_file_however_old_its_time(spark, tmp_path):
         progress = str(tmp_path / "progress")
         stream.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()
     assert [row.roster_id for row in seen] == [0, 1, 2]
+
+
+def test_an_input_may_be_a_single_file(spark, tmp_path):
+    save(tmp_path, "payouts.csv", "Placement,scenario_1,scenario_2,scenario_3\n1,3,2,NA")
+    save(tmp_path, "season_state.json", {"season": "2024", "week": 3})
+    feeds = Feeds.open(spark, str(tmp_path))
+    assert feeds["payouts"].collect() == [("1", 3, 2, None)]
+    assert feeds["season_state"].collect() == [("2024", 3)]

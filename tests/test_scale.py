@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlake.operators import player_usage, top_scores
+from rosterlake.operators import player_usage, records, top_scores
 from rosterlake.operators.fetches import latest_fetch
 from rosterlake.operators.joins import join_in_tiles
 from rosterlake.operators.keys import ENTRY
@@ -94,6 +94,19 @@ def test_a_lineup_of_thousands_is_not_paired_off():
     assert bag(player_usage.starter_pairs(lineups)) == bag([(2024, "1", "2", 2, 2, 2, 1.0, 1.0)])
 
 
+def test_standings_of_a_game_that_a_whole_league_shares(spark):
+    teams = 200_000
+    scores = spark.range(teams).selectExpr(
+        "'L' AS league_id",
+        "2024 AS season",
+        "1 AS week",
+        "1 AS matchup_id",
+        *[f"id AS {name}" for name in ("roster_id", "user_id", "points")],
+    )
+    second = records.league_standings(scores).where("position = 2").first()
+    assert (second.roster_id, second.wins, second.losses) == (teams - 2, teams - 2, 1)
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(checkpoint_root(spark).removeprefix("file:") in file for file in files)

@@ -62,7 +62,7 @@ def test_a_lookup_hands_the_range_of_its_keys_to_the_scan(filled, capsys):
     found.explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(league_id,B)" in plan
-    assert re.search(r"PartitionFilters: .*season#\d+ >= 2023", plan)
+    assert re.search(r"PartitionFilters: .*season#\d+ = 2023", plan)
     assert filled.read("t", matching=frame([], "league_id string")).isEmpty()
 
 
