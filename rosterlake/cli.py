@@ -12,7 +12,7 @@ from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.jobs import catalog, export, league_load, prize_sheets, repairs
+from rosterlake.jobs import catalog, export, league_load, migration, prize_sheets, repairs
 from rosterlake.jobs import fetch as fetch_jobs
 from rosterlake.jobs.audit import audit_load
 from rosterlake.league import LeagueTables, StoredTables
@@ -179,6 +179,14 @@ def database_export(spark: SparkSession, args: Arguments) -> None:
     export.export_tables(tables, database, args.mode, names or league_load.LEAGUE_TABLES)
 
 
+def database_import(spark: SparkSession, args: Arguments) -> None:
+    """Replace stored tables by those of that database, whatever types they have there."""
+    database, warehouse = Database.from_settings(spark), Warehouse(spark, args.warehouse)
+    migration.import_tables(database, warehouse, args.table or league_load.LEAGUE_TABLES)
+    if args.players:
+        migration.import_players(database, warehouse, args.players)
+
+
 def database_sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a SELECT inside that database."""
     return Database.from_settings(spark).query(args.text)
@@ -283,6 +291,9 @@ def _add_upkeep(command: Callable[..., ArgumentParser]) -> None:
     sub = command(database_export, "warehouse")
     sub.add_argument("--mode", default="replace", choices=["replace", "append"])
     sub.add_argument("--table", action="append", help="only this table; may be repeated")
+    sub = command(database_import, "warehouse")
+    sub.add_argument("--table", action="append", choices=league_load.LEAGUE_TABLES)
+    sub.add_argument("--players", help="also take the player catalog from this table")
     command(database_sql, "text")
     command(database_drop, "table")
 

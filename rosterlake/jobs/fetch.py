@@ -36,6 +36,8 @@ def fetch_leagues(api: Api, leagues: DataFrame, landing_dir: str) -> None:
 
     def land_once(feeds: Sequence[str], requests: DataFrame) -> None:
         for feed in itertools.filterfalse(has_landed, feeds):
+            if Folder(spark, f"{landing_dir}/{feed}").names():
+                raise FileExistsError(f"{landing_dir}/{feed} holds files of no finished fetch")
             _land(api, feed, requests, landing_dir)
 
     if has_landed(_WEEKLY_FEEDS[-1]):

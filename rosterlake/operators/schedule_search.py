@@ -63,7 +63,7 @@ def search_schedules(
 def check_schedules(
     schedules: DataFrame, rules: DataFrame, policy: SchedulePolicy = SchedulePolicy()
 ) -> DataFrame:
-    """Each league's verdict, from the same checks that judge hand-made drafts."""
+    """Each league's verdict, from the same checks that hand-made drafts go through."""
     games = with_label(schedules).withColumn("candidate", F.lit(0))
     return check_drafts(None, games, rules, policy).drop("candidate", "has_games")
 

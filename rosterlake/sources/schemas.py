@@ -1,4 +1,4 @@
-"""Declared schemas of every input.
+"""Declared schemas of every input, and of the league tables as they are stored.
 
 Ids have 18 digits, more than a double holds, so they are always text. Points and money are
 decimals, so that sums don't depend on the order of rows. Nothing is inferred: inference would turn
@@ -43,3 +43,22 @@ SCHEMAS = {
     "schedule_candidates": "league_id string, candidate bigint, rounds array<array<array<string>>>",
     "schedule_rules": "league_id string, kind string, team_a string, team_b string, week int",
 }
+
+STORED_SCHEMAS = {
+    "users": "league_id string, season int, user_id string, username string, roster_id bigint",
+    "matchup": """
+        league_id string, season int, week int, matchup_id bigint, roster_id_root bigint,
+        user_id_root string, username_root string, points_root decimal(16,2),
+        roster_id_challenger bigint, user_id_challenger string, username_challenger string,
+        points_challenger decimal(16,2)""",
+    "results": """
+        league_id string, week int, user_id string, username string, roster_id bigint,
+        matchup_id bigint, player_id string, points decimal(10,2), is_starter boolean,
+        season int""",
+    "trades_transactions": """
+        league_id string, season int, transaction_id string, week int, player_id string,
+        roster_id_to bigint, waiver_amount int, roster_id_from bigint""",
+    "free_agent_transactions": """
+        league_id string, season int, type string, week int, transaction_id string, status string,
+        bid int, roster_id bigint, player_add string, player_drop string, notes string""",
+}

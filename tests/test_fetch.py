@@ -101,3 +101,9 @@ def test_only_an_unknown_path_is_not_tried_again(monkeypatch, statuses, body):
     monkeypatch.setattr("urllib.request.urlopen", respond)
     assert Api("{path}", pause=0).caller()("league/1") == body
     assert not pending
+
+
+def test_files_that_landed_another_way_are_not_added_to(answer, tmp_path):
+    url = answer({**RESPONSES, "season_state/saved": RESPONSES["state/nfl"]})
+    with pytest.raises(SystemExit, match="no finished fetch"):
+        main(["fetch", url, str(tmp_path / "host"), "--pause", "0", "--league", "1"])
