@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +42,15 @@ class LeagueTables:
         return LeagueTables(Feeds.open(spark, folder))
 
     @contextmanager
-    def sharing_work(self) -> Iterator[LeagueTables]:
-        """The same tables for a block that writes several: each large feed is parsed only once."""
+    def sharing_work(self, names: Collection[str]) -> Iterator[LeagueTables]:
+        """The same tables for a block that writes the named ones: no large feed is parsed twice."""
         shared = LeagueTables(self.feeds)
-        scored = lineups.score_lineups(shared.lineups)
-        with cached(shared.transactions), cached(shared.lineups), cached(scored):
-            shared.scores = lineups.team_week_scores(scored)
+        with ExitStack() as caches:
+            if {"trades_transactions", "free_agent_transactions"} <= set(names):
+                caches.enter_context(cached(shared.transactions))
+            if {"matchup", "results"} <= set(names):
+                scored = lineups.score_lineups(caches.enter_context(cached(shared.lineups)))
+                shared.scores = lineups.team_week_scores(caches.enter_context(cached(scored)))
             yield shared
 
     def rows_for(self, stored_table: str) -> DataFrame:

@@ -42,7 +42,7 @@ def top_scorers(contenders: DataFrame, scope: Scope = "league") -> DataFrame:
     """The teams with the week's greatest score in their league, or in all leagues of the season."""
     contest = _CONTESTS[scope]
     best = contenders.groupBy(contest).agg(F.max("points").alias("points"))
-    return contenders.join(best, [*contest, "points"]).select(_CONTENDER).distinct()
+    return contenders.join(best, [*contest, "points"]).select(_CONTENDER)
 
 
 def with_leader_counts(leaders: DataFrame) -> DataFrame:

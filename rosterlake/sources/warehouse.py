@@ -163,8 +163,14 @@ class Warehouse:
         self._write(name, version, rows, keys if version.writes else None, partition_by)
 
     def compact(self, name: str) -> None:
-        """Fold a table's appends and merges into one write, so that reads are a plain scan."""
-        self.rewrite(name, self.read(name).hint("rebalance", *self._existing(name).partition_by))
+        """Fold a table's appends and merges into one write, so that reads are a plain scan.
+
+        Files are sorted by the last merge's key, which lets later lookups skip most of each.
+        """
+        version = self._existing(name)
+        rows = self.read(name).hint("rebalance", *version.partition_by)
+        key = next(filter(None, reversed(version.writes.values())), None)
+        self.rewrite(name, rows.sortWithinPartitions(*version.partition_by, *key) if key else rows)
 
     def drop(self, name: str) -> None:
         """Take a table out of the warehouse. A missing table is an error."""

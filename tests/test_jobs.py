@@ -75,8 +75,14 @@ def test_reload_keeps_a_league_that_the_feeds_lack(awkward, awkward_dir, warehou
     assert_fully_loaded(warehouse, awkward_dir, ["users"])
 
 
-@pytest.mark.parametrize("name", ["matchup", "free_agent_transactions"])
-def test_new_weeks_are_appended_once(awkward, awkward_dir, warehouse, name):
+@pytest.mark.parametrize(
+    "name, short_list",
+    [("matchup", 1000), ("matchup", 0), ("results", 0), ("free_agent_transactions", 1000)],
+)
+def test_new_weeks_are_appended_once(
+    awkward, awkward_dir, warehouse, monkeypatch, name, short_list
+):
+    monkeypatch.setattr(league_load, "_MOST_WEEKS_TO_BROADCAST", short_list)
     early = awkward.feeds["season_state"].withColumn("week", F.lit(3))
     in_week_three = LeagueTables(awkward.feeds.replacing(season_state=early))
     league_load.append_new_weeks(in_week_three, warehouse, name)

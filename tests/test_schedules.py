@@ -69,6 +69,13 @@ def test_round_robin_of_four():
     assert games == ["ad", "bc", "cd", "ab", "bd", "ac"]
 
 
+def test_a_grid_runs_a_long_week_over_several_lines():
+    week = fixtures.round_robin(frame([("L", team) for team in "abcde"], TEAMS), weeks=1)
+    assert bag(fixtures.as_grid(week, games_per_line=2)) == bag(
+        [("L", 1, 1, "a (bye)", "b vs e"), ("L", 1, 2, "c vs d", None)]
+    )
+
+
 @pytest.mark.parametrize("weeks", [14, 3])
 def test_a_season_is_whole_round_robins(weeks):
     leagues = leagues_of([1, 2, 3, 4, 5, 8, 11, 12, 16, 101])
