@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.sources.files import Folder
 
+Store = Callable[[DataFrame], DataFrame]
+
 # Settings that the jobs' plans count on. All can be changed in a running session.
 PLAN_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -46,9 +49,9 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def apply_plan_settings(spark: SparkSession) -> None:
-    """Apply `PLAN_SETTINGS` to a session built elsewhere, keeping any value its owner has set."""
-    for key, value in PLAN_SETTINGS.items():
+def apply_plan_settings(spark: SparkSession, settings: Mapping[str, str] = PLAN_SETTINGS) -> None:
+    """Apply settings to a session built elsewhere, keeping any value its owner has set."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
@@ -92,6 +95,14 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield _through_table(spark, rows, folder.path, ())
 
 
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[Store]:
+    """Provide a `materialize` for the steps of a job. Its tables are removed when the block ends."""
+    with Folder(spark, checkpoint_root(spark)).temporary() as folder:
+        numbers = itertools.count()
+        yield lambda rows: _through_table(spark, rows, f"{folder.path}/{next(numbers)}", ())
+
+
 def _through_table(
     spark: SparkSession, rows: DataFrame, folder: str, partition_by: tuple[str, ...]
 ) -> DataFrame:
