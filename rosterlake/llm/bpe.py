@@ -34,6 +34,10 @@ from rosterlake.session import materialize
 # tokenizer splits at all these places too, so words encode alone exactly as they do in their text.
 _WORD = r"(?U)\s*+(?:\p{L}++(?=[\s\p{P}])|\S++)|\s++"
 
+# A row for every id would cost far more than its lookup, so a row joins several ids side by side.
+_IDS_PER_ROW = 8
+_LARGE = 255
+
 _PACKET = "block string, shard int, slots binary, sizes binary, content binary"
 
 
@@ -147,15 +151,21 @@ def decode(
     others = encoded.drop(ids, text)
     # A text's first piece carries its other columns. The constant keeps the struct from being empty.
     head = F.struct(F.lit(True), *[encoded[f"`{name}`"] for name in others.columns])
-    lists = encoded.select(
-        F.coalesce(ids, F.array().cast("array<int>")).alias("id"), F.array(head).alias("head")
+    starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_IDS_PER_ROW))
+    stretches = F.transform(starts, lambda start: F.slice("ids", start, _IDS_PER_ROW))
+    rows = (
+        encoded.select(F.col(ids).alias("ids"), F.array(head).alias("head"))
+        .select(F.inline(F.arrays_zip(stretches, "head")))
+        .toDF("ids", "head")
     )
-    pieces = encoded.sparkSession.createDataFrame(tokenizer.pieces())
-    return (
-        lists.select(F.inline_outer(F.arrays_zip("id", "head")))
-        .join(F.broadcast(pieces), "id", "left")
-        .select("head", "piece")
-        .mapInArrow(partial(_join_pieces, text), StructType([*others.schema]).add(text, "string"))
+    pieces = F.broadcast(encoded.sparkSession.createDataFrame(tokenizer.pieces()))
+    spelling = []
+    for at in range(_IDS_PER_ROW):
+        same_id = F.get("ids", at) == F.col(f"id_{at}")
+        rows = rows.join(pieces.toDF(f"id_{at}", f"piece_{at}"), same_id, "left")
+        spelling.append(F.coalesce(f"piece_{at}", F.lit(b"")))
+    return rows.select("head", F.concat(*spelling).alias("piece")).mapInArrow(
+        partial(_join_pieces, text), StructType([*others.schema]).add(text, "string")
     )
 
 
@@ -254,7 +264,7 @@ def _join_pieces(text: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     open_head, so_far = None, []
     for batch in batches:
         firsts = np.flatnonzero(batch["head"].is_valid())
-        lists = pa.ListArray.from_arrays([0, *firsts, len(batch)], batch["piece"].fill_null(b""))
+        lists = pa.ListArray.from_arrays([0, *firsts, len(batch)], batch["piece"])
         rest, *spellings = as_bytes(pc.binary_join(lists, pa.scalar(b"", lists.type.value_type)))
         so_far.append(rest)
         if spellings:
@@ -273,13 +283,23 @@ def _packet(fields: dict) -> pa.RecordBatch:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress integers with all their low bytes first, since the high ones are mostly zero."""
-    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Compress natural numbers: a byte for each, and then the large ones in full, byte by byte.
+
+    Like bytes stand together this way, which lets the entropy coder come close to the minimum.
+    """
+    small = np.minimum(numbers, _LARGE).astype(np.uint8)
+    planes = numbers[small == _LARGE].astype("<i4").view(np.uint8).reshape(-1, 4).T
+    long_matches = zstandard.ZstdCompressionParameters.from_level(1, min_match=7)
+    compressor = zstandard.ZstdCompressor(compression_params=long_matches)
+    return len(small).to_bytes(4) + compressor.compress(small.tobytes() + planes.tobytes())
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.frombuffer(planes.T.tobytes(), "<i4")
+    content = np.frombuffer(zstandard.decompress(packed[4:]), np.uint8)
+    small, planes = np.split(content, [int.from_bytes(packed[:4])])
+    numbers = small.astype(np.int32)
+    numbers[small == _LARGE] = np.frombuffer(planes.reshape(4, -1).T.tobytes(), "<i4")
+    return numbers
 
 
 def _pack_words(words: pa.Array) -> dict[str, bytes]:
