@@ -83,10 +83,9 @@ def _phone(found: str) -> str | None:
 
 def _address(found: str) -> str | None:
     try:
-        address = ipaddress.ip_address(found)
+        return None if found in ("0.0.0.0", "127.0.0.1") else str(ipaddress.ip_address(found))
     except ValueError:
         return None
-    return None if address.is_loopback or address.is_unspecified else str(address)
 
 
 @dataclass(frozen=True)
