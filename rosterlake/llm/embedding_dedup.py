@@ -4,8 +4,10 @@ Each node of a tree splits its vectors by a random hyperplane, and those close t
 into both children. A node's plane follows from its number, so no tree is stored or broadcast. Spark
 counts the nodes and splits those that are still large. Vectors are compared within the leaves.
 
-No plane separates a crowd of near copies. Such a leaf stays large, and is compared in tiles of
-bounded size. A tile returns link counts and a spanning forest, never its pairs.
+No plane separates a crowd of near copies, so its leaf stays large. But vectors within half the
+threshold's angle of one pivot all link with each other, and are counted without being compared. The
+rest of a leaf is compared in tiles of bounded size. A tile returns link counts and a spanning
+forest, never its pairs.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions.amounts import or_zero
 from rosterlake.llm.frames import job_steps, smallest_reachable
 from rosterlake.llm.texts import scramble
-from rosterlake.llm.vectors import as_matrix, is_usable, unit_rows
+from rosterlake.llm.vectors import as_matrix, inner_product, is_usable, unit_rows
 from rosterlake.operators.joins import splittable, spread, union_batches
 from rosterlake.session import Store, materialize
 
@@ -33,6 +35,7 @@ _LEAST_LEVELS = 3
 _INSEPARABLE_SHARE = 0.9
 # Leaves are compared in waves of about so many trees, which bounds the shuffle files held at once.
 _TREES_PER_WAVE = 4
+_ROUNDING = 1e-9
 
 
 def near_duplicate_vectors(
@@ -75,13 +78,13 @@ def near_duplicate_vectors(
             .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         )
         leaves = _grow_forest(points, trees, leaf_size, margin, seed, store)
-        by_point = leaves.groupBy("point").agg(F.collect_list(F.struct("node", "size")).alias("at"))
-        placed = store(points.join(by_point, "point"))
+        crowds = _crowds(leaves.where(F.col("size") > leaf_size), points, threshold, store)
+        placed = store(_with_leaves(points, leaves, crowds))
         waves = math.ceil(trees / _TREES_PER_WAVE)
         found = union_batches(
             store(_compare_leaves(placed, wave, waves, leaf_size, threshold))
             for wave in range(waves)
-        )
+        ).union(_within_crowds(placed))
 
         partners = found.groupBy("point").agg(F.sum("partners").alias("partners"))
         degrees = points.join(partners, "point", "left").select(
@@ -162,19 +165,71 @@ def _normals(nodes: np.ndarray, width: int) -> np.ndarray:
     return np.sqrt(-2 * np.log((high + 0.5) / 2**32)) * np.cos(2 * np.pi * low / 2**32)
 
 
+def _crowds(leaves: DataFrame, points: DataFrame, threshold: float, store: Store) -> DataFrame:
+    """Each `point` that is close to the pivot of some leaf, with the largest such `crowd`."""
+    members = leaves.join(points, "point")
+    pivot = F.min_by("vector", F.xxhash64("point", "node")).alias("pivot")
+    lengths = F.sqrt(inner_product("vector", "vector") * inner_product("pivot", "pivot"))
+    cosine = F.nanvl(F.try_divide(inner_product("vector", "pivot"), lengths), F.lit(0.0))
+    close = store(
+        members.join(splittable(members.groupBy("node").agg(pivot)), "node")
+        .where(cosine > math.sqrt((1 + threshold) / 2) + _ROUNDING)
+        .select("point", F.col("node").alias("crowd"))
+    )
+    return store(
+        close.join(splittable(close.groupBy("crowd").count()), "crowd")
+        .groupBy("point")
+        .agg(F.max(F.struct("count", "crowd"))["crowd"].alias("crowd"))
+    )
+
+
+def _with_leaves(points: DataFrame, leaves: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Add each point's `crowd`, and the leaves it is `at` with their `main` crowd and its count."""
+    main = (
+        leaves.join(crowds, "point")
+        .groupBy("node", "crowd")
+        .count()
+        .groupBy("node")
+        .agg(F.max(F.struct("count", "crowd")).alias("main"))
+    )
+    by_point = (
+        leaves.join(splittable(main), "node", "left")
+        .groupBy("point")
+        .agg(F.collect_list(F.struct("node", "size", "main")).alias("at"))
+    )
+    return points.join(by_point, "point").join(crowds, "point", "left")
+
+
+def _within_crowds(placed: DataFrame) -> DataFrame:
+    """What comparing every two members of a crowd would find."""
+    members = placed.dropna(subset="crowd")
+    crowds = members.groupBy("crowd").agg(
+        F.min("first_id").alias("anchor"), F.sum("copies").alias("rows")
+    )
+    return members.join(splittable(crowds), "crowd").select(
+        "point", "first_id", "anchor", (F.col("rows") - F.col("copies")).alias("partners")
+    )
+
+
 def _compare_leaves(
     placed: DataFrame, wave: int, waves: int, leaf_size: int, threshold: float
 ) -> DataFrame:
-    """Cut each leaf of a wave into bands, and compare every band with itself and the later ones."""
-    bands = F.ceil(F.col("size") / leaf_size)
+    """Cut each leaf of a wave into bands, and compare every band with itself and the later ones.
+
+    A leaf's main crowd fills the last bands, which meet only the earlier ones.
+    """
+    crowded = or_zero("main.count")
+    outer, inner = F.ceil((F.col("size") - crowded) / leaf_size), F.ceil(crowded / leaf_size)
+    inside, lot = F.col("crowd") == F.col("main.crowd"), F.xxhash64("point")
+    band = F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    bands_met = F.when(inside, outer).otherwise(outer + inner)
     tile = ["node", "low", "high"]
     tiled = (
         placed.select("*", F.col("at.node").alias("leaves"), F.inline("at"))
-        .where(F.pmod("node", waves) == wave)
-        .withColumn("band", F.pmod(F.xxhash64("point"), bands))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), bands - 1)))
+        .where((F.pmod("node", waves) == wave) & (outer > 0))
+        .withColumns({"band": band, "other": F.explode(F.sequence(F.lit(0), bands_met - 1))})
         .withColumns({"low": F.least("band", "other"), "high": F.greatest("band", "other")})
-        .select(*tile, "band", "point", "first_id", "copies", "vector", "leaves")
+        .select(*tile, "band", "point", "first_id", "copies", "vector", "leaves", "crowd")
     )
     found = placed.select("point", "first_id", "first_id", "copies")
     schema = found.toDF("point", "first_id", "anchor", "partners").schema
@@ -188,7 +243,8 @@ def _compare_leaves(
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """For each linked point, the rows it links with here, and an `anchor` that it is connected to.
 
-    A pair that shares several leaves counts in the lowest-numbered one only.
+    A pair that shares several leaves counts in the lowest-numbered one only, and a pair that shares
+    a crowd in none.
     """
     node, low, high = (tile[name][0].as_py() for name in ("node", "low", "high"))
     units, band = unit_rows(as_matrix(tile["vector"])), tile["band"].to_numpy()
@@ -196,6 +252,8 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     linked = units[left] @ units[right].T >= threshold
     if low == high:
         linked = np.triu(linked, 1)
+    crowd, alone = tile["crowd"].fill_null(0).to_numpy(), tile["crowd"].is_null().to_numpy()
+    linked &= (crowd[left, None] != crowd[right]) | alone[left, None] | alone[right]
     in_left, in_right = linked.any(axis=1), linked.any(axis=0)
     left, right, linked = left[in_left], right[in_right], linked[in_left][:, in_right]
 

@@ -1,18 +1,22 @@
-"""Approximate nearest neighbours by inner product, with a hash-prefix forest per shard.
+"""Approximate nearest neighbours by inner product, with a distributed hash-prefix forest.
 
-The corpus is dealt into shards by key, so a crowd of equal vectors spreads evenly. Every block of
-queries searches every shard in a task of bounded size, and Spark merges the shards' best.
+A tree is the sorted array of all rows' hash strings. Spark cuts it into cells by the leading bits,
+and a crowded cell into several pages. A query first descends every tree to its longest match. It
+then ascends all trees together, one bit at a time, until they hold enough entries between them, and
+is sent only to the cells under that prefix.
 
-How far a search must ascend the trees depends on how much the neighbours stand out. So a few probe
-queries are first answered by brute force, and the effort is set to what finds enough of their true
-neighbours.
+How many entries are enough depends on how much the neighbours stand out. So a few probe queries are
+answered by brute force, and the effort is set to what finds enough of their true neighbours.
 """
 
 from __future__ import annotations
 
+import itertools
+import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +25,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterlake.llm.prefix_forest import PrefixForest
-from rosterlake.llm.vectors import as_matrix, is_usable
-from rosterlake.operators.joins import spread
+from rosterlake.functions.amounts import or_zero
+from rosterlake.llm import prefix_forest
+from rosterlake.llm.frames import broadcast_if_few, job_steps
+from rosterlake.llm.prefix_forest import BITS
+from rosterlake.llm.vectors import inner_product, is_usable
+from rosterlake.operators.joins import splittable, spread, union_batches
+from rosterlake.session import Store, materialize
+
+_log = logging.getLogger(__name__)
+
+_CELL = ["width", "tree", "cell"]
+# Trees are searched in waves of so many, which bounds the shuffle files held at once.
+_TREES_PER_WAVE = 8
 
 
 def nearest_neighbours(
@@ -34,9 +48,8 @@ def nearest_neighbours(
     vector: str = "embedding",
     recall: float = 0.96,
     probes: int = 128,
-    trees: int = 64,
-    shard_rows: int = 16_384,
-    block_rows: int = 8192,
+    trees: int = 32,
+    page_rows: int = 8192,
     seed: int = 0,
 ) -> DataFrame:
     """For each query, the rows found with the largest inner product, other than its own key.
@@ -48,18 +61,31 @@ def nearest_neighbours(
     Other columns are ignored.
 
     Every row is indexed. The search is tuned to reach `recall` on at most `probes` of the queries.
+    A task holds about `page_rows` rows and as many queries at once.
     """
-    corpus, asked = (_distinct_usable(rows, key, vector) for rows in (embeddings, queries))
-    search = _Search(neighbours, trees, seed)
-    shards = max(1, math.ceil(embeddings.count() / shard_rows))
-    blocks = max(1, math.ceil(queries.count() / block_rows))
-
-    sample = asked.orderBy(F.xxhash64("id", F.lit(seed))).limit(probes)
-    exact = _best_of_shards(corpus, shards, sample, 1, search, effort=None)
-    efforts = exact.select("effort").toArrow()["effort"].to_numpy()
-    effort = int(np.quantile(efforts, recall, method="higher")) if len(efforts) else 1
-    found = _best_of_shards(corpus, shards, asked, blocks, search, effort)
-    return found.select("query_id", "rank", F.col("id").alias(key), "score")
+    if min(neighbours, probes, trees) < 1 or not 0 < recall <= 1:
+        raise ValueError("neighbours, probes and trees must be positive, and recall at most 1")
+    with job_steps(embeddings.sparkSession) as store:
+        rows = store(_distinct_usable(embeddings, key, vector))
+        size, longest = rows.agg(
+            F.count("*"), F.sqrt(F.max(inner_product("vector", "vector")))
+        ).first()
+        forest = _Forest(
+            rows=store(_with_strings(rows, trees, seed, longest)),
+            depth=math.ceil(math.log2(max(size / page_rows, 1))),
+            page_rows=page_rows,
+            store=store,
+        )
+        asked = store(_with_strings(_distinct_usable(queries, key, vector), trees, seed, None))
+        ascents = store(forest.ascents(asked))
+        sample = store(asked.orderBy(F.xxhash64("id", F.lit(seed))).limit(probes))
+        # With this many entries, one tree alone holds enough different rows.
+        effort = max(forest.effort(sample, ascents, neighbours, recall), trees * (neighbours + 1))
+        _log.info("queries ascend until they hold %d entries; a tree has %d", effort, size)
+
+        stops = ascents.where(F.col("held") < effort).groupBy("query_id").agg(F.min("length"))
+        found = forest.search(asked.join(stops.toDF("id", "length"), "id"), neighbours, trees)
+        return materialize(found.select("query_id", "rank", F.col("id").alias(key), "score"))
 
 
 def _distinct_usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -68,89 +94,144 @@ def _distinct_usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
         .where(F.col("id").isNotNull() & is_usable("vector"))
         .groupBy("id")
         .agg(F.min("vector").alias("vector"))
+        .withColumn("width", F.size("vector"))
     )
 
 
-def _best_of_shards(
-    corpus: DataFrame,
-    shards: int,
-    queries: DataFrame,
-    blocks: int,
-    search: _Search,
-    effort: int | None,
-) -> DataFrame:
-    def one_of(count: int) -> Column:
-        return F.pmod(F.xxhash64("id"), count).cast("int")
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    tile = ["shard", "block"]
-    indexed = corpus.withColumns({"shard": one_of(shards), "block": each_of(blocks)})
-    asking = queries.withColumns({"shard": each_of(shards), "block": one_of(blocks)})
-    schema = (
-        StructType()
-        .add("query_id", queries.schema["id"].dataType)
-        .add("id", corpus.schema["id"].dataType)
-        .add("score", "double")
-        .add("effort", "long")
-    )
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (
-        spread(indexed, *tile)
-        .groupBy(*tile)
-        .cogroup(spread(asking, *tile).groupBy(*tile))
-        .applyInArrow(lambda shard, block: search.in_tile(shard, block, effort), schema)
-        .withColumn("rank", F.row_number().over(nearest_first))
-        .where(F.col("rank") <= search.neighbours)
-    )
+def _with_strings(rows: DataFrame, trees: int, seed: int, longest: float | None) -> DataFrame:
+    @F.arrow_udf("array<long>")
+    def strings(vectors: pa.Array) -> pa.Array:
+        return prefix_forest.hash_strings(vectors, trees, seed, longest)
+
+    return rows.withColumn("strings", strings("vector"))
 
 
 @dataclass(frozen=True)
-class _Search:
-    neighbours: int
-    trees: int
-    seed: int
-
-    def in_tile(self, shard: pa.Table, block: pa.Table, effort: int | None) -> pa.Table:
-        """Search a shard. Without an `effort`, use brute force and say what each find would take."""
-        types = [block["id"].type, shard["id"].type, pa.float64(), pa.int64()]
-        schema = pa.schema(zip(["query_id", "id", "score", "effort"], types))
-        shard = shard.sort_by("id")
-        widths = [pc.list_value_length(rows["vector"]).to_numpy() for rows in (shard, block)]
-        found = [schema.empty_table()]
-        for width in np.intersect1d(*widths):
-            rows, queries = shard.filter(widths[0] == width), block.filter(widths[1] == width)
-            asker, best, *rest = map(np.concatenate, zip(*self._answers(rows, queries, effort)))
-            columns = [queries["id"].take(asker), rows["id"].take(best), *rest]
-            found.append(pa.table(columns, schema=schema))
-        return pa.concat_tables(found)
-
-    def _answers(
-        self, rows: pa.Table, queries: pa.Table, effort: int | None
-    ) -> Iterator[tuple[np.ndarray, ...]]:
-        vectors, asked = as_matrix(rows["vector"]), as_matrix(queries["vector"])
-        own_rows = pc.index_in(queries["id"], rows["id"].combine_chunks()).fill_null(-1).to_numpy()
-        forest = PrefixForest(vectors, self.trees, self.seed)
-        if effort is None:
-            candidates = [np.arange(len(vectors))] * len(asked)
-        else:
-            candidates = forest.candidates(asked, effort, self.neighbours + 1)
-        rounding = 1e-12 * np.abs(vectors).max() * np.abs(asked).sum(axis=1)
-        for number, (query, met) in enumerate(zip(asked, candidates)):
-            met = met[met != own_rows[number]]
-            best, scores = self._best(vectors, met, query, rounding[number])
-            efforts = np.full(len(best), effort) if effort else forest.effort_to_find(query, best)
-            yield np.full(len(best), number), best, scores, efforts
-
-    def _best(
-        self, vectors: np.ndarray, rows: np.ndarray, query: np.ndarray, rounding: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Shortlist by a matrix product, then sum in order, so that equal vectors tie exactly."""
-        if len(rows) > self.neighbours:
-            rough = vectors.take(rows, axis=0) @ query
-            last = np.partition(rough, -self.neighbours)[-self.neighbours]
-            rows = rows[~(rough < last - rounding)]
-        scores = np.cumsum(vectors[rows] * query, axis=1)[:, -1]
-        best = np.argsort(-scores, kind="stable")[: self.neighbours]
-        return rows[best], scores[best]
+class _Forest:
+    """The indexed `rows` with their strings. A cell is a prefix of `depth` bits."""
+
+    rows: DataFrame
+    depth: int
+    page_rows: int
+    store: Store
+
+    def ascents(self, asked: DataFrame) -> DataFrame:
+        """Each prefix `length` at which a query gains entries, and those `held` before that."""
+        entries = self._in_trees(self.rows.drop("vector"))
+        visits = self._in_trees(asked.drop("vector"))
+        cells = self._cells(entries, visits)
+        schema = _schema(asked, None, "length long, entries long")
+        descend = partial(prefix_forest.descend, start=self.depth)
+        in_cell = self._by_page(cells, entries, visits, descend, schema)
+
+        # Above its cell, a query gains the other half of each node that it ascends to.
+        length = F.explode(F.lit([*range(self.depth)]).cast("array<int>"))
+        node = F.call_function("shiftright", F.col("cell"), self.depth - 1 - F.col("length"))
+        halves = (
+            cells.withColumn("length", length)
+            .groupBy("width", "tree", "length", node.bitwiseXOR(1).alias("node"))
+            .agg(F.sum("entries").alias("entries"))
+        )
+        above_cell = (
+            visits.withColumn("length", length)
+            .withColumn("node", node)
+            .join(splittable(halves.dropna()), ["width", "tree", "length", "node"])
+            .select("id", "length", "entries")
+        )
+        upwards = Window.partitionBy("query_id").orderBy(F.desc("length"))
+        held = F.sum("entries").over(upwards.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            in_cell.union(above_cell)
+            .groupBy("query_id", "length")
+            .agg(F.sum("entries").alias("entries"))
+            .select("query_id", "length", or_zero(held).alias("held"))
+        )
+
+    def effort(self, sample: DataFrame, ascents: DataFrame, neighbours: int, recall: float) -> int:
+        """The entries that the sample's queries must hold to meet that share of true neighbours."""
+        compare_all = partial(_brute_force, sample.drop("strings").toArrow(), neighbours)
+        schema = _schema(sample, self.rows, "score double")
+        true = self.store(_nearest(self.rows.mapInArrow(compare_all, schema), neighbours))
+        differences = F.array_min(F.zip_with("strings", "asked", lambda a, b: a.bitwiseXOR(b)))
+        length = F.when(differences == 0, BITS).otherwise(BITS - F.length(F.bin(differences)))
+        met = (
+            self.rows.join(F.broadcast(true), "id")
+            .join(F.broadcast(sample.select("id", "strings").toDF("query_id", "asked")), "query_id")
+            .select("query_id", length.alias("length"))
+        )
+        held = ascents.join(F.broadcast(met), ["query_id", "length"]).toArrow()["held"]
+        return int(np.quantile(held, recall, method="higher")) + 1 if len(held) else 1
+
+    def search(self, asked: DataFrame, neighbours: int, trees: int) -> DataFrame:
+        """The nearest of the rows that share a prefix of its `length` with a query in any tree."""
+        spare_bits = F.greatest(self.depth - F.col("length"), F.lit(0)).cast("int")
+        tail = F.call_function("shiftleft", F.lit(1).cast("long"), spare_bits) - 1
+        last = F.col("cell").bitwiseOR(tail)
+        entries, visits = self._in_trees(self.rows), self._in_trees(self.store(asked))
+        visits = visits.withColumn("cell", F.explode(F.sequence(last - tail, last)))
+        cells = self._cells(entries, visits)
+        compare = partial(prefix_forest.best_matches, neighbours=neighbours)
+        schema, found = _schema(asked, self.rows, "score double"), []
+        for wave in itertools.batched(range(trees), _TREES_PER_WAVE):
+            sides = (side.where(F.col("tree").isin(*wave)) for side in (entries, visits))
+            matches = self._by_page(cells, *sides, compare, schema)
+            found.append(self.store(_nearest(matches, neighbours)))
+        return _nearest(union_batches(found), neighbours)
+
+    def _in_trees(self, rows: DataFrame) -> DataFrame:
+        planted = rows.select("*", F.posexplode("strings").alias("tree", "string"))
+        return planted.drop("strings").withColumn("cell", F.shiftright("string", BITS - self.depth))
+
+    def _cells(self, entries: DataFrame, visits: DataFrame) -> DataFrame:
+        """The `entries` and `visits` of each cell, or null where it has none."""
+        sides = {"entries": entries, "visits": visits}
+        ones = union_batches(rows.select(*_CELL, F.lit(1).alias(n)) for n, rows in sides.items())
+        return self.store(ones.groupBy(_CELL).agg(*[F.sum(name).alias(name) for name in sides]))
+
+    def _by_page(
+        self,
+        cells: DataFrame,
+        entries: DataFrame,
+        visits: DataFrame,
+        work: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: StructType,
+    ) -> DataFrame:
+        """Apply `work` to each page of a cell's entries with each block of its visits."""
+        parts = {"page": "entries", "block": "visits"}
+        parts = {part: F.ceil(F.col(count) / self.page_rows) for part, count in parts.items()}
+        in_use = broadcast_if_few(cells.dropna(), cells.count())
+
+        def dealt(rows: DataFrame, own: str, other: str):
+            numbers = {
+                own: F.pmod(F.xxhash64("id"), parts[own]),
+                other: F.explode(F.sequence(F.lit(0), parts[other] - 1)),
+            }
+            numbered = rows.join(in_use, _CELL).withColumns(numbers).drop("entries", "visits")
+            return spread(numbered, *_CELL, *parts).groupBy(*_CELL, *parts)
+
+        tiles = dealt(entries, "page", "block").cogroup(dealt(visits, "block", "page"))
+        return tiles.applyInArrow(lambda page, block: work(page, block), schema)
+
+
+def _brute_force(
+    queries: pa.Table, neighbours: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for width in batch["width"].unique():
+            alike = (side.filter(pc.equal(side["width"], width)) for side in (batch, queries))
+            yield from prefix_forest.best_products(*map(pa.table, alike), neighbours).to_batches()
+
+
+def _nearest(found: DataFrame, neighbours: int) -> DataFrame:
+    """Each query's best, once each. Spark cuts every task's rows to those before it shuffles."""
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    ranked = found.withColumn("rank", F.dense_rank().over(nearest_first))
+    return ranked.where(F.col("rank") <= neighbours).distinct()
+
+
+def _schema(queries: DataFrame, rows: DataFrame | None, rest: str) -> StructType:
+    """`query_id` and any row's `id` in their own types, followed by further columns."""
+    ids = StructType().add("query_id", queries.schema["id"].dataType)
+    if rows is not None:
+        ids.add("id", rows.schema["id"].dataType)
+    return StructType([*ids, *StructType.fromDDL(rest)])

@@ -1,7 +1,7 @@
-"""A hash-prefix forest over one shard of vectors (Bawa, Condie and Ganesan, 2005).
+"""The array work of a hash-prefix forest (Bawa, Condie and Ganesan, 2005), for use inside tasks.
 
-Each tree is a sorted array of 64-bit strings, one sign of a random projection per bit. The vectors
-that share a prefix of any length with a query are a range of that array.
+Each tree gives a vector a string of `BITS` bits, one sign of a random projection per bit. In a
+sorted array of strings, those that share a prefix of any length with a query are one range.
 """
 
 from __future__ import annotations
@@ -9,86 +9,109 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from rosterlake.llm.texts import ranges
-from rosterlake.llm.vectors import unit_rows
-
-_BITS = 64
-# For each prefix length, the bits that come after the prefix.
-_TAILS = np.array([(1 << (_BITS - length)) - 1 for length in range(_BITS + 1)], np.uint64)
-_ROWS_AT_ONCE = 512
-
-
-class PrefixForest:
-    def __init__(self, vectors: np.ndarray, trees: int, seed: int):
-        shape = (vectors.shape[1] + 1, trees * _BITS)
-        self._planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
-        # One more component brings all vectors to the same length. A larger inner product with a
-        # query is then a smaller angle, which is what the signs preserve.
-        scaled = vectors / np.abs(vectors).max()
-        squares = np.einsum("nd,nd->n", scaled, scaled)
-        self._strings = self._hashed(np.column_stack([scaled, np.sqrt(squares.max() - squares)]))
-        self._rows = np.argsort(self._strings, axis=1, kind="stable").astype(np.int32)
-        self._sorted = np.take_along_axis(self._strings, self._rows, axis=1)
-
-    def candidates(self, queries: np.ndarray, effort: int, at_least: int) -> Iterator[np.ndarray]:
-        """For each query, the rows that share a long enough prefix with it in any tree.
-
-        All trees start from the query's longest match and shorten the prefix together, until they
-        hold `effort` entries between them and one of them holds `at_least`, or every row.
-        """
-        strings = self._hashed_queries(queries)
-        lengths = self._longest_match(strings)
-        starts, counts = np.zeros((2, *strings.shape), np.int64)
-        ascending = np.arange(len(queries))
-        while len(ascending):
-            starts[:, ascending], found = self._matches(strings[:, ascending], lengths[ascending])
-            counts[:, ascending] = found
-            enough = (found.sum(axis=0) >= effort) & (found.max(axis=0) >= at_least)
-            ascending = ascending[~enough & (lengths[ascending] > 0)]
-            lengths[ascending] -= 1
-
-        trees, size = self._rows.shape
-        starts += size * np.arange(trees)[:, None]
-        for own_starts, own_counts in zip(starts.T, counts.T):
-            met = np.zeros(size, bool)
-            met[self._rows.take(ranges(own_starts, own_counts))] = True
-            yield np.flatnonzero(met)
-
-    def effort_to_find(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """For each of the rows, an `effort` with which it is sure to be a candidate of the query."""
-        strings = self._hashed_queries(query[None]).repeat(len(rows), axis=1)
-        lengths = _shared_bits(strings, self._strings[:, rows]).max(axis=0)
-        _, before = self._matches(strings, np.minimum(lengths + 1, _BITS))
-        return np.where(lengths < _BITS, before.sum(axis=0), 0) + 1
-
-    def _longest_match(self, strings: np.ndarray) -> np.ndarray:
-        """In a sorted array, the longest match is next to where the string itself would go."""
-        longest = np.zeros(strings.shape[1], np.int64)
-        for tree, own in zip(self._sorted, strings):
-            after = np.searchsorted(tree, own)
-            beside = tree.take([after - 1, after], mode="clip")
-            longest = np.maximum(longest, _shared_bits(beside, own).max(axis=0))
-        return longest
-
-    def _matches(self, strings: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per tree and query, the start and size of the range that shares a prefix of that length."""
-        tails = _TAILS[lengths]
-        trees = list(zip(self._sorted, strings))
-        starts = np.array([np.searchsorted(tree, own & ~tails) for tree, own in trees])
-        stops = np.array([np.searchsorted(tree, own | tails, "right") for tree, own in trees])
-        return starts, stops - starts
-
-    def _hashed_queries(self, queries: np.ndarray) -> np.ndarray:
-        return self._hashed(np.column_stack([unit_rows(queries), np.zeros(len(queries))]))
-
-    def _hashed(self, vectors: np.ndarray) -> np.ndarray:
-        """The strings, with a row per tree and a column per vector."""
-        parts = np.array_split(vectors.astype(np.float32), -(-len(vectors) // _ROWS_AT_ONCE))
-        signs = [np.packbits(part @ self._planes > 0, axis=1) for part in parts]
-        return np.ascontiguousarray(np.concatenate(signs).view(np.uint64).T)
-
-
-def _shared_bits(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The length of the common prefix of two strings."""
-    return _BITS - np.searchsorted(_TAILS[::-1], one ^ other)
+from rosterlake.llm.vectors import as_matrix, unit_rows
+
+# One less than a long has, so that Spark and numpy order the strings alike.
+BITS = 63
+
+_ROWS_AT_ONCE = 128
+
+
+def hash_strings(vectors: pa.Array, trees: int, seed: int, longest: float | None) -> pa.Array:
+    """Each vector's string in every tree. For queries, `longest` is None.
+
+    One more component brings all indexed vectors to the length of the `longest`. A larger inner
+    product with a query is then a smaller angle, which is what the signs preserve.
+    """
+    strings = np.zeros((len(vectors), trees), np.int64)
+    widths = vectors.value_lengths().to_numpy()
+    for width in np.unique(widths):
+        rows = np.flatnonzero(widths == width)
+        planes = np.random.default_rng(seed).standard_normal((width + 1, trees * 64), np.float32)
+        for some in _in_parts(rows):
+            matrix = as_matrix(pa.chunked_array([vectors.take(some)]))
+            matrix = matrix / longest if longest else unit_rows(matrix)
+            rest = np.sqrt(np.maximum(1 - np.einsum("nd,nd->n", matrix, matrix), 0))
+            signs = np.column_stack([matrix, rest]).astype(np.float32) @ planes > 0
+            strings[some] = np.packbits(signs, axis=1).view("<u8") >> (64 - BITS)
+    return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * trees, strings.ravel())
+
+
+def descend(page: pa.Table, queries: pa.Table, start: int) -> pa.Table:
+    """Follow each query's `string` down to its longest match in a page, from a prefix of `start`.
+
+    The result counts the `entries` whose common prefix with a query has exactly some `length`.
+    """
+    ordered, strings = np.sort(page["string"].to_numpy()), queries["string"].to_numpy()
+    askers, matching = np.arange(len(queries)), np.full(len(queries), len(page))
+    levels = []
+    for length in range(start, BITS + 1):
+        deeper = np.zeros_like(matching)
+        if length < BITS:
+            deeper = np.diff(_prefix_ranges(ordered, strings[askers], length + 1))[:, 0]
+        levels.append([askers, np.full(len(askers), length), matching - deeper])
+        askers, matching = askers[deeper > 0], deeper[deeper > 0]
+    askers, lengths, entries = np.concatenate(levels, axis=1)
+    counted = {"query_id": queries["id"].take(askers), "length": lengths, "entries": entries}
+    return pa.table(counted).filter(entries > 0)
+
+
+def best_matches(page: pa.Table, queries: pa.Table, neighbours: int) -> pa.Table:
+    """`best_products` among the entries that share a prefix of its own `length` with each query."""
+    page = page.sort_by("string")
+    strings, lengths = (queries[name].to_numpy() for name in ("string", "length"))
+    bounds = _prefix_ranges(page["string"].to_numpy(), strings, lengths)
+    distinct, places = np.unique(bounds, axis=0, return_inverse=True)
+    return pa.concat_tables(
+        best_products(page[start:stop], queries.filter(places == place), neighbours)
+        for place, (start, stop) in enumerate(distinct)
+    ).combine_chunks()
+
+
+def best_products(rows: pa.Table, queries: pa.Table, neighbours: int) -> pa.Table:
+    """Each query's rows of largest `score`, other than its own `id`; ties go to the smaller id."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if len(rows) and len(queries):
+        rows = rows.sort_by("id")
+        vectors, asked = as_matrix(rows["vector"]), as_matrix(queries["vector"])
+        own = pc.index_in(queries["id"], rows["id"].combine_chunks()).fill_null(-1).to_numpy()
+        for some in _in_parts(np.arange(len(queries))):
+            askers, best, scores = _best(vectors, asked[some], own[some], neighbours)
+            found.append((some[askers], best, scores))
+    askers, best, scores = map(np.concatenate, zip(*found))
+    ids = {"query_id": queries["id"].take(askers), "id": rows["id"].take(best)}
+    return pa.table(ids | {"score": scores})
+
+
+def _best(
+    vectors: np.ndarray, asked: np.ndarray, own: np.ndarray, neighbours: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shortlist by a matrix product, then sum in order, so that a pair always gets one score."""
+    rough = asked @ vectors.T
+    place = max(len(vectors) - neighbours - 1, 0)
+    rounding = 1e-12 * np.abs(vectors).max() * np.abs(asked).sum(axis=1)
+    least = np.partition(rough, place, axis=1)[:, place] - rounding
+    askers, rows = np.nonzero(~(rough < least[:, None]) & (np.arange(len(vectors)) != own[:, None]))
+    scores = np.zeros(len(rows))
+    for of_queries, of_rows in zip(asked.T, vectors.T):
+        scores += of_queries[askers] * of_rows[rows]
+    counts = np.bincount(askers)
+    kept = np.lexsort([-scores, askers])[ranges(np.zeros_like(counts), counts) < neighbours]
+    return askers[kept], rows[kept], scores[kept]
+
+
+def _prefix_ranges(
+    ordered: np.ndarray, strings: np.ndarray, lengths: np.ndarray | int
+) -> np.ndarray:
+    """For each string, the start and stop of the entries that share its prefix of that length."""
+    tails = np.int64(2**BITS - 1) >> lengths
+    starts = np.searchsorted(ordered, strings & ~tails)
+    return np.column_stack([starts, np.searchsorted(ordered, strings | tails, "right")])
+
+
+def _in_parts(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[start : start + _ROWS_AT_ONCE] for start in range(0, len(rows), _ROWS_AT_ONCE))

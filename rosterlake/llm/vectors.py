@@ -14,6 +14,12 @@ def is_usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda component: component != 0), F.lit(False))
 
 
+def inner_product(one: str, other: str) -> Column:
+    """The product of two vectors of one length, in doubles."""
+    terms = F.zip_with(one, other, lambda a, b: a.cast("double") * b)
+    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+
+
 def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     """Usable vectors of one length, as rows of doubles."""
     components = vectors.combine_chunks().flatten().to_numpy()

@@ -1,14 +1,18 @@
 """Near duplicates and nearest neighbours of made-up vectors, against brute force."""
 
+import logging
 import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from rosterlake.llm import embedding_dedup
 from rosterlake.llm.embedding_dedup import near_duplicate_vectors
 from rosterlake.llm.neighbours import nearest_neighbours
-from rosterlake.llm.prefix_forest import PrefixForest
+from rosterlake.llm.prefix_forest import BITS, descend
+from rosterlake.operators.joins import spread
 from tests.helpers import bag, frame
 from tests.llm.corpora import smallest_connected, with_clashing_columns
 
@@ -37,7 +41,8 @@ def clusters_by_brute_force(rows):
     for numbers in groups.values():
         matrix = np.array([rows[number][1] for number in numbers])
         units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-        links += [(numbers[a], numbers[b]) for a, b in np.argwhere(units @ units.T >= 0.93) if a != b]
+        close = np.argwhere(units @ units.T >= 0.93)
+        links += [(numbers[a], numbers[b]) for a, b in close if a != b]
     keys = [row[0] for row in rows]
     components = smallest_connected(keys, [(keys[a], keys[b]) for a, b in links])
     degrees = Counter(a for a, _ in links)
@@ -59,6 +64,21 @@ def test_near_duplicates_with_a_crowd_copies_chains_and_odd_rows():
     assert bag(found) == clusters_by_brute_force(rows)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_being_compared(monkeypatch):
+    compared = []
+
+    def counting(tiled, *tile):
+        compared.append(tiled.count())
+        return spread(tiled, *tile)
+
+    monkeypatch.setattr(embedding_dedup, "spread", counting)
+    crowd = as_floats(np.random.default_rng(5).normal(1, 0.002, (2000, WIDTH)))
+    rows = embeddings((key, vector, 0) for key, vector in enumerate(crowd))
+    found = near_duplicate_vectors(rows, trees=4, leaf_size=100)
+    assert bag(found) == bag((key, 1999, 0) for key in range(2000))
+    assert compared == [0]
+
+
 def test_no_vectors_have_no_duplicates_or_neighbours():
     assert near_duplicate_vectors(embeddings([]), trees=1).isEmpty()
     assert nearest_neighbours(embeddings([]), embeddings([(1, [1.0], 0)])).isEmpty()
@@ -66,15 +86,14 @@ def test_no_vectors_have_no_duplicates_or_neighbours():
 
 
 @pytest.mark.parametrize("norm_spread", [0, 0.6])
-def test_recall_of_inner_products_across_shards_and_blocks(norm_spread):
+def test_recall_of_inner_products_across_cells_and_pages(norm_spread):
     chance = np.random.default_rng(2)
     matrix = chance.normal(size=(3000, 32))
     matrix *= chance.lognormal(0, norm_spread, (3000, 1)) / np.linalg.norm(matrix, axis=1)[:, None]
     matrix = np.array(as_floats(matrix))
     rows = embeddings((key, vector, None) for key, vector in enumerate(matrix.tolist()))
-    found = nearest_neighbours(
-        rows, rows.where("vec_id % 10 = 0"), probes=50, shard_rows=1000, block_rows=200
-    ).collect()
+    asked = rows.where("vec_id % 10 = 0")
+    found = nearest_neighbours(rows, asked, probes=50, trees=12, page_rows=100).collect()
 
     products = matrix @ matrix.T
     np.fill_diagonal(products, -np.inf)
@@ -93,20 +112,31 @@ def test_ties_few_candidates_and_odd_rows():
     rows += [(200, [1.0, 0.0], 0), (201, [-2.0, 0.0], None), (202, [1.0], 0), (None, same, 0)]
     corpus = embeddings([*rows, rows[1]])
     queries = corpus.where("vec_id = 2 or vec_id >= 100 or vec_id is null")
-    found = nearest_neighbours(corpus, queries, neighbours=3, shard_rows=40)
+    found = nearest_neighbours(corpus, queries, neighbours=3, trees=4, page_rows=40)
     assert bag(found.drop("score")) == bag(
         [(2, 1, 0), (2, 2, 1), (2, 3, 3), (200, 1, 201), (201, 1, 200)]
     )
 
 
-def test_neighbours_that_stand_out_are_found_among_few_candidates():
+def test_neighbours_that_stand_out_are_found_among_few_entries(caplog):
     chance = np.random.default_rng(4)
-    centres = chance.normal(size=(200, 32))
-    vectors = centres.repeat(20, axis=0) + chance.normal(0, 0.2, (4000, 32))
-    forest = PrefixForest(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 16, seed=0)
-    for number, centre in enumerate(centres[:20]):
-        cluster = np.arange(20 * number, 20 * number + 20)
-        effort = forest.effort_to_find(centre, cluster).max()
-        (enough,), (fewer,) = (forest.candidates(centre[None], e, 1) for e in (effort, effort - 1))
-        assert set(cluster) <= set(enough) and len(enough) < 200
-        assert not set(cluster) <= set(fewer)
+    vectors = chance.normal(size=(400, 32)).repeat(10, axis=0) + chance.normal(0, 0.1, (4000, 32))
+    units = as_floats(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    rows = embeddings((key, vector, 0) for key, vector in enumerate(units))
+    with caplog.at_level(logging.INFO, "rosterlake"):
+        found = nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), 9, trees=8).collect()
+    assert sum(row.vec_id // 10 == row.query_id // 10 for row in found) >= 0.95 * 9 * 400
+    effort, indexed = caplog.records[-1].args
+    assert effort < indexed / 20
+
+
+def test_a_descent_counts_the_entries_by_their_common_prefix():
+    def strings(*starts):
+        return [int(start.ljust(BITS, "0"), 2) for start in starts]
+
+    page = pa.table({"string": strings("1", "11", "111", "1011", "10101", "10101")})
+    queries = pa.table({"id": ["a", "b"], "string": strings("10101", "1101")})
+    assert bag(row.values() for row in descend(page, queries, start=1).to_pylist()) == bag(
+        [("a", 1, 2), ("a", 2, 1), ("a", 3, 1), ("a", BITS, 2)]
+        + [("b", 1, 4), ("b", 2, 1), ("b", 3, 1)]
+    )
