@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions.amounts import or_zero
 from rosterlake.functions.scoring import root_margin
 from rosterlake.operators.joins import union_batches
-from rosterlake.session import materialize
+from rosterlake.session import materialize, successive_tables
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -111,11 +111,12 @@ def _play_season(
     ratings: DataFrame, schedule: DataFrame, weeks: Sequence[int], play_week: Step
 ) -> DataFrame:
     """Several weeks chain into one plan, after which the ratings are stored."""
+    store = successive_tables(ratings.sparkSession)
     for stretch in itertools.batched(weeks, _WEEKS_PER_PLAN):
         rows = _with_fixtures(ratings, schedule, list(stretch))
         for _ in stretch:
             rows = play_week(rows)
-        ratings = materialize(rows.select(*_SHARD, *[f"own.{name}" for name in _STANDING]))
+        ratings = store(rows.select(*_SHARD, *[f"own.{name}" for name in _STANDING]))
     return ratings
 
 

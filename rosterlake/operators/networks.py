@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import splittable
 from rosterlake.operators.ordering import with_positions
-from rosterlake.session import materialize
+from rosterlake.session import intermediate_tables, materialize, successive_tables
 
 # A task connects so many Arrow batches at a time: by default, half a million links.
 _BATCHES_AT_ONCE = 50
+# As the graph shrinks, it is given to fewer tasks. The more links meet in one, the fewer passes.
+_LINKS_PER_TASK = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the ends of undirected links `(a, b)`: two nodes are connected if their labels match.
 
-    The result has the columns `node` and `component`, which is some node of the component. A node
-    that is only linked to itself doesn't appear.
+    The stored result has the columns `node` and `component`, which is some node of the component.
+    A node that is only linked to itself doesn't appear.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020), sped up within tasks. In each
     pass, a task connects a bounded run of links at a time, and every node merges into the
@@ -30,23 +32,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     in expectation, so even a long chain takes a logarithmic number of passes, and no step needs a
     whole component or all of a node's neighbours.
     """
-    links = materialize(_distinct_links(links))
-    merges = []
-    for number in itertools.count():
-        merges.append(materialize(_lowest_in_reach(links, salt=number)))
-        for end in "ab":
-            renamed = merges[-1].withColumnRenamed("node", end)
-            links = links.join(renamed, end).drop(end).withColumnRenamed("component", end)
-        links = materialize(_distinct_links(links))
-        if links.isEmpty():
-            break
-
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        labels = earlier.join(labels.toDF("component", "later"), "component", "left").select(
-            "node", F.coalesce("later", "component").alias("component")
-        )
-    return labels
+    store_links = successive_tables(links.sparkSession)
+    links, merges = store_links(_distinct_links(links)), []
+    with intermediate_tables(links.sparkSession) as store:
+        while (left := links.count()) or not merges:
+            gathered = links.coalesce(left // _LINKS_PER_TASK + 1)
+            merges.append(store(_lowest_in_reach(gathered, salt=len(merges))))
+            for end in "ab":
+                renamed = merges[-1].withColumnRenamed("node", end)
+                links = links.join(renamed, end).drop(end).withColumnRenamed("component", end)
+            links = store_links(_distinct_links(links))
+
+        labels = merges.pop()
+        for earlier in reversed(merges):
+            labels = earlier.join(labels.toDF("component", "later"), "component", "left").select(
+                "node", F.coalesce("later", "component").alias("component")
+            )
+        return materialize(labels)
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -119,7 +121,7 @@ def manager_communities(league_users: DataFrame) -> DataFrame:
     memberships = league_users.select("league_id", "user_id").distinct()
     homes = materialize(memberships.groupBy("user_id").agg(F.min("league_id").alias("league_id")))
     links = memberships.toDF("a", "user_id").join(homes.toDF("user_id", "b"), "user_id")
-    labels = materialize(connected_components(links))
+    labels = connected_components(links)
 
     managers = _with_component(homes, labels)
     league_counts = labels.groupBy("component").agg(F.count("*").alias("leagues"))

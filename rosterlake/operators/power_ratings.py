@@ -22,7 +22,7 @@ from rosterlake.operators.joins import spread, union_batches
 from rosterlake.operators.keys import TEAM
 from rosterlake.operators.lineups import root_side
 from rosterlake.operators.networks import connected_components
-from rosterlake.session import materialize
+from rosterlake.session import materialize, successive_tables
 
 _SOLVED = "league_id string, roster_id bigint, edge double"
 _MOST_STEPS = 1000
@@ -108,8 +108,9 @@ def _solve_iteratively(pairings: DataFrame, tolerance: float) -> DataFrame:
         F.col("margin").alias("residual"),
         F.col("margin").alias("direction"),
     )
+    store = successive_tables(pairings.sparkSession)
     for _ in range(_MOST_STEPS):
-        state = materialize(_with_image(state, pairings))
+        state = store(_with_image(state, pairings))
         worst, squared, curvature, overlap, image_squared = state.agg(
             F.max(F.abs(residual)),
             F.sum(residual * residual),

@@ -97,12 +97,26 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def intermediate_tables(spark: SparkSession) -> Iterator[Store]:
-    """Provide a `materialize` for the steps of a job. Its tables are removed when the block ends."""
+    """Provide a `materialize` for a job's steps. Its tables are removed when the block ends."""
     with Folder(spark, checkpoint_root(spark)).temporary() as folder:
         numbers = itertools.count()
         yield lambda rows: _through_table(spark, rows, f"{folder.path}/{next(numbers)}", ())
 
 
+def successive_tables(spark: SparkSession) -> Store:
+    """A `materialize` for the state of an iteration: writing a table removes the one before."""
+    made: list[Folder] = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        made.append(Folder(spark, checkpoint_root(spark)).make_temporary())
+        stored = _through_table(spark, rows, made[-1].path, ())
+        if len(made) > 1:
+            made.pop(0).remove()
+        return stored
+
+    return store
+
+
 def _through_table(
     spark: SparkSession, rows: DataFrame, folder: str, partition_by: tuple[str, ...]
 ) -> DataFrame:

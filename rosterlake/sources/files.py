@@ -61,8 +61,12 @@ class Folder:
         try:
             yield made
         finally:
-            self._files.delete(made._root, True)
-            self._files.cancelDeleteOnExit(made._root)
+            made.remove()
+
+    def remove(self) -> None:
+        """Delete this folder with all it holds. Only the code that made it may do so."""
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)
 
     def _child(self, name: str):
         return self._as_path(self._root, name)
