@@ -69,7 +69,9 @@ def _digits(found: str) -> str:
 
 def _card(found: str) -> str | None:
     digits = _digits(found)
-    return digits if luhn_remainder(digits) == 0 and len(set(digits)) > 1 else None
+    # Payment cards are issued under the industry numbers 2 to 6.
+    issued = digits[0] in "23456" and len(set(digits)) > 1
+    return digits if issued and luhn_remainder(digits) == 0 else None
 
 
 def _iban(found: str) -> str | None:

@@ -32,15 +32,14 @@ _REWRITTEN = "text string, spans array<struct<kind: string, start: int, stop: in
 def with_surrogates(
     documents: DataFrame,
     secret: bytes,
-    key: str = "doc_id",
     text: str = "text",
     spans: str | None = "pii_spans",
 ) -> DataFrame:
     """Rewrite `text` with a surrogate for each entity that `entities` detects.
 
     Every row and column is kept, and a text without entities, null or empty included, is unchanged.
-    Keys may be null or repeated. Unless `spans` is None, a column of that name is added or replaced:
-    the `kind`, `start` and `stop` of each surrogate, in characters of the new text from 0.
+    Repeated rows are rewritten alike. Unless `spans` is None, a column of that name is added or
+    replaced: the `kind`, `start` and `stop` of each surrogate, in characters of the new text.
 
     The same `secret` and corpus give the same result. Anyone who has the secret can test guesses of
     the original values. Those values lie in the checkpoint folder until this function returns.
@@ -48,9 +47,9 @@ def with_surrogates(
     if not secret:
         raise ValueError("the secret must not be empty")
     surrogates = Surrogates(secret)
-    rows = documents.select(
-        F.xxhash64(key).alias("lot"), F.struct(documents["*"]).alias("document")
-    )
+    # A text is named by its content, so that no name stands for more than one text's entities.
+    lot = F.xxhash64(F.col(text).cast("string")).alias("lot")
+    rows = documents.select(lot, F.struct(documents["*"]).alias("document"))
     original = F.col("document")[text].cast("string")
     with job_steps(documents.sparkSession) as store:
         mentioned = store(
