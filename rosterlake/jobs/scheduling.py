@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rosterlake.functions.nested import labels_that_apply
 from rosterlake.operators import drafts
 from rosterlake.operators.drafts import SchedulePolicy
-from rosterlake.operators.schedule_search import check_schedules, search_schedules
+from rosterlake.operators.joins import splittable
+from rosterlake.operators.schedule_search import ATTEMPTS, check_schedules, search_schedules
+from rosterlake.operators.wishes import obstacles, per_team
 from rosterlake.session import materialize
 from rosterlake.sources.warehouse import Warehouse
 
@@ -24,19 +26,30 @@ def publish_drawn_schedules(
     warehouse: Warehouse,
     seed: int = 0,
     policy: SchedulePolicy = SchedulePolicy(),
+    attempts: int = ATTEMPTS,
 ) -> DataFrame:
     """Search and store the schedules, and return them with whether each league's has `passed`.
 
-    `drawn_schedule_failures` gets one row for each league and check that it fails.
+    `drawn_schedule_failures` gets one row for each league and check that it fails. It says whether
+    the wishes are proven `impossible`, or whether more `attempts` might help, and the `reason`.
     """
-    warehouse.replace(DRAWN, search_schedules(teams, rules, seed, policy))
+    warehouse.replace(DRAWN, search_schedules(teams, rules, seed, policy, attempts))
     schedules = warehouse.read(DRAWN)
+    scheduled = per_team(schedules.where(F.col("week") == 1)).select("league_id", "team").dropna()
     failed = labels_that_apply({check: ~F.col(f"{check}_ok") for check in drafts.CHECKS})
-    verdicts = materialize(check_schedules(schedules, rules, policy))
+    obstacle = F.col("obstacles")[F.col("failed_check")]
+    reason = F.coalesce(obstacle, F.lit(f"gave up after {attempts} seatings"))
     warehouse.replace(
-        DRAWN_FAILURES, verdicts.select("league_id", F.explode(failed).alias("failed_check"))
+        DRAWN_FAILURES,
+        check_schedules(schedules, rules, policy)
+        .select("league_id", F.explode(failed).alias("failed_check"))
+        .join(obstacles(scheduled, rules, policy), "league_id")
+        .withColumns({"impossible": obstacle.isNotNull(), "reason": reason})
+        .drop("obstacles"),
     )
-    return schedules.join(verdicts.select("league_id", "passed"), "league_id")
+    failures = warehouse.read(DRAWN_FAILURES).groupBy("league_id").count()
+    verdicts = schedules.join(splittable(failures), "league_id", "left")
+    return verdicts.select(*schedules.columns, F.isnull("count").alias("passed"))
 
 
 def publish_chosen_drafts(

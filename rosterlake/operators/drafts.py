@@ -35,6 +35,10 @@ class SchedulePolicy:
     forbidden_weeks: tuple[int, ...] = (1, SEASON_WEEKS)
     quick_rematch_gap: int = 3
 
+    @property
+    def open_weeks(self) -> int:
+        return len(set(range(1, self.weeks + 1)) - set(self.forbidden_weeks))
+
     def forbids(self, week: Column) -> Column:
         return F.coalesce(week.isin(list(self.forbidden_weeks)), F.lit(False))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.circle import shuffled_seat, slot_in_round
-from rosterlake.operators.ordering import with_positions
+from rosterlake.operators.ordering import Order, with_positions
 
 SEASON_WEEKS = 14
 
@@ -22,14 +22,14 @@ def team_names(users: DataFrame) -> DataFrame:
     return named.select("league_id", F.col("username").alias("team")).distinct()
 
 
-def seat_teams(teams: DataFrame) -> DataFrame:
-    """Seat each league's teams from 0 in name order, with an empty last seat if they are odd.
+def seat_teams(teams: DataFrame, order: Order = ("team",)) -> DataFrame:
+    """Seat each league's teams from 0 in that order, with an empty last seat if they are odd.
 
     Leagues with fewer than two teams are left out.
     """
     size = F.col("group_size")
     return (
-        with_positions(teams, ["league_id"], ["team"])
+        with_positions(teams, ["league_id"], order)
         .where(size >= 2)
         .select(
             "league_id",

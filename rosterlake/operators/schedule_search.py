@@ -4,26 +4,31 @@ A schedule is a seating of the teams plus an order in which to play the rounds o
 Later cycles replay that order, brought forward by a `shift` small enough to keep rematches apart,
 so that a game pinned to a late week needn't first be played in a forbidden one.
 
-The round in which two seats meet has a closed form. A seating can therefore be judged from the
-league's few wishes alone, and the order of rounds follows from it: pinned rounds take their places,
-featured rounds take open weeks, and other rounds fill the rest. Many seatings of all leagues are
-judged in one aggregation, and only each league's best one is turned into games.
+The round in which two seats meet has a closed form. The first seating uses it to put wished games
+into the same or different rounds by construction, and the others are shuffles of it. A seating is
+judged from the league's wishes alone, and the order of rounds follows from it: pinned rounds take
+their places, featured rounds take open weeks, and other rounds fill the rest. Many seatings of all
+leagues are judged at once, and only each league's best one is turned into games.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import or_zero
 from rosterlake.functions.circle import meeting_round, shuffled_seat
-from rosterlake.operators.drafts import SchedulePolicy, check_drafts, usable_rules, with_label
+from rosterlake.operators.drafts import SchedulePolicy, check_drafts, with_label
 from rosterlake.operators.fixtures import games_from_rounds, seat_teams
 from rosterlake.operators.joins import splittable, spread
+from rosterlake.operators.wishes import WISH, distinct_wishes, per_team
 from rosterlake.session import materialize
 
+ATTEMPTS = 128
+
 # Nearly every league is satisfied within this many seatings; only the others try the rest.
 _FIRST_ATTEMPTS = 8
+_SEATING = ["league_id", "seats", "attempt", "shift"]
 
 
 def search_schedules(
@@ -31,30 +36,36 @@ def search_schedules(
     rules: DataFrame,
     seed: int = 0,
     policy: SchedulePolicy = SchedulePolicy(),
-    attempts: int = 128,
+    attempts: int = ATTEMPTS,
 ) -> DataFrame:
     """A balanced schedule for every league of two or more teams, from the best of so many seatings.
 
-    Wishes that can't be met still get a schedule; `check_schedules` tells which ones pass.
+    A league whose wishes can't all be met gets as many as were found to go together;
+    `check_schedules` tells which ones pass.
     """
     if attempts < 1 or policy.weeks < 1:
         raise ValueError("the search needs at least one attempt and one week")
-    seated = materialize(seat_teams(teams))
-    wishes = materialize(_seated_wishes(seated, rules, policy))
-
-    def best_of(wishes: DataFrame, count: int) -> DataFrame:
-        return _best_seatings(_try_seatings(wishes, seed, policy, count), policy)
-
-    quick = materialize(best_of(wishes, min(attempts, _FIRST_ATTEMPTS)))
-    satisfied = F.col("conflicts") == 0
-    harder = wishes.join(quick.where(~satisfied), "league_id", "left_semi")
-    plans = _order_rounds(quick.where(satisfied).union(best_of(harder, attempts)), seed, policy)
+    in_season = F.isnull("week") | F.col("week").between(1, policy.weeks)
+    wished = distinct_wishes(rules).where(in_season & (F.col("team_a") != F.col("team_b")))
+    seated = _seat_by_wishes(teams, wished, seed, policy)
+    wishes = materialize(_with_seats(wished, seated))
+
+    def best_of(wishes: DataFrame, numbers: range) -> DataFrame:
+        return _best_seatings(_try_seatings(wishes, seed, policy, numbers), policy)
+
+    best = materialize(best_of(wishes, range(min(attempts, _FIRST_ATTEMPTS))))
+    if attempts > _FIRST_ATTEMPTS:
+        unsatisfied = best.where("seating.pin_conflicts + seating.marquee_conflicts > 0")
+        harder = wishes.join(unsatisfied, "league_id", "left_semi")
+        both = best.union(best_of(harder, range(_FIRST_ATTEMPTS, attempts)))
+        best = both.groupBy("league_id").agg(F.min("seating").alias("seating"))
+    plans = _order_rounds(best.select("league_id", "seating.*"), seed, policy)
 
     place = _place_in_cycle(F.col("week"))
     team_weeks = (
         spread(seated.join(splittable(plans), "league_id", "left"), "league_id", "seat")
         .withColumns({"attempt": or_zero("attempt"), "shift": or_zero("shift")})
-        .withColumn("seat", shuffled_seat(F.col("seat"), F.col("seats"), _draw(seed)))
+        .withColumn("seat", _seat_in_attempt(F.col("seat"), seed))
         .withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(policy.weeks))))
     )
     return games_from_rounds(team_weeks, F.coalesce(F.get("round_order", place), place))
@@ -72,6 +83,11 @@ def _draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "league_id", "attempt")
 
 
+def _seat_in_attempt(seat: Column, seed: int) -> Column:
+    shuffled = shuffled_seat(seat, F.col("seats"), _draw(seed))
+    return F.when(F.col("attempt") == 0, seat).otherwise(shuffled)
+
+
 def _place_in_cycle(week: Column) -> Column:
     """Which place of the order of rounds is played in a week. In the first cycle it is week - 1."""
     cycle_length = F.col("seats") - 1
@@ -79,56 +95,88 @@ def _place_in_cycle(week: Column) -> Column:
     return ((week - 1 + cycle * F.col("shift")) % cycle_length).cast("int")
 
 
-def _seated_wishes(seated: DataFrame, rules: DataFrame, policy: SchedulePolicy) -> DataFrame:
-    """The distinct wishes that some schedule could meet, with the two teams' seats.
+def _seat_by_wishes(
+    teams: DataFrame, wishes: DataFrame, seed: int, policy: SchedulePolicy
+) -> DataFrame:
+    """Seat the teams so that wishes of one `slate` share a round, and other wishes don't.
 
-    A league with more featured pairs than weeks fails the marquee check whatever is drawn, so only
-    its pins remain. That also bounds the featured rounds that are later collected per seating.
+    Two seats meet in the round of their sum. So wished pairs are nested like brackets, slate by
+    slate, and the other teams go between the slates on one side. A slate is a week's pins, or a
+    featured pair; featured pairs share slates only if they outnumber the open weeks. A team with
+    several wishes is seated for the one in the fullest week.
     """
-    week = F.col("week")
-    wishes = (
-        usable_rules(rules)
-        .where(F.col("team_a") != F.col("team_b"))
-        .where(week.isNull() | week.between(1, policy.weeks))
-        .withColumns(
-            {"team_a": F.least("team_a", "team_b"), "team_b": F.greatest("team_a", "team_b")}
-        )
-        .distinct()
+    pinned, pair = F.isnotnull("week"), F.xxhash64("team_a", "team_b")
+    turn = F.struct("league_id", "week").alias("turn")
+    alike = wishes.groupBy(turn).agg(F.count("*").alias("alike"))
+    shared = F.when(F.col("alike") > policy.open_weeks, -F.pmod(pair, max(policy.open_weeks, 1)))
+    slate = F.xxhash64(F.lit(seed), "league_id", F.coalesce("week", shared, pair)).alias("slate")
+    urgency = F.when(pinned, F.col("alike")).otherwise(0)
+    choices = (
+        per_team(wishes.select("*", turn).join(splittable(alike), "turn"))
+        .groupBy("league_id", "team")
+        .agg(F.max(F.struct(urgency, "team_a", "team_b", slate)).alias("wish"))
     )
-    for side in "ab":
-        seats = seated.withColumnsRenamed({"team": f"team_{side}", "seat": f"seat_{side}"})
-        wishes = wishes.drop("seats").join(seats, ["league_id", f"team_{side}"])
-    featured = wishes.groupBy("league_id").agg(F.count_if(week.isNull()).alias("featured_pairs"))
-    return wishes.join(splittable(featured), "league_id").where(
-        week.isNotNull() | (F.col("featured_pairs") <= policy.weeks)
+    mutual = F.count("*").over(Window.partitionBy("league_id", "wish")) == 2
+    nested = choices.withColumn("wish", F.when(mutual, F.col("wish")))
+    lot = F.coalesce("wish.slate", F.xxhash64(F.lit(seed), "league_id", "team"))
+    depth = F.struct(lot.alias("lot"), "wish.team_a")
+    opening = F.when(F.col("team") == F.col("wish.team_a"), depth)
+    order = [opening.desc_nulls_last(), depth, "team"]
+    return seat_teams(teams.join(nested, ["league_id", "team"], "left"), order)
+
+
+def _with_seats(wishes: DataFrame, seated: DataFrame) -> DataFrame:
+    """The wishes that name two teams of their league, with those teams' seats."""
+    return (
+        per_team(wishes)
+        .join(seated, ["league_id", "team"])
+        .groupBy(*WISH, "seats")
+        .agg(F.min("seat").alias("seat_a"), F.max("seat").alias("seat_b"))
+        .where(F.col("seat_a") < F.col("seat_b"))
     )
 
 
-def _try_seatings(wishes: DataFrame, seed: int, policy: SchedulePolicy, attempts: int) -> DataFrame:
+def _try_seatings(
+    wishes: DataFrame, seed: int, policy: SchedulePolicy, attempts: range
+) -> DataFrame:
     """One row per league and seating, with the rounds that its wishes fall in.
 
-    `pinned` holds, for each place in the order, the round that must be played there, if any.
+    `pinned` holds, for each place in the order, the round that must be played there, if any. A
+    season has room for only so many rounds: the pinned ones, and then those with most wishes. One
+    more is kept, which is enough to show that they don't fit.
     """
-    seats, draw = F.col("seats"), _draw(seed)
+    seats = F.col("seats")
     shifts = F.greatest(seats - 1 - policy.quick_rematch_gap, F.lit(1))
-    placed = (
+    places = F.collect_set(_place_in_cycle(F.col("week"))).alias("places")
+    most_wanted = Window.partitionBy(_SEATING).orderBy(
+        F.size("places") == 0, F.desc("wishes"), "round"
+    )
+    rounds = (
         spread(wishes, "league_id", "seat_a", "seat_b")
-        .withColumn("attempt", F.explode(F.sequence(F.lit(0), F.lit(attempts - 1))))
-        .withColumn("seat_a", shuffled_seat(F.col("seat_a"), seats, draw))
-        .withColumn("seat_b", shuffled_seat(F.col("seat_b"), seats, draw))
-        .withColumn("shift", F.pmod(draw, shifts))
+        .withColumn("attempt", F.explode(F.sequence(F.lit(attempts[0]), F.lit(attempts[-1]))))
+        .withColumns({end: _seat_in_attempt(F.col(end), seed) for end in ("seat_a", "seat_b")})
+        .withColumn("shift", F.pmod(_draw(seed), shifts))
         .withColumn("round", meeting_round(F.col("seat_a"), F.col("seat_b"), seats))
-        .withColumn("place", _place_in_cycle(F.col("week")))
+        .groupBy(*_SEATING, "round")
+        .agg(places, F.count("*").alias("wishes"), F.count_if(F.isnull("week")).alias("pairs"))
+        .withColumn("rank", F.row_number().over(most_wanted))
+        .where(F.col("rank") <= policy.weeks + 1)
     )
 
     def per_place(pick: str) -> Column:
-        picks = [f"{pick}(round) FILTER (WHERE place = {place})" for place in range(policy.weeks)]
+        picks = [
+            f"{pick}(round) FILTER (WHERE array_contains(places, {place}))"
+            for place in range(policy.weeks)
+        ]
         return F.expr(f"array({', '.join(picks)})")
 
-    return placed.groupBy("league_id", "seats", "attempt", "shift").agg(
+    featured = F.collect_list(F.when(F.col("pairs") > 0, F.struct("rank", "round")))
+    return rounds.groupBy(_SEATING).agg(
         per_place("min").alias("pinned"),
         per_place("max").alias("also_pinned"),
-        F.sort_array(F.collect_list(F.when(F.isnull("week"), F.col("round")))).alias("featured"),
+        F.sort_array(featured)["round"].alias("featured"),
+        (F.max("pairs") > 1).alias("shared_premiere"),
+        F.sum(F.when(F.col("rank") <= policy.weeks, F.col("wishes"))).alias("played"),
     )
 
 
@@ -138,28 +186,31 @@ def _free_places(policy: SchedulePolicy) -> Column:
 
 
 def _best_seatings(trials: DataFrame, policy: SchedulePolicy) -> DataFrame:
-    """Each league's first seating among those with the fewest kinds of conflict."""
+    """Each league's first `seating` among the best: by pins, then wishes played, then marquee."""
     pinned, featured = F.col("pinned"), F.col("featured")
 
-    def has_repeats(rounds: Column) -> Column:
-        return F.size(F.array_distinct(rounds)) < F.size(rounds)
+    def count(*conflicts: Column) -> Column:
+        return sum(conflict.cast("int") for conflict in conflicts)
 
     in_forbidden_weeks = F.filter(pinned, lambda _, place: policy.forbids(place + 1))
     open_places = F.filter(_free_places(policy), lambda place: ~policy.forbids(place + 1))
-    conflicts = [
+    pinned_rounds = F.array_compact(pinned)
+    pin_conflicts = count(
         pinned != F.col("also_pinned"),
-        has_repeats(F.array_compact(pinned)),
-        has_repeats(featured),
+        F.size(F.array_distinct(pinned_rounds)) < F.size(pinned_rounds),
+    )
+    marquee_conflicts = count(
+        F.col("shared_premiere"),
         F.size(F.array_intersect(featured, in_forbidden_weeks)) > 0,
         F.size(F.array_except(featured, pinned)) > F.size(open_places),
-    ]
-    seating = F.struct("conflicts", "attempt", "seats", "shift", "pinned", "featured")
-    best = (
-        trials.withColumn("conflicts", sum(conflict.cast("int") for conflict in conflicts))
-        .groupBy("league_id")
-        .agg(F.min(seating).alias("seating"))
     )
-    return best.select("league_id", "seating.*")
+    seating = F.struct(
+        pin_conflicts.alias("pin_conflicts"),
+        (-F.col("played")).alias("unplayed"),
+        marquee_conflicts.alias("marquee_conflicts"),
+        *("attempt", "seats", "shift", "pinned", "featured"),
+    )
+    return trials.groupBy("league_id").agg(F.min(seating).alias("seating"))
 
 
 def _order_rounds(seatings: DataFrame, seed: int, policy: SchedulePolicy) -> DataFrame:

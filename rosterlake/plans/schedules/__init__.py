@@ -12,6 +12,7 @@ from rosterlake.operators import drafts, fixtures
 from rosterlake.operators.drafts import SchedulePolicy
 from rosterlake.operators.fixtures import SEASON_WEEKS
 from rosterlake.operators.keys import DRAFT
+from rosterlake.operators.schedule_search import ATTEMPTS
 from rosterlake.sources.feeds import Feeds
 from rosterlake.sources.warehouse import Warehouse
 
@@ -43,11 +44,12 @@ def schedule_search(
     seed: int = 0,
     policy: SchedulePolicy = SchedulePolicy(),
     warehouse_dir: str | None = None,
+    attempts: int = ATTEMPTS,
 ) -> DataFrame:
     """Draw and store a schedule per league that honours its wishes and avoids quick rematches."""
     rules = Feeds.open(spark, data_dir)["schedule_rules"]
     return scheduling.publish_drawn_schedules(
-        _teams(spark, data_dir), rules, Warehouse(spark, warehouse_dir), seed, policy
+        _teams(spark, data_dir), rules, Warehouse(spark, warehouse_dir), seed, policy, attempts
     )
 
 

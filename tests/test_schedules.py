@@ -143,11 +143,43 @@ def test_impossible_wishes_get_a_sound_schedule_and_a_true_verdict(warehouse):
         failed = failed_checks(drawn[league], rules[league])
         assert {game.passed for game in drawn[league]} == {not failed}
         failures += [(league, check) for check in failed]
-    assert bag(warehouse.read(scheduling.DRAWN_FAILURES)) == bag(failures)
+    listed = warehouse.read(scheduling.DRAWN_FAILURES)
+    assert bag(listed.select("league_id", "failed_check")) == bag(failures)
     again = search_schedules(teams.repartition(5), wishes.repartition(3), seed=4)
     assert bag(again) == bag(warehouse.read(scheduling.DRAWN))
 
 
+def test_many_wishes_are_seated_by_construction_and_failures_say_why(warehouse):
+    sizes = {"rivals": 100, "crowded": 100, "booked": 8, "stranger": 8, "tiny": 4, "knot": 400}
+    leagues = dict(zip(sizes, leagues_of(sizes.values()).values()))
+    names = leagues["rivals"]
+    pairs = list(zip(names[::2], names[1::2]))
+    wished = {
+        "rivals": [*((pair, 5 + n % 2) for n, pair in enumerate(pairs[:24])), (pairs[24], None)],
+        "crowded": [(pair, None) for pair in pairs[:15]],
+        "booked": [(names[:2], 3), (names[1:3], 3)],
+        "stranger": [((names[0], "nobody"), None)],
+        "knot": [(names[n : n + 2], 2 + n % 2) for n in range(8)],
+    }
+    rules = [
+        (league, "pinned" if week else "marquee", *pair, week)
+        for league, wishes in wished.items()
+        for pair, week in wishes
+    ]
+    inputs = frame(team_rows(leagues), TEAMS), frame(rules, SCHEMAS["schedule_rules"])
+    drawn = by_league(scheduling.publish_drawn_schedules(*inputs, warehouse, attempts=10))
+    assert {(game.team_a, game.team_b) for game in drawn["crowded"]} >= set(pairs[:15])
+    assert bag(warehouse.read(scheduling.DRAWN_FAILURES)) == bag(
+        [
+            ("crowded", "marquee", True, "there are more pairs than open weeks"),
+            ("booked", "pinned", True, "a team has two games in one week"),
+            ("stranger", "marquee", True, "a pair isn't two teams of the league"),
+            ("tiny", "rematch", True, "there are too few teams"),
+            ("knot", "pinned", False, "gave up after 10 seatings"),
+        ]
+    )
+
+
 def test_the_policy_sets_the_forbidden_weeks_and_the_rematch_gap():
     weeks = [["ad", "bc"], ["cd", "ab"], ["bd", "ac"], ["ad", "bc"]]
     draft = ("L", 1, [[list(game) for game in games] for games in weeks])
