@@ -1,19 +1,22 @@
 """Byte-level BPE through a table of distinct words, and decoding through a table of pieces.
 
 Spark splits the texts into words. Each task stores its documents in blocks: a block's distinct
-words, and for every position the slot of the word that stands there. The words are dealt to shards
-by hash, so that each distinct word of the corpus is encoded once, in one place. Their ids are then
+words, and for every position the slot of the word that stands there. The table of the corpus's
+distinct words is sharded by hash, so each word is encoded once, in one place. Their ids are then
 joined back to the blocks and laid out by position. However common a word is, it is shuffled once
-per block, and both words and positions travel compressed.
+per block. The positions are never shuffled, because the blocks are stored in buckets.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -26,9 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 from tokenizers import Tokenizer
 
-from rosterlake.llm.texts import as_bytes, as_strings, even_slices, offsets
-from rosterlake.operators.joins import spread
-from rosterlake.session import materialize
+from rosterlake.llm.frames import in_buckets
+from rosterlake.llm.texts import as_bytes, even_slices, offsets
 
 # A word takes the white space before it, and its leading letters are cut from any punctuation. The
 # tokenizer splits at all these places too, so words encode alone exactly as they do in their text.
@@ -37,8 +39,8 @@ _WORD = r"(?U)\s*+(?:\p{L}++(?=[\s\p{P}])|\S++)|\s++"
 # A row for every id would cost far more than its lookup, so a row joins several ids side by side.
 _IDS_PER_ROW = 8
 _LARGE = 255
-
-_PACKET = "block string, shard int, slots binary, sizes binary, content binary"
+# Words travel in packets, each followed by a byte that UTF-8 never uses.
+_WORD_END = b"\xff"
 
 
 class ByteLevelBpe:
@@ -62,6 +64,9 @@ class ByteLevelBpe:
         if not by_word:
             raise ValueError("only plain byte-level BPE can be encoded word by word")
         self.json = json.dumps({**definition, "truncation": None, "padding": None})
+        added = [token["id"] for token in definition["added_tokens"]]
+        # The first unused id ends each word's ids in a packet.
+        self.word_end = max([*definition["model"]["vocab"].values(), *added]) + 1
 
     @classmethod
     def load(cls, path: str) -> ByteLevelBpe:
@@ -93,8 +98,8 @@ def encode(
     tokenizer: ByteLevelBpe,
     key: str = "doc_id",
     text: str = "text",
-    block_words: int = 4_000_000,
-    shard_words: int = 500_000,
+    block_words: int = 2_000_000,
+    shard_words: int = 250_000,
 ) -> DataFrame:
     """Encode every text without adding special tokens.
 
@@ -102,37 +107,34 @@ def encode(
     `token_bytes`, the same ids as little-endian unsigned 32-bit integers for a data loader. A null
     or empty text has no ids. Other columns are ignored.
 
-    A task holds about `block_words` positions, or about `shard_words` requests for words, at once.
+    A task holds about `block_words` positions, or at most about `shard_words` words, at once.
     """
     split = F.regexp_extract_all(F.coalesce(F.col(text).cast("string"), F.lit("")), F.lit(_WORD), 0)
     key_type = documents.schema[key].dataType
     block_schema = StructType.fromDDL(
-        "block string, words long, sizes binary, content binary, positions binary, lengths binary"
+        "block string, size long, words binary, positions binary, lengths binary"
     ).add("keys", ArrayType(key_type))
-    blocks = materialize(
+    blocks = in_buckets(
         documents.select(F.col(key).alias("key"), split.alias("words")).mapInArrow(
             partial(_into_blocks, block_words), block_schema
-        )
+        ),
+        "block",
     )
-    shards = math.ceil((blocks.agg(F.sum("words")).first()[0] or 1) / shard_words)
-
-    requests = blocks.select("block", "sizes", "content").mapInArrow(
-        partial(_deal_words, shards), _PACKET
-    )
-    definition = tokenizer.json
-    replies = (
-        requests.repartitionById(shards, "shard")
-        .mapInArrow(partial(_encode_shard, definition), _PACKET)
-        .drop("shard")
+    shards = math.ceil((blocks.agg(F.sum("size")).first()[0] or 1) / shard_words)
+    word_ids = (
+        blocks.select("block", "words")
+        .mapInArrow(partial(_deal_words, shards), "block string, shard int, words binary")
+        .repartitionById(shards, "shard")
+        .mapInArrow(partial(_encode_shard, tokenizer), "block string, shard int, ids binary")
     )
     encoded = StructType(
         [StructField("key", key_type), *StructType.fromDDL("ids array<int>, bytes binary")]
     )
+    word_end = tokenizer.word_end
     return (
-        spread(blocks.select("block", "positions", "lengths", "keys"), "block")
-        .groupBy("block")
-        .cogroup(spread(replies, "block").groupBy("block"))
-        .applyInArrow(_lay_out, encoded)
+        blocks.groupBy("block")
+        .cogroup(word_ids.groupBy("block"))
+        .applyInArrow(lambda block, packets: _lay_out(block, packets, shards, word_end), encoded)
         .toDF(key, "token_ids", "token_bytes")
     )
 
@@ -170,87 +172,102 @@ def decode(
 
 
 def _into_blocks(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += len(batch) + len(batch["words"].values)
-        if size >= block_words:
-            yield _block(pa.Table.from_batches(held))
-            held, size = [], 0
-    if held:
-        yield _block(pa.Table.from_batches(held))
-
-
-def _block(documents: pa.Table) -> pa.RecordBatch:
-    words = pc.list_flatten(documents["words"])
+    for first in batches:
+        yield _block(first, batches, block_words)
+        # A worker outlives its task, and Arrow's allocator would keep a block's worth of memory.
+        pa.default_memory_pool().release_unused()
+
+
+def _block(first: pa.RecordBatch, rest: Iterator[pa.RecordBatch], room: int) -> pa.RecordBatch:
+    """Fill a block from the batches. Each is reduced to its slots before the next is read."""
+    keys, lengths, coded = [], [], []
+    for batch in itertools.chain([first], rest):
+        keys.append(pa.concat_arrays([batch["key"]]))
+        lengths.append(batch["words"].value_lengths().to_numpy())
+        coded.append(batch["words"].flatten().dictionary_encode())
+        room -= len(batch) + len(coded[-1])
+        if room <= 0:
+            break
+    coded = pa.concat_arrays(coded)
+    slots = coded.indices.to_numpy()
     # Low slots for common words, and like spellings side by side, compress best.
-    counted = pa.Table.from_struct_array(words.value_counts())
-    distinct = counted.sort_by([("counts", "descending"), ("values", "ascending")])["values"]
-    distinct = distinct.combine_chunks()
+    counted = pa.table({"count": np.bincount(slots), "word": coded.dictionary})
+    order = pc.sort_indices(counted, [("count", "descending"), ("word", "ascending")]).to_numpy()
+    words = _WORD_END.join([*as_bytes(coded.dictionary.take(order)), b""])
     row = {
         "block": uuid.uuid4().hex,
-        "words": len(distinct),
-        **_pack_words(distinct),
-        "positions": _pack(pc.index_in(words, distinct).to_numpy()),
-        "lengths": _pack(pc.list_value_length(documents["words"]).to_numpy()),
+        "size": len(order),
+        "words": zstandard.compress(words),
+        "positions": _pack(np.argsort(order).astype(np.int32)[slots]),
+        "lengths": _pack(np.concatenate(lengths)),
     }
-    keys = pa.ListArray.from_arrays([0, len(documents)], documents["key"].combine_chunks())
-    return pa.RecordBatch.from_pylist([row]).append_column("keys", keys)
+    keys = pa.concat_arrays(keys)
+    listed = pa.ListArray.from_arrays([0, len(keys)], keys)
+    return pa.RecordBatch.from_pylist([row]).append_column("keys", listed)
+
+
+def _with_shards(packed: bytes, shards: int) -> Iterator[tuple[bytes, int]]:
+    """A block's words in the order of their slots, each with the shard that encodes it."""
+    for match in re.finditer(b"(?s).*?" + _WORD_END, zstandard.decompress(packed)):
+        yield match[0], xxhash.xxh32_intdigest(match[0]) % shards
 
 
 def _deal_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One packet of words for each block and shard. Its slots are stored as differences."""
+    """One packet of words for each block and shard."""
     for batch in batches:
-        for block in batch.to_pylist():
-            words = _unpack_words(block)
-            homes = np.fromiter(map(xxhash.xxh32_intdigest, as_bytes(words)), np.int64) % shards
-            order = np.argsort(homes, kind="stable")
-            for slots in np.split(order, np.flatnonzero(np.diff(homes[order])) + 1):
-                if len(slots):
-                    steps = _pack(np.diff(slots, prepend=0))
-                    address = {"block": block["block"], "shard": homes[slots[0]], "slots": steps}
-                    yield _packet(address | _pack_words(words.take(slots)))
-
-
-def _encode_shard(definition: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Encode a shard's distinct words, and answer each packet with the ids of its words."""
-    packets = [packet for batch in batches for packet in batch.to_pylist()]
-    if not packets:
-        return
-    asked = [_unpack_words(packet) for packet in packets]
-    coded = pa.concat_arrays(asked).dictionary_encode()
-    tokenizer = Tokenizer.from_str(definition)
-    table = pa.array(
-        (tokenizer.encode(w, add_special_tokens=False).ids for w in as_strings(coded.dictionary)),
-        pa.list_(pa.int32()),
-        size=len(coded.dictionary),
-    )
-    for packet, words, start in zip(packets, asked, offsets([*map(len, asked)])):
-        ids = table.take(coded.indices.slice(start, len(words)))
-        sizes, content = ids.value_lengths().to_numpy(), ids.flatten().to_numpy()
-        yield _packet(packet | {"sizes": _pack(sizes), "content": _pack(content)})
+        for block, packed in zip(batch["block"], batch["words"]):
+            packets = defaultdict(bytearray)
+            for word, shard in _with_shards(packed.as_py(), shards):
+                packets[shard] += word
+            yield pa.record_batch(
+                {
+                    "block": pa.repeat(block, len(packets)),
+                    "shard": pa.array(packets.keys(), pa.int32()),
+                    "words": pa.array(packets.values(), pa.binary()),
+                }
+            )
+
+
+def _encode_shard(
+    tokenizer: ByteLevelBpe, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Answer each packet with the ids of its words. A word is encoded when it is first met."""
+    model, id_type = Tokenizer.from_str(tokenizer.json), np.min_scalar_type(tokenizer.word_end)
+
+    @cache
+    def word_ids(word: bytes) -> bytes:
+        ids = model.encode(word.decode(), add_special_tokens=False).ids
+        return np.array([*ids, tokenizer.word_end], id_type).tobytes()
+
+    for batch in batches:
+        packets = (packet.as_py().split(_WORD_END)[:-1] for packet in batch["words"])
+        ids = pa.array([b"".join(map(word_ids, words)) for words in packets], pa.binary())
+        yield batch.select(["block", "shard"]).append_column("ids", ids)
 
 
-def _lay_out(blocks: pa.Table, replies: pa.Table) -> pa.Table:
+def _lay_out(block: pa.Table, packets: pa.Table, shards: int, word_end: int) -> pa.Table:
     """Put the ids of a block's words at the positions where the words stand."""
-    slots, sizes, content = [[np.zeros(0, np.int32)] for _ in range(3)]
-    for reply in replies.to_pylist():
-        slots.append(np.cumsum(_unpack(reply["slots"])))
-        sizes.append(_unpack(reply["sizes"]))
-        content.append(_unpack(reply["content"]))
-    table = pa.ListArray.from_arrays(offsets(np.concatenate(sizes)), np.concatenate(content))
-    table = table.take(np.argsort(np.concatenate(slots)))
-
-    positions, lengths = (_unpack(blocks[name][0].as_py()) for name in ("positions", "lengths"))
-    starts, keys = offsets(lengths), blocks["keys"][0].values
+    in_order = b"".join(packets.sort_by("shard")["ids"].to_pylist())
+    ids = np.frombuffer(in_order, np.min_scalar_type(word_end))
+    sizes = np.diff(np.flatnonzero(ids == word_end), prepend=-1) - 1
+    table = pa.ListArray.from_arrays(offsets(sizes), ids[ids != word_end].astype("<i4"))
+    homes = [shard for _, shard in _with_shards(block["words"][0].as_py(), shards)]
+    table = table.take(np.argsort(np.argsort(homes, kind="stable")))
+
+    positions, lengths = (_unpack(block[name][0].as_py()) for name in ("positions", "lengths"))
+    starts, keys = offsets(lengths), block["keys"][0].values
     encoded = []
     for run in even_slices(lengths + 1, 100_000):
         by_word = table.take(positions[starts[run.start] : starts[run.stop]])
         bounds = by_word.offsets.to_numpy()[offsets(lengths[run])]
-        ids = pa.ListArray.from_arrays(bounds, by_word.values)
-        little_endian = by_word.values.to_numpy().astype("<i4", copy=False)
-        columns = {"key": keys[run], "ids": ids, "bytes": _binary(4 * bounds, little_endian)}
+        buffers = [None, pa.py_buffer(4 * bounds), pa.py_buffer(by_word.values.to_numpy())]
+        columns = {
+            "key": keys[run],
+            "ids": pa.ListArray.from_arrays(bounds, by_word.values),
+            "bytes": pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers),
+        }
         encoded.append(pa.record_batch(columns))
+    pa.default_memory_pool().release_unused()
     return pa.Table.from_batches(encoded)
 
 
@@ -278,10 +295,6 @@ def _join_pieces(text: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield finished(open_head, [b"".join(so_far)])
 
 
-def _packet(fields: dict) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([fields | {"shard": np.int32(fields["shard"])}])
-
-
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress natural numbers: a byte for each, and then the large ones in full, byte by byte.
 
@@ -300,17 +313,3 @@ def _unpack(packed: bytes) -> np.ndarray:
     numbers = small.astype(np.int32)
     numbers[small == _LARGE] = np.frombuffer(planes.reshape(4, -1).T.tobytes(), "<i4")
     return numbers
-
-
-def _pack_words(words: pa.Array) -> dict[str, bytes]:
-    sizes = pc.binary_length(words).to_numpy()
-    return {"sizes": _pack(sizes), "content": zstandard.compress(b"".join(as_bytes(words)))}
-
-
-def _unpack_words(packed: dict) -> pa.Array:
-    return _binary(offsets(_unpack(packed["sizes"])), zstandard.decompress(packed["content"]))
-
-
-def _binary(bounds: np.ndarray, content: bytes | np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

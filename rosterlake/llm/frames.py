@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -10,7 +11,13 @@ from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import splittable
 from rosterlake.operators.networks import connected_components
-from rosterlake.session import PLAN_SETTINGS, Store, apply_plan_settings, intermediate_tables
+from rosterlake.session import (
+    PLAN_SETTINGS,
+    Store,
+    apply_plan_settings,
+    intermediate_tables,
+    scratch_folder,
+)
 
 CORPUS_SETTINGS = {
     **PLAN_SETTINGS,
@@ -41,6 +48,20 @@ def job_steps(spark: SparkSession) -> Iterator[Store]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like `materialize`, but the table is bucketed, so that grouping it by `key` shuffles nothing.
+
+    Spark records buckets only in its catalog, where the table has a name until it has been opened.
+    """
+    spark, name = rows.sparkSession, f"rosterlake_{uuid.uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    writer = rows.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), key)
+    writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/rows")
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def broadcast_if_few(narrow: DataFrame, entries: int) -> DataFrame:
     """Mark a table of fixed-width entries for broadcast if it holds at most a million of them.
 
