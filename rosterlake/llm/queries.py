@@ -15,6 +15,7 @@ from rosterlake.llm.frames import read_table
 from rosterlake.llm.jaccard import similar_documents
 from rosterlake.llm.neighbours import nearest_neighbours
 from rosterlake.llm.pii import with_surrogates
+from rosterlake.session import materialize
 
 PII_SECRET_SETTING = "spark.rosterlake.pii.secret"
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -115,17 +116,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_trip(
     documents: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = False
 ) -> DataFrame:
-    """`doc_id`, `n_tokens`, and SHA-256 digests of the 50k byte-level ids and their decoding."""
+    """`doc_id`, `n_tokens`, and SHA-256 digests of the 50k byte-level ids and their decoding.
+
+    With `keep_ids`, the `token_ids` follow. They are then stored first, and decoded from storage.
+    """
     tokenizer = bpe.ByteLevelBpe.load(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    ids = ["token_ids"] if keep_ids else []
     encoded = bpe.encode(documents, tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2("token_bytes", 256).alias("ids_sha256"),
-        F.col("token_ids").alias("to_decode"),
-        *ids,
+        "token_ids",
     )
-    return bpe.decode(encoded, tokenizer, ids="to_decode").select(
+    if keep_ids:
+        encoded = materialize(encoded).withColumn("kept", F.col("token_ids"))
+    ids = [F.col("kept").alias("token_ids")] if keep_ids else []
+    return bpe.decode(encoded, tokenizer).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"), *ids
     )
 
