@@ -92,7 +92,7 @@ def near_duplicate_vectors(
         )
         counted = store(rows.select("id", "point").join(splittable(degrees), "point", "left"))
         links = found.select("first_id", "anchor").union(counted.select("id", "first_id"))
-        labels = smallest_reachable(links.toDF("a", "b"), store)
+        labels = smallest_reachable(links.toDF("a", "b"))
         return materialize(
             counted.join(labels, F.col("id") == F.col("node"), "left").select(
                 F.col("id").alias(key),

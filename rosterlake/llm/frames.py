@@ -85,8 +85,8 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     return levelled
 
 
-def smallest_reachable(links: DataFrame, store: Store) -> DataFrame:
+def smallest_reachable(links: DataFrame) -> DataFrame:
     """For each `node` of the links `(a, b)`, the smallest node that it reaches: `component_id`."""
-    labels = store(connected_components(links))
+    labels = connected_components(links)
     smallest = labels.groupBy("component").agg(F.min("node").alias("component_id"))
     return labels.join(splittable(smallest), "component").select("node", "component_id")

@@ -62,7 +62,7 @@ def similar_documents(
         members = store(_members(linkable))
         copies = linkable.join(members, "content").select("id", "member").toDF("a", "b")
         links = join.links(store(_prefix_index(linkable)), members.select("member", "group"))
-        labels = smallest_reachable(links.union(copies), store)
+        labels = smallest_reachable(links.union(copies))
         return materialize(
             signed.join(labels, F.col("id") == F.col("node"), "left").select(
                 F.col("id").alias(key),
