@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import or_zero
-from rosterlake.operators.joins import spread
+from rosterlake.operators.joins import spread, union_batches
 from rosterlake.operators.keys import TEAM
 from rosterlake.session import materialize
 
 _MATCH = ["match_league_id", "match_roster_id"]
 _SIGNATURE_LENGTH = 6
+_SORT = ["season", "ordering"]
+_SLICE = [*_SORT, "slice"]
+# For each side of a team: the order that starts there, and how to pick a slice's near and far end.
+_SIDES = {"before": (F.asc, F.min_by, F.max_by), "after": (F.desc, F.max_by, F.min_by)}
 
 
 def similar_rosters(lineups: DataFrame, orderings: int = 32) -> DataFrame:
@@ -46,7 +50,10 @@ def similar_rosters(lineups: DataFrame, orderings: int = 32) -> DataFrame:
 
 
 def _candidates(rosters: DataFrame, orderings: int) -> DataFrame:
-    """Neighbours are sought within even slices of the sort, which cut through equal rosters."""
+    """Neighbours are sought within even slices of the sort, which cut through equal rosters.
+
+    A team that finds none there gets the one beyond its slice, so the cuts change nothing.
+    """
     hashes = F.transform("ids", lambda player: F.hash("ordering", player))
     repeated = spread(rosters, *TEAM).withColumn("ordering", F.explode(F.lit([*range(orderings)])))
     signed = repeated.select(
@@ -56,17 +63,37 @@ def _candidates(rosters: DataFrame, orderings: int) -> DataFrame:
         F.slice(F.sort_array(hashes), 1, _SIGNATURE_LENGTH).alias("signature"),
         F.xxhash64("ordering", *TEAM).alias("lot"),
     )
-    sliced = signed.repartitionByRange("season", "ordering", "signature", "lot")
-    nearby = Window.partitionBy("slice", "season", "ordering")
-    neighbours = [
-        _last_outsider(nearby.orderBy(direction("signature"), direction("lot")))
-        for direction in (F.asc, F.desc)
-    ]
+    ranged = signed.repartitionByRange(*_SORT, "signature", "lot")
+    nearby = Window.partitionBy(_SLICE)
+    neighbours = {
+        side: _last_outsider(nearby.orderBy(direction("signature"), direction("lot")))
+        for side, (direction, _, _) in _SIDES.items()
+    }
+    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()).withColumns(neighbours))
+    found = [sliced.select(*TEAM, F.inline(F.array(*_SIDES)).alias(*_MATCH))]
+    for side in _SIDES:
+        carried = sliced.where(F.isnull(side)).join(_beyond_slices(sliced, side), _SLICE)
+        found.append(carried.select(*TEAM, "beyond.*").toDF(*TEAM, *_MATCH))
+    return union_batches(found).distinct()
+
+
+def _beyond_slices(sliced: DataFrame, side: str) -> DataFrame:
+    """For each slice, the outsider `beyond` it that is nearest to its outermost team on that side.
+
+    Three teams can stand for a slice: its two ends, and the far end's nearest outsider.
+    """
+    direction, near_end, far_end = _SIDES[side]
+    team, place = F.struct(*TEAM), F.struct("signature", "lot")
+    standing_for = F.array(near_end(team, place), far_end(side, place), far_end(team, place))
+    in_order = Window.partitionBy(_SORT).orderBy(direction("slice"), "turn")
     return (
-        sliced.withColumn("slice", F.spark_partition_id())
-        .select(*TEAM, F.array(*neighbours).alias("neighbours"))
-        .select(*TEAM, F.inline("neighbours").alias(*_MATCH))
-        .distinct()
+        sliced.groupBy(_SLICE)
+        .agg(standing_for.alias("teams"))
+        .select(*_SLICE, F.posexplode(F.array_compact("teams")).alias("turn", "team"))
+        .select(*_SLICE, "turn", "team.*")
+        .withColumn("beyond", _last_outsider(in_order))
+        .where(F.col("turn") == 0)
+        .select(*_SLICE, "beyond")
     )
 
 

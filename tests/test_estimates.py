@@ -126,3 +126,21 @@ def test_a_crowd_of_equal_rosters_in_one_league_still_finds_the_outsider():
         "season int, league_id string, roster_id long, week int, players_points map<string, int>",
     )
     assert_close_to_best_matches(similar_rosters(lineups).collect(), rosters)
+
+
+def test_similar_rosters_do_not_depend_on_the_partitioning(configure):
+    chance = random.Random(5)
+    leagues = chance.choices(["open"] * 8 + [*"abcdef"], k=150)
+    lineups = frame(
+        [
+            (2024, league, number, 1, dict.fromkeys(chance.sample("abcdefghijklmnop", 5), 0))
+            for number, league in enumerate(leagues)
+        ],
+        "season int, league_id string, roster_id long, week int, players_points map<string, int>",
+    )
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    found = []
+    for partitions in ("1", "4", "64"):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        found.append(bag(similar_rosters(lineups, orderings=2)))
+    assert found[0] == found[1] == found[2]
