@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import total
@@ -15,6 +15,7 @@ from rosterlake.functions.scoring import (
     substring_starters,
 )
 from rosterlake.operators.fetches import latest_fetch
+from rosterlake.operators.joins import spread
 from rosterlake.operators.keys import ENTRY, TEAM
 from rosterlake.operators.membership import USER_COLUMNS, in_horizon, per_horizon_week
 
@@ -32,6 +33,7 @@ RESULT_COLUMNS = [
 ]
 _OWNED_ENTRY = ["season", "league_id", "week", "user_id", "username", "roster_id", "matchup_id"]
 _SIDE_COLUMNS = ["roster_id", "user_id", "username", "points"]
+_TEAMS_PER_BAND = 200
 
 
 def match_starters_by_substring(matchups: DataFrame) -> DataFrame:
@@ -51,11 +53,11 @@ def with_owner(entries: DataFrame, teams: DataFrame) -> DataFrame:
 def with_owner_in_place(entries: DataFrame, teams: DataFrame) -> DataFrame:
     """`with_owner` for whole line-ups that have just been grouped by entry.
 
-    The narrow side is repeated per week and sent to the line-ups, so that the largest table is
-    neither shuffled nor sorted a second time.
+    The narrow side is repeated per week and sent to the line-ups, so that the largest table isn't
+    shuffled a second time.
     """
     owners = per_horizon_week(teams).select(*USER_COLUMNS, "week")
-    return entries.join(owners.hint("shuffle_hash"), ENTRY)
+    return entries.join(owners, ENTRY)
 
 
 def explode_player_points(lineups: DataFrame) -> DataFrame:
@@ -140,16 +142,37 @@ def lineups_from_results(results: DataFrame) -> DataFrame:
 def pair_opponents(scores: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """Put each team's score, and any extra columns, beside its opponent's.
 
-    A game gives two rows, one from each side.
+    A game gives two rows, one from each side. Teams are paired in bands of bounded size. An
+    ordinary game is one band, and is paired where it is. The bands of a game that very many teams
+    share are dealt out to meet each other, so no task does more than read such a game once.
     """
     game, own = ["league_id", "season", "week", "matchup_id"], [*_SIDE_COLUMNS, *extra_columns]
-    # The two sides differ only in their column names, which lets Spark shuffle them once.
-    roots, challengers = (
-        scores.select(*game, *[F.col(name).alias(f"{name}_{side}") for name in own])
-        for side in ("root", "challenger")
+    seated = Window.partitionBy(game).orderBy("roster_id")
+    whole_game = seated.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbers = {"band": F.row_number().over(seated), "bands": F.count("*").over(whole_game)}
+    bands = (
+        scores.dropna(subset=game)
+        .withColumns({name: F.ceil(seat / _TEAMS_PER_BAND) for name, seat in numbers.items()})
+        .groupBy(*game, *numbers)
+        .agg(F.collect_list(F.struct(*own)).alias("sides"))
     )
-    paired = roots.join(challengers.hint("shuffle_hash"), game)
-    return paired.where(F.col("roster_id_root") != F.col("roster_id_challenger"))
+    sides = ("root", "challenger")
+    paired = bands.select(*game, "sides", "sides").toDF(*game, *sides)
+    paired = paired.union(_across_bands(bands.where(F.col("bands") > 1), game))
+    for side in sides:
+        paired = paired.withColumn(side, F.explode(side))
+    return paired.where(F.col("root.roster_id") != F.col("challenger.roster_id")).select(
+        *game, *[F.col(side)[name].alias(f"{name}_{side}") for side in sides for name in own]
+    )
+
+
+def _across_bands(bands: DataFrame, game: Sequence[str]) -> DataFrame:
+    """The sides of every two different bands of a game, both ways round."""
+    others = F.array_remove(F.sequence(F.lit(1), "bands"), F.col("band"))
+    visits = spread(bands, *game, "band").withColumn("other", F.explode(others))
+    tiled = spread(visits.withColumn("tile", F.sort_array(F.array("band", "other"))), *game, "tile")
+    met = tiled.groupBy(*game, "tile").agg(F.collect_list("sides").alias("both"))
+    return met.select(*game, F.inline(F.arrays_zip("both", F.reverse("both"))))
 
 
 def root_side(games: DataFrame) -> DataFrame:

@@ -26,8 +26,23 @@ def with_running_totals(
     rows: DataFrame, group: Sequence[str], order: Order, amounts: Mapping[str, Column]
 ) -> DataFrame:
     """For each named amount add `<name>_so_far`, this row included, and `<name>_in_group`."""
-    sliced = _into_slices(rows, group, order)
-    return _accumulate(sliced, sliced, group, order, amounts).drop(_SLICE)
+    # Range bounds come from a sample, so the slices are stored to make every reader agree.
+    ranged = rows.repartitionByRange(*group, *order)
+    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    whole = Window.partitionBy(_SLICE, *group).orderBy(*order)
+    so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_slice = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = []
+    for name, amount in amounts.items():
+        totals += [
+            (F.sum(amount).over(so_far) + or_zero(f"_{name}_before")).alias(f"{name}_so_far"),
+            (F.sum(amount).over(in_slice) + or_zero(f"_{name}_outside")).alias(f"{name}_in_group"),
+        ]
+    return (
+        sliced.withColumn("_part", F.struct(_SLICE, *group))
+        .join(F.broadcast(_in_other_slices(sliced, group, amounts)), "_part", "left")
+        .select(*rows.columns, *totals)
+    )
 
 
 def with_positions(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
@@ -36,52 +51,24 @@ def with_positions(rows: DataFrame, group: Sequence[str], order: Order) -> DataF
     return counted.withColumnsRenamed({"rows_so_far": "position", "rows_in_group": "group_size"})
 
 
-def with_comparisons(
-    rows: DataFrame, group: Sequence[str], value: str, identity: Sequence[str]
-) -> DataFrame:
+def with_comparisons(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Count the other rows of the group whose `value` is `lower`, `equal` and `higher`.
 
-    `identity` tells rows apart, which lets a large tie spread over several slices too.
+    `others_total` is the sum of their values. The value must come from a bounded scale, such as
+    wins or points: rows are counted per value first, and only those counts pass through a window.
     """
-    order = [value, *identity]
-    sliced = _into_slices(rows, group, order)
-    counted = _accumulate(sliced, sliced, group, order, {"rows": F.lit(1)})
-    counted = _accumulate(counted, sliced, [*group, value], identity, {"tied": F.lit(1)})
-    lower = F.col("rows_so_far") - F.col("tied_so_far")
-    return counted.select(
-        *rows.columns,
-        lower.alias("lower"),
-        (F.col("tied_in_group") - 1).alias("equal"),
-        (F.col("rows_in_group") - F.col("tied_in_group") - lower).alias("higher"),
-    )
-
-
-def _into_slices(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
-    """Range bounds come from a sample, so the slices are stored to make every reader agree."""
-    ranged = rows.repartitionByRange(*group, *order)
-    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-
-
-def _accumulate(
-    rows: DataFrame,
-    sliced: DataFrame,
-    group: Sequence[str],
-    order: Order,
-    amounts: Mapping[str, Column],
-) -> DataFrame:
-    """Add running totals to `rows`, which are the rows of `sliced` with any further columns."""
-    part = F.struct(_SLICE, *group).alias("_part")
-    whole = Window.partitionBy(_SLICE, *group).orderBy(*order)
-    so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_slice = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = []
-    for name, amount in amounts.items():
-        totals += [
-            (F.sum(amount).over(so_far) + or_zero(f"_{name}_before")).alias(f"{name}_so_far"),
-            (F.sum(amount).over(in_slice) + or_zero(f"_{name}_outside")).alias(f"{name}_in_group"),
-        ]
-    corrections = F.broadcast(_in_other_slices(sliced, group, amounts))
-    return rows.select("*", part).join(corrections, "_part", "left").select(*rows.columns, *totals)
+    count, in_order = F.col("count"), Window.partitionBy(*group).orderBy(value)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    level, lower = F.struct(*group, value).alias("_level"), or_zero(F.sum(count).over(before))
+    figures = {
+        "lower": lower,
+        "equal": count - 1,
+        "higher": F.sum(count).over(whole) - count - lower,
+        "others_total": F.sum(count * F.col(value)).over(whole) - F.col(value),
+    }
+    levels = rows.groupBy(*group, value).count().withColumns(figures).select(level, *figures)
+    return rows.select("*", level).join(levels, "_level").select(*rows.columns, *figures)
 
 
 def _in_other_slices(

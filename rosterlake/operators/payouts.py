@@ -119,7 +119,7 @@ def historical_profit(
         "profit", F.col("payout") - F.col("total_buy_in")
     )
     return (
-        with_comparisons(profits, [], "profit", _USER)
+        with_comparisons(profits, [], "profit")
         .select(*profits.columns, (F.col("lower") + 1).alias("profit_rank"))
         .orderBy("profit", "user_id")
     )

@@ -46,7 +46,7 @@ def with_lineup_reasons(
         .join(leagues.select("league_id", F.lit(True).alias("league_known")), "league_id", "left")
     )
     return (
-        current.join(lookups.hint("shuffle_hash"), ENTRY)
+        current.join(lookups, ENTRY)
         .withColumn("named", F.array_except("starters", F.lit([EMPTY_SLOT, None])))
         .select(*current.columns, labels_that_apply(reasons).alias("reasons"))
     )
@@ -120,7 +120,7 @@ def outcome_flips(versions: DataFrame, teams: DataFrame) -> DataFrame:
         return F.when(margin > 0, "root").when(margin < 0, "challenger").otherwise("tie")
 
     old = ["old_matchup_id", "old_points"]
-    owned = with_owner(versions.dropna(subset=old), teams.hint("shuffle_hash"))
+    owned = with_owner(versions.dropna(subset=old), teams)
     old_margin = F.col("old_points_root") - F.col("old_points_challenger")
     return (
         once_per_game(pair_opponents(team_week_scores(owned, old), old))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import or_zero, ratio, total
@@ -47,7 +47,7 @@ def career_records(games: DataFrame) -> DataFrame:
         )
     )
     return (
-        with_comparisons(careers, [], "wins", ["username"])
+        with_comparisons(careers, [], "wins")
         .select(*careers.columns, (F.col("higher") + 1).alias("wins_rank"))
         .orderBy(F.desc("wins"), "username")
     )
@@ -56,26 +56,20 @@ def career_records(games: DataFrame) -> DataFrame:
 def season_records(scores: DataFrame) -> DataFrame:
     """The record and points of every team that has played.
 
-    A team beats those that rank below it in its game, so however many share a game, no pairs of
-    teams are formed.
+    A team beats those that score below it in its game, so however many share a game, the teams are
+    neither paired nor brought together.
     """
-    in_game = Window.partitionBy(GAME).orderBy("points")
-    whole_game = in_game.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    points, opponents = F.col("points"), F.col("opponents")
-    figures = {
-        "beaten": F.rank().over(in_game) - 1,
-        "opponents": F.count("*").over(whole_game) - 1,
-        "conceded": F.sum(points).over(whole_game) - points,
-    }
+    unbeaten = F.col("equal") + F.col("higher")
+    opponents = F.col("lower") + unbeaten
     return (
-        scores.withColumns(figures)
+        with_comparisons(scores, GAME, "points")
         .where(opponents > 0)
         .groupBy("league_id", "season", "roster_id", "user_id")
         .agg(
-            F.sum("beaten").alias("wins"),
-            F.sum(opponents - F.col("beaten")).alias("losses"),
-            F.sum(points * opponents).alias("points_for"),
-            F.sum("conceded").alias("points_against"),
+            F.sum("lower").alias("wins"),
+            F.sum(unbeaten).alias("losses"),
+            F.sum(F.col("points") * opponents).alias("points_for"),
+            F.sum("others_total").alias("points_against"),
         )
     )
 
@@ -113,7 +107,7 @@ def all_play_records(scores: DataFrame) -> DataFrame:
 
     A team beats exactly the teams that rank below it that week, so no pairs of teams are formed.
     """
-    compared = with_comparisons(scores, LEAGUE_WEEK, "points", ["roster_id"])
+    compared = with_comparisons(scores, LEAGUE_WEEK, "points")
     others = F.col("lower") + F.col("equal") + F.col("higher")
     all_play = compared.groupBy(TEAM).agg(
         F.sum("lower").alias("all_play_wins"),
@@ -121,13 +115,14 @@ def all_play_records(scores: DataFrame) -> DataFrame:
         F.sum("higher").alias("all_play_losses"),
         total(ratio(F.col("lower"), others)).alias("expected_wins"),
     )
-    return join_zero_fill(all_play, season_records(compared).select(*TEAM, "wins"), TEAM)
+    return join_zero_fill(all_play, season_records(scores).select(*TEAM, "wins"), TEAM)
 
 
 def strength_of_schedule(games: DataFrame) -> DataFrame:
     """What each team's opponents scored against it, beside what they scored against the others.
 
-    `bad_luck` is the difference: the points per game by which opponents outdid themselves.
+    An opponent counts as often as it was met. `bad_luck` is the points per game by which opponents
+    outdid themselves; one that never played anyone else has no part in it.
     """
     pairings = materialize(
         root_side(games)
@@ -137,16 +132,17 @@ def strength_of_schedule(games: DataFrame) -> DataFrame:
     seasons = pairings.groupBy(TEAM).agg(
         F.sum("met").alias("all_games"), F.sum("scored").alias("all_points")
     )
-    here = ratio(F.sum("scored"), F.sum("met"))
-    elsewhere = ratio(F.sum("all_points") - F.sum("scored"), F.sum("all_games") - F.sum("met"))
+    met, scored = F.col("met"), F.col("scored")
+    expected = met * ratio(F.col("all_points") - scored, F.col("all_games") - met)
+    comparable_games = F.sum(F.when(expected.isNotNull(), met))
     return (
         pairings.join(seasons, TEAM)
         .groupBy("league_id", F.col("roster_id_challenger").alias("roster_id"))
         .agg(
-            F.sum("met").alias("games"),
-            here.alias("mean_against"),
-            elsewhere.alias("opponents_mean_elsewhere"),
-            (here - elsewhere).alias("bad_luck"),
+            F.sum(met).alias("games"),
+            ratio(F.sum(scored), F.sum(met)).alias("mean_against"),
+            ratio(F.sum(expected), comparable_games).alias("opponents_mean_elsewhere"),
+            ratio(F.sum(scored - expected), comparable_games).alias("bad_luck"),
         )
     )
 

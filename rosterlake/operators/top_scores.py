@@ -18,24 +18,21 @@ _CONTENDER = ["league_id", "season", "week", "roster_id", "user_id", "username",
 _GAMES_PER_HEAT = 2048
 
 
-def _in_heats(scores: DataFrame) -> DataFrame:
-    """The teams that have an opponent, gathered by `heat`.
-
-    A heat is a bounded range of a league week's games. Most leagues are one heat, a huge one many.
-    """
-    return (
-        scores.withColumn("heat", F.floor(F.col("matchup_id") / _GAMES_PER_HEAT))
-        .repartition(*LEAGUE_WEEK, "heat")
-        .withColumn("sides", F.count("*").over(Window.partitionBy(*GAME, "heat")))
-        .where(F.col("sides") > 1)
-    )
+def _contested_games(scores: DataFrame) -> DataFrame:
+    """The games that have two `teams` or more, each with its best `points`."""
+    games = scores.groupBy(GAME).agg(F.count("*").alias("teams"), F.max("points").alias("points"))
+    return games.where(F.col("teams") > 1)
 
 
 def contenders(scores: DataFrame) -> DataFrame:
-    """The teams that lead their heat, and so may have their league week's top score."""
-    ranking = Window.partitionBy(*LEAGUE_WEEK, "heat").orderBy(F.desc("points"))
-    ranked = _in_heats(scores).withColumn("rank", F.rank().over(ranking))
-    return ranked.where(F.col("rank") == 1).select(_CONTENDER)
+    """The teams that lead their heat, and so may have their league week's top score.
+
+    A heat is a bounded range of a league week's games. Most leagues are one heat, a huge one many.
+    """
+    heat = Window.partitionBy(*LEAGUE_WEEK, F.floor(F.col("matchup_id") / _GAMES_PER_HEAT))
+    rank = F.rank().over(heat.orderBy(F.desc("points")))
+    leading = _contested_games(scores).withColumn("rank", rank).where(F.col("rank") == 1)
+    return scores.join(leading, [*GAME, "points"], "left_semi").select(_CONTENDER)
 
 
 def top_scorers(contenders: DataFrame, scope: Scope = "league") -> DataFrame:
@@ -55,7 +52,7 @@ def high_scores(scores: DataFrame) -> DataFrame:
     """Each week's record over all leagues: how many teams share it, and the first of them."""
     team = ["league_id", "roster_id", "user_id"]
     per_score = (
-        _in_heats(scores)
+        scores.join(splittable(_contested_games(scores)), GAME, "left_semi")
         .groupBy("season", "week", "points")
         .agg(F.count("*").alias("holders"), F.min(F.struct(*team)).alias("holder"))
     )

@@ -42,13 +42,14 @@ def test_running_totals(rows):
 
 
 @pytest.mark.parametrize("group", [["team"], []])
-def test_comparisons_with_a_tie_that_spans_slices(rows, group):
+def test_comparisons_with_a_large_tie(rows, group):
     expected = []
     for row in rows:
         gaps = [other[2] - row[2] for other in (mates(rows, row) if group else rows)]
         lower, higher = sum(gap < 0 for gap in gaps), sum(gap > 0 for gap in gaps)
-        expected.append((*row, lower, gaps.count(0) - 1, higher))
-    assert bag(with_comparisons(frame(rows, DDL), group, "value", ["id"])) == bag(expected)
+        others_total = sum(gaps) + row[2] * (len(gaps) - 1)
+        expected.append((*row, lower, gaps.count(0) - 1, higher, others_total))
+    assert bag(with_comparisons(frame(rows, DDL), group, "value")) == bag(expected)
 
 
 def test_no_rows():
