@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import or_zero
@@ -56,6 +56,27 @@ def join_in_tiles(
     return in_tiles(*tile).join(in_tiles(*reversed(tile)), [*key, *tile]).drop(*tile)
 
 
+def scan_filter(keys: DataFrame, listed: Collection[str] = ()) -> Callable[[DataFrame], DataFrame]:
+    """A filter that passes every row that matches `keys`, and by which a scan can skip data.
+
+    It names each value of the `listed` columns, which must have few, and the range of the others.
+    """
+
+    def summary(name: str) -> Column:
+        return F.collect_set(name) if name in listed else F.array(F.min(name), F.max(name))
+
+    # Unlike `first`, Arrow keeps the zone of a time.
+    (found,) = keys.agg(*[summary(name).alias(name) for name in keys.columns]).toArrow().to_pylist()
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        for name in sorted(found.keys() & rows.columns):
+            column, values = F.col(name), found[name]
+            rows = rows.where(column.isin(values) if name in listed else column.between(*values))
+        return rows
+
+    return narrowed
+
+
 def join_zero_fill(rows: DataFrame, amounts: DataFrame, key: Sequence[str]) -> DataFrame:
     """Left-join per-key amounts; rows without a match get 0 for each of them."""
     filled = {name: or_zero(name) for name in amounts.columns if name not in key}

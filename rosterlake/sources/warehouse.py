@@ -3,12 +3,12 @@
 Every write goes to a new folder, and counts only once a small JSON record in the table's `log`
 lists it. A job that dies midway therefore leaves the table as it was::
 
-    <root>/<table>/log/00000002.json                the writes that make up version 2
-    <root>/<table>/rows/write=<id>/season=2024/     their rows
-    <root>/<table>/keys/write=<id>/                 the keys whose older rows a merge replaced
+    <root>/<table>/log/00000002.json                the folders that make up version 2
+    <root>/<table>/rows/write=<id>/season=2024/     the rows of a write
+    <root>/<table>/keys/write=<id>/season=2024/     the keys whose older rows a merge replaced
 
-Nothing here deletes or overwrites a file; `unused_folders` lists what a retention policy may
-remove. A table takes one writer at a time, and any number of readers.
+No file is overwritten, and only `purge` deletes any. A table takes one writer at a time, and any
+number of readers.
 """
 
 from __future__ import annotations
@@ -17,18 +17,20 @@ import json
 import logging
 import re
 import threading
+import time
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
 from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rosterlake.operators.joins import splittable
+from rosterlake.operators.joins import scan_filter, splittable
 from rosterlake.session import apply_plan_settings, run_together, scratch_folder
 from rosterlake.sources.files import Folder
 
@@ -55,13 +57,14 @@ class Mark(NamedTuple):
 
 @dataclass
 class _Version:
-    """One log record. `writes` maps each write in force to its merge key, empty if it has none."""
+    """One log record. `folders` maps each folder in force to its merge key, empty for rows."""
 
     number: int = 0
     schema: dict[str, Any] | None = None
     partition_by: list[str] = field(default_factory=list)
-    writes: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
+    committed_at: float = 0.0
 
 
 def check_table_name(name: str) -> str:
@@ -78,6 +81,7 @@ class Warehouse:
         apply_plan_settings(spark)
         self.spark = spark
         self.root = scratch_folder(spark) if root is None else root.rstrip("/")
+        self._written: dict[str, set[str]] = defaultdict(set)
 
     def tables(self) -> list[str]:
         names = Folder(self.spark, self.root).names()
@@ -100,20 +104,13 @@ class Warehouse:
         `matching` holds some of the table's columns and keeps only the rows that it lists.
         Partitions that it doesn't touch, and files outside the range of its values, aren't read.
         """
+        return self._rows(name, self._existing(name), matching)
+
+    def last_write(self, name: str) -> DataFrame:
+        """The rows that the table's newest write added."""
         version = self._existing(name)
-        schema = StructType.fromJson(version.schema)
-        rows = self._scan(name, "rows", list(version.writes), schema.fields)
-        bounds = {} if matching is None else _bounds(matching, version.partition_by)
-        rows = _within(rows, bounds)
-        if matching is not None:
-            rows = rows.join(splittable(matching), matching.columns, "left_semi")
-        for key in sorted({tuple(key) for key in version.writes.values() if key}):
-            merges = [write for write, its_key in version.writes.items() if tuple(its_key) == key]
-            replaced = self._scan(name, "keys", merges, [schema[column] for column in key])
-            replaced = _within(replaced, bounds)
-            same_key = [rows[column] == replaced[column] for column in key]
-            rows = rows.join(replaced, [*same_key, rows[_WRITE] < replaced[_WRITE]], "left_anti")
-        return rows.select(schema.names)
+        newest = max(folder for folder, key in version.folders.items() if not key)
+        return self._rows(name, replace(version, folders={newest: []}), None)
 
     def sql(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run SQL over the stored tables by name. `:name` parameters are bound, never spliced."""
@@ -138,7 +135,7 @@ class Warehouse:
     def rewrite(self, name: str, rows: DataFrame) -> None:
         """Replace a table's content, keeping its layout and its record of finished writes."""
         version = self._existing(name)
-        version.writes = {}
+        version.folders = {}
         self._write(name, version, rows, None, ())
 
     def merge(
@@ -160,34 +157,89 @@ class Warehouse:
                 _log.info("%s already has step %d of %s", name, mark.step, mark.writer)
                 return
             version.marks[mark.writer] = mark.step
-        self._write(name, version, rows, keys if version.writes else None, partition_by)
+        self._write(name, version, rows, keys if version.folders else None, partition_by)
 
     def compact(self, name: str) -> None:
-        """Fold a table's appends and merges into one write, so that reads are a plain scan.
+        """Fold each partition's appends and merges into one write, so that reads are a plain scan.
 
-        Files are sorted by the last merge's key, which lets later lookups skip most of each.
+        A partition that has had none is neither read nor written. Files are sorted by a merge key,
+        which lets later lookups skip most of each.
         """
         version = self._existing(name)
-        rows = self.read(name).hint("rebalance", *version.partition_by)
-        key = next(filter(None, reversed(version.writes.values())), None)
-        self.rewrite(name, rows.sortWithinPartitions(*version.partition_by, *key) if key else rows)
+        by_partition = defaultdict(dict)
+        for folder, key in version.folders.items():
+            for entry in Folder(self.spark, self._path(name, folder)).names():
+                leaf = f"{folder}/{entry}" if "=" in entry else folder
+                by_partition["".join(leaf.split("/")[2:3])][leaf] = key
+        touched, version.folders = {}, {}
+        for folders in by_partition.values():
+            # Keys that name no partition may retire rows in any.
+            bearing_on_it = folders | by_partition.get("", {})
+            is_plain = list(bearing_on_it.values()) == [[]]
+            (version.folders if is_plain else touched).update(folders)
+        rows = self._rows(name, replace(version, folders=touched), None)
+        rows = rows.hint("rebalance", *version.partition_by)
+        if key := next(filter(None, reversed(touched.values())), None):
+            rows = rows.sortWithinPartitions(*version.partition_by, *key)
+        self._write(name, version, rows, None, ())
 
     def drop(self, name: str) -> None:
         """Take a table out of the warehouse. A missing table is an error."""
         self._commit(name, _Version(self._existing(name).number))
 
-    def unused_folders(self, name: str) -> list[str]:
-        """Folders of superseded or abandoned writes, which the current version doesn't read."""
-        version = self._current(name)
-        unused = []
-        for kind in ("rows", "keys"):
-            folder = Folder(self.spark, self._path(name, kind))
-            for entry in folder.names():
-                write = entry.removeprefix(f"{_WRITE}=")
-                may_be_running = int(write.partition("-")[0]) > version.number
-                if write not in version.writes and not may_be_running:
-                    unused.append(f"{folder.path}/{entry}")
-        return unused
+    def unused_folders(self, name: str, retention: timedelta = timedelta(0)) -> list[str]:
+        """Folders of superseded or abandoned writes that no version has read for `retention`."""
+        newest = version = self._current(name)
+        needed, cutoff = set(version.folders), time.time() - retention.total_seconds()
+        while version.number and version.committed_at > cutoff:
+            version = self._record(name, version.number - 1)
+            needed |= version.folders.keys()
+        needed_in_part = {folder.rpartition("/")[0] for folder in needed} | {"rows", "keys"}
+
+        def unused_in(folder: str) -> Iterator[str]:
+            may_be_running = folder.partition(f"/{_WRITE}=")[2] >= f"{newest.number + 1:08d}"
+            if folder in needed or may_be_running:
+                return
+            if not any(f"{other}/".startswith(f"{folder}/") for other in needed_in_part):
+                yield self._path(name, folder)
+                return
+            for entry in Folder(self.spark, self._path(name, folder)).names():
+                yield from unused_in(f"{folder}/{entry}")
+
+        return [*unused_in("rows"), *unused_in("keys")]
+
+    def purge(self, retention: timedelta) -> None:
+        """Delete the `unused_folders` that this very object wrote, of dropped tables too.
+
+        What earlier runs wrote is left to the storage's owner. No current table reads any of these
+        folders, so a purge may stop at any point.
+        """
+        for name, written in self._written.items():
+            for folder in self.unused_folders(name, retention):
+                if written & {folder, folder.rpartition("/")[0]}:
+                    Folder(self.spark, folder).remove()
+                    written.discard(folder)
+
+    def _rows(self, name: str, version: _Version, matching: DataFrame | None) -> DataFrame:
+        schema, by_key = StructType.fromJson(version.schema), defaultdict(list)
+        for folder, key in version.folders.items():
+            by_key[tuple(key)].append(self._path(name, folder))
+        narrowed = None if matching is None else scan_filter(matching, version.partition_by)
+
+        def scan(kind: str, folders: list[str], columns: Sequence[str]) -> DataFrame:
+            fields = [*(schema[column] for column in columns), StructField(_WRITE, StringType())]
+            reader = self.spark.read.schema(StructType(fields))
+            found = reader.option("basePath", self._path(name, kind)).parquet(*folders)
+            return narrowed(found) if narrowed else found
+
+        rows = scan("rows", by_key.pop((), []), schema.names)
+        if matching is not None:
+            rows = rows.join(splittable(matching), matching.columns, "left_semi")
+        for key, folders in by_key.items():
+            replaced = scan("keys", folders, key)
+            same_key = [rows[column] == replaced[column] for column in key]
+            rows = rows.join(replaced, [*same_key, rows[_WRITE] < replaced[_WRITE]], "left_anti")
+        return rows.select(schema.names)
 
     def _write(
         self,
@@ -206,20 +258,20 @@ class Warehouse:
         if dict(rows.dtypes) != stored or not stored.items() >= set(key):
             raise ValueError(f"{name} has the columns {stored}, not {rows.dtypes} with key {key}")
 
-        write = f"{version.number + 1:08d}-{uuid.uuid4().hex[:8]}"
-        folder = f"{_WRITE}={write}"
-        outputs = {"rows": rows.write.partitionBy(*version.partition_by)}
-        if keys is not None:
-            outputs["keys"] = keys.write
-        run_together(
-            self.spark,
-            [partial(out.parquet, self._path(name, kind, folder)) for kind, out in outputs.items()],
-        )
-        version.writes[write] = [column for column, _ in key]
+        folder = f"{_WRITE}={version.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        writes = []
+        for kind, content in {"rows": rows, "keys": keys}.items():
+            if content is not None:
+                path, layout = self._path(name, kind, folder), version.partition_by
+                layout = layout if set(layout) < set(content.columns) else []
+                writes.append(partial(content.write.partitionBy(*layout).parquet, path))
+                version.folders[f"{kind}/{folder}"] = content.columns if kind == "keys" else []
+                self._written[name].add(path)
+        run_together(self.spark, writes)
         self._commit(name, version)
 
     def _commit(self, name: str, version: _Version) -> None:
-        version.number += 1
+        version.number, version.committed_at = version.number + 1, time.time()
         log = Folder(self.spark, self._path(name, "log"))
         log.publish_text(_record_name(version.number), json.dumps(asdict(version)))
         _log.info("%s is at version %d", self._path(name), version.number)
@@ -233,6 +285,10 @@ class Warehouse:
                 number, stride = number + stride, stride * 2
             else:
                 stride //= 2
+        return self._record(name, number)
+
+    def _record(self, name: str, number: int) -> _Version:
+        log = Folder(self.spark, self._path(name, "log"))
         return _Version(**json.loads(log.read_text(_record_name(number)))) if number else _Version()
 
     def _existing(self, name: str) -> _Version:
@@ -241,37 +297,10 @@ class Warehouse:
             raise MissingTableError(name)
         return version
 
-    def _scan(
-        self, name: str, kind: str, writes: list[str], fields: list[StructField]
-    ) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*fields, StructField(_WRITE, StringType())]))
-        folders = [self._path(name, kind, f"{_WRITE}={write}") for write in writes]
-        return reader.option("basePath", self._path(name, kind)).parquet(*folders)
-
     def _path(self, name: str, *parts: str) -> str:
         return "/".join([self.root, check_table_name(name), *parts])
 
 
-def _bounds(rows: DataFrame, partition_by: Sequence[str]) -> dict[str, Column]:
-    """Per column, a condition that all its values meet and that a scan can skip data by."""
-
-    def summary(name: str) -> Column:
-        return F.collect_set(name) if name in partition_by else F.array(F.min(name), F.max(name))
-
-    # Unlike `first`, Arrow keeps the zone of a time.
-    (found,) = rows.agg(*[summary(name).alias(name) for name in rows.columns]).toArrow().to_pylist()
-    return {
-        name: F.col(name).isin(values) if name in partition_by else F.col(name).between(*values)
-        for name, values in found.items()
-    }
-
-
-def _within(rows: DataFrame, bounds: Mapping[str, Column]) -> DataFrame:
-    for name in bounds.keys() & rows.columns:
-        rows = rows.where(bounds[name])
-    return rows
-
-
 def _record_name(number: int) -> str:
     return f"{number:08d}.json"
 

@@ -1,12 +1,14 @@
 import re
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from rosterlake.jobs.storage import storage_report
 from rosterlake.sources.files import Folder
-from rosterlake.sources.warehouse import Mark, MissingTableError
+from rosterlake.sources.warehouse import Mark, MissingTableError, Warehouse
 from tests.helpers import Crash, CrashingWarehouse, bag, frame
 
 DDL = "league_id string, season int, week int"
@@ -56,6 +58,31 @@ def test_merges_update_delete_and_reinsert_by_any_key(filled):
     assert not any(folder in file for folder in unused for file in filled.read("t").inputFiles())
 
 
+def test_compaction_rewrites_and_frees_only_the_partitions_that_changed(filled):
+    untouched = [file for file in filled.read("t").inputFiles() if "season=2023" not in file]
+    for week in (8, 9):
+        changed = rows_of(("A", 2023, week))
+        filled.merge("t", changed, changed.select("season", "league_id"))
+        filled.compact("t")
+    filled.compact("t")
+    filled.purge(timedelta(0))
+    assert bag(filled.read("t")) == bag([("A", 2023, 9), *ROWS[2:]])
+    assert set(untouched) < set(filled.read("t").inputFiles())
+    assert bag(storage_report(filled, ["t"])) == bag([("t", 3, 3)])
+
+
+def test_a_purge_waits_for_the_retention_and_spares_what_it_did_not_write(spark, filled):
+    later_run = Warehouse(spark, filled.root)
+    for name in ("t", "t", "dropped"):
+        later_run.replace(name, rows_of(ROWS[0]), ["season"])
+    later_run.drop("dropped")
+    for days, held in ((7, (6, 1)), (0, (5, 0)), (0, (5, 0))):
+        later_run.purge(timedelta(days=days))
+        report = storage_report(later_run, ["t", "dropped"])
+        assert bag(report) == bag([("t", 1, held[0]), ("dropped", 0, held[1])])
+    assert [len(later_run.unused_folders("t", timedelta(days))) for days in (7, 0)] == [0, 1]
+
+
 def test_a_lookup_hands_the_range_of_its_keys_to_the_scan(filled, capsys):
     found = filled.read("t", matching=frame([("B", 2023)], "league_id string, season int"))
     assert bag(found) == bag([("B", 2023, 1)])
