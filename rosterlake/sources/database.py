@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Literal
@@ -77,26 +78,35 @@ class Database:
         rows: DataFrame,
         mode: Literal["replace", "append"],
         column_types: Mapping[str, str] | None = None,
+        indexed: str | None = None,
     ) -> None:
-        """Replace a table or add to it, creating it if need be.
+        """Replace a table or add to it. A table that is made anew gets an index on `indexed`.
 
         A task that is retried after its commit inserts its rows twice. So the rows go to a staging
-        table first, and reach the real one only once their number has been checked.
+        table first, and reach the real one only once their number has been checked. A replaced
+        table is first set aside and dropped last, and the next write puts it back after a crash.
         """
         if mode not in ("replace", "append"):
             raise ValueError(f"unknown write mode: {mode!r}")
+        aside = f"replaced_{zlib.crc32(name.lower().encode()):08x}"
+        if self.exists(aside):
+            self._execute(f"DROP TABLE {aside}" if self.exists(name) else self._rename(aside, name))
         existed = self.exists(name)
         staging = self._stage(materialize(rows), column_types or {})
-        if not existed:
-            self._execute(self._rename(staging, name))
-        elif mode == "replace":
-            self._execute(f"DROP TABLE {name}", self._rename(staging, name))
-        else:
+        if existed and mode == "append":
             columns = self._quoted(rows.columns)
             try:
                 self._execute(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging}")
             finally:
                 self.drop(staging)
+            return
+        if indexed is not None:
+            self._execute(f"CREATE INDEX {staging}_index ON {staging} ({self._quoted([indexed])})")
+        if existed:
+            self._execute(*self._swap(name, aside, staging))
+            self.drop(aside)
+        else:
+            self._execute(self._rename(staging, name))
 
     def drop(self, name: str) -> None:
         """Drop a table. A missing table is an error."""
@@ -129,6 +139,12 @@ class Database:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options)
 
+    def _swap(self, name: str, aside: str, staging: str) -> list[str]:
+        """MySQL commits each statement by itself, but can rename two tables in one."""
+        if self._options["url"].startswith(("jdbc:mysql:", "jdbc:mariadb:")):
+            return [f"RENAME TABLE {name} TO {aside}, {staging} TO {name}"]
+        return [self._rename(name, aside), self._rename(staging, name)]
+
     def _rename(self, old: str, new: str) -> str:
         if self._options["url"].startswith(("jdbc:derby:", "jdbc:db2:")):
             return f"RENAME TABLE {old} TO {new}"

@@ -5,7 +5,7 @@ import pytest
 from rosterlake.jobs import export, league_load
 from rosterlake.sources.database import Database
 from rosterlake.sources.warehouse import MissingTableError
-from tests.helpers import bag, frame
+from tests.helpers import Crash, bag, frame
 
 ROWS = [("a", 1), (None, None), ("b", 7)]
 DDL = "name string, week int"
@@ -21,7 +21,7 @@ def test_league_tables_come_back_unchanged(awkward, database):
     stored = league_load.as_stored(awkward)
     export.export_tables(stored, database)
     for name in league_load.LEAGUE_TABLES:
-        assert bag(database.read(name, split_by="season")) == bag(stored.rows_for(name))
+        assert bag(database.read(name, "bucket").drop("bucket")) == bag(stored.rows_for(name))
     totals = league_load.totals_by_season(stored.warehouse.read)
     assert bag(export.exported_totals(database)) == bag(totals)
 
@@ -52,6 +52,24 @@ def test_rows_that_a_retried_task_inserts_twice_never_reach_the_table(database,
     assert bag(database.read("t")) == bag(ROWS)
 
 
+@pytest.mark.parametrize("statements_before_crash", [1, 2])
+def test_a_crash_during_a_replace_loses_no_table(database, monkeypatch, statements_before_crash):
+    database.write("t", frame(ROWS, DDL), "replace")
+    execute, done = database._execute, []
+
+    def committing_each(*statements):
+        for statement in statements:
+            if len(done) == statements_before_crash:
+                raise Crash(statement)
+            done.append(execute(statement))
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(database, "_execute", committing_each)
+        database.write("t", frame(ROWS[:1], DDL), "replace")
+    database.write("t", frame([], DDL), "append")
+    assert bag(database.read("t")) == bag(ROWS if statements_before_crash == 1 else ROWS[:1])
+
+
 def test_settings_must_name_a_database(spark):
     with pytest.raises(ValueError, match="url"):
         Database.from_settings(spark)
