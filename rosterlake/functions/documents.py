@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,17 +33,50 @@ def attributes(doc: Column) -> Column:
     return _with(object_members(doc), lambda members: F.map_from_entries(_last_per_key(members)))
 
 
+def records_in(body: Column) -> Column:
+    """The JSON text of each record of a body, which is one record or an array of them."""
+    listed = F.array_compact(F.from_json(body, "array<string>", {"mode": "FAILFAST"}))
+    return F.when(body.rlike(r"\A\s*\["), listed).otherwise(F.array(body))
+
+
+def merged_objects(*docs: Column) -> Column:
+    """One JSON object with the members of all these in order, so that later ones count."""
+    members = [F.regexp_extract(doc, r"(?s)\{\s*+(.*)\}", 1) for doc in docs]
+    listed = F.concat_ws(",", *[F.nullif(text, F.lit("")) for text in members])
+    return F.concat(F.lit("{"), listed, F.lit("}"))
+
+
 def attribute_kinds(doc: Column) -> Column:
     """Map each attribute of a JSON object to `null`, `boolean`, `integer`, `double` or `string`.
 
-    Nested values count as `string`. Once read as text, `7` and `"7"` look alike, so every string in
-    the document is first given a leading `s`, which no other value starts with.
+    Nested values count as `string`.
     """
+    return _classified(doc, _kind)
+
+
+def json_kinds(doc: Column) -> Column:
+    """Map each attribute to `null`, `boolean`, `number`, `string`, `array` or `object`."""
+    return _classified(doc, _json_kind)
+
+
+def _classified(doc: Column, classify: Callable[[Column], Column]) -> Column:
+    """Once read as text, `7` and `"7"` look alike. So every string is first given a leading `s`."""
     tagged = attributes(F.regexp_replace(doc, _JSON_STRING, '"s$1'))
-    kinds = F.transform_values(tagged, lambda _, text: _kind(text))
+    kinds = F.transform_values(tagged, lambda _, text: classify(text))
     return F.transform_keys(kinds, lambda key, _: F.substr(key, F.lit(2)))
 
 
+def _json_kind(text: Column) -> Column:
+    return (
+        F.when(text.isNull(), "null")
+        .when(text.isin("true", "false"), "boolean")
+        .when(text.startswith("s"), "string")
+        .when(text.startswith("["), "array")
+        .when(text.startswith("{"), "object")
+        .otherwise("number")
+    )
+
+
 def _kind(text: Column) -> Column:
     number = text.try_cast("double")
     return (

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlake.functions.documents import attribute_kinds, attributes
+from rosterlake.functions.documents import attribute_kinds, attributes, json_kinds
 from rosterlake.functions.text import digits_to_int, player_name
 
 TRACKED_ATTRIBUTES = ["team", "position", "injury_status"]
@@ -63,6 +63,26 @@ def players_table(entries: DataFrame, extra_columns: Mapping[str, str] | None =
     )
 
 
+def attribute_values(docs: DataFrame) -> DataFrame:
+    """One row per entry and attribute that isn't null, with the value in the column of its kind."""
+    kind, text = F.col("kind"), F.col("attributes")[F.col("attribute")]
+    kinds = F.explode(json_kinds(F.col("doc"))).alias("attribute", "kind")
+    return (
+        parse_entries(docs)
+        .select("*", kinds)
+        .where(kind != "null")
+        .select(
+            "fetched_at",
+            "player_key",
+            "attribute",
+            "kind",
+            F.when(kind.isin("string", "boolean"), text).alias("text_value"),
+            F.when(kind == "number", text.try_cast("double")).alias("number_value"),
+            F.when(kind.isin("array", "object"), text).alias("json_value"),
+        )
+    )
+
+
 def attribute_types(docs: DataFrame) -> DataFrame:
     """The narrowest column type that fits each attribute in each snapshot, to reveal drift."""
     kind = F.col("kind")

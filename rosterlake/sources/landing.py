@@ -6,10 +6,11 @@ week under `league_id=<id>/week=<n>/`, in which case the path supplies those two
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rosterlake.functions.documents import merged_objects, records_in
 from rosterlake.functions.text import MISSING_CELL, blank_cells_to_null
 from rosterlake.sources.schemas import SCHEMAS
 
@@ -40,6 +41,24 @@ def read_feed(spark: SparkSession, path: str, feed: str, multiline: bool = False
     return _as_declared(rows, feed)
 
 
+def read_payloads(spark: SparkSession, path: str, feed: str, multiline: bool = False) -> DataFrame:
+    """Like `read_feed`, with each whole record, undeclared fields and all, as JSON in `payload`."""
+    files = spark.read.text(path, wholetext=multiline, recursiveFileLookup=True)
+    records = F.explode(records_in(F.col("value"))).alias("payload")
+    declared = F.from_json("payload", SCHEMAS[feed], {"mode": "FAILFAST"})
+    rows = (
+        files.where(F.col("value").rlike(r"\S"))
+        .select("_metadata", records)
+        .select("*", F.inline(F.array(declared)))
+    )
+    in_path = {
+        name: F.coalesce(_folder_value(name).cast(kind), name)
+        for name, kind in rows.dtypes
+        if name in ("league_id", "week")
+    }
+    return _as_declared(rows.withColumns(in_path), feed, "payload")
+
+
 def stream_feed(
     spark: SparkSession,
     path: str,
@@ -60,13 +79,23 @@ def write_feed(rows: DataFrame, path: str, file_format: str = "json") -> None:
     rows.write.save(path, file_format, mode="append", timestampFormat=_MICROSECONDS, timeZone="UTC")
 
 
+def write_payloads(rows: DataFrame, path: str) -> None:
+    """Like `write_feed`, but each record is its JSON `payload` with the other columns added."""
+    columns = F.struct(*rows.drop("payload").columns)
+    added = F.to_json(columns, {"timestampFormat": _MICROSECONDS, "timeZone": "UTC"})
+    one_line = F.translate("payload", "\r\n", "  ")
+    rows.select(merged_objects(one_line, added)).write.mode("append").text(path)
+
+
 def read_catalog_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Read files that each hold a whole player catalog as one JSON object keyed by player id.
 
-    The rows have the shape of the `player_docs` feed; a file's time names its snapshot.
+    The rows have the shape of the `player_docs` feed. A snapshot is dated by its folder
+    `fetched_micros=<microseconds since 1970>/`, or else by its file.
     """
-    files = spark.read.text(path, wholetext=True)
-    landed_at = F.col("_metadata.file_modification_time")
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    named = F.timestamp_micros(_folder_value("fetched_micros").cast("long"))
+    landed_at = F.coalesce(named, "_metadata.file_modification_time")
     return catalog_entries(files.select("value", landed_at).toDF("body", "fetched_at"))
 
 
@@ -92,9 +121,14 @@ def write_sheet(rows: DataFrame, path: str) -> None:
     rows.write.options(**_SHEET_FORMAT).csv(path)
 
 
-def _as_declared(rows: DataFrame, feed: str) -> DataFrame:
+def _folder_value(name: str) -> Column:
+    """What a folder `<name>=<value>/` in the path of a row's file says, if there is one."""
+    return F.nullif(F.regexp_extract("_metadata.file_path", f"/{name}=([^/]+)/", 1), F.lit(""))
+
+
+def _as_declared(rows: DataFrame, feed: str, *further: str) -> DataFrame:
     """Order the columns as declared, and date a record without a fetch time by its file."""
     if "fetched_at" in rows.columns:
         landed_at = F.col("_metadata.file_modification_time")
         rows = rows.withColumn("fetched_at", F.coalesce("fetched_at", landed_at))
-    return rows.select(StructType.fromDDL(SCHEMAS[feed]).names)
+    return rows.select(*StructType.fromDDL(SCHEMAS[feed]).names, *further)
