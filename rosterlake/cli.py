@@ -7,17 +7,20 @@ import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from decimal import Decimal
 from functools import partial
 from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.jobs import catalog, export, league_load, migration, prize_sheets, repairs
+from rosterlake.jobs import archive, catalog, export, league_load, migration, prize_sheets, repairs
 from rosterlake.jobs import fetch as fetch_jobs
 from rosterlake.jobs.audit import audit_load
+from rosterlake.jobs.storage import storage_report
 from rosterlake.league import LeagueTables, StoredTables
-from rosterlake.operators.payouts import SCENARIOS
+from rosterlake.operators.payouts import PrizeRules
 from rosterlake.operators.players import inferred_columns
+from rosterlake.operators.playoffs import POT_SHARES
 from rosterlake.plans.catalog import OptionError, all_queries, query_options
 from rosterlake.session import build_session, materialize
 from rosterlake.sources import landing
@@ -76,10 +79,17 @@ def reload(spark: SparkSession, args: Arguments) -> None:
 
 def load_weeks(spark: SparkSession, args: Arguments) -> None:
     """Append the newly finished weeks to the four weekly tables."""
+    tables, warehouse = _landed_tables(spark, args), Warehouse(spark, args.warehouse)
     for name in league_load.WEEKLY_TABLES:
-        league_load.append_new_weeks(
-            _landed_tables(spark, args), Warehouse(spark, args.warehouse), name
-        )
+        league_load.append_new_weeks(tables, warehouse, name, first_season=args.first_season)
+
+
+def archive_transactions(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the landed transactions with every field, and count those that have no column."""
+    warehouse = Warehouse(spark, args.warehouse)
+    archive.archive_transactions(args.landing, warehouse, args.multiline)
+    fields = archive.undeclared_fields(warehouse.read(archive.ARCHIVE))
+    return fields.groupBy("field").count().orderBy("field")
 
 
 def apply_corrections(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -119,10 +129,10 @@ def load_sheets(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def derive_sheets(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Replace the podium and standings tables by the placements that the games give."""
-    warehouse = Warehouse(spark, args.warehouse)
-    prize_sheets.derive_prize_sheets(_landed_tables(spark, args), warehouse, args.paid_by)
-    return prize_sheets.sheet_summary(warehouse).orderBy("sheet", "year")
+    """Store the podium and standings that the games give, beside the hand-kept ones."""
+    tables, warehouse = _landed_tables(spark, args), Warehouse(spark, args.warehouse)
+    prize_sheets.derive_prize_sheets(tables, warehouse, args.buy_in, args.shares)
+    return warehouse.read(prize_sheets.DERIVED_PODIUM).orderBy("season", "placement")
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -161,10 +171,15 @@ def dedupe(spark: SparkSession, args: Arguments) -> None:
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Fold a stored table into one write, and list the folders that it no longer needs."""
-    warehouse = Warehouse(spark, args.warehouse)
-    warehouse.compact(args.table)
-    print(*warehouse.unused_folders(args.table), sep="\n")
+    """Fold a stored table's appends and merges together."""
+    Warehouse(spark, args.warehouse).compact(args.table)
+
+
+def storage(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the folders that a table no longer needs, and show its live and held rows."""
+    warehouse, retention = Warehouse(spark, args.warehouse), timedelta(days=args.retention_days)
+    print(*warehouse.unused_folders(args.table, retention), sep="\n")
+    return storage_report(warehouse, [args.table])
 
 
 def drop(spark: SparkSession, args: Arguments) -> None:
@@ -257,7 +272,8 @@ def _add_loading(command: Callable[..., ArgumentParser]) -> None:
     sub = loader(reload)
     _add_league_choice(sub, required=False)
     sub.add_argument("--lookback-days", type=float, default=28)
-    loader(load_weeks)
+    loader(load_weeks).add_argument("--first-season", type=int, help="skip earlier seasons")
+    loader(archive_transactions)
     loader(apply_corrections)
     loader(audit).add_argument("--repair", action="store_true", help="also reload those leagues")
     sub = loader(load_players)
@@ -265,7 +281,9 @@ def _add_loading(command: Callable[..., ArgumentParser]) -> None:
     sub.add_argument("--all-columns", action="store_true", help="store each attribute as a column")
     _add_pairs(sub, "--column", "an attribute to store as a column, and its SQL type")
     command(load_sheets, "landing", "warehouse")
-    loader(derive_sheets).add_argument("--paid-by", choices=SCENARIOS, default=SCENARIOS[0])
+    sub = loader(derive_sheets)
+    sub.add_argument("--buy-in", type=Decimal, default=PrizeRules.buy_in)
+    sub.add_argument("--shares", type=int, nargs=3, default=POT_SHARES, help="percent of the pot")
 
     sub = command(stream)
     sub.add_argument("name", choices=STREAMS)
@@ -288,6 +306,7 @@ def _add_querying(command: Callable[..., ArgumentParser]) -> None:
 def _add_upkeep(command: Callable[..., ArgumentParser]) -> None:
     for run in (dedupe, compact, drop):
         command(run, "warehouse", "table")
+    command(storage, "warehouse", "table").add_argument("--retention-days", type=float, default=7)
     sub = command(database_export, "warehouse")
     sub.add_argument("--mode", default="replace", choices=["replace", "append"])
     sub.add_argument("--table", action="append", help="only this table; may be repeated")

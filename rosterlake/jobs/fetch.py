@@ -7,22 +7,31 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlake.league import LeagueTables
+from rosterlake.operators.keys import ENTRY, LEAGUE_WEEK
+from rosterlake.operators.lineups import score_lineups
 from rosterlake.operators.membership import per_horizon_week
+from rosterlake.operators.playoffs import CONSOLATION, WINNERS
 from rosterlake.operators.quality import fetch_backlog
 from rosterlake.sources.api import Api
 from rosterlake.sources.feeds import Feeds
 from rosterlake.sources.files import Folder
-from rosterlake.sources.landing import write_feed
+from rosterlake.sources.landing import write_feed, write_payloads
 
 _log = logging.getLogger(__name__)
 
 _WEEKLY_FEEDS = ("league_transactions", "matchups")
 
+# What the host's league and bracket records say of the playoffs. A bracket has a record per game,
+# with its round `r`, its number `m` and its teams `t1` and `t2`.
+_FIELD = "league_id string, settings struct<playoff_teams: int>"
+_BRACKET_GAME = "league_id string, side string, r int, m bigint, t1 bigint, t2 bigint"
+
 
 def fetch_leagues(api: Api, leagues: DataFrame, landing_dir: str) -> None:
-    """Land everything that a load of the given leagues needs.
+    """Land everything that a load of the given leagues needs, and the playoffs of finished ones.
 
     A fetch that stopped goes on with the first feed that it hadn't finished. A finished one can't
     be repeated in the same folder: leagues, members and rosters carry no fetch time to tell
@@ -45,6 +54,8 @@ def fetch_leagues(api: Api, leagues: DataFrame, landing_dir: str) -> None:
     land_once(["season_state"], spark.range(1))
     land_once(["leagues"], leagues.select("league_id").distinct())
     land_once(["league_users", "rosters"], landed.settings)
+    land_once(["playoff_settings"], landed.settings)
+    land_once(["playoff_matchups"], landed.finished)
     land_once(_WEEKLY_FEEDS, per_horizon_week(landed.horizon))
 
 
@@ -63,5 +74,32 @@ def fetch_catalog(spark: SparkSession, api: Api, landing_dir: str) -> None:
 
 
 def _land(api: Api, feed: str, requests: DataFrame, landing_dir: str) -> None:
-    write_feed(api.fetch(feed, requests), f"{landing_dir}/{feed}")
+    path = f"{landing_dir}/{feed}"
+    if feed == "league_transactions":
+        dated = api.fetch(feed, requests).select("payload", *LEAGUE_WEEK, "created", "fetched_at")
+        write_payloads(dated, path)
+    elif feed == "playoff_settings":
+        write_feed(api.fetch("leagues", requests, _FIELD).select("league_id", "settings.*"), path)
+    elif feed == "playoff_matchups":
+        write_feed(_playoff_scores(api, requests), path)
+    else:
+        write_feed(api.fetch(feed, requests).drop("payload"), path)
     _log.info("%s has landed in %s", feed, landing_dir)
+
+
+def _playoff_scores(api: Api, leagues: DataFrame) -> DataFrame:
+    """Each side of the games in the leagues' two brackets, with its line-up's total."""
+    both = leagues.withColumn("side", F.explode(F.lit(["winners", "losers"])))
+    sides = (
+        api.fetch("brackets", both, _BRACKET_GAME)
+        .join(leagues, "league_id")
+        .select(
+            "league_id",
+            (F.col("playoff_week_start") + F.col("r") - 1).alias("week"),
+            F.explode(F.array("t1", "t2")).alias("roster_id"),
+            F.when(F.col("side") == "winners", WINNERS).otherwise(CONSOLATION).alias("bracket"),
+            F.col("m").alias("matchup_id"),
+        )
+    )
+    lineups = api.fetch("matchups", sides.select(LEAGUE_WEEK).dropna().distinct())
+    return sides.join(score_lineups(lineups).select(*ENTRY, "points", "fetched_at"), ENTRY)

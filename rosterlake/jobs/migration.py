@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 from rosterlake.functions.text import MISSING_NAME
 from rosterlake.jobs.catalog import load_catalog
 from rosterlake.jobs.league_load import LEAGUE_TABLES, layout
+from rosterlake.jobs.ledger import LINEUP_LEDGER
 from rosterlake.session import materialize
 from rosterlake.sources.database import Database
 from rosterlake.sources.schemas import STORED_SCHEMAS
@@ -42,6 +43,8 @@ def import_tables(
         split_by = next((key for key in ("week", "season", "roster_id") if key in whole), None)
         rows = with_stored_types(database.read(name, split_by), name)
         warehouse.replace(name, rows, layout(rows))
+        if name == "results":
+            LINEUP_LEDGER.forget(warehouse)
 
 
 def import_players(database: Database, warehouse: Warehouse, name: str) -> None:
@@ -71,7 +74,9 @@ def _converted(wanted: StructField, found: DataType) -> Column:
             value = F.when(value.isNotNull(), rounded)
     elif isinstance(found, StringType):
         value = F.when(~value.isin(_MISSING_TEXT), value)
-        if isinstance(wanted.dataType, IntegralType):
-            # A whole number may be written `2.0`, which only converts by way of a decimal.
-            value = value.cast("decimal(20,0)")
+    if isinstance(wanted.dataType, IntegralType) and not isinstance(found, IntegralType):
+        # A whole number may be written `2.0`, which only converts by way of a decimal.
+        number = value.cast("decimal(38,18)")
+        fractional = F.raise_error(f"{wanted.name} has a value that is not a whole number")
+        value = F.when(number % 1 != 0, fractional).otherwise(number)
     return value.cast(wanted.dataType).alias(wanted.name)

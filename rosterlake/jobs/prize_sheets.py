@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.amounts import or_zero, total
+from rosterlake.functions.amounts import Amount, or_zero, total
 from rosterlake.league import LeagueTables
 from rosterlake.operators.joins import union_batches
-from rosterlake.operators.payouts import SCENARIOS, is_prize_row
-from rosterlake.operators.playoffs import as_podium, as_standings
+from rosterlake.operators.payouts import SCENARIOS, PrizeRules, is_prize_row
+from rosterlake.operators.playoffs import POT_SHARES, as_podium, as_standings, with_prizes
 from rosterlake.session import materialize
 from rosterlake.sources.feeds import Feeds
 from rosterlake.sources.schemas import PRIZE_SHEETS
 from rosterlake.sources.warehouse import Warehouse
 
+DERIVED_PODIUM = "derived_podium"
+DERIVED_STANDINGS = "derived_standings"
+
 
 def load_prize_sheets(landing_dir: str, warehouse: Warehouse) -> None:
     """Replace `podium`, `standings` and `payouts` by the landed sheets, repeated rows included."""
@@ -24,16 +29,18 @@ def load_prize_sheets(landing_dir: str, warehouse: Warehouse) -> None:
 
 
 def derive_prize_sheets(
-    tables: LeagueTables, warehouse: Warehouse, payout_column: str = SCENARIOS[0]
+    tables: LeagueTables,
+    warehouse: Warehouse,
+    buy_in: Amount = PrizeRules.buy_in,
+    shares: Sequence[int] = POT_SHARES,
 ) -> None:
-    """Replace `podium` and `standings` by what the games give, so that nobody need keep them.
+    """Store the sheets that the games give as `derived_podium` and `derived_standings`.
 
-    Only the prize list still has to land. Its `payout_column` says what each placement was paid.
+    The hand-kept sheets stay as they are. Reports use a derived one where there is no other.
     """
-    placements, payouts = materialize(tables.placements), tables.feeds["payouts"]
-    warehouse.replace("payouts", payouts)
-    warehouse.replace("podium", as_podium(placements, payouts, payout_column))
-    warehouse.replace("standings", as_standings(placements, payouts, payout_column))
+    paid = materialize(with_prizes(tables.placements, tables.members, buy_in, shares))
+    warehouse.replace(DERIVED_PODIUM, as_podium(paid))
+    warehouse.replace(DERIVED_STANDINGS, as_standings(paid))
 
 
 def sheet_summary(warehouse: Warehouse) -> DataFrame:

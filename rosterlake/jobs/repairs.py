@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.jobs.ledger import LINEUP_LEDGER
 from rosterlake.league import LeagueTables
-from rosterlake.operators.keys import ENTRY, LEAGUE_WEEK, PLAYER_WEEK
-from rosterlake.operators.lineups import pair_opponents, scores_from_results
+from rosterlake.operators.keys import LEAGUE_WEEK, PLAYER_WEEK
+from rosterlake.operators.lineups import pair_opponents, player_results, scores_from_results
 from rosterlake.session import materialize
 from rosterlake.sources.warehouse import Mark, Warehouse
 
@@ -40,16 +41,19 @@ def result_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def upsert_results(corrections: LeagueTables, warehouse: Warehouse) -> DataFrame:
     """Merge line-ups that are newer than the stored ones into `results`, and return the changes.
 
-    A corrected line-up replaces all its players, even with none. Only the rows that differ are
-    written. They are logged in `results_changes` first, under the version that they apply to, so
-    that a run which is repeated after a failure neither loses nor doubles them there.
+    A corrected line-up replaces all its players, even with none; a fetch that is no newer than the
+    stored one is ignored. Only the rows that differ are written. They are logged in
+    `results_changes` first, under the version that they apply to, so that a run which is repeated
+    after a failure neither loses nor doubles them there.
     """
+    with LINEUP_LEDGER.admit(corrections.lineups, warehouse) as lineups:
+        return _replace_lineups(lineups, warehouse)
+
+
+def _replace_lineups(lineups: DataFrame, warehouse: Warehouse) -> DataFrame:
     version = warehouse.version("results")
-    entries = corrections.feeds["matchups"].select(ENTRY).distinct()
-    # Naming the entries' seasons spares reading those that no correction concerns.
-    dated = entries.join(corrections.settings.select("league_id", "season"), "league_id")
-    stored = warehouse.read("results", matching=materialize(dated))
-    changes = materialize(result_changes(stored, corrections.results))
+    stored = warehouse.read("results", matching=lineups.select(*LINEUP_LEDGER.key))
+    changes = materialize(result_changes(stored, player_results(lineups)))
     log = changes.select(
         *PLAYER_WEEK,
         "action",
@@ -63,7 +67,8 @@ def upsert_results(corrections: LeagueTables, warehouse: Warehouse) -> DataFrame
         logged = log.withColumn("applied_to_version", F.lit(version))
         warehouse.append(CHANGE_LOG, logged, mark=Mark("upsert", version))
         kept = changes.dropna(subset="new").select(*PLAYER_WEEK, "new.*")
-        warehouse.merge("results", kept, changes.select(PLAYER_WEEK))
+        retired = changes.dropna(subset="old").select("old.season", *PLAYER_WEEK)
+        warehouse.merge("results", kept, retired)
     return log
 
 

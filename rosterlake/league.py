@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
-from contextlib import ExitStack, contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterlake.operators import lineups, membership, players, playoffs, top_scores, transactions
 from rosterlake.operators.fetches import latest_fetch
 from rosterlake.operators.keys import ENTRY, TRANSACTION
-from rosterlake.session import cached, materialize
+from rosterlake.session import materialize
 from rosterlake.sources.feeds import Feeds
 from rosterlake.sources.warehouse import Warehouse
 
@@ -41,18 +39,6 @@ class LeagueTables:
             return StoredTables(warehouse)
         return LeagueTables(Feeds.open(spark, folder))
 
-    @contextmanager
-    def sharing_work(self, names: Collection[str]) -> Iterator[LeagueTables]:
-        """The same tables for a block that writes the named ones: no large feed is parsed twice."""
-        shared = LeagueTables(self.feeds)
-        with ExitStack() as caches:
-            if {"trades_transactions", "free_agent_transactions"} <= set(names):
-                caches.enter_context(cached(shared.transactions))
-            if {"matchup", "results"} <= set(names):
-                scored = lineups.score_lineups(caches.enter_context(cached(shared.lineups)))
-                shared.scores = lineups.team_week_scores(caches.enter_context(cached(scored)))
-            yield shared
-
     def rows_for(self, stored_table: str) -> DataFrame:
         """The rows that belong in a warehouse table."""
         return getattr(self, STORED_AS[stored_table])
@@ -88,8 +74,15 @@ class LeagueTables:
     @cached_property
     def lineups(self) -> DataFrame:
         """The current line-up of each team in each horizon week, with its players still nested."""
-        current = latest_fetch(self.feeds["matchups"], ENTRY)
-        return lineups.with_owner_in_place(current, self.teams)
+        end_week = self.horizon.agg(F.max("end_week")).first()[0] or 1
+        loadable = self.feeds["matchups"].where(F.col("week").between(1, end_week - 1))
+        return lineups.with_owner_in_place(latest_fetch(loadable, ENTRY), self.teams)
+
+    @cached_property
+    def fetch_times(self) -> DataFrame:
+        """The key and `fetched_at` of each of the `lineups`, for which no player is read."""
+        current = latest_fetch(self.feeds["matchups"].select(*ENTRY, "fetched_at"), ENTRY)
+        return lineups.with_owner(current, self.teams)
 
     @cached_property
     def results(self) -> DataFrame:
@@ -105,7 +98,7 @@ class LeagueTables:
     def scores(self) -> DataFrame:
         """One row per team and horizon week in which it has a game."""
         current = latest_fetch(self.scored_fetches, ENTRY)
-        owned = lineups.with_owner(current, self.teams.hint("shuffle_hash"))
+        owned = lineups.with_owner(current, self.teams)
         return lineups.team_week_scores(owned)
 
     @cached_property
@@ -123,12 +116,20 @@ class LeagueTables:
         """The teams that may have a week's top score. These few rows are computed once."""
         return materialize(top_scores.contenders(self.game_scores))
 
+    @cached_property
+    def finished(self) -> DataFrame:
+        """One row per league whose playoffs are over."""
+        return playoffs.finished_leagues(self.settings, self.feeds["season_state"])
+
     @cached_property
     def placements(self) -> DataFrame:
         """One row per team of a finished league, placed by its games including the playoffs."""
-        finished = playoffs.finished_leagues(self.settings, self.feeds["season_state"])
-        teams = playoffs.finished_teams(finished, self.feeds["rosters"], self.users)
-        return playoffs.final_placements(latest_fetch(self.scored_fetches, ENTRY), teams)
+        rosters, fields = self.feeds["rosters"], self.feeds["playoff_settings"]
+        return playoffs.final_placements(
+            latest_fetch(self.scored_fetches, ENTRY),
+            latest_fetch(self.feeds["playoff_matchups"], ENTRY),
+            materialize(playoffs.finished_teams(self.finished, rosters, self.users, fields)),
+        )
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -161,15 +162,20 @@ class LeagueTables:
 class StoredTables(LeagueTables):
     """The same tables read from a warehouse, which also supplies the prize sheets.
 
+    A sheet derived from the games stands in for a hand-kept one that the warehouse lacks.
     Whatever needs a raw feed that the warehouse doesn't hold raises `MissingTableError`.
     """
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(Feeds(warehouse.read))
+        super().__init__(Feeds(self._stored))
         self.warehouse = warehouse
         for name in STORED_AS.keys() & warehouse.tables():
             setattr(self, STORED_AS[name], warehouse.read(name))
 
+    def _stored(self, name: str) -> DataFrame:
+        present = filter(self.warehouse.exists, (name, f"derived_{name}"))
+        return self.warehouse.read(next(present, name))
+
     @cached_property
     def members(self) -> DataFrame:
         return self.users.drop("roster_id").distinct()

@@ -14,7 +14,6 @@ from rosterlake.models.learning import fit_and_score_odds, split_last_season
 from rosterlake.operators.joins import splittable
 from rosterlake.operators.keys import GAME_SIDE, TEAM
 from rosterlake.operators.lineups import once_per_game, pair_opponents, root_side
-from rosterlake.operators.playoffs import PlayoffField
 
 
 def game_odds(scores: DataFrame, first_week: int = 4) -> DataFrame:
@@ -39,7 +38,9 @@ def game_odds(scores: DataFrame, first_week: int = 4) -> DataFrame:
     )
 
 
-def playoff_odds(games: DataFrame, standings: DataFrame, through_week: int = 7) -> DataFrame:
+def playoff_odds(
+    games: DataFrame, standings: DataFrame, playoff_settings: DataFrame, through_week: int = 7
+) -> DataFrame:
     """Each manager's playoff chance after `through_week`, for the latest recorded season."""
     manager = ["league_id", "user_id"]
     records = (
@@ -58,12 +59,15 @@ def playoff_odds(games: DataFrame, standings: DataFrame, through_week: int = 7)
         .groupBy(manager)
         .agg((F.max("playoff") == 1).alias("made_playoff"))
     )
+    leagues = leagues.join(playoff_settings, "league_id", "left")
     cases = records.join(splittable(leagues), "league_id").join(outcomes, manager)
-    managers = F.col("managers")
+    managers, field_known = F.col("managers"), F.isnotnull("playoff_teams")
     features = [
         F.col("win_rate"),
         ratio(F.col("mean_points"), F.col("league_points")),
-        F.least(PlayoffField().size(managers) / managers, F.lit(1.0)),
+        F.when(field_known, F.least(F.col("playoff_teams") / managers, F.lit(1.0))),
+        # What a field of unknown size is worth is learned too.
+        F.when(~field_known, 1 / managers),
     ]
     return fit_and_score_odds(*split_last_season(cases), features, "made_playoff").select(
         *manager, "made_playoff", F.col("prediction").alias("playoff_probability")

@@ -1,46 +1,38 @@
-"""Final placements worked out from the games, in place of a sheet kept by hand.
+"""Final placements worked out from the knockout games, in place of a sheet kept by hand.
 
-The feeds don't say who made the playoffs, so the regular season decides: its best teams form the
-championship bracket and all others the consolation bracket. Within a bracket, whoever stays
-unbeaten longer finishes higher, and teams that first lose in the same week are told apart by their
-next loss. That orders a knockout with byes and placement games correctly without knowing its shape.
+Within a bracket, whoever stays unbeaten longer finishes higher, and teams that go out in the same
+week are told apart by their later losses. That orders a knockout with byes and placement games
+correctly without knowing its shape. Every place says what it was `decided_by`:
+
+- `games`: the bracket's results alone;
+- `seed`: the regular season, for teams that played in no bracket or that the games left level;
+- `unknown`: games are missing, so the place is only provisional.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.amounts import MONEY, or_zero
+from rosterlake.functions.amounts import MONEY, Amount, money, or_zero
 from rosterlake.functions.scoring import root_margin, root_wins
-from rosterlake.operators.joins import join_zero_fill
+from rosterlake.operators.joins import join_zero_fill, splittable
 from rosterlake.operators.keys import TEAM
 from rosterlake.operators.lineups import pair_opponents, root_side
 from rosterlake.operators.membership import calendar_now
 from rosterlake.operators.ordering import with_positions
-from rosterlake.operators.payouts import (
-    CONSOLATION_PLACEMENT,
-    PAID_PLACEMENTS,
-    with_proposed_prizes,
-)
+from rosterlake.operators.payouts import CONSOLATION_PLACEMENT, PAID_PLACEMENTS
 from rosterlake.operators.records import season_records, with_table_positions
 from rosterlake.session import materialize
 
-_NEVER = 2**31 - 1
-
-
-@dataclass(frozen=True)
-class PlayoffField:
-    """How many teams reach the championship bracket, by the size of the league."""
-
-    small_league: int = 4
-    large_league: int = 6
-    large_from: int = 12
+WINNERS, CONSOLATION = "winners", "consolation"
+# The percent of a league's pot that goes to first, second and third place.
+POT_SHARES = (60, 30, 10)
 
-    def size(self, teams: Column) -> Column:
-        return F.when(teams >= self.large_from, self.large_league).otherwise(self.small_league)
+_BRACKET = ["league_id", "bracket"]
+_NEVER = 2**31 - 1
 
 
 def finished_leagues(settings: DataFrame, season_state: DataFrame) -> DataFrame:
@@ -51,37 +43,56 @@ def finished_leagues(settings: DataFrame, season_state: DataFrame) -> DataFrame:
     return settings.where(is_over & (F.col("playoff_week_start") > 1)).dropna(subset="season")
 
 
-def finished_teams(finished: DataFrame, rosters: DataFrame, users: DataFrame) -> DataFrame:
-    """Every roster of the finished leagues. An ownerless one has a null user."""
+def finished_teams(
+    finished: DataFrame, rosters: DataFrame, users: DataFrame, playoff_settings: DataFrame
+) -> DataFrame:
+    """Every roster of the finished leagues, with its league's `playoff_teams` if that is given."""
+    leagues = finished.select("league_id", "season", "playoff_week_start")
     return (
         rosters.select(TEAM)
         .distinct()
         .join(users.select(*TEAM, "user_id", "username"), TEAM, "left")
-        .join(finished.select("league_id", "season", "playoff_week_start"), "league_id")
+        .join(leagues.join(playoff_settings, "league_id", "left"), "league_id")
     )
 
 
 def final_placements(
-    scored_entries: DataFrame, teams: DataFrame, field: PlayoffField = PlayoffField()
+    scored_entries: DataFrame, playoff_entries: DataFrame, teams: DataFrame
 ) -> DataFrame:
     """One row per team of `finished_teams`, with its seed and its final placement.
 
-    A tied playoff game goes to the better seed. Teams without a playoff game close their bracket
-    in seed order. The best team outside the championship bracket is the consolation winner.
+    A tied game goes to the better seed, and one with a missing side or score has no result. There
+    is a `champion` or `consolation_winner` only where a bracket's games leave one team unbeaten.
+    `playoff` comes from the bracket that a team played in, else from its seed and `playoff_teams`,
+    and is null if neither tells.
     """
-    scores = scored_entries.dropna(subset="matchup_id").join(teams, TEAM).where(F.col("week") >= 1)
-    scores = materialize(scores.withColumn("points", or_zero("points")))
-    in_playoffs = F.col("week") >= F.col("playoff_week_start")
-    seeded = materialize(_seed(teams, scores.where(~in_playoffs)))
-    runs = _playoff_runs(pair_opponents(scores.where(in_playoffs)), seeded)
-
-    contenders = seeded.join(runs, TEAM, "left").withColumns(
-        {
-            "playoff": (F.col("seed") <= field.size(F.col("teams"))).cast("int"),
-            "playoff_wins": or_zero("playoff_wins"),
-        }
+    seeded = materialize(_seed(teams, scored_entries))
+    runs = materialize(_playoff_runs(playoff_entries, seeded))
+    settled, bracket = F.col("settled"), F.col("bracket")
+    won_bracket = F.coalesce(settled & (F.col("out_in") == _NEVER), F.lit(False))
+    judged = _with_verdicts(runs)
+    titles = judged.where(won_bracket & (bracket == WINNERS)).select("league_id", settled)
+    playoff = F.coalesce(
+        bracket == WINNERS, ~F.col("has_champion"), F.col("seed") <= F.col("playoff_teams")
+    )
+    decided_by = (
+        F.when(settled & ~F.col("level"), "games")
+        .when(settled | (bracket.isNull() & ~playoff), "seed")
+        .otherwise("unknown")
+    )
+    verdicts = {
+        "playoff": playoff.cast("int"),
+        "playoff_wins": or_zero("playoff_wins"),
+        "champion": won_bracket & (bracket == WINNERS),
+        "consolation_winner": won_bracket & (bracket == CONSOLATION),
+        "decided_by": decided_by,
+    }
+    contenders = (
+        seeded.join(judged, TEAM, "left")
+        .join(titles.toDF("league_id", "has_champion"), "league_id", "left")
+        .withColumns(verdicts)
     )
-    order = [F.desc("playoff"), F.desc_nulls_last("lost_in"), F.desc("playoff_wins"), "seed"]
+    order = [or_zero("playoff").desc(), F.desc_nulls_last("lost_in"), "seed"]
     return with_positions(contenders, ["league_id"], order).select(
         "league_id",
         F.col("season").alias("year"),
@@ -90,60 +101,132 @@ def final_placements(
         "username",
         "user_id",
         "seed",
-        "playoff",
-        "playoff_wins",
-        (F.col("position") == field.size(F.col("teams")) + 1).alias("consolation_winner"),
+        *verdicts,
     )
 
 
-def as_standings(placements: DataFrame, payouts: DataFrame, payout_column: str) -> DataFrame:
-    """Final placements in the form of the standings sheet, paid by one column of the prize list."""
-    return with_proposed_prizes(placements, payouts, "left").select(
-        "league_id",
-        "year",
-        F.col("placement").cast("int"),
-        "username",
-        "user_id",
-        or_zero(payout_column).cast(MONEY).alias("payout"),
-        "playoff",
+def with_prizes(
+    placements: DataFrame, members: DataFrame, buy_in: Amount, shares: Sequence[int] = POT_SHARES
+) -> DataFrame:
+    """Add each team's `payout`: its place's percent of the buy-ins of the league's members.
+
+    Only a bracket that was played to its end pays. Prizes are rounded down to the cent, so that
+    they never exceed the pot.
+    """
+    if len(shares) != len(PAID_PLACEMENTS) or min(shares) < 0 or sum(shares) > 100:
+        raise ValueError("the three shares must not be negative, nor add up to over 100")
+    pots = members.groupBy("league_id").agg((F.count("*") * money(buy_in)).cast(MONEY).alias("pot"))
+    share = F.lit([*shares])[F.col("placement") - 1]
+    payout = F.when(_on_podium(), F.floor(F.col("pot") * share) / 100)
+    paid = placements.join(splittable(pots), "league_id", "left")
+    return paid.select(*placements.columns, or_zero(payout).cast(MONEY).alias("payout"))
+
+
+def as_standings(paid: DataFrame) -> DataFrame:
+    """The rows of `with_prizes` whose place is known, in the form of the standings sheet."""
+    placement = F.col("placement").cast("int")
+    return paid.where(F.col("decided_by") != "unknown").select(
+        "league_id", "year", placement, "username", "user_id", "payout", "playoff"
     )
 
 
-def as_podium(placements: DataFrame, payouts: DataFrame, payout_column: str) -> DataFrame:
+def as_podium(paid: DataFrame) -> DataFrame:
     """The top three and the consolation winner, in the form of the podium sheet.
 
     Its free `season` label holds the league's id, which the hand-kept sheet lacks.
     """
     consoled = F.col("consolation_winner")
-    honoured = placements.where(consoled | F.col("placement").isin(*PAID_PLACEMENTS)).withColumn(
+    honoured = paid.where(consoled | _on_podium()).withColumn(
         "placement", F.when(consoled, CONSOLATION_PLACEMENT).otherwise(F.col("placement"))
     )
-    paid = as_standings(honoured, payouts, payout_column)
-    return paid.withColumnRenamed("league_id", "season").drop("playoff")
+    return as_standings(honoured).withColumnRenamed("league_id", "season").drop("playoff")
 
 
-def _seed(teams: DataFrame, regular_scores: DataFrame) -> DataFrame:
-    records = season_records(regular_scores).select(*TEAM, "wins", "points_for")
-    ranked = with_table_positions(join_zero_fill(teams, records, TEAM))
-    return ranked.withColumnsRenamed({"position": "seed", "group_size": "teams"})
+def sheet_issues(placements: DataFrame, standings: DataFrame) -> DataFrame:
+    """The places decided by games that the sheet lacks, has wrong or has more than once."""
+    place = ["league_id", "placement"]
+    sheet = standings.select(*place, F.struct("user_id", "playoff").alias("sheet"))
 
+    def differs(name: str) -> Column:
+        return F.bool_or(~F.col("sheet")[name].eqNullSafe(F.col(name)))
 
-def _playoff_runs(games: DataFrame, seeded: DataFrame) -> DataFrame:
-    """Per team: its wins, and the weeks it lost in as an array that is greater for a better run."""
-    for side in ("root", "challenger"):
-        seeds = seeded.select(
-            "league_id",
-            F.col("roster_id").alias(f"roster_id_{side}"),
-            F.col("seed").alias(f"seed_{side}"),
-        )
-        games = games.join(seeds, ["league_id", f"roster_id_{side}"])
-    won = root_wins() | ((root_margin() == 0) & (F.col("seed_root") < F.col("seed_challenger")))
-    losing_weeks = F.sort_array(F.collect_set(F.when(~won, F.col("week"))))
+    issue = (
+        F.when(F.count("sheet") == 0, "missing")
+        .when(differs("user_id"), "user")
+        .when(differs("playoff"), "playoff")
+        .when(F.count("sheet") > 1, "repeated")
+    )
     return (
-        root_side(games)
+        placements.where(F.col("decided_by") == "games")
+        .join(sheet, place, "left")
+        .groupBy(*place, "roster_id", "user_id")
+        .agg(F.count("sheet").alias("sheet_rows"), issue.alias("issue"))
+        .dropna(subset="issue")
+    )
+
+
+def _on_podium() -> Column:
+    played_out = (F.col("playoff") == 1) & (F.col("decided_by") != "unknown")
+    return played_out & F.col("placement").isin(*PAID_PLACEMENTS)
+
+
+def _seed(teams: DataFrame, scored_entries: DataFrame) -> DataFrame:
+    regular = (
+        scored_entries.dropna(subset="matchup_id")
+        .join(teams, TEAM)
+        .where(F.col("week").between(1, F.col("playoff_week_start") - 1))
+        .withColumn("points", or_zero("points"))
+    )
+    records = season_records(regular).select(*TEAM, "wins", "points_for")
+    ranked = with_table_positions(join_zero_fill(teams, records, TEAM))
+    return ranked.select(*teams.columns, F.col("position").alias("seed"))
+
+
+def _playoff_runs(playoff_entries: DataFrame, seeded: DataFrame) -> DataFrame:
+    """Per team of a bracket: its wins, the week it went `out_in`, and whom it went `out_to`.
+
+    `lost_in` has the weeks that it lost in, as an array that is greater for a better run.
+    """
+    entries = playoff_entries.where(F.col("bracket").isin(WINNERS, CONSOLATION)).join(seeded, TEAM)
+    scored = entries.dropna(subset=["matchup_id", "points"])
+    numbered = scored.withColumn("matchup_id", F.struct("bracket", "matchup_id"))
+    tied = root_margin() == 0
+    won = root_wins() | (tied & (F.col("seed_root") < F.col("seed_challenger")))
+    losing_week = F.when(~won, F.col("week"))
+    results = (
+        root_side(pair_opponents(numbered, ["seed"]))
         .groupBy(TEAM)
         .agg(
             F.count_if(won).alias("playoff_wins"),
-            F.array_append(losing_weeks, _NEVER).alias("lost_in"),
+            F.sort_array(F.collect_set(losing_week)).alias("lost_in"),
+            F.min_by("roster_id_challenger", losing_week).alias("out_to"),
+            F.max_by(tied, "week").alias("ended_tied"),
         )
     )
+    lost_in = F.array_append(F.coalesce("lost_in", F.array().cast("array<int>")), _NEVER)
+    return (
+        entries.groupBy(TEAM)
+        .agg(F.min_by("bracket", "week").alias("bracket"))
+        .join(results, TEAM, "left")
+        .withColumns({"lost_in": lost_in, "out_in": lost_in[0]})
+    )
+
+
+def _with_verdicts(runs: DataFrame) -> DataFrame:
+    """Add whether a team's bracket is `settled`, and whether its games leave the team `level`.
+
+    In a settled bracket one team is unbeaten, and every other went out to one that was still in.
+    The teams that went out in one week are level unless further games tell them all apart.
+    """
+    out_in = F.col("out_in")
+    victors = runs.select(*TEAM, out_in).toDF("league_id", "out_to", "victor_out_in")
+    sound = F.bool_and(F.col("victor_out_in") > out_in) & (F.count_if(out_in == _NEVER) == 1)
+    brackets = (
+        runs.join(victors, ["league_id", "out_to"], "left")
+        .groupBy(_BRACKET)
+        .agg(F.coalesce(sound, F.lit(False)).alias("settled"))
+    )
+    level = (F.count_distinct("lost_in") < F.count("*")) | F.bool_or("ended_tied")
+    stages = runs.groupBy(*_BRACKET, out_in).agg(level.alias("level"))
+    judged = runs.join(splittable(brackets), _BRACKET)
+    return judged.join(splittable(stages), [*_BRACKET, "out_in"])

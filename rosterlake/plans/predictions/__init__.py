@@ -21,7 +21,8 @@ def game_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def playoff_odds_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manager's chance of reaching the playoffs, judged after seven weeks."""
     tables = LeagueTables.open(spark, data_dir)
-    return team_odds.playoff_odds(tables.games, tables.feeds["standings"])
+    feeds = tables.feeds
+    return team_odds.playoff_odds(tables.games, feeds["standings"], feeds["playoff_settings"])
 
 
 def waiver_claim_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,8 +136,12 @@ def scenario_pot_balance(
 
 
 def derived_podium(
-    spark: SparkSession, data_dir: str, payout_column: str = "scenario_1"
+    spark: SparkSession,
+    data_dir: str,
+    rules: PrizeRules = PrizeRules(),
+    shares: tuple[int, ...] = playoffs.POT_SHARES,
 ) -> DataFrame:
-    """The podium sheet as the games give it, for leagues that keep none by hand."""
+    """The podium sheet as the games give it, paid by percent of each league's buy-ins."""
     tables = LeagueTables.open(spark, data_dir)
-    return as_report(playoffs.as_podium(tables.placements, tables.feeds["payouts"], payout_column))
+    paid = playoffs.with_prizes(tables.placements, tables.members, rules.buy_in, shares)
+    return as_report(playoffs.as_podium(paid))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlake.functions.amounts import as_report
 from rosterlake.jobs import quarantine
 from rosterlake.league import LeagueTables
-from rosterlake.operators import lineups, quality
+from rosterlake.operators import lineups, playoffs, quality
 from rosterlake.operators.payouts import PrizeRules
 from rosterlake.sources.feeds import Feeds
 from rosterlake.sources.warehouse import Warehouse
@@ -58,6 +58,12 @@ def podium_standings_reconcile(
     return as_report(issues)
 
 
+def standings_sheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places of the hand-kept standings that the playoff results say need correcting."""
+    tables = LeagueTables.open(spark, data_dir)
+    return playoffs.sheet_issues(tables.placements, tables.feeds["standings"])
+
+
 def podium_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Podium ids that match no member, the prize money at stake, and who was probably meant."""
     tables = LeagueTables.open(spark, data_dir)

@@ -13,8 +13,9 @@ from urllib import request
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
+from rosterlake.functions.documents import records_in
 from rosterlake.session import materialize
 from rosterlake.sources.landing import catalog_entries
 from rosterlake.sources.schemas import SCHEMAS
@@ -28,6 +29,7 @@ ENDPOINTS = {
     "rosters": ("league/%s/rosters", ["league_id"]),
     "matchups": ("league/%s/matchups/%s", ["league_id", "week"]),
     "league_transactions": ("league/%s/transactions/%s", ["league_id", "week"]),
+    "brackets": ("league/%s/%s_bracket", ["league_id", "side"]),
 }
 
 
@@ -46,9 +48,10 @@ class Api:
     attempts: int = 5
     timeout: float = 60.0
 
-    def fetch(self, feed: str, requests: DataFrame) -> DataFrame:
+    def fetch(self, feed: str, requests: DataFrame, columns: str | None = None) -> DataFrame:
         """The feed's rows for each row of `requests`. What the host doesn't know gives none.
 
+        A row has the feed's declared columns or the given ones, and the whole record as `payload`.
         The responses are stored before they are parsed, so reading the result calls nothing again.
         """
         if "{path}" not in self.url:
@@ -60,7 +63,7 @@ class Api:
         responses = materialize(self._download(calls.repartition(self.connections, "url")))
         if feed == "player_docs":
             return catalog_entries(responses)
-        return _records(responses, StructType.fromDDL(SCHEMAS[feed]))
+        return _records(responses, StructType.fromDDL(columns or SCHEMAS[feed]))
 
     def caller(self) -> Callable[[str], str | None]:
         """The function from a URL to its body, or to None if the host doesn't know it.
@@ -103,9 +106,10 @@ def _records(responses: DataFrame, schema: StructType) -> DataFrame:
     # The host gives times as milliseconds since 1970.
     times = [field.name for field in payload if field.dataType == TimestampType()]
     as_sent = [StructField(f.name, LongType()) if f.name in times else f for f in payload]
-    records = F.from_json("body", ArrayType(StructType(as_sent)), {"mode": "FAILFAST"})
+    record = F.from_json("payload", StructType(as_sent), {"mode": "FAILFAST"})
     return (
-        responses.select("*", F.inline(F.array_compact(records)))
+        responses.withColumn("payload", F.explode(records_in(F.col("body"))))
+        .select("*", F.inline(F.array(record)))
         .withColumns({name: F.timestamp_millis(name) for name in times})
-        .select(schema.names)
+        .select(*schema.names, "payload")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterlake.session import apply_plan_settings
 from rosterlake.sources import landing
 from rosterlake.sources.files import Folder
-from rosterlake.sources.schemas import PRIZE_SHEETS, SCHEMAS
+from rosterlake.sources.schemas import PLAYOFF_FEEDS, PRIZE_SHEETS, SCHEMAS
 
 
 class Feeds:
@@ -25,7 +25,7 @@ class Feeds:
         """The inputs under a folder, each as a table `<name>.parquet` or as landed files.
 
         Landed prize sheets are CSV and all other feeds JSON: one file `<name>.csv` or
-        `<name>.json`, or any number of them in `<name>/`.
+        `<name>.json`, or any number of them in `<name>/`. A missing playoff feed is empty.
         """
         apply_plan_settings(spark)
         present = Folder(spark, folder)
@@ -35,6 +35,8 @@ class Feeds:
                 return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
             one_file = f"{name}.csv" if name in PRIZE_SHEETS else f"{name}.json"
             landed = next(filter(present.contains, (name, one_file)), None)
+            if landed is None and name in PLAYOFF_FEEDS:
+                return spark.createDataFrame([], SCHEMAS[name])
             if landed is None:
                 raise FileNotFoundError(
                     f"{folder} has neither {name}.parquet nor {name}/ nor {one_file}"

@@ -24,6 +24,14 @@ LEAGUE_FEEDS = {
         fetched_at timestamp""",
 }
 
+# A data folder needn't have these.
+PLAYOFF_FEEDS = {
+    "playoff_settings": "league_id string, playoff_teams int",
+    "playoff_matchups": """
+        league_id string, week int, roster_id bigint, bracket string, matchup_id bigint,
+        points decimal(10,2), fetched_at timestamp""",
+}
+
 PRIZE_SHEETS = {
     "podium": """
         season string, year int, placement int, username string, user_id string,
@@ -38,6 +46,7 @@ PRIZE_SHEETS = {
 
 SCHEMAS = {
     **LEAGUE_FEEDS,
+    **PLAYOFF_FEEDS,
     **PRIZE_SHEETS,
     "player_docs": "player_key string, fetched_at timestamp, doc string",
     "schedule_candidates": "league_id string, candidate bigint, rounds array<array<array<string>>>",

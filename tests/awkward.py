@@ -44,6 +44,8 @@ class _Maker(random.Random):
             "payouts": self.payouts(),
             "schedule_candidates": self.repeated(self.drafts()),
             "schedule_rules": self.repeated(self.rules()),
+            "playoff_settings": [(league, self.choice([0, 2, 4, None])) for league in LEAGUES[1:]],
+            "playoff_matchups": self.repeated(self.playoff_scores()),
         }
 
     def maybe(self, value, missing: float = 0.07):
@@ -111,6 +113,15 @@ class _Maker(random.Random):
         game = self.choice([(roster + week) % 8 // 2] * 6 + [1, None])
         return game, self.maybe(starters), self.maybe(points)
 
+    def playoff_scores(self) -> list[tuple]:
+        brackets = {1: "winners", 2: "winners", 3: "consolation", 4: "consolation", 9: "Winners"}
+        return [
+            (league, 12, roster, *map(self.maybe, (bracket, 1, self.randint(0, 3))), fetched_at)
+            for league in LEAGUES
+            for roster, bracket in brackets.items()
+            for fetched_at in self.fetch_times()
+        ]
+
     def transactions(self) -> list[tuple]:
         rows = []
         for number in range(900):

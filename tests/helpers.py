@@ -21,8 +21,8 @@ def start_spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-        # One test loses its executor after each of a load's five writes.
-        "spark.stage.maxConsecutiveAttempts": "6",
+        # One test loses its executor after each of a load's six writes.
+        "spark.stage.maxConsecutiveAttempts": "7",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -30,7 +30,7 @@ def test_queries_with_several_passes(spark, awkward_dir, name):
     assert_is_relation(all_queries()[name](spark, awkward_dir), name, awkward_dir)
 
 
-def test_a_load_that_shares_cached_rows_between_its_writes(awkward_dir, warehouse):
+def test_a_load_whose_writes_run_side_by_side(awkward_dir, warehouse):
     load_leagues(awkward_dir, warehouse)
     assert_is_relation(warehouse.read("results"), "results_table", awkward_dir)
     assert_is_relation(warehouse.read("matchup"), "matchup_table", awkward_dir)

@@ -9,7 +9,9 @@ from pyspark.errors import PythonException
 
 from rosterlake import LeagueTables
 from rosterlake.cli import main
+from rosterlake.jobs.archive import undeclared_fields
 from rosterlake.sources.api import Api
+from rosterlake.sources.landing import read_payloads
 from tests.helpers import bag, frame
 
 
@@ -32,7 +34,8 @@ RESPONSES = {
             "type": "waiver",
             "created": 1_725_000_000_123,
             "adds": {"9": 1, "8": 1},
-            "settings": {"waiver_bid": 4},
+            "settings": {"waiver_bid": 4, "seq": 2},
+            "leg": 1,
         }
     ],
     "league/1/transactions/2": [],
@@ -62,6 +65,9 @@ def test_fetch_then_fetch_what_was_missing(spark, answer, tmp_path):
     assert bag(tables.moves.select("week", "player_add", "bid")) == bag([(1, "9", 4)])
     assert tables.transactions.selectExpr("unix_millis(created)").first()[0] == 1_725_000_000_123
     assert tables.players.first().player_name == "Zoë Test"
+    landed = read_payloads(spark, f"{folder}/league_transactions", "league_transactions")
+    kept = undeclared_fields(landed).select("field", "value")
+    assert bag(kept) == bag([("leg", "1"), ("settings.seq", "2")])
 
     answer({"league/1/matchups/1": [], "league/1/matchups/2": [lineup(1, 1), lineup(2, 2)]})
     main(["fetch-missing", *options])
@@ -71,6 +77,22 @@ def test_fetch_then_fetch_what_was_missing(spark, answer, tmp_path):
         main(["fetch", *options, "--league", "1"])
 
 
+def test_the_playoffs_of_a_past_season_are_landed(spark, answer, tmp_path):
+    settings = {"playoff_week_start": 2, "playoff_teams": 2}
+    past = {
+        "league/1": {"season": "2023", "status": "complete", "settings": settings},
+        "league/1/winners_bracket": [{"r": 1, "m": 1, "t1": 1, "t2": 2}],
+        "league/1/losers_bracket": None,
+        "league/1/matchups/2": [lineup(1, 1), lineup(2, 2)],
+    }
+    folder = str(tmp_path / "landing")
+    main(["fetch", answer(RESPONSES | past), folder, "--pause", "0", "--league", "1"])
+    tables = LeagueTables.open(spark, folder)
+    assert bag(tables.feeds["playoff_settings"]) == bag([("1", 2)])
+    placed = tables.placements.select("placement", "roster_id", "seed", "decided_by")
+    assert bag(placed) == bag([(1, 2, 2, "games"), (2, 1, 1, "games")])
+
+
 def test_a_call_that_keeps_failing_fails_the_job(answer):
     with pytest.raises(PythonException, match="URLError"):
         Api(answer({}), pause=0).fetch("leagues", frame([("1",)], "league_id string"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlake import LeagueTables
 from rosterlake.jobs import audit, catalog, league_load, prize_sheets, quarantine, repairs
+from rosterlake.jobs.ledger import LINEUP_LEDGER
 from rosterlake.operators import players
 from rosterlake.operators.fetches import earliest_fetch
 from rosterlake.operators.keys import ENTRY, PLAYER_WEEK, TRANSACTION
@@ -34,13 +35,14 @@ def versions(warehouse):
     return {name: warehouse.version(name) for name in warehouse.tables()}
 
 
-def test_a_stopped_load_resumes_without_doubling(awkward_dir, warehouse):
+@pytest.mark.parametrize("table", ["results", "matchup"])
+def test_a_stopped_load_resumes_without_doubling(awkward_dir, warehouse, table):
     with pytest.raises(Crash):
-        league_load.load_leagues(awkward_dir, CrashingWarehouse(warehouse, "results"), load_id="a")
-    assert not warehouse.exists("results")
+        league_load.load_leagues(awkward_dir, CrashingWarehouse(warehouse, table), load_id="a")
+    assert not warehouse.exists(table)
     for _ in range(2):
         league_load.load_leagues(awkward_dir, warehouse, load_id="a")
-        assert versions(warehouse) == dict.fromkeys(RELATIONS, 1)
+        assert versions(warehouse) == dict.fromkeys([*RELATIONS, LINEUP_LEDGER.table], 1)
     assert_fully_loaded(warehouse, awkward_dir)
 
 
@@ -102,7 +104,8 @@ def test_corrections_are_merged_and_logged_once_despite_a_crash(awkward, awkward
     with pytest.raises(Crash):
         repairs.upsert_results(awkward, CrashingWarehouse(warehouse, "results"))
     changes = repairs.upsert_results(awkward, warehouse)
-    assert repairs.upsert_results(awkward, warehouse).isEmpty()
+    for no_newer in (awkward, first):
+        assert repairs.upsert_results(no_newer, warehouse).isEmpty()
     repairs.rebuild_games(warehouse, changes)
     assert_fully_loaded(warehouse, awkward_dir, ["results", "matchup"])
 
@@ -118,6 +121,14 @@ def test_corrections_are_merged_and_logged_once_despite_a_crash(awkward, awkward
     assert bag(warehouse.read(repairs.CHANGE_LOG).select(changes.columns)) == bag(changes)
 
 
+def test_an_older_fetch_does_not_undo_a_load(awkward, warehouse):
+    league_load.append_tables(awkward, warehouse, ["results"])
+    before, first_fetches = versions(warehouse), earliest_fetch(awkward.feeds["matchups"], ENTRY)
+    first = LeagueTables(awkward.feeds.replacing(matchups=first_fetches))
+    assert repairs.upsert_results(first, warehouse).isEmpty()
+    assert versions(warehouse) == before
+
+
 def test_an_audit_finds_each_kind_of_damage_and_a_reload_mends_it(awkward, warehouse):
     name, league = "free_agent_transactions", F.col("league_id")
     moves = materialize(awkward.moves)

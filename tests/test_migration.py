@@ -54,3 +54,10 @@ def test_ids_in_floating_point_are_refused():
     ddl = "league_id string, season int, user_id double, username double, roster_id int"
     with pytest.raises(SparkRuntimeException, match="user_id is floating point"):
         with_stored_types(frame([("1", 2024, 4e17, None, 1)], ddl), "users").collect()
+
+
+@pytest.mark.parametrize("kind, value", [("double", 2.6), ("string", "2.6")])
+def test_a_fraction_is_refused_where_a_whole_number_belongs(kind, value):
+    ddl = f"league_id string, season int, user_id string, username string, roster_id {kind}"
+    with pytest.raises(SparkRuntimeException, match="roster_id .* not a whole number"):
+        with_stored_types(frame([("1", 2024, "2", None, value)], ddl), "users").collect()

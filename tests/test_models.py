@@ -183,9 +183,9 @@ def test_playoff_odds_ignore_later_weeks_and_the_last_standings(medium):
         from_week(games, 8, "points_root", 99, 2023),
         from_week(standings.withColumn("week", F.lit(1)), 1, "playoff", 1 - F.col("playoff"), 2023),
     )
-    assert_same_predictions(
-        team_odds.playoff_odds(games, standings), team_odds.playoff_odds(*altered), 2
-    )
+    fields = medium.feeds["playoff_settings"]
+    odds = (team_odds.playoff_odds(*inputs, fields) for inputs in ((games, standings), altered))
+    assert_same_predictions(*odds, 2)
 
 
 def test_claim_and_playoff_odds_cover_the_right_cases(spark, awkward, awkward_dir):

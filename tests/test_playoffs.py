@@ -1,121 +1,140 @@
-import math
-from collections import defaultdict
+"""Placements of hand-made brackets. In every league, week 1 seeds the rosters by their number."""
+
 from decimal import Decimal
-from itertools import permutations
 
+import pyarrow.parquet as pq
+import pytest
+
+from rosterlake import LeagueTables
 from rosterlake.cli import main
-from rosterlake.operators.playoffs import PlayoffField, final_placements
-from rosterlake.plans.prizes import derived_podium, historical_profit
+from rosterlake.jobs.prize_sheets import DERIVED_PODIUM, DERIVED_STANDINGS
+from rosterlake.operators.playoffs import sheet_issues, with_prizes
+from rosterlake.plans.prizes import historical_profit
+from rosterlake.plans.quality import standings_sheet_audit
 from rosterlake.plans.records import playoff_final_placements
-from tests.helpers import bag, frame
-
-ENTRIES = "league_id string, week int, roster_id long, matchup_id long, points decimal(16,2)"
-TEAMS = """league_id string, roster_id long, user_id string, username string, season int,
-    playoff_week_start int"""
-
-
-def test_bracket_with_byes_upsets_placement_games_and_a_tie():
-    # Week 1 seeds the rosters by their number. In later weeks the winner is listed first.
-    seeding = [(1, 7), (2, 8), (3, 9), (4, 10), (5, 11), (6, 12)]
-    entries = [
-        ("L", 1, roster, game, Decimal(100 - roster))
-        for game, pair in enumerate(seeding)
-        for roster in pair
-    ]
-    bracket = {
-        2: [(6, 3), (4, 5), (10, 7), (8, 9)],
-        3: [(6, 2), (1, 4), (5, 3), (10, 8), (7, 9)],
-        4: [(6, 1), (2, 4)],
-    }
-    for week, pairs in bracket.items():
-        for game, (winner, loser) in enumerate(pairs):
-            tied = (winner, loser) == (2, 4)
-            entries.append(("L", week, winner, game, Decimal(50)))
-            entries.append(("L", week, loser, game, Decimal(50) if tied else None))
-    entries += [("L", 2, roster, None, Decimal(200)) for roster in (1, 2, 11, 12)]
-    teams = frame([("L", roster, None, None, 2023, 2) for roster in range(1, 13)], TEAMS)
-
-    result = final_placements(frame(entries, ENTRIES), teams).orderBy("placement").collect()
-    assert [team.roster_id for team in result] == [6, 1, 2, 4, 5, 3, 10, 8, 7, 9, 11, 12]
-    assert all(team.seed == team.roster_id for team in result)
-    assert [team.roster_id for team in result if team.consolation_winner] == [10]
-
-
-def test_every_roster_of_a_finished_league_gets_its_own_placement(spark, awkward, awkward_dir):
-    finished = {
-        league.league_id
-        for league in awkward.settings.collect()
-        if league.season and (league.playoff_week_start or 0) > 1
-        if league.league_status == "complete" or league.season < 2024
+from rosterlake.session import materialize
+from rosterlake.sources.schemas import SCHEMAS
+from tests.awkward import START
+from tests.helpers import arrow_table, bag, frame
+
+ROSTERS = range(1, 13)
+SEMIFINALS = [(4, 1), (2, 3)]
+# Per league: its number of playoff teams, and each bracket's games week by week, the winner first.
+# A third number is the loser's score, where the winner has 50.
+LEAGUES = {
+    "six": (
+        6,
+        [[(6, 3), (4, 5)], [(6, 2), (1, 4), (5, 3)], [(6, 1), (2, 4, 50)]],
+        [[(10, 7), (8, 9)], [(10, 8)]],
+    ),
+    "four": (4, [SEMIFINALS, [(4, 2), (3, 1)]], [[(6, 5)]]),
+    "outdated field": (6, [[(7, 1)]], []),
+    "no final": (4, [SEMIFINALS], []),
+    "no score": (4, [[(4, 1, None), (2, 3)], [(4, 2), (3, 1)]], []),
+    "no games": (4, [], []),
+    "no playoffs": (0, [], []),
+    "no field": (None, [], []),
+}
+
+
+def playoff_rows(league, brackets):
+    for bracket, weeks in zip(("winners", "consolation"), brackets):
+        for week, games in enumerate(weeks, 2):
+            for game, (winner, loser, *score) in enumerate(games):
+                for roster, points in ((winner, 50), (loser, score[0] if score else 40)):
+                    yield league, week, roster, bracket, game, points, START
+
+
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory) -> str:
+    teams = [(league, roster) for league in LEAGUES for roster in ROSTERS]
+    tables = {
+        "leagues": [(league, "2023", "complete", None, (2, 0)) for league in LEAGUES],
+        "season_state": [("2024", 1)],
+        "league_users": [(league, f"u{roster}", f"team {roster}") for league, roster in teams],
+        "rosters": [(league, roster, f"u{roster}") for league, roster in teams],
+        "matchups": [(lg, 1, n, n % 6, ["p"], [("p", 100 - n)], START) for lg, n in teams],
+        "playoff_settings": [(league, field) for league, (field, *_) in LEAGUES.items()],
+        "playoff_matchups": [
+            row for league, (_, *both) in LEAGUES.items() for row in playoff_rows(league, both)
+        ],
     }
-    rosters = {row[:2] for row in awkward.feeds["rosters"].collect() if row.league_id in finished}
-    result = playoff_final_placements(spark, awkward_dir).orderBy("placement").collect()
-    assert sorted((team.league_id, team.roster_id) for team in result) == sorted(rosters)
-    for league in finished:
-        table = [team for team in result if team.league_id == league]
-        assert [team.placement for team in table] == list(range(1, len(table) + 1))
-        assert all(team.playoff == (team.placement <= PlayoffField.small_league) for team in table)
-
-
-def placed_by_hand(rosters, fetches, playoff_week):
-    """A league's rosters from first to last."""
-    current = {(row.week, row.roster_id): row for row in sorted(fetches, key=lambda row: row[-1])}
-    sides = defaultdict(list)
-    for (week, roster), row in current.items():
-        if week >= 1 and roster in rosters and row.matchup_id is not None:
-            points = [(row.players_points or {}).get(player) for player in set(row.starters or [])]
-            sides[week, row.matchup_id].append((roster, sum(filter(None, points))))
-    games = defaultdict(list)
-    for (week, _), teams in sides.items():
-        for (roster, points), (opponent, against) in permutations(teams, 2):
-            games[roster, week >= playoff_week].append((week, points, against, opponent))
-
-    def record(roster):
-        played = games[roster, False]
-        return sum(game[1] > game[2] for game in played), sum(game[1] for game in played), -roster
-
-    seed = {roster: n for n, roster in enumerate(sorted(rosters, key=record, reverse=True), 1)}
-
-    def run(roster):
-        lost = [
-            week
-            for week, points, against, opponent in games[roster, True]
-            if (points, -seed[roster]) < (against, -seed[opponent])
-        ]
-        wins = len(games[roster, True]) - len(lost)
-        lasted = [*sorted(set(lost)), math.inf] if wins or lost else []
-        return seed[roster] <= PlayoffField.small_league, lasted, wins, -seed[roster]
-
-    return sorted(rosters, key=run, reverse=True)
-
-
-def test_placements_of_awkward_leagues_match_plain_python(awkward):
-    placed, fetches = defaultdict(list), awkward.feeds["matchups"].collect()
-    for team in awkward.placements.orderBy("placement").collect():
-        placed[team.league_id].append(team.roster_id)
-    playoff_weeks = dict(awkward.settings.select("league_id", "playoff_week_start").collect())
-    assert len(placed) > 5
-    for league, rosters in placed.items():
-        own = [row for row in fetches if row.league_id == league]
-        assert rosters == placed_by_hand(set(rosters), own, playoff_weeks[league])
-
-
-def test_derived_sheets_stand_in_for_the_hand_kept_ones(spark, awkward, awkward_dir, warehouse):
-    main(["derive-sheets", awkward_dir, warehouse.root, "--paid-by", "scenario_2"])
-    podium, standings = warehouse.read("podium"), warehouse.read("standings")
-    assert podium.dtypes == awkward.feeds["podium"].dtypes
-    assert standings.dtypes == awkward.feeds["standings"].dtypes
-
-    prizes = defaultdict(int)
-    for prize in awkward.feeds["payouts"].collect():
-        prizes[prize.placement] += prize.scenario_2 or 0
-    table = standings.collect()
-    assert all(row.payout == (row.placement <= 3) * prizes[str(row.placement)] for row in table)
-    assert bag(podium) == bag(
-        (*row[:2], min(row.placement, 4), *row[3:6])
-        for row in table
-        if row.placement in (1, 2, 3, PlayoffField.small_league + 1)
+    made = tmp_path_factory.mktemp("playoffs")
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, SCHEMAS[name]), made / f"{name}.parquet")
+    return str(made)
+
+
+@pytest.fixture(scope="module")
+def placements(spark, folder):
+    return materialize(playoff_final_placements(spark, folder))
+
+
+@pytest.mark.parametrize(
+    "league, leaders, decided_by, field, champions, consoled",
+    [
+        ("six", [6, 1, 2, 4, 5, 3, 10, 8, 7, 9], "ggssggggssss", 6, [6], [10]),
+        ("four", [4, 2, 3, 1, 6, 5], "ggggggssssss", 4, [4], [6]),
+        ("outdated field", [7], "ggssssssssss", 2, [7], []),
+        ("no final", [2, 4, 1, 3], "uuuussssssss", 4, [], []),
+        ("no score", [4, 1, 2, 3], "uuuussssssss", 4, [], []),
+        ("no games", [], "uuuussssssss", 4, [], []),
+        ("no playoffs", [], "ssssssssssss", 0, [], []),
+        ("no field", [], "uuuuuuuuuuuu", None, [], []),
+    ],
+)
+def test_placements(placements, league, leaders, decided_by, field, champions, consoled):
+    table = placements.where(placements.league_id == league).orderBy("placement").collect()
+    assert [team.placement for team in table] == [*ROSTERS]
+    assert [team.roster_id for team in table] == [*dict.fromkeys([*leaders, *ROSTERS])]
+    assert all(team.seed == team.roster_id for team in table)
+    assert "".join(team.decided_by[0] for team in table) == decided_by
+    assert [team.playoff for team in table] == [field and int(n <= field) for n in ROSTERS]
+    assert [team.roster_id for team in table if team.champion] == champions
+    assert [team.roster_id for team in table if team.consolation_winner] == consoled
+
+
+def test_derived_sheets_share_out_the_pot_and_leave_the_real_ones(spark, folder, warehouse):
+    main(["derive-sheets", folder, warehouse.root])
+    podium = warehouse.read(DERIVED_PODIUM)
+    assert podium.dtypes == frame([], SCHEMAS["podium"]).dtypes
+    assert warehouse.read(DERIVED_STANDINGS).dtypes == frame([], SCHEMAS["standings"]).dtypes
+    honoured = {"six": [6, 1, 2, 10], "four": [4, 2, 3, 6], "outdated field": [7, 1]}
+    assert bag(podium.select("season", "placement", "user_id", "payout")) == bag(
+        (league, place, f"u{roster}", payout)
+        for league, rosters in honoured.items()
+        for place, roster, payout in zip((1, 2, 3, 4), rosters, (252, 126, 42, 0))
+    )
+
+    def prize_money():
+        return historical_profit(spark, warehouse.root).groupBy().sum("payout").first()[0]
+
+    warehouse.append("users", LeagueTables.open(spark, folder).users)
+    assert prize_money() == 420 + 420 + 378
+    warehouse.append("podium", frame([("S", 2023, 1, "team 1", "u1", 99)], SCHEMAS["podium"]))
+    assert prize_money() == 99
+
+
+def test_prizes_never_exceed_the_pot(placements):
+    four = placements.where("league_id = 'four'")
+    paid = with_prizes(four, four.limit(1), Decimal("0.05"), (34, 33, 33))
+    assert paid.groupBy().sum("payout").first()[0] == Decimal("0.03")
+    with pytest.raises(ValueError, match="shares"):
+        with_prizes(four, four, 35, (60, 30, 11))
+
+
+def test_each_issue_of_the_standings_sheet(placements):
+    cells = [(1, "u4", 1), (2, "u2", 1), (2, "u2", 1), (3, "u3", 0), (3, None, 1), (5, "u6", None)]
+    cells += [(6, "u5", 0), (7, "not checked", 1)]
+    rows = [("four", None, place, None, user, None, playoff) for place, user, playoff in cells]
+    issues = sheet_issues(placements.where("league_id = 'four'"), frame(rows, SCHEMAS["standings"]))
+    assert bag(issues.drop("league_id", "user_id")) == bag(
+        [(2, 2, 2, "repeated"), (3, 3, 2, "user"), (4, 1, 0, "missing"), (5, 6, 1, "playoff")]
     )
-    assert bag(derived_podium(spark, awkward_dir).drop("payout")) == bag(podium.drop("payout"))
-    warehouse.append("users", awkward.users)
-    assert not historical_profit(spark, warehouse.root).where("payout > 0").isEmpty()
+
+
+def test_the_sample_sheet_mostly_names_the_champions_that_the_games_give(spark, sample_data):
+    sample = str(sample_data / "sf0.01")
+    disputed = standings_sheet_audit(spark, sample).where("placement = 1 and issue = 'user'")
+    champions = LeagueTables.open(spark, sample).feeds["standings"].where("placement = 1")
+    assert disputed.count() < 0.25 * champions.count()

@@ -6,11 +6,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlake.operators import player_usage, records, top_scores
+from rosterlake.jobs import league_load
+from rosterlake.operators import market, player_usage, records, top_scores
 from rosterlake.operators.fetches import latest_fetch
 from rosterlake.operators.joins import join_in_tiles
 from rosterlake.operators.keys import ENTRY
-from rosterlake.session import apply_plan_settings, checkpoint_root, materialize, materialized
+from rosterlake.operators.lineups import pair_opponents
+from rosterlake.session import (
+    apply_plan_settings,
+    checkpoint_root,
+    materialize,
+    materialized,
+    successive_tables,
+)
 from rosterlake.sources.files import Folder
 from tests.helpers import assert_is_relation, bag, frame
 
@@ -25,15 +33,57 @@ def scans_of(plan: str, column: str) -> list[str]:
     return [scan for scan in scans if f"{column}#" in scan]
 
 
+def scan_with(rows, column: str) -> str:
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return next(line for line in plan.splitlines() if scans_of(line, column))
+
+
+def one_game(spark, teams: int):
+    return spark.range(teams).selectExpr(
+        "'L' AS league_id",
+        "2024 AS season",
+        "1 AS week",
+        "1 AS matchup_id",
+        *[f"id AS {name}" for name in ("roster_id", "user_id", "username", "points")],
+    )
+
+
 @pytest.fixture(autouse=True)
-def no_broadcasts(configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def whole_plans_without_broadcasts(configure):
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
+    )
+
+
+@pytest.mark.parametrize("report", [pair_opponents, records.season_records, top_scores.contenders])
+def test_reports_that_use_the_scores_twice_scan_the_lineups_once(awkward, report):
+    assert len(scans_of(final_plan(report(awkward.scores)), "players_points")) == 1
 
 
-def test_both_sides_of_the_games_share_one_scan_of_the_lineups(awkward):
-    plan = final_plan(awkward.games)
-    assert len(scans_of(plan, "players_points")) == 1
-    assert "Generate" not in plan
+def test_weeks_beyond_every_horizon_are_left_out_of_the_scan(awkward):
+    assert "LessThanOrEqual(week,10)" in scan_with(awkward.results, "players_points")
+
+
+def test_one_trade_reads_only_its_season_league_and_weeks(awkward):
+    stored = league_load.as_stored(awkward, ["trades_transactions", "results", "users"])
+    trade = market.starts_since_trade(stored.trades, stored.results).first()
+    tables = stored.trades, stored.results, stored.users, awkward.players
+    impact = market.trade_impact(*tables, trade.transaction_id)
+    scan = scan_with(impact, "is_starter")
+    assert re.search(rf"PartitionFilters: .*season#\d+ = {trade.season}", scan)
+    assert f"GreaterThanOrEqual(league_id,{trade.league_id})" in scan
+    assert f"GreaterThanOrEqual(week,{trade.trade_week})" in scan
+    of_all = market.trade_impact(*tables).where(F.col("transaction_id") == trade.transaction_id)
+    assert bag(impact) == bag(of_all)
+
+
+def test_a_weekly_load_reads_only_its_seasons_and_due_weeks(awkward, warehouse):
+    warehouse.append("matchup", awkward.games, ["season"])
+    due = league_load.due_weeks(awkward, warehouse, "matchup", first_season=2025)
+    assert re.search(r"PartitionFilters: \[[^\]]*season#\d+ = 2025", scan_with(due, "write"))
+    one_week = frame([("7", 9)], "league_id string, week int")
+    scan = scan_with(league_load.rows_of_weeks(awkward, "games", one_week), "players_points")
+    assert "EqualTo(week,9)" in scan and "LessThanOrEqual(league_id,7)" in scan
 
 
 def test_lineups_are_shuffled_once_on_their_way_to_the_results(awkward):
@@ -94,17 +144,28 @@ def test_a_lineup_of_thousands_is_not_paired_off():
     assert bag(player_usage.starter_pairs(lineups)) == bag([(2024, "1", "2", 2, 2, 2, 1.0, 1.0)])
 
 
-def test_standings_of_a_game_that_a_whole_league_shares(spark):
+def test_a_game_that_thousands_share_is_paired_by_many_tasks(spark):
+    pairs = pair_opponents(materialize(one_game(spark, 2000)))
+    checksum = F.sum(F.col("roster_id_root") * F.col("points_challenger"))
+    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), checksum).collect()
+    _, counts, checksums = zip(*tasks)
+    assert sum(counts) == 2000 * 1999 and max(counts) < sum(counts) / 4
+    assert sum(checksums) == sum(range(2000)) ** 2 - sum(n * n for n in range(2000))
+
+
+def test_standings_and_top_scorer_of_a_game_that_a_whole_league_shares(spark):
     teams = 200_000
-    scores = spark.range(teams).selectExpr(
-        "'L' AS league_id",
-        "2024 AS season",
-        "1 AS week",
-        "1 AS matchup_id",
-        *[f"id AS {name}" for name in ("roster_id", "user_id", "points")],
-    )
-    second = records.league_standings(scores).where("position = 2").first()
+    second = records.league_standings(one_game(spark, teams)).where("position = 2").first()
     assert (second.roster_id, second.wins, second.losses) == (teams - 2, teams - 2, 1)
+    assert bag(top_scores.contenders(one_game(spark, teams)).select("points")) == {(teams - 1,): 1}
+
+
+def test_an_iteration_keeps_only_its_latest_table(spark):
+    shared, store = Folder(spark, checkpoint_root(spark)), successive_tables(spark)
+    before, state = len(shared.names()), spark.range(1)
+    for _ in range(3):
+        state = store(state.withColumn("id", F.col("id") + 1))
+    assert bag(state) == {(3,): 1} and len(shared.names()) == before + 1
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
