@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_fetch(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key: the one with the greatest `fetched_at`."""
-    return _one_fetch(rows, key, F.max_by)
+def latest_fetch(rows: DataFrame, key: Sequence[str], *over_all: Column) -> DataFrame:
+    """One row per key: the one with the greatest `fetched_at`, and any aggregates `over_all`."""
+    return _one_fetch(rows, key, F.max_by, *over_all)
 
 
 def earliest_fetch(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -23,7 +23,7 @@ def earliest_fetch(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _one_fetch(
-    rows: DataFrame, key: Sequence[str], pick: Callable[[str, str], Column]
+    rows: DataFrame, key: Sequence[str], pick: Callable[[str, str], Column], *over_all: Column
 ) -> DataFrame:
     payload = [pick(name, "fetched_at").alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*payload)
+    return rows.groupBy(*key).agg(*payload, *over_all)

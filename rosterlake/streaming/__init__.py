@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables current as feed files land.
 
 Corrections can land months late, so no row is ever dropped as too late and there are no
-watermarks: the state store keeps one row per record. Each batch then rewrites only the stored rows
-that it affects. The tables end the same whatever the arrival order, batch sizes and restarts.
+watermarks: each stream remembers one small row per record. Its tables are partitioned, and a batch
+reads and compacts only the partitions that it touches. The tables end the same whatever the arrival
+order, batch sizes and restarts.
 """

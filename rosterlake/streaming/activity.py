@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterlake.functions.buckets import id_bucket, time_bucket
 from rosterlake.functions.nested import first_element
 from rosterlake.operators.keys import TEAM
 from rosterlake.operators.transactions import MOVE_TYPES, added_players, completed, of_type
+from rosterlake.sources.bucketed import BucketedTable
 from rosterlake.sources.warehouse import Mark, Warehouse
 from rosterlake.streaming.runner import Cadence, start_stream
 
@@ -32,20 +34,22 @@ def maintain_trending_adds(
     )
     ranking = Window.partitionBy("window_start").orderBy(F.desc("adds"), "player_id")
     place = F.row_number().over(ranking).alias("place")
+    add_counts, trending = (
+        BucketedTable(warehouse, name, time_bucket("window_start"))
+        for name in (ADD_COUNTS, TRENDING)
+    )
 
     def apply_batch(new_adds: DataFrame, mark: Mark) -> None:
         risen = new_adds.select(_TREND).distinct()
         counts = new_adds.select(*_TREND, F.lit(1).alias("adds"))
-        if warehouse.exists(ADD_COUNTS):
-            counts = counts.unionByName(warehouse.read(ADD_COUNTS, matching=risen))
+        if add_counts.exists():
+            counts = counts.unionByName(add_counts.read(risen))
         totals = counts.groupBy(_TREND).agg(F.sum("adds").alias("adds"))
-        warehouse.merge(ADD_COUNTS, totals, risen, mark=mark)
+        add_counts.merge(totals, risen, mark)
 
         windows = new_adds.select("window_start").distinct()
-        ranked = warehouse.read(ADD_COUNTS, matching=windows).select(
-            "window_start", place, "player_id", "adds"
-        )
-        warehouse.merge(TRENDING, ranked.where(F.col("place") <= places), windows, mark=mark)
+        ranked = add_counts.read(windows).select("window_start", place, "player_id", "adds")
+        trending.merge(ranked.where(F.col("place") <= places), windows, mark)
 
     tables = [ADD_COUNTS, TRENDING]
     return start_stream(_first_sightings(adds), apply_batch, warehouse, tables, cadence)
@@ -63,6 +67,7 @@ def maintain_move_sessions(
     join two sessions. So new moves are merged into their teams' stored sessions instead.
     """
     gap = idle // timedelta(microseconds=1)
+    sessions = BucketedTable(warehouse, SESSIONS, id_bucket("league_id"))
     all_moves = (
         of_type(transactions, *MOVE_TYPES)
         .withColumn("roster_id", first_element("roster_ids"))
@@ -73,9 +78,9 @@ def maintain_move_sessions(
     def apply_batch(moves: DataFrame, mark: Mark) -> None:
         teams = moves.select(TEAM).distinct()
         spans = _bursts(moves, gap)
-        if warehouse.exists(SESSIONS):
-            spans = spans.unionByName(warehouse.read(SESSIONS, matching=teams))
-        warehouse.merge(SESSIONS, _join_close_spans(spans, gap), teams, mark=mark)
+        if sessions.exists():
+            spans = spans.unionByName(sessions.read(teams))
+        sessions.merge(_join_close_spans(spans, gap), teams, mark)
 
     return start_stream(_first_sightings(all_moves), apply_batch, warehouse, [SESSIONS], cadence)
 

@@ -1,4 +1,7 @@
-"""Keep the stored results, moves and trades current."""
+"""Keep the stored results, moves and trades current.
+
+These streams hold no state. A ledger table has each record's key and fetch time.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.functions.amounts import total, total_where
-from rosterlake.operators.fetches import latest_fetch
+from rosterlake.functions.buckets import BUCKET, id_bucket
+from rosterlake.jobs.ledger import LINEUP_LEDGER, TRANSACTION_LEDGER
 from rosterlake.operators.joins import union_batches
 from rosterlake.operators.keys import ENTRY, LEAGUE_WEEK, TRANSACTION
 from rosterlake.operators.lineups import player_results, with_owner
@@ -28,11 +32,12 @@ def ingest_results(
 ) -> StreamingQuery:
     """Maintain `results`: a line-up's newest fetch replaces all its players, even with none."""
 
-    def apply_batch(lineups: DataFrame, mark: Mark) -> None:
-        results = player_results(with_owner(lineups, teams))
-        warehouse.merge(RESULTS, results, lineups.select(ENTRY), ["season"], mark)
+    def apply_batch(fetches: DataFrame, mark: Mark) -> None:
+        with LINEUP_LEDGER.admit(with_owner(fetches, teams), warehouse, mark) as lineups:
+            replaced = lineups.select("season", *ENTRY)
+            warehouse.merge(RESULTS, player_results(lineups), replaced, ["season"], mark)
 
-    return start_stream(latest_fetch(matchups, ENTRY), apply_batch, warehouse, [RESULTS], cadence)
+    return start_stream(matchups, apply_batch, warehouse, [LINEUP_LEDGER.table, RESULTS], cadence)
 
 
 def ingest_transactions(
@@ -40,16 +45,19 @@ def ingest_transactions(
 ) -> StreamingQuery:
     """Maintain the move and trade tables: a transaction's newest copy replaces its rows in both."""
 
-    def apply_batch(changed: DataFrame, mark: Mark) -> None:
-        loaded, ids = in_loaded_weeks(changed, horizon), changed.select(TRANSACTION)
-        routes = {MOVES: free_agent_moves(loaded), TRADES: trade_legs(loaded)}
-        run_together(
-            warehouse.spark,
-            [partial(warehouse.merge, *route, ids, ["season"], mark) for route in routes.items()],
-        )
-
-    current = latest_fetch(transactions, TRANSACTION)
-    return start_stream(current, apply_batch, warehouse, [MOVES, TRADES], cadence)
+    def apply_batch(fetches: DataFrame, mark: Mark) -> None:
+        dated = fetches.join(horizon.select("league_id", "season"), "league_id", "left")
+        placed = dated.withColumn(BUCKET, id_bucket("transaction_id"))
+        with TRANSACTION_LEDGER.admit(placed, warehouse, mark) as changed:
+            seasons = F.array_compact(F.array_distinct(F.array("season", "stored_season")))
+            ids = changed.select(F.explode(seasons).alias("season"), *TRANSACTION)
+            loaded = in_loaded_weeks(changed.drop("season"), horizon)
+            routes = {MOVES: free_agent_moves(loaded), TRADES: trade_legs(loaded)}.items()
+            merges = [partial(warehouse.merge, *route, ids, ["season"], mark) for route in routes]
+            run_together(warehouse.spark, merges)
+
+    tables = [TRANSACTION_LEDGER.table, MOVES, TRADES]
+    return start_stream(transactions, apply_batch, warehouse, tables, cadence)
 
 
 def ingested_results(warehouse: Warehouse) -> DataFrame:
