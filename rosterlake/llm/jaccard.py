@@ -1,8 +1,8 @@
 """An exact Jaccard self-join over word shingles, as a grouped prefix join (Bouros et al., 2012).
 
 Documents with the same set are one *member*, and members with the same size and prefix are one
-*group*. Only groups enter the prefix index. Pairs of groups are filtered by size, position and
-prefix overlap, and only then expanded into pairs of members, whose whole sets are compared.
+*group*. Only groups enter the prefix index. Pairs of groups are filtered by size, position, bitmap
+and prefix overlap, and only then expanded into pairs of members, whose whole sets are compared.
 
 The result is the connected components, so a pair that is already connected needs no comparison.
 Each group is therefore first tried against one hub per shingle, which connects a crowd of near
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.llm import shingles
 from rosterlake.llm.frames import broadcast_if_few, job_steps, most_frequent, smallest_reachable
+from rosterlake.llm.shingles import BITMAP
 from rosterlake.llm.texts import per_text
 from rosterlake.operators.joins import join_in_tiles, splittable
 from rosterlake.operators.networks import connected_components
@@ -32,6 +33,8 @@ from rosterlake.session import Store, materialize
 _CHEAP_PAIRS_PER_ENTRY = 200
 _WORTHWHILE_SHARE = 0.8
 
+_GROUP = ["group", "size", "blur", *BITMAP]
+
 
 def similar_documents(
     documents: DataFrame,
@@ -113,17 +116,24 @@ def _members(signed: DataFrame) -> DataFrame:
 def _prefix_index(signed: DataFrame) -> DataFrame:
     """One entry per group and shingle of its prefix that another prefix holds too.
 
-    `alone` counts the shingles before the group's first entry, which no partner can have.
+    `alone` counts the shingles before the group's first entry, which no partner can have. The
+    group's bitmap is that of any of its members, but for at most `blur` bits.
     """
+    blur = sum(F.bit_count(F.bit_or(bits).bitwiseXOR(F.bit_and(bits))) for bits in BITMAP)
+    bitmap = [F.bit_and(bits).alias(bits) for bits in BITMAP]
+    group = F.min("id").alias("group")
+    bitmaps = signed.groupBy("size", "prefix_digest").agg(group, blur.alias("blur"), *bitmap)
     entries = (
         signed.groupBy("size", "prefix")
-        .agg(F.min("id").alias("group"))
-        .select("group", "size", F.posexplode("prefix").alias("position", "shingle"))
+        .agg(group)
+        .select("group", F.posexplode("prefix").alias("position", "shingle"))
     )
     shared = entries.groupBy("shingle").count().where("count > 1").select("shingle")
-    alone = F.min("position").over(Window.partitionBy("group")).alias("alone")
-    return entries.join(splittable(shared), "shingle", "left_semi").select(
-        "shingle", "group", "size", alone
+    return (
+        entries.join(splittable(shared), "shingle", "left_semi")
+        .withColumn("alone", F.min("position").over(Window.partitionBy("group")))
+        .join(bitmaps, "group")
+        .select("shingle", "alone", *_GROUP)
     )
 
 
@@ -185,7 +195,7 @@ class _PrefixJoin:
         """Pair each group with its shingles' hubs: the groups that have the least of their own."""
         lot = F.xxhash64("group", F.lit(attempt))
         hubs = eligible.groupBy("shingle").agg(
-            F.min(F.struct("alone", lot, "group", "size")).alias("y")
+            F.min(F.struct("alone", lot, *_GROUP)).alias("y")
         )
         return self._promising(_side(entries, "x").join(splittable(hubs), "shingle"))
 
@@ -226,10 +236,13 @@ class _PrefixJoin:
         """
         groups, sizes = ("x.group", "y.group"), ("x.size", "y.size")
         both_sizes = F.col("x.size") + F.col("y.size")
-        not_alone = F.least(*[F.col(f"{side}.size") - F.col(f"{side}.alone") for side in "xy"])
+        not_alone = [F.col(f"{side}.size") - F.col(f"{side}.alone") for side in "xy"]
+        flips = sum(F.bit_count(F.col("x")[bits].bitwiseXOR(F.col("y")[bits])) for bits in BITMAP)
+        unshared = flips - F.col("x.blur") - F.col("y.blur")
+        at_most = F.least(*not_alone, F.shiftright(both_sizes - unshared, 1))
         beyond = F.greatest(self._least_partner(F.col("larger")) - 1 - shingles.SPARE, F.lit(0))
         return (
-            met.where((F.col("x.group") != F.col("y.group")) & self._reaches(not_alone, both_sizes))
+            met.where((F.col("x.group") != F.col("y.group")) & self._reaches(at_most, both_sizes))
             .groupBy(
                 F.greatest(*groups).alias("a"),
                 F.least(*groups).alias("b"),

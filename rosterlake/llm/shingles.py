@@ -16,7 +16,11 @@ import xxhash
 
 from rosterlake.llm.texts import Words, offsets, scramble
 
+# Each shingle of a set flips one bit of these columns. Two sets therefore differ in at least as many
+# shingles as their bitmaps do in bits (Sandes, Teodoro and Melo, 2020).
+BITMAP = [f"bits_{number}" for number in range(4)]
 SIGNATURE = "size long, content binary, prefix_digest binary, prefix array<long>"
+SIGNATURE += "".join(f", {bits} long" for bits in BITMAP)
 
 # Prefixes are this much longer than the classic ones, so that a pair must share as many shingles
 # more. That rules out the many pairs that have one stock phrase in common.
@@ -79,7 +83,13 @@ def signatures(texts: pa.Array, width: int, threshold: Fraction, order: Order) -
         "prefix_digest": pa.array(map(xxhash.xxh3_128_digest, prefixes), pa.binary()),
         "prefix": _as_lists(prefixes),
     }
-    return pa.record_batch(fields).to_struct_array()
+    bitmaps = np.stack([*map(_bitmap, sets)], axis=1)
+    return pa.record_batch(fields | dict(zip(BITMAP, bitmaps))).to_struct_array()
+
+
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    bits = 64 * len(BITMAP)
+    return np.packbits(np.bincount(shingles % bits, minlength=bits) % 2).view(np.int64)
 
 
 def _as_lists(sets: list[np.ndarray]) -> pa.Array:
