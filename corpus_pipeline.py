@@ -18,8 +18,8 @@ from rosterlake.session import apply_plan_settings, intermediate_tables, materia
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that have a `lang`, and drop the texts that fit none.
 
-    Null and empty texts and those without a letter go. A null `lang` or a repeat is no reason to go,
-    but if no row at all has a `lang`, no language is known and nothing stays.
+    Null and empty texts and those without a letter go. A null `lang` or a repeat is no reason to
+    go, but if no row at all has a `lang`, no language is known and nothing stays.
     """
     apply_plan_settings(spark, CORPUS_SETTINGS)
     return language_id.keep_identified(docs, language_id.train_language_identifier(docs))
@@ -67,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each reads what the one before wrote to the shared folder."""
+    """Apply the stages to `documents`. Each reads the Parquet table that the one before wrote."""
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     with intermediate_tables(spark) as store:

@@ -151,7 +151,7 @@ def decode(
     pieces together and in order, so no shuffle is needed to gather them again.
     """
     others = encoded.drop(ids, text)
-    # A text's first piece carries its other columns. The constant keeps the struct from being empty.
+    # A text's first piece carries its other columns. The constant is there in case it has none.
     head = F.struct(F.lit(True), *[encoded[f"`{name}`"] for name in others.columns])
     starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_IDS_PER_ROW))
     stretches = F.transform(starts, lambda start: F.slice("ids", start, _IDS_PER_ROW))

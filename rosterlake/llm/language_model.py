@@ -31,7 +31,7 @@ from rosterlake.llm.texts import Words, offsets, per_text, runs
 from rosterlake.session import materialize
 
 # Each phase trains on its sixteenths of the texts, at its learning rate, and ends by averaging the
-# tasks' weights. The short first ones settle what the dimensions mean, so that later averages agree.
+# tasks' weights. The short first ones settle what the dimensions mean, so later averages agree.
 _PHASES = [(range(0, 1), 0.3), (range(1, 4), 0.2), (range(4, 16), 0.1)]
 # A corpus with fewer tokens than this is passed over several times.
 _ENOUGH_TOKENS = 2_000_000
@@ -147,7 +147,7 @@ def _lexicon(
 
 
 def _with_averages(network: Network, moved: DataFrame) -> Network:
-    """Set each row of the weights to its mean over the tasks, weighted by how often they moved it."""
+    """Set each row of weights to its mean over the tasks, weighted by how often they moved it."""
     weights = network.weights.copy()
     means = [
         (F.sum(F.col("steps") * F.col("weights")[at]) / F.sum("steps")).alias(f"mean_{at}")

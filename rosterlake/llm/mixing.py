@@ -30,7 +30,7 @@ _WORD_AND_GAP = WORD + r"[\x20\x09-\x0D]*"
 def cyclic_weights(
     documents: DataFrame, cycle: Sequence[float], source: str = "source"
 ) -> DataFrame:
-    """Each `source` with its `weight`: the cycle, repeated along the sources in order, null last."""
+    """Each `source` with its `weight`: the cycle, repeated along the sorted sources, null last."""
     sources = documents.select(F.col(source).alias("source")).distinct()
     numbered = with_positions(sources, [], [F.asc_nulls_last("source")])
     turn = F.pmod(F.col("position") - 1, len(cycle)).cast("int")
@@ -84,7 +84,7 @@ def plan_mix(
 
 
 def mixed_documents(plan: DataFrame, text: str = "text") -> DataFrame:
-    """Carry out a plan: a row per copy of a document, and one per span with only its words as text."""
+    """Carry out a plan: a row per copy of a document, and one per span with only its words."""
     whole = F.col("document")[text]
     words = F.when(F.size("spans") > 0, F.regexp_extract_all(whole, F.lit(_WORD_AND_GAP), 0))
     parts = F.transform(

@@ -16,8 +16,8 @@ import xxhash
 
 from rosterlake.llm.texts import Words, offsets, scramble
 
-# Each shingle of a set flips one bit of these columns. Two sets therefore differ in at least as many
-# shingles as their bitmaps do in bits (Sandes, Teodoro and Melo, 2020).
+# Each shingle of a set flips one bit of these columns. Two sets therefore differ in at least as
+# many shingles as their bitmaps do in bits (Sandes, Teodoro and Melo, 2020).
 BITMAP = [f"bits_{number}" for number in range(4)]
 SIGNATURE = "size long, content binary, prefix_digest binary, prefix array<long>"
 SIGNATURE += "".join(f", {bits} long" for bits in BITMAP)

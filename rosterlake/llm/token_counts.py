@@ -30,7 +30,7 @@ _REMEMBERED_LENGTH = 40
 
 
 def mark_spaces(text: str) -> str:
-    """The usual normalisation: spaces become `SPACE`, and one more opens a text that isn't empty."""
+    """The usual normalisation: spaces become `SPACE`, and one more opens any non-empty text."""
     return text and SPACE + text.replace(" ", SPACE)
 
 

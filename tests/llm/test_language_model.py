@@ -51,7 +51,8 @@ def test_word_order_is_learned(model):
     chance = random.Random(3)
     text = chained(chance, 2000)
     shuffled = " ".join(chance.sample(text.split(), 2000))
-    ordered, jumbled = sorted(score_texts(texts_frame(enumerate([text, shuffled])), model).collect())
+    both = texts_frame(enumerate([text, shuffled]))
+    ordered, jumbled = sorted(score_texts(both, model).collect())
     assert ordered.base_score == pytest.approx(jumbled.base_score)
     assert jumbled.score < ordered.base_score < ordered.score - 0.3 * ordered.n_tokens
 
