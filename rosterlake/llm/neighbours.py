@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,13 +60,14 @@ def nearest_neighbours(
     zero or not finite throughout. A repeated key counts once, with its smallest usable vector.
     Other columns are ignored.
 
-    Every row is indexed. The search is tuned to reach `recall` on at most `probes` of the queries.
-    A task holds about `page_rows` rows and as many queries at once.
+    Every distinct vector is indexed, with all the copies that could be among the results. The
+    search is tuned to reach `recall` on at most `probes` of the queries. A task holds about
+    `page_rows` rows and as many queries at once.
     """
     if min(neighbours, probes, trees) < 1 or not 0 < recall <= 1:
         raise ValueError("neighbours, probes and trees must be positive, and recall at most 1")
     with job_steps(embeddings.sparkSession) as store:
-        rows = store(_distinct_usable(embeddings, key, vector))
+        rows = store(_first_copies(_distinct_usable(embeddings, key, vector), neighbours + 1))
         size, longest = rows.agg(
             F.count("*"), F.sqrt(F.max(inner_product("vector", "vector")))
         ).first()
@@ -98,6 +99,12 @@ def _distinct_usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     )
 
 
+def _first_copies(rows: DataFrame, count: int) -> DataFrame:
+    """Equal vectors tie for every query, so those with the smallest ids stand for all exactly."""
+    number = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    return rows.withColumn("copy", number).where(F.col("copy") <= count).drop("copy")
+
+
 def _with_strings(rows: DataFrame, trees: int, seed: int, longest: float | None) -> DataFrame:
     @F.arrow_udf("array<long>")
     def strings(vectors: pa.Array) -> pa.Array:
