@@ -28,6 +28,8 @@ PLAN_SETTINGS = {
 
 SESSION_SETTINGS = {
     **PLAN_SETTINGS,
+    # A join is hashed instead of sorted only where every partition of one side measures this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
