@@ -16,12 +16,10 @@ from __future__ import annotations
 import json
 import logging
 import re
-import threading
 import time
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 from functools import partial
@@ -33,12 +31,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from rosterlake.operators.joins import scan_filter, splittable
 from rosterlake.session import apply_plan_settings, run_together, scratch_folder
 from rosterlake.sources.files import Folder
+from rosterlake.sources.views import as_views
 
 _log = logging.getLogger(__name__)
 
 _WRITE = "write"
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
-_VIEW_LOCK = threading.Lock()
 
 
 class MissingTableError(LookupError):
@@ -114,7 +112,7 @@ class Warehouse:
 
     def sql(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run SQL over the stored tables by name. `:name` parameters are bound, never spliced."""
-        with _as_views(self.spark, {name: self.read(name) for name in self.tables()}):
+        with as_views(self.spark, {name: self.read(name) for name in self.tables()}):
             return self.spark.sql(text, args=dict(parameters or {}))
 
     def append(
@@ -198,13 +196,11 @@ class Warehouse:
 
         def unused_in(folder: str) -> Iterator[str]:
             may_be_running = folder.partition(f"/{_WRITE}=")[2] >= f"{newest.number + 1:08d}"
-            if folder in needed or may_be_running:
-                return
-            if not any(f"{other}/".startswith(f"{folder}/") for other in needed_in_part):
+            if folder in needed_in_part:
+                for entry in Folder(self.spark, self._path(name, folder)).names():
+                    yield from unused_in(f"{folder}/{entry}")
+            elif folder not in needed and not may_be_running:
                 yield self._path(name, folder)
-                return
-            for entry in Folder(self.spark, self._path(name, folder)).names():
-                yield from unused_in(f"{folder}/{entry}")
 
         return [*unused_in("rows"), *unused_in("keys")]
 
@@ -303,23 +299,3 @@ class Warehouse:
 
 def _record_name(number: int) -> str:
     return f"{number:08d}.json"
-
-
-@contextmanager
-def _as_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[None]:
-    """Name tables for the length of a block, and then restore any views that they hid."""
-    with _VIEW_LOCK:
-        hidden = {
-            name: spark.table(name)
-            for name in tables
-            if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
-        }
-        try:
-            for name, rows in tables.items():
-                rows.createOrReplaceTempView(name)
-            yield
-        finally:
-            for name in tables:
-                spark.catalog.dropTempView(name)
-            for name, rows in hidden.items():
-                rows.createTempView(name)
