@@ -33,7 +33,7 @@ from rosterlake.session import Store, materialize
 _CHEAP_PAIRS_PER_ENTRY = 200
 _WORTHWHILE_SHARE = 0.8
 
-_GROUP = ["group", "size", "blur", *BITMAP]
+_GROUP = ["group", "size", "alone", "blur", *BITMAP]
 
 
 def similar_documents(
@@ -64,7 +64,8 @@ def similar_documents(
         linkable = signed.where((F.col("size") > 0) & F.col("id").isNotNull())
         members = store(_members(linkable))
         copies = linkable.join(members, "content").select("id", "member").toDF("a", "b")
-        links = join.links(store(_prefix_index(linkable)), members.select("member", "group"))
+        index = store(_prefix_index(linkable, threshold))
+        links = join.links(index, members.select("member", "group"))
         labels = smallest_reachable(links.union(copies))
         return materialize(
             signed.join(labels, F.col("id") == F.col("node"), "left").select(
@@ -113,11 +114,12 @@ def _members(signed: DataFrame) -> DataFrame:
     return members.join(splittable(groups), alike).select("content", "member", "group")
 
 
-def _prefix_index(signed: DataFrame) -> DataFrame:
+def _prefix_index(signed: DataFrame, threshold: float) -> DataFrame:
     """One entry per group and shingle of its prefix that another prefix holds too.
 
     `alone` counts the shingles before the group's first entry, which no partner can have. The
-    group's bitmap is that of any of its members, but for at most `blur` bits.
+    group's bitmap is that of any of its members, but for at most `blur` bits. A group is the more
+    `typical` the more groups share the shingles of its prefix, and an original more than its edits.
     """
     blur = sum(F.bit_count(F.bit_or(bits).bitwiseXOR(F.bit_and(bits))) for bits in BITMAP)
     bitmap = [F.bit_and(bits).alias(bits) for bits in BITMAP]
@@ -128,12 +130,14 @@ def _prefix_index(signed: DataFrame) -> DataFrame:
         .agg(group)
         .select("group", F.posexplode("prefix").alias("position", "shingle"))
     )
-    shared = entries.groupBy("shingle").count().where("count > 1").select("shingle")
+    shared, own = entries.groupBy("shingle").count().where("count > 1"), Window.partitionBy("group")
+    prefix_length = F.col("size") * (1 - threshold) + 1 + shingles.SPARE
     return (
-        entries.join(splittable(shared), "shingle", "left_semi")
-        .withColumn("alone", F.min("position").over(Window.partitionBy("group")))
+        entries.join(splittable(shared), "shingle")
+        .withColumn("alone", F.min("position").over(own))
+        .withColumn("sharing", F.sum(F.log2("count")).over(own))
         .join(bitmaps, "group")
-        .select("shingle", "alone", *_GROUP)
+        .select("shingle", (F.col("sharing") / prefix_length).alias("typical"), *_GROUP)
     )
 
 
@@ -192,11 +196,9 @@ class _PrefixJoin:
         return links.union(self._verified(_expanded(group_pairs, parts)))
 
     def _with_hubs(self, entries: DataFrame, eligible: DataFrame, attempt: int = 0) -> DataFrame:
-        """Pair each group with its shingles' hubs: the groups that have the least of their own."""
+        """Pair each group with its shingles' hubs: the most typical groups that hold them."""
         lot = F.xxhash64("group", F.lit(attempt))
-        hubs = eligible.groupBy("shingle").agg(
-            F.min(F.struct("alone", lot, *_GROUP)).alias("y")
-        )
+        hubs = eligible.groupBy("shingle").agg(F.max(F.struct("typical", lot, *_GROUP)).alias("y"))
         return self._promising(_side(entries, "x").join(splittable(hubs), "shingle"))
 
     def _contested(self, index: DataFrame, parts: DataFrame) -> DataFrame:

@@ -80,7 +80,10 @@ def test_members_of_one_group_are_verified_and_not_assumed_similar():
 def test_a_crowd_of_near_copies_is_connected_without_comparing_all_pairs(monkeypatch):
     chance = random.Random(3)
     original = prose(chance, 200)
-    rows = [(key, edited(chance, original, 1)) for key in range(3000)]
+    # Edits that recur leave a far copy with no shingle of its own, yet it makes a poor hub.
+    far = edited(chance, original, 4)
+    texts = [original, far, f"{far} more", *(edited(chance, original, 1) for _ in range(3000))]
+    rows = list(enumerate(texts))
     verify, compared = jaccard._PrefixJoin._verified, []
 
     def counting(join, candidates):
