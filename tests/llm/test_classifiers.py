@@ -83,7 +83,10 @@ def texts_in_languages(chance, count):
 def identifier():
     rows = texts_in_languages(random.Random(4), 1000)
     odd = [(None, "tion", "en"), (2000, None, "xx"), (2001, "123", "yy"), (2002, "ung", None)]
-    return language_id.train_language_identifier(labelled([*rows, *odd, rows[0]]), sample_rows=240)
+    # Finnish is left without a family, and has to form its own.
+    families = {name: language_id.FAMILIES[name] for name in ("Germanic", "Romance")}
+    documents = labelled([*rows, *odd, rows[0]])
+    return language_id.train_language_identifier(documents, families=families, sample_rows=240)
 
 
 def test_a_small_sample_still_holds_every_language_in_its_family(identifier):
