@@ -66,7 +66,8 @@ def test_weeks_beyond_every_horizon_are_left_out_of_the_scan(awkward):
 
 def test_one_trade_reads_only_its_season_league_and_weeks(awkward):
     stored = league_load.as_stored(awkward, ["trades_transactions", "results", "users"])
-    trade = market.starts_since_trade(stored.trades, stored.results).first()
+    starts = market.starts_since_trade(stored.trades, stored.results)
+    trade = starts.join(awkward.settings, "league_id").first()
     tables = stored.trades, stored.results, stored.users, awkward.players
     impact = market.trade_impact(*tables, trade.transaction_id)
     scan = scan_with(impact, "is_starter")
