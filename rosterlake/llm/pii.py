@@ -104,6 +104,8 @@ def _settle(entities: DataFrame, surrogates: Surrogates, store: Store) -> DataFr
         columns = (column.to_pylist() for column in (kinds, values, attempts))
         return pa.array(map(surrogates.invent, *columns), pa.string())
 
+    # Otherwise the join is pushed below it, and a second worker invents every surrogate again.
+    invent = invent.asNondeterministic()
     waiting, taken, settled = entities, entities.select(F.col("value").alias("surrogate")), []
     for attempt in itertools.count():
         winners = store(
