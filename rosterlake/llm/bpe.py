@@ -174,8 +174,7 @@ def decode(
 def _into_blocks(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for first in batches:
         yield _block(first, batches, block_words)
-        # A worker outlives its task, and Arrow's allocator would keep a block's worth of memory.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
 
 def _block(first: pa.RecordBatch, rest: Iterator[pa.RecordBatch], room: int) -> pa.RecordBatch:
@@ -243,17 +242,23 @@ def _encode_shard(
         packets = (packet.as_py().split(_WORD_END)[:-1] for packet in batch["words"])
         ids = pa.array([b"".join(map(word_ids, words)) for words in packets], pa.binary())
         yield batch.select(["block", "shard"]).append_column("ids", ids)
+    del model, word_ids
+    _release_memory()
 
 
-def _lay_out(block: pa.Table, packets: pa.Table, shards: int, word_end: int) -> pa.Table:
-    """Put the ids of a block's words at the positions where the words stand."""
+def _ids_by_slot(block: pa.Table, packets: pa.Table, shards: int, word_end: int) -> pa.Array:
     in_order = b"".join(packets.sort_by("shard")["ids"].to_pylist())
     ids = np.frombuffer(in_order, np.min_scalar_type(word_end))
     sizes = np.diff(np.flatnonzero(ids == word_end), prepend=-1) - 1
     table = pa.ListArray.from_arrays(offsets(sizes), ids[ids != word_end].astype("<i4"))
     homes = [shard for _, shard in _with_shards(block["words"][0].as_py(), shards)]
-    table = table.take(np.argsort(np.argsort(homes, kind="stable")))
+    return table.take(np.argsort(np.argsort(homes, kind="stable")))
+
 
+def _lay_out(block: pa.Table, packets: pa.Table, shards: int, word_end: int) -> pa.Table:
+    """Put the ids of a block's words at the positions where the words stand."""
+    table = _ids_by_slot(block, packets, shards, word_end)
+    _release_memory()
     positions, lengths = (_unpack(block[name][0].as_py()) for name in ("positions", "lengths"))
     starts, keys = offsets(lengths), block["keys"][0].values
     encoded = []
@@ -267,7 +272,7 @@ def _lay_out(block: pa.Table, packets: pa.Table, shards: int, word_end: int) ->
             "bytes": pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers),
         }
         encoded.append(pa.record_batch(columns))
-    pa.default_memory_pool().release_unused()
+    _release_memory()
     return pa.Table.from_batches(encoded)
 
 
@@ -278,6 +283,7 @@ def _join_pieces(text: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         texts = pa.array([spelling.decode(errors="replace") for spelling in spellings], pa.string())
         return pa.RecordBatch.from_struct_array(heads).append_column(text, texts).remove_column(0)
 
+    _release_memory()
     open_head, so_far = None, []
     for batch in batches:
         firsts = np.flatnonzero(batch["head"].is_valid())
@@ -295,6 +301,16 @@ def _join_pieces(text: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield finished(open_head, [b"".join(so_far)])
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would keep the most that it ever needed.
+
+    Arrow's own gives back only part of that, so the worker goes on with the system's.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.system_memory_pool().release_unused()
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress natural numbers: a byte for each, and then the large ones in full, byte by byte.
 
