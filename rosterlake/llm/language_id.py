@@ -55,13 +55,13 @@ class _Tournament:
     machines: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, rows: np.ndarray) -> _Tournament:
+    def fit(cls, features: list[np.ndarray], labels: np.ndarray, rows: np.ndarray) -> _Tournament:
         classes = np.unique(labels[rows])
         machines = []
         for first, second in itertools.combinations(classes, 2):
             pair = rows[(labels[rows] == first) | (labels[rows] == second)]
             machines.append(_fit_machine(features, pair, np.where(labels[pair] == first, 1, -1)))
-        return cls(classes, np.array(machines, np.float32).reshape(-1, features.shape[1]))
+        return cls(classes, np.array(machines, np.float32).reshape(-1, 1 << _FEATURE_BITS))
 
     def decide(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The class with the most wins, and the confidence of its closest contest.
@@ -131,9 +131,7 @@ def train_language_identifier(
         .toArrow()
     )
     order = np.argsort(sample["lot"].to_numpy(), kind="stable")
-    features = np.empty((len(sample), 1 << _FEATURE_BITS), np.float16)
-    for row, stored in zip(features, sample["features"]):
-        row[:] = np.frombuffer(stored.as_buffer(), np.float16)
+    features = [np.frombuffer(stored.as_buffer(), np.float16) for stored in sample["features"]]
 
     family_of = {code: family for family, codes in families.items() for code in codes.split()}
     languages = sample["label"].to_numpy()
@@ -172,9 +170,9 @@ def _language(identifier: LanguageIdentifier, text: str) -> Column:
     return per_text(identifier.identify, "code string, score double", text)
 
 
-def _fit_machine(features: np.ndarray, rows: np.ndarray, signs: np.ndarray) -> np.ndarray:
+def _fit_machine(features: list[np.ndarray], rows: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """Minimise the squared hinge loss by dual coordinate descent (Hsieh et al., 2008)."""
-    weights, duals = np.zeros(features.shape[1], np.float32), np.zeros(len(rows))
+    weights, duals = np.zeros(1 << _FEATURE_BITS, np.float32), np.zeros(len(rows))
     ridge = 0.5 / _PENALTY
     random = np.random.default_rng(0)
     for _ in range(_EPOCHS):
