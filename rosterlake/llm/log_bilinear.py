@@ -9,8 +9,10 @@ over a vocabulary of any size.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ STEM_LETTERS = 2
 SMOOTHING = 0.1
 
 _BATCH = 4096
+_SCORING_BATCH = 256
 _NOISE_SAMPLES = 16
 
 
@@ -61,7 +64,7 @@ class Lexicon:
 
 
 def stem_numbers(words: pa.Array, stems: pa.Array) -> np.ndarray:
-    """The index of each word's first letters among `stems`, or their number if they aren't there."""
+    """The index of each word's first letters among `stems`, or their number if absent."""
     firsts = pc.utf8_slice_codeunits(words, 0, STEM_LETTERS)
     return pc.index_in(firsts, stems).fill_null(len(stems)).to_numpy()
 
@@ -102,18 +105,23 @@ class Network:
         return np.stack(before), classes[tokens.slots]
 
     def log_probabilities(self, before: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each class's probability after its context."""
-        outputs, _, _ = self._layers(self.weights)
-        log_prior = np.log(self._prior()).astype(np.float32)[:, None]
-        found = np.empty(len(classes))
-        for start in range(0, len(classes), _BATCH // 4):
-            batch = slice(start, start + _BATCH // 4)
-            logits = outputs @ self._predict(self.weights, before[:, batch])[0].T
-            logits += log_prior
-            logits -= logits.max(axis=0)
-            chosen = logits[classes[batch], np.arange(logits.shape[1])]
-            found[batch] = chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
-        return found
+        """The natural logarithm of each class's probability after its context.
+
+        The logits are a sum over the context's positions, so their exponentials are a product. One
+        matrix product gives the factor of every vector at every position, and a batch of tokens
+        then multiplies its factors and sums them over the classes.
+        """
+        outputs, by_position, offset = self._layers(self.weights)
+        logits = (self.weights * by_position[:, None]) @ outputs.T
+        logits[0] += outputs @ offset + np.log(self._prior())
+        logits -= logits.max(axis=2, keepdims=True)
+        factors, ones = np.exp(logits), np.ones(len(outputs), np.float32)
+        totals = np.empty(len(classes))
+        for start in range(0, len(classes), _SCORING_BATCH):
+            batch = slice(start, start + _SCORING_BATCH)
+            taken = (own.take(rows, axis=0) for own, rows in zip(factors, before[:, batch]))
+            totals[batch] = reduce(operator.imul, taken) @ ones
+        return sum(own[rows, classes] for own, rows in zip(logits, before)) - np.log(totals)
 
     def trained_on(
         self,
@@ -122,16 +130,17 @@ class Network:
         passes: int,
         random: np.random.Generator,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Run AdaGrad from these weights. Returns the new ones, and the steps that moved each row."""
+        """Run AdaGrad from these weights. Returns the new ones, and how often each row moved."""
         weights = self.weights.copy()
         squares, steps = np.full_like(weights, 100), np.zeros(len(weights), np.int64)
         for before, classes in examples:
             for _ in range(passes):
                 order = random.permutation(len(classes))
                 for batch in np.array_split(order, -(-len(order) // _BATCH)):
-                    rows, slopes = self._gradient(weights, before[:, batch], classes[batch], random)
-                    squares[rows] += slopes**2
-                    weights[rows] -= rate * slopes / np.sqrt(squares[rows])
+                    contexts = before.take(batch, axis=1)
+                    rows, slopes = self._gradient(weights, contexts, classes[batch], random)
+                    squares[rows] = so_far = squares.take(rows, axis=0) + slopes**2
+                    weights[rows] = weights.take(rows, axis=0) - rate * slopes / np.sqrt(so_far)
                     steps[rows] += 1
         return weights, steps
 
@@ -155,7 +164,7 @@ class Network:
         def taken_for_real(logits: np.ndarray) -> np.ndarray:
             return 0.5 + 0.5 * np.tanh(0.5 * (logits - np.float32(np.log(_NOISE_SAMPLES))))
 
-        targets = outputs[classes]
+        targets = outputs.take(classes, axis=0)
         real_error = taken_for_real(np.einsum("td,td->t", predicted, targets))[:, None] - 1
         noise_error = taken_for_real(predicted @ outputs[noise].T)
         pull = real_error * targets + noise_error @ outputs[noise]
