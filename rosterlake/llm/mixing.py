@@ -48,6 +48,7 @@ def plan_mix(
     block_words: int = 2048,
     shard_documents: int = 4096,
     seed: int = 0,
+    carry: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Decide which words of each document the mix takes. The same input and seed give the same mix.
 
@@ -55,12 +56,13 @@ def plan_mix(
     `source`. A target stops at `most_repeats` times its source's size, and the excess is shared
     again. Null is a source like any other; one without a positive weight gets nothing.
 
-    Each input row, repeated or not, gives one row: the whole `document` as a struct, its `size` in
-    words (0 if null), `source_size`, the source's `target`, and `taken`, the words taken with their
-    repeats. Those are `copies` of the whole text, and `spans` of it as (first word from 0, words).
+    Each input row, repeated or not, gives one row: the columns to `carry` through the shuffle as
+    the struct `document`, its `size` in words (0 if null), `source_size`, the source's `target`,
+    and `taken`, the words taken with their repeats. Those are `copies` of the whole text, and
+    `spans` of it as (first word from 0, words).
     """
     rows = documents.select(
-        F.struct(documents["*"]).alias("document"),
+        F.struct(*carry).alias("document"),
         # A struct is equal to itself even if it holds a null, so the null source joins like others.
         F.struct(F.col(source).alias("name")).alias("source"),
         F.xxhash64(key, F.lit(seed)).alias("lot"),

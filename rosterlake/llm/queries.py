@@ -69,7 +69,7 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The words `taken` from each document when the sources weigh 1, 2, 3, 1, ... in order."""
     documents = read_table(spark, data_dir, "documents")
     weights = mixing.cyclic_weights(documents, SOURCE_WEIGHTS)
-    plan = mixing.plan_mix(documents, weights, seed=seed)
+    plan = mixing.plan_mix(documents, weights, seed=seed, carry=["doc_id"])
     return plan.select("document.doc_id", "size", "source_size", "target", "taken")
 
 
