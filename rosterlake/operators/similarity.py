@@ -12,6 +12,7 @@ from rosterlake.session import materialize
 
 _MATCH = ["match_league_id", "match_roster_id"]
 _SIGNATURE_LENGTH = 6
+_SLICES_PER_TASK = 8
 _SORT = ["season", "ordering"]
 _SLICE = [*_SORT, "slice"]
 # For each side of a team: the order that starts there, and how to pick a slice's near and far end.
@@ -30,15 +31,18 @@ def similar_rosters(lineups: DataFrame, orderings: int = 32) -> DataFrame:
     rosters = materialize(opening.select(*TEAM, "season", ids))
     others = rosters.select(*TEAM, "ids").toDF(*_MATCH, "match_ids")
 
-    shared = F.size(F.array_intersect("ids", "match_ids"))
-    similarity = shared / (F.size("ids") + F.size("match_ids") - shared)
-    best = (
-        _candidates(rosters, orderings)
+    sliced = materialize(_matched_within_slices(rosters, orderings))
+    across = (
+        _candidates_across_slices(sliced.dropna(subset="edge").select(*TEAM, "edge.*"))
         .join(others, _MATCH)
         .join(rosters, TEAM)
-        .groupBy(TEAM)
-        .agg(F.max(F.struct(similarity.alias("similarity"), *_MATCH)).alias("best"))
+        .select(*TEAM, _match("match_ids", *_MATCH).alias("best"))
+    )
+    best = (
+        union_batches([sliced.select(*TEAM, "best"), across])
         .where(F.col("best.similarity") > 0)
+        .groupBy(TEAM)
+        .agg(F.max("best").alias("best"))
     )
     return rosters.join(best, TEAM, "left").select(
         *TEAM,
@@ -49,30 +53,70 @@ def similar_rosters(lineups: DataFrame, orderings: int = 32) -> DataFrame:
     )
 
 
-def _candidates(rosters: DataFrame, orderings: int) -> DataFrame:
-    """Neighbours are sought within even slices of the sort, which cut through equal rosters.
+def _match(ids: str, *team: str) -> Column:
+    """Another team, led by the exact similarity of its `ids` to this row's."""
+    shared = F.size(F.array_intersect("ids", ids))
+    similarity = shared / (F.size("ids") + F.size(ids) - shared)
+    names = [F.col(column).alias(name) for column, name in zip(team, _MATCH)]
+    return F.when(F.isnotnull(ids), F.struct(similarity.alias("similarity"), *names))
 
-    A team that finds none there gets the one beyond its slice, so the cuts change nothing.
-    """
+
+def _with_place(teams: DataFrame) -> DataFrame:
+    """Add what a team is sorted by in its `ordering`: its `signature`, and a `lot` for ties."""
     hashes = F.transform("ids", lambda player: F.hash("ordering", player))
-    repeated = spread(rosters, *TEAM).withColumn("ordering", F.explode(F.lit([*range(orderings)])))
-    signed = repeated.select(
+    signature = F.slice(F.sort_array(hashes), 1, _SIGNATURE_LENGTH)
+    return teams.withColumns({"signature": signature, "lot": F.xxhash64("ordering", *TEAM)})
+
+
+def _in_slices(rosters: DataFrame, orderings: int) -> DataFrame:
+    """Each team once per ordering, sent to its `slice` of that sort.
+
+    The sort is cut at the places of a few teams drawn by lot, and so also through equal rosters.
+    Places are worked out again after the shuffle, which keeps them out of it.
+    """
+    tasks = int(rosters.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = rosters.orderBy(F.xxhash64(*TEAM)).limit(tasks * _SLICES_PER_TASK // orderings)
+    ordering, place = F.explode(F.lit([*range(orderings)])), F.struct("signature", "lot")
+    cuts = (
+        _with_place(drawn.withColumn("ordering", ordering))
+        .groupBy(_SORT)
+        .agg(F.collect_list(place).alias("cuts"))
+    )
+    passed = F.array_size(F.filter("cuts", lambda cut: cut <= place))
+    return (
+        _with_place(spread(rosters, *TEAM).withColumn("ordering", ordering))
+        .join(F.broadcast(cuts), _SORT, "left")
+        .select(*TEAM, *_SORT, "ids", or_zero(passed).alias("slice"))
+        .transform(spread, *_SLICE)
+        .transform(_with_place)
+    )
+
+
+def _matched_within_slices(rosters: DataFrame, orderings: int) -> DataFrame:
+    """Each team's `best` neighbour in each of its slices, compared where both already are.
+
+    A team that lacks a neighbour on one side also gets an `edge`: its place and its neighbours.
+    """
+    teams = _in_slices(rosters, orderings)
+    for side, (direction, _, _) in _SIDES.items():
+        nearby = Window.partitionBy(_SLICE).orderBy(direction("signature"), direction("lot"))
+        match = _match(*[f"{side}.{name}" for name in ("ids", *TEAM)])
+        teams = teams.withColumn(side, _last_outsider(nearby, "ids")).withColumns(
+            {f"match_{side}": match, side: F.col(side).dropFields("ids")}
+        )
+    is_edge = F.isnull("before") | F.isnull("after")
+    return teams.select(
         *TEAM,
-        "season",
-        "ordering",
-        F.slice(F.sort_array(hashes), 1, _SIGNATURE_LENGTH).alias("signature"),
-        F.xxhash64("ordering", *TEAM).alias("lot"),
+        F.greatest("match_before", "match_after").alias("best"),
+        F.when(is_edge, F.struct(*_SLICE, "signature", "lot", *_SIDES)).alias("edge"),
     )
-    ranged = signed.repartitionByRange(*_SORT, "signature", "lot")
-    nearby = Window.partitionBy(_SLICE)
-    neighbours = {
-        side: _last_outsider(nearby.orderBy(direction("signature"), direction("lot")))
-        for side, (direction, _, _) in _SIDES.items()
-    }
-    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()).withColumns(neighbours))
-    found = [sliced.select(*TEAM, F.inline(F.array(*_SIDES)).alias(*_MATCH))]
+
+
+def _candidates_across_slices(edges: DataFrame) -> DataFrame:
+    """A team without a neighbour in its slice gets the one beyond, so the cuts change nothing."""
+    found = []
     for side in _SIDES:
-        carried = sliced.where(F.isnull(side)).join(_beyond_slices(sliced, side), _SLICE)
+        carried = edges.where(F.isnull(side)).join(_beyond_slices(edges, side), _SLICE)
         found.append(carried.select(*TEAM, "beyond.*").toDF(*TEAM, *_MATCH))
     return union_batches(found).distinct()
 
@@ -97,9 +141,9 @@ def _beyond_slices(sliced: DataFrame, side: str) -> DataFrame:
     )
 
 
-def _last_outsider(window: WindowSpec) -> Column:
+def _last_outsider(window: WindowSpec, *extra_columns: str) -> Column:
     """The nearest earlier team that belongs to another league than this row's."""
-    previous = F.lag(F.struct(*TEAM)).over(window)
+    previous = F.lag(F.struct(*TEAM, *extra_columns)).over(window)
     outsider = F.when(previous["league_id"] != F.col("league_id"), previous)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.last(outsider, ignorenulls=True).over(so_far)
