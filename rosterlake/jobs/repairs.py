@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.jobs.ledger import LINEUP_LEDGER
 from rosterlake.league import LeagueTables
-from rosterlake.operators.keys import LEAGUE_WEEK, PLAYER_WEEK
+from rosterlake.operators.keys import LEAGUE_WEEK, PLAYER_WEEK, TEAM
 from rosterlake.operators.lineups import pair_opponents, player_results, scores_from_results
 from rosterlake.session import materialize
 from rosterlake.sources.warehouse import Mark, Warehouse
@@ -15,6 +18,7 @@ from rosterlake.sources.warehouse import Mark, Warehouse
 CHANGE_LOG = "results_changes"
 
 _COMPARED = ("points", "is_starter", "matchup_id")
+_ROWS_PER_TASK = 1_500_000
 
 
 def result_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -85,7 +89,20 @@ def remove_duplicates(warehouse: Warehouse, name: str) -> None:
     The new rows take over only once they are all written, so no staging table is left behind and a
     failure loses nothing.
     """
-    warehouse.rewrite(name, warehouse.read(name).distinct())
+    rows = warehouse.read(name)
+    key = TEAM if set(PLAYER_WEEK) <= set(rows.columns) else rows.columns
+    warehouse.rewrite(name, _in_portions(rows, key).distinct())
+
+
+def _in_portions(stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Deal stored rows to as many tasks as it takes for each to group its share in memory.
+
+    Most rows are distinct, so grouping them ahead of the shuffle would only spill them. A team's
+    rows are much alike, and compress well when they travel together.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(stored.count() / _ROWS_PER_TASK))
+    return stored.repartition(tasks, *[stored[f"`{name}`"] for name in key])
 
 
 def repair_results(warehouse: Warehouse) -> DataFrame:
@@ -93,7 +110,7 @@ def repair_results(warehouse: Warehouse) -> DataFrame:
     before = warehouse.read("results").groupBy("league_id").agg(F.count("*").alias("rows_before"))
     remove_duplicates(warehouse, "results")
     after = (
-        warehouse.read("results")
+        _in_portions(warehouse.read("results").select(PLAYER_WEEK), TEAM)
         .groupBy(PLAYER_WEEK)
         .count()
         .groupBy("league_id")

@@ -24,6 +24,10 @@ PLAN_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task keeps a file open per season instead of sorting its rows by season first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Tasks are sized by compressed bytes. Line-ups take some twenty times their stored size in
+    # memory, and are then multiplied into players.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 SESSION_SETTINGS = {

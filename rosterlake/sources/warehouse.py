@@ -37,6 +37,8 @@ _log = logging.getLogger(__name__)
 
 _WRITE = "write"
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
+# A stored row takes a few bytes, so only a limit on rows keeps a file within its reader's memory.
+_FILE_OPTIONS = {"compression": "zstd", "maxRecordsPerFile": 2_000_000}
 
 
 class MissingTableError(LookupError):
@@ -260,7 +262,8 @@ class Warehouse:
             if content is not None:
                 path, layout = self._path(name, kind, folder), version.partition_by
                 layout = layout if set(layout) < set(content.columns) else []
-                writes.append(partial(content.write.partitionBy(*layout).parquet, path))
+                writer = content.write.options(**_FILE_OPTIONS).partitionBy(*layout)
+                writes.append(partial(writer.parquet, path))
                 version.folders[f"{kind}/{folder}"] = content.columns if kind == "keys" else []
                 self._written[name].add(path)
         run_together(self.spark, writes)

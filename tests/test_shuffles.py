@@ -2,7 +2,9 @@
 
 import pytest
 
+from rosterlake.jobs import repairs
 from rosterlake.operators.similarity import similar_rosters
+from tests.helpers import bag
 
 
 @pytest.fixture(autouse=True)
@@ -30,3 +32,17 @@ def test_rosters_are_compared_in_the_one_shuffle_that_sorts_them(awkward, writte
     similar_rosters(awkward.lineups)
     assert "array_intersect" in written[-1].split("Exchange")[0]
     assert "rangepartitioning" not in written[-1]
+
+
+def test_a_repair_groups_rows_only_in_portions_that_follow_their_number(
+    spark, warehouse, written, monkeypatch
+):
+    tasks = spark.sparkContext.defaultParallelism + 3
+    rows = spark.range(tasks * 5).selectExpr(
+        "'L' AS league_id", "1 AS week", "id AS roster_id", "'p' AS player_id"
+    )
+    warehouse.append("results", rows.union(rows))
+    monkeypatch.setattr(repairs, "_ROWS_PER_TASK", 10)
+    assert bag(repairs.repair_results(warehouse)) == {("L", tasks * 10, tasks * 5, 0): 1}
+    _, below_the_shuffle = written[-1].split("Exchange")
+    assert f", {tasks}), REPARTITION" in below_the_shuffle and "Aggregate" not in below_the_shuffle
