@@ -56,7 +56,7 @@ def upsert_results(corrections: LeagueTables, warehouse: Warehouse) -> DataFrame
 
 def _replace_lineups(lineups: DataFrame, warehouse: Warehouse) -> DataFrame:
     version = warehouse.version("results")
-    stored = warehouse.read("results", matching=lineups.select(*LINEUP_LEDGER.key))
+    stored = warehouse.look_up("results", lineups.select(*LINEUP_LEDGER.key))
     changes = materialize(result_changes(stored, player_results(lineups)))
     log = changes.select(
         *PLAYER_WEEK,

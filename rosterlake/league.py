@@ -76,7 +76,7 @@ class LeagueTables:
         """The current line-up of each team in each horizon week, with its players still nested."""
         (end_week,) = self.horizon.select("end_week").orderBy(F.desc("end_week")).first() or (1,)
         loadable = self.feeds["matchups"].where(F.col("week").between(1, end_week - 1))
-        return lineups.with_owner_in_place(latest_fetch(loadable, ENTRY), self.teams)
+        return lineups.with_owner(lineups.current_lineups(loadable), self.teams)
 
     @cached_property
     def fetch_times(self) -> DataFrame:

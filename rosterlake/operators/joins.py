@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import or_zero
 
+_SIEVE_WORDS = 1 << 19
+
 
 def splittable(summary: DataFrame) -> DataFrame:
     """Prepare a per-key summary for a join with rows in which one key may be hot.
@@ -77,6 +79,24 @@ def scan_filter(keys: DataFrame, listed: Collection[str] = ()) -> Callable[[Data
     return narrowed
 
 
+def sieve(rows: DataFrame, keys: DataFrame, words: int = _SIEVE_WORDS) -> DataFrame:
+    """Keep every row that matches `keys` and few others, without shuffling the rows.
+
+    This is a Bloom filter to put ahead of an exact join. Each key sets two bits in one of `words`
+    numbers, so the broadcast is bounded, and more keys only let more of the other rows through.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(hashed, 12), words)
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(part, 64).cast("int"))
+        for part in (hashed, F.shiftright(hashed, 6))
+    )
+    bits = first.bitwiseOR(second)
+    marks = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = [word == F.col("_word"), bits.bitwiseAND(F.col("_bits")) == bits]
+    return rows.join(F.broadcast(marks), is_marked, "left_semi")
+
+
 def join_zero_fill(rows: DataFrame, amounts: DataFrame, key: Sequence[str]) -> DataFrame:
     """Left-join per-key amounts; rows without a match get 0 for each of them."""
     filled = {name: or_zero(name) for name in amounts.columns if name not in key}

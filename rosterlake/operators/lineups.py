@@ -14,7 +14,7 @@ from rosterlake.functions.scoring import (
     starter_total,
     substring_starters,
 )
-from rosterlake.operators.fetches import latest_fetch
+from rosterlake.operators.fetches import earliest_fetch, latest_fetch
 from rosterlake.operators.joins import spread
 from rosterlake.operators.keys import ENTRY, TEAM
 from rosterlake.operators.membership import USER_COLUMNS, in_horizon, per_horizon_week
@@ -50,14 +50,18 @@ def with_owner(entries: DataFrame, teams: DataFrame) -> DataFrame:
     return entries.join(owners, TEAM).where(in_horizon()).drop("end_week")
 
 
-def with_owner_in_place(entries: DataFrame, teams: DataFrame) -> DataFrame:
-    """`with_owner` for whole line-ups that have just been grouped by entry.
+def current_lineups(fetches: DataFrame) -> DataFrame:
+    """The latest fetch of each entry, laid out by team so that `with_owner` needn't move it.
 
-    The narrow side is repeated per week and sent to the line-ups, so that the largest table isn't
-    shuffled a second time.
+    Few line-ups are fetched twice, so they are shuffled as they are read: choosing among them first
+    would sort all of them on both sides of the shuffle. A team's weeks compress well together.
     """
-    owners = per_horizon_week(teams).select(*USER_COLUMNS, "week")
-    return entries.join(owners, ENTRY)
+    return latest_fetch(fetches.repartition(*TEAM), [*TEAM, "week"]).select(fetches.columns)
+
+
+def first_lineups(fetches: DataFrame) -> DataFrame:
+    """Like `current_lineups`, but the earliest fetch of each entry."""
+    return earliest_fetch(fetches.repartition(*TEAM), [*TEAM, "week"]).select(fetches.columns)
 
 
 def explode_player_points(lineups: DataFrame) -> DataFrame:

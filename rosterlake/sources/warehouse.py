@@ -28,7 +28,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rosterlake.operators.joins import scan_filter, splittable
+from rosterlake.operators.joins import scan_filter, sieve, splittable
 from rosterlake.session import apply_plan_settings, run_together, scratch_folder
 from rosterlake.sources.files import Folder
 from rosterlake.sources.views import as_views
@@ -106,6 +106,10 @@ class Warehouse:
         """
         return self._rows(name, self._existing(name), matching)
 
+    def look_up(self, name: str, matching: DataFrame) -> DataFrame:
+        """`read` for keys that are scattered thinly over a table, most of which isn't shuffled."""
+        return self._rows(name, self._existing(name), matching, sieved=True)
+
     def last_write(self, name: str) -> DataFrame:
         """The rows that the table's newest write added."""
         version = self._existing(name)
@@ -218,7 +222,9 @@ class Warehouse:
                     Folder(self.spark, folder).remove()
                     written.discard(folder)
 
-    def _rows(self, name: str, version: _Version, matching: DataFrame | None) -> DataFrame:
+    def _rows(
+        self, name: str, version: _Version, matching: DataFrame | None, sieved: bool = False
+    ) -> DataFrame:
         schema, by_key = StructType.fromJson(version.schema), defaultdict(list)
         for folder, key in version.folders.items():
             by_key[tuple(key)].append(self._path(name, folder))
@@ -231,6 +237,9 @@ class Warehouse:
             return narrowed(found) if narrowed else found
 
         rows = scan("rows", by_key.pop((), []), schema.names)
+        if sieved:
+            as_stored = [matching[key].cast(schema[key].dataType) for key in matching.columns]
+            rows = sieve(rows, matching.select(as_stored))
         if matching is not None:
             rows = rows.join(splittable(matching), matching.columns, "left_semi")
         for key, folders in by_key.items():

@@ -1,10 +1,17 @@
 """What the large jobs sort, shuffle and write on the way to their results."""
 
+import re
+
 import pytest
 
 from rosterlake.jobs import repairs
+from rosterlake.operators.fetches import earliest_fetch
+from rosterlake.operators.joins import sieve
+from rosterlake.operators.keys import ENTRY
+from rosterlake.operators.lineups import first_lineups
 from rosterlake.operators.similarity import similar_rosters
-from tests.helpers import bag
+from tests.helpers import bag, frame
+from tests.test_scale import final_plan
 
 
 @pytest.fixture(autouse=True)
@@ -46,3 +53,37 @@ def test_a_repair_groups_rows_only_in_portions_that_follow_their_number(
     assert bag(repairs.repair_results(warehouse)) == {("L", tasks * 10, tasks * 5, 0): 1}
     _, below_the_shuffle = written[-1].split("Exchange")
     assert f", {tasks}), REPARTITION" in below_the_shuffle and "Aggregate" not in below_the_shuffle
+
+
+def assert_lineups_go_unsorted_to_their_teams(*plans: str) -> None:
+    scans = [
+        plan[: scan.start()].rpartition("Exchange")[2]
+        for plan in plans
+        for scan in re.finditer(r"FileScan parquet \[[^\]]*players_points#", plan)
+    ]
+    assert scans
+    for below_the_shuffle in scans:
+        assert re.match(r" hashpartitioning\(league_id#\d+, roster_id#\d+L, \d", below_the_shuffle)
+        assert "Sort" not in below_the_shuffle
+
+
+def test_first_fetches_are_chosen_after_the_shuffle(awkward):
+    fetches = awkward.feeds["matchups"]
+    first, expected = first_lineups(fetches), earliest_fetch(fetches, ENTRY)
+    assert_lineups_go_unsorted_to_their_teams(final_plan(first))
+    assert sorted(map(str, first.collect())) == sorted(map(str, expected.collect()))
+
+
+@pytest.mark.parametrize(("words", "at_most"), [(1, 5000), (1000, 60)])
+def test_a_sieve_loses_no_match_however_full_it_is(spark, words, at_most):
+    keys = spark.range(0, 5000, 100)
+    kept = bag(sieve(spark.range(5000), keys, words))
+    assert bag(keys) <= kept and kept.total() <= at_most
+
+
+def test_a_lookup_drops_other_rows_before_the_shuffle(spark, warehouse):
+    warehouse.append("t", spark.range(100))
+    warehouse.merge("t", spark.range(0), spark.range(5))
+    found = warehouse.look_up("t", frame([(3,), (7,), (None,)], "id int"))
+    assert "BroadcastHashJoin" in final_plan(found).split("FileScan")[0].rpartition("Exchange")[2]
+    assert bag(found) == {(7,): 1}
