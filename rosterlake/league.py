@@ -81,7 +81,7 @@ class LeagueTables:
     @cached_property
     def fetch_times(self) -> DataFrame:
         """The key and `fetched_at` of each of the `lineups`, for which no player is read."""
-        current = latest_fetch(self.feeds["matchups"].select(*ENTRY, "fetched_at"), ENTRY)
+        current = lineups.current_lineups(self.feeds["matchups"].select(*ENTRY, "fetched_at"))
         return lineups.with_owner(current, self.teams)
 
     @cached_property
@@ -97,7 +97,7 @@ class LeagueTables:
     @cached_property
     def scores(self) -> DataFrame:
         """One row per team and horizon week in which it has a game."""
-        current = latest_fetch(self.scored_fetches, ENTRY)
+        current = lineups.current_lineups(self.scored_fetches)
         owned = lineups.with_owner(current, self.teams)
         return lineups.team_week_scores(owned)
 

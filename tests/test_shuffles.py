@@ -87,3 +87,8 @@ def test_a_lookup_drops_other_rows_before_the_shuffle(spark, warehouse):
     found = warehouse.look_up("t", frame([(3,), (7,), (None,)], "id int"))
     assert "BroadcastHashJoin" in final_plan(found).split("FileScan")[0].rpartition("Exchange")[2]
     assert bag(found) == {(7,): 1}
+
+
+@pytest.mark.parametrize("table", ["scores", "fetch_times"])
+def test_entries_meet_their_owners_without_a_second_shuffle(awkward, table):
+    assert final_plan(getattr(awkward, table)).split("FileScan")[0].count("Exchange") == 1
