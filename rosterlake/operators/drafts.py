@@ -18,7 +18,13 @@ from rosterlake.functions.amounts import ratio, total, total_where
 from rosterlake.functions.nested import element_count, first_element
 from rosterlake.functions.text import pair_label
 from rosterlake.operators.fixtures import SEASON_WEEKS
-from rosterlake.operators.joins import join_in_tiles, join_zero_fill, splittable, union_batches
+from rosterlake.operators.joins import (
+    join_in_tiles,
+    join_zero_fill,
+    splittable,
+    spread,
+    union_batches,
+)
 from rosterlake.operators.keys import DRAFT, LEAGUE_WEEK
 from rosterlake.session import materialize
 
@@ -55,7 +61,8 @@ def draft_games(candidates: DataFrame) -> DataFrame:
     """
     names = F.col("names")
     return (
-        candidates.dropDuplicates(DRAFT)
+        spread(candidates, *DRAFT)
+        .dropDuplicates(DRAFT)
         .select(*DRAFT, F.posexplode("rounds").alias("index", "games"))
         .select(*DRAFT, "index", F.posexplode("games").alias("slot", "game"))
         .withColumn("names", F.sort_array(F.array_compact("game")))

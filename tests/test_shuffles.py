@@ -5,6 +5,7 @@ import re
 import pytest
 
 from rosterlake.jobs import repairs
+from rosterlake.operators import drafts
 from rosterlake.operators.fetches import earliest_fetch
 from rosterlake.operators.joins import sieve
 from rosterlake.operators.keys import ENTRY
@@ -92,3 +93,9 @@ def test_a_lookup_drops_other_rows_before_the_shuffle(spark, warehouse):
 @pytest.mark.parametrize("table", ["scores", "fetch_times"])
 def test_entries_meet_their_owners_without_a_second_shuffle(awkward, table):
     assert final_plan(getattr(awkward, table)).split("FileScan")[0].count("Exchange") == 1
+
+
+def test_drafts_are_spread_unsorted_before_they_become_games(awkward):
+    plan = final_plan(drafts.draft_games(awkward.feeds["schedule_candidates"]))
+    above, below = plan.split("Exchange")
+    assert "coalesced" not in above and "Sort" not in below
