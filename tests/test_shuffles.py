@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from rosterlake import LeagueTables
 from rosterlake.jobs import repairs
 from rosterlake.operators import drafts
 from rosterlake.operators.fetches import earliest_fetch
@@ -99,3 +100,10 @@ def test_drafts_are_spread_unsorted_before_they_become_games(awkward):
     plan = final_plan(drafts.draft_games(awkward.feeds["schedule_candidates"]))
     above, below = plan.split("Exchange")
     assert "coalesced" not in above and "Sort" not in below
+
+
+def test_results_of_first_fetches_take_one_shuffle(awkward):
+    first = awkward.feeds.replacing(matchups=first_lineups(awkward.feeds["matchups"]))
+    plan = final_plan(LeagueTables(first).results)
+    assert_lineups_go_unsorted_to_their_teams(plan)
+    assert plan.split("FileScan")[0].count("Exchange") == 1
