@@ -20,6 +20,16 @@ _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # By default a stream skips files a week older than its newest, such as copies that kept their time.
 _ANY_AGE = "36500d"
 
+# One task reads a whole gzip file, so those are kept short.
+_COMPRESSED = {
+    "json": {
+        "compression": "gzip",
+        "zlib.compress.level": "BEST_SPEED",
+        "maxRecordsPerFile": 250_000,
+    },
+    "parquet": {"compression": "zstd"},
+}
+
 # CSV as spreadsheets write it: doubled quotes, line breaks inside cells, significant spaces.
 _SHEET_FORMAT = {
     "header": True,
@@ -74,9 +84,15 @@ def stream_feed(
     return _as_declared(reader.load(path), feed)
 
 
-def write_feed(rows: DataFrame, path: str, file_format: str = "json") -> None:
-    """Add rows to a feed's folder, in a form that reads back unchanged."""
-    rows.write.save(path, file_format, mode="append", timestampFormat=_MICROSECONDS, timeZone="UTC")
+def write_feed(
+    rows: DataFrame, path: str, file_format: str = "json", compressed: bool = False
+) -> None:
+    """Add rows to a feed's folder, in a form that reads back unchanged.
+
+    A folder may mix plain files with `compressed` ones, which suit bulk loads.
+    """
+    writer = rows.write.options(**_COMPRESSED[file_format]) if compressed else rows.write
+    writer.save(path, file_format, mode="append", timestampFormat=_MICROSECONDS, timeZone="UTC")
 
 
 def write_payloads(rows: DataFrame, path: str) -> None:

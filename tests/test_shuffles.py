@@ -1,5 +1,7 @@
 """What the large jobs sort, shuffle and write on the way to their results."""
 
+import gzip
+import json
 import re
 
 import pytest
@@ -12,6 +14,7 @@ from rosterlake.operators.joins import sieve
 from rosterlake.operators.keys import ENTRY
 from rosterlake.operators.lineups import first_lineups
 from rosterlake.operators.similarity import similar_rosters
+from rosterlake.sources import landing
 from tests.helpers import bag, frame
 from tests.test_scale import final_plan
 
@@ -107,3 +110,12 @@ def test_results_of_first_fetches_take_one_shuffle(awkward):
     plan = final_plan(LeagueTables(first).results)
     assert_lineups_go_unsorted_to_their_teams(plan)
     assert plan.split("FileScan")[0].count("Exchange") == 1
+
+
+def test_compressed_feeds_are_json_lines_that_read_back_unchanged(spark, awkward, tmp_path):
+    rows = awkward.feeds["matchups"]
+    landing.write_feed(rows, str(tmp_path), compressed=True)
+    files = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.json.gz")]
+    assert len([json.loads(line) for file in files for line in file.splitlines()]) == rows.count()
+    landed = landing.read_feed(spark, str(tmp_path), "matchups")
+    assert sorted(map(str, landed.collect())) == sorted(map(str, rows.collect()))
