@@ -48,22 +48,24 @@ def lineup_efficiency(results: DataFrame, players: DataFrame) -> DataFrame:
 def scoring_rollup(results: DataFrame, players: DataFrame) -> DataFrame:
     """Starter scoring by season, position and week. `level` counts the columns grouped by.
 
-    Starts are first summed per manager, so the rollup multiplies those rows and not the raw ones.
+    Starts are summed per manager on all levels at once, while a team's rows are still together.
+    Managers are then plainly counted, which needs no second shuffle of their rows.
     """
     levels = ["season", "position", "week"]
+    groupings = [[*levels[:level], "user_id"] for level in range(len(levels) + 1)]
     per_manager = (
         _with_position(starts(results), players)
         .fillna("unknown", "position")
-        .groupBy(*levels, "user_id")
+        .groupingSets(groupings, *levels, "user_id")
         .agg(
+            (len(levels) - F.bit_count(F.grouping_id())).alias("level"),
             F.count("*").alias("starts"),
             F.count("points").alias("scored"),
             F.sum("points").alias("points"),
         )
     )
-    rolled_up = per_manager.rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("level"),
-        F.count_distinct("user_id").alias("managers"),
+    rolled_up = per_manager.groupBy("level", *levels).agg(
+        F.count("user_id").alias("managers"),
         *[F.sum(name).alias(name) for name in ("starts", "scored", "points")],
     )
     # Spark's rollup of no rows has no grand total, so an empty one is folded in.

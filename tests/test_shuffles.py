@@ -8,12 +8,13 @@ import pytest
 
 from rosterlake import LeagueTables
 from rosterlake.jobs import repairs
-from rosterlake.operators import drafts
+from rosterlake.operators import drafts, player_usage
 from rosterlake.operators.fetches import earliest_fetch
 from rosterlake.operators.joins import sieve
 from rosterlake.operators.keys import ENTRY
 from rosterlake.operators.lineups import first_lineups
 from rosterlake.operators.similarity import similar_rosters
+from rosterlake.session import materialize
 from rosterlake.sources import landing
 from tests.helpers import bag, frame
 from tests.test_scale import final_plan
@@ -119,3 +120,8 @@ def test_compressed_feeds_are_json_lines_that_read_back_unchanged(spark, awkward
     assert len([json.loads(line) for file in files for line in file.splitlines()]) == rows.count()
     landed = landing.read_feed(spark, str(tmp_path), "matchups")
     assert sorted(map(str, landed.collect())) == sorted(map(str, rows.collect()))
+
+
+def test_the_rollup_shuffles_its_managers_once(awkward):
+    plan = final_plan(player_usage.scoring_rollup(materialize(awkward.results), awkward.players))
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*user_id", plan)) == 1
