@@ -16,6 +16,7 @@ from rosterlake.operators.lineups import first_lineups
 from rosterlake.operators.similarity import similar_rosters
 from rosterlake.session import materialize
 from rosterlake.sources import landing
+from rosterlake.streaming import scores
 from tests.helpers import bag, frame
 from tests.test_scale import final_plan
 
@@ -125,3 +126,21 @@ def test_compressed_feeds_are_json_lines_that_read_back_unchanged(spark, awkward
 def test_the_rollup_shuffles_its_managers_once(awkward):
     plan = final_plan(player_usage.scoring_rollup(materialize(awkward.results), awkward.players))
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*user_id", plan)) == 1
+
+
+@pytest.fixture
+def stream_of(spark, awkward, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+
+    def landed(feed):
+        landing.write_feed(awkward.feeds[feed], str(tmp_path / feed))
+        return landing.stream_feed(spark, str(tmp_path / feed), feed)
+
+    return landed
+
+
+def test_weekly_winners_are_found_without_names(awkward, warehouse, stream_of, written):
+    teams = materialize(awkward.teams)
+    scores.maintain_weekly_prizes(stream_of("matchups"), teams, warehouse).awaitTermination()
+    scans = re.findall(rf"FileScan.*{scores.PRIZE_SCORES}/rows", "".join(written))
+    assert scans and not any("username" in scan for scan in scans)
