@@ -7,7 +7,7 @@ import re
 import pytest
 
 from rosterlake import LeagueTables
-from rosterlake.jobs import repairs
+from rosterlake.jobs import audit, repairs
 from rosterlake.operators import drafts, player_usage
 from rosterlake.operators.fetches import earliest_fetch
 from rosterlake.operators.joins import sieve
@@ -144,3 +144,8 @@ def test_weekly_winners_are_found_without_names(awkward, warehouse, stream_of, w
     scores.maintain_weekly_prizes(stream_of("matchups"), teams, warehouse).awaitTermination()
     scans = re.findall(rf"FileScan.*{scores.PRIZE_SCORES}/rows", "".join(written))
     assert scans and not any("username" in scan for scan in scans)
+
+
+def test_an_audit_sorts_no_lineups_before_their_shuffle(awkward, warehouse):
+    issues = audit.audit_load(awkward, warehouse, ["results"])
+    assert_lineups_go_unsorted_to_their_teams(final_plan(issues))
