@@ -11,17 +11,21 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.buckets import BUCKET
 from rosterlake.operators.fetches import latest_fetch
-from rosterlake.operators.keys import ENTRY, TRANSACTION
+from rosterlake.operators.keys import ENTRY, TEAM, TRANSACTION
 from rosterlake.session import materialized
 from rosterlake.sources.warehouse import Mark, Warehouse
 
 
 @dataclass(frozen=True)
 class FetchLedger:
-    """A table of each record's `key`, `season` and `fetched_at`, partitioned by the key's first."""
+    """A table of each record's `key`, `season` and `fetched_at`, partitioned by the key's first.
+
+    Fetches meet their entries by the key's columns `joined_by`, which few records may share.
+    """
 
     table: str
     key: Sequence[str]
+    joined_by: Sequence[str]
 
     @contextmanager
     def admit(
@@ -35,13 +39,17 @@ class FetchLedger:
         newer = latest_fetch(fetches, self.key)
         if warehouse.exists(self.table):
             entered = warehouse.read(self.table, matching=fetches.select(*self.key).distinct())
+            key = F.struct(*self.key)
             stored = latest_fetch(entered, self.key).select(
-                *self.key,
+                key.alias("stored_key"),
                 F.col("season").alias("stored_season"),
                 F.col("fetched_at").alias("stored_at"),
             )
             is_newer = F.isnull("stored_at") | (F.col("fetched_at") > F.col("stored_at"))
-            newer = newer.join(stored, [*self.key], "left").where(is_newer).drop("stored_at")
+            # As an equality, the whole key would have the fetches shuffled once more, by all of it.
+            same = [F.col(name) == F.col("stored_key")[name] for name in self.joined_by]
+            same.append(key.between(F.col("stored_key"), F.col("stored_key")))
+            newer = newer.join(stored, same, "left").where(is_newer).drop("stored_key", "stored_at")
         else:
             newer = newer.withColumn("stored_season", F.lit(None).cast("int"))
         with materialized(warehouse.spark, newer) as admitted:
@@ -67,5 +75,7 @@ class FetchLedger:
             warehouse.drop(self.table)
 
 
-LINEUP_LEDGER = FetchLedger("lineup_fetches", ["season", *ENTRY])
-TRANSACTION_LEDGER = FetchLedger("transaction_fetches", [BUCKET, *TRANSACTION])
+LINEUP_LEDGER = FetchLedger("lineup_fetches", ["season", *ENTRY], TEAM)
+TRANSACTION_LEDGER = FetchLedger(
+    "transaction_fetches", [BUCKET, *TRANSACTION], [BUCKET, *TRANSACTION]
+)

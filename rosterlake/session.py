@@ -98,7 +98,7 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     The table is read in `spark`, whichever session the rows come from.
     """
     with Folder(spark, checkpoint_root(spark)).temporary() as folder:
-        yield _through_table(spark, rows, folder.path, ())
+        yield _through_table(spark, rows, folder.path, (), "zstd")
 
 
 @contextmanager
@@ -124,9 +124,13 @@ def successive_tables(spark: SparkSession) -> Store:
 
 
 def _through_table(
-    spark: SparkSession, rows: DataFrame, folder: str, partition_by: tuple[str, ...]
+    spark: SparkSession,
+    rows: DataFrame,
+    folder: str,
+    partition_by: tuple[str, ...],
+    compression: str | None = None,
 ) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows", compression=compression)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

@@ -8,11 +8,12 @@ import pytest
 
 from rosterlake import LeagueTables
 from rosterlake.jobs import audit, repairs
+from rosterlake.jobs.ledger import LINEUP_LEDGER
 from rosterlake.operators import drafts, player_usage
 from rosterlake.operators.fetches import earliest_fetch
 from rosterlake.operators.joins import sieve
 from rosterlake.operators.keys import ENTRY
-from rosterlake.operators.lineups import first_lineups
+from rosterlake.operators.lineups import first_lineups, with_owner
 from rosterlake.operators.similarity import similar_rosters
 from rosterlake.session import materialize
 from rosterlake.sources import landing
@@ -149,3 +150,12 @@ def test_weekly_winners_are_found_without_names(awkward, warehouse, stream_of, w
 def test_an_audit_sorts_no_lineups_before_their_shuffle(awkward, warehouse):
     issues = audit.audit_load(awkward, warehouse, ["results"])
     assert_lineups_go_unsorted_to_their_teams(final_plan(issues))
+
+
+def test_a_batch_meets_its_owners_and_the_ledger_in_one_shuffle(awkward, warehouse, written):
+    LINEUP_LEDGER.enter(awkward.fetch_times.where("week = 1"), warehouse)
+    fetches = with_owner(awkward.feeds["matchups"], awkward.teams)
+    with LINEUP_LEDGER.admit(fetches, warehouse) as admitted:
+        assert written[-1].split("FileScan")[0].count("Exchange") == 1
+        expected = awkward.fetch_times.where("week > 1")
+        assert bag(admitted.select(expected.columns)) == bag(expected)
