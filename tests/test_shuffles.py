@@ -10,15 +10,16 @@ from rosterlake import LeagueTables
 from rosterlake.jobs import audit, repairs
 from rosterlake.jobs.ledger import LINEUP_LEDGER
 from rosterlake.operators import drafts, player_usage
-from rosterlake.operators.fetches import earliest_fetch
+from rosterlake.operators.fetches import earliest_fetch, latest_fetch
 from rosterlake.operators.joins import sieve
 from rosterlake.operators.keys import ENTRY
 from rosterlake.operators.lineups import first_lineups, with_owner
 from rosterlake.operators.similarity import similar_rosters
 from rosterlake.session import materialize
 from rosterlake.sources import landing
-from rosterlake.streaming import scores
-from tests.helpers import bag, frame
+from rosterlake.streaming import scores, trade_points
+from rosterlake.streaming.runner import Cadence
+from tests.helpers import assert_is_relation, bag, frame
 from tests.test_scale import final_plan
 
 
@@ -159,3 +160,16 @@ def test_a_batch_meets_its_owners_and_the_ledger_in_one_shuffle(awkward, warehou
         assert written[-1].split("FileScan")[0].count("Exchange") == 1
         expected = awkward.fetch_times.where("week > 1")
         assert bag(admitted.select(expected.columns)) == bag(expected)
+
+
+def test_the_trade_tally_keeps_no_lineups_in_its_state(awkward, awkward_dir, warehouse, stream_of):
+    feeds, cadence = map(stream_of, ("matchups", "league_transactions")), Cadence(compact_every=1)
+    query = trade_points.maintain_trade_points(*feeds, warehouse, cadence)
+    query.awaitTermination()
+    transactions = awkward.feeds["league_transactions"].select("transaction_id").distinct()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == transactions.count()
+    fetch = [*ENTRY, "fetched_at"]
+    current = latest_fetch(awkward.feeds["matchups"].select(fetch), ENTRY)
+    assert bag(warehouse.read(trade_points.STARTED).select(fetch).distinct()) == bag(current)
+    tally = warehouse.read(trade_points.TALLY).drop("week", "bucket")
+    assert_is_relation(tally, "trade_points", awkward_dir)
