@@ -15,6 +15,7 @@ from rosterlake.operators.joins import sieve
 from rosterlake.operators.keys import ENTRY
 from rosterlake.operators.lineups import first_lineups, with_owner
 from rosterlake.operators.similarity import similar_rosters
+from rosterlake.plans import tables
 from rosterlake.session import materialize
 from rosterlake.sources import landing
 from rosterlake.streaming import scores, trade_points
@@ -173,3 +174,8 @@ def test_the_trade_tally_keeps_no_lineups_in_its_state(awkward, awkward_dir, war
     assert bag(warehouse.read(trade_points.STARTED).select(fetch).distinct()) == bag(current)
     tally = warehouse.read(trade_points.TALLY).drop("week", "bucket")
     assert_is_relation(tally, "trade_points", awkward_dir)
+
+
+def test_storing_tables_for_sql_sorts_no_lineups_before_their_shuffle(spark, awkward_dir, written):
+    tables.warehouse_sql_query(spark, awkward_dir)
+    assert_lineups_go_unsorted_to_their_teams(*written)
