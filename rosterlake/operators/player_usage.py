@@ -13,6 +13,15 @@ from rosterlake.operators.lineups import player_results, starts
 from rosterlake.operators.transactions import added_players, completed
 from rosterlake.session import materialize
 
+# A player's weeks in a league are shuffled side by side, this many to a row.
+_WEEKS_PER_SPAN = 16
+
+
+def _span_and_slot() -> tuple[Column, Column]:
+    """The first week of the `span` that a row's week lies in, and the week's place within it."""
+    slot = or_zero(F.pmod("week", _WEEKS_PER_SPAN))
+    return (F.col("week") - slot).alias("span"), slot
+
 
 def _with_position(results: DataFrame, players: DataFrame) -> DataFrame:
     """Once stored, the positions have a true size, so Spark can spare the results a shuffle."""
@@ -119,13 +128,16 @@ def position_leaders(results: DataFrame, players: DataFrame, places: int = 5) ->
     """Each league's top scorers per position. A player on several rosters counts once a week."""
     catalog = players.select("player_id", "player_name", "position").dropna(subset="position")
     ranking = Window.partitionBy("league_id", "position").orderBy(F.desc("points"), "player_id")
+    span, slot = _span_and_slot()
+    weekly = [F.max(F.when(slot == number, F.col("points"))) for number in range(_WEEKS_PER_SPAN)]
     return (
         results.dropna(subset="points")
-        .groupBy("league_id", "player_id", "week")
-        .agg(F.max("points").alias("points"))
+        .groupBy("league_id", "player_id", span)
+        .agg(F.array(*weekly).alias("weekly"))
+        .withColumn("points", F.explode("weekly"))
         .groupBy("league_id", "player_id")
-        .agg(F.sum("points").alias("points"), F.count("*").alias("weeks"))
-        .join(catalog, "player_id")
+        .agg(F.sum("points").alias("points"), F.count("points").alias("weeks"))
+        .join(materialize(catalog), "player_id")
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .select("league_id", "position", "place", "player_id", "player_name", "points", "weeks")

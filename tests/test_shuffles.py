@@ -179,3 +179,15 @@ def test_the_trade_tally_keeps_no_lineups_in_its_state(awkward, awkward_dir, war
 def test_storing_tables_for_sql_sorts_no_lineups_before_their_shuffle(spark, awkward_dir, written):
     tables.warehouse_sql_query(spark, awkward_dir)
     assert_lineups_go_unsorted_to_their_teams(*written)
+
+
+def test_leaders_are_found_without_shuffling_a_row_per_week():
+    weeks = [(1, 2), (1, 5), (15, -1), (16, 3), (17, 4), (17, None), (40, None)]
+    results = frame(
+        [("L", "p", *week) for week in weeks],
+        "league_id string, player_id string, week int, points int",
+    )
+    players = frame([("p", "P", "QB")], "player_id string, player_name string, position string")
+    leaders = player_usage.position_leaders(materialize(results), players)
+    assert not re.search(r"Exchange hashpartitioning\([^)]*week#", final_plan(leaders))
+    assert bag(leaders) == {("L", "QB", 1, "p", "P", 11, 4): 1}
