@@ -15,7 +15,7 @@ from rosterlake.operators.joins import sieve
 from rosterlake.operators.keys import ENTRY
 from rosterlake.operators.lineups import first_lineups, with_owner
 from rosterlake.operators.similarity import similar_rosters
-from rosterlake.plans import tables
+from rosterlake.plans import steps, tables
 from rosterlake.session import materialize
 from rosterlake.sources import landing
 from rosterlake.streaming import scores, trade_points
@@ -191,3 +191,7 @@ def test_leaders_are_found_without_shuffling_a_row_per_week():
     leaders = player_usage.position_leaders(materialize(results), players)
     assert not re.search(r"Exchange hashpartitioning\([^)]*week#", final_plan(leaders))
     assert bag(leaders) == {("L", "QB", 1, "p", "P", 11, 4): 1}
+
+
+def test_starters_are_found_without_sorting_a_scan(spark, awkward_dir):
+    assert_lineups_go_unsorted_to_their_teams(final_plan(steps.starter_results(spark, awkward_dir)))
