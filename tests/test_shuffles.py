@@ -7,7 +7,7 @@ import re
 import pytest
 
 from rosterlake import LeagueTables
-from rosterlake.jobs import audit, repairs
+from rosterlake.jobs import audit, league_load, repairs
 from rosterlake.jobs.ledger import LINEUP_LEDGER
 from rosterlake.operators import drafts, player_usage
 from rosterlake.operators.fetches import earliest_fetch, latest_fetch
@@ -195,3 +195,9 @@ def test_leaders_are_found_without_shuffling_a_row_per_week():
 
 def test_starters_are_found_without_sorting_a_scan(spark, awkward_dir):
     assert_lineups_go_unsorted_to_their_teams(final_plan(steps.starter_results(spark, awkward_dir)))
+
+
+def test_a_reload_sorts_no_lineups_before_their_shuffle(awkward, warehouse, written, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    league_load.reload_leagues(awkward, warehouse, awkward.settings, ["results"])
+    assert_lineups_go_unsorted_to_their_teams(*written)
