@@ -201,3 +201,7 @@ def test_a_reload_sorts_no_lineups_before_their_shuffle(awkward, warehouse, writ
     configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
     league_load.reload_leagues(awkward, warehouse, awkward.settings, ["results"])
     assert_lineups_go_unsorted_to_their_teams(*written)
+
+
+def test_results_are_built_without_sorting_a_scan(awkward):
+    assert_lineups_go_unsorted_to_their_teams(final_plan(awkward.results))
