@@ -15,7 +15,7 @@ from rosterlake.operators.joins import sieve
 from rosterlake.operators.keys import ENTRY
 from rosterlake.operators.lineups import first_lineups, with_owner
 from rosterlake.operators.similarity import similar_rosters
-from rosterlake.plans import steps, tables
+from rosterlake.plans import market, steps, tables
 from rosterlake.session import materialize
 from rosterlake.sources import landing
 from rosterlake.streaming import scores, trade_points
@@ -205,3 +205,8 @@ def test_a_reload_sorts_no_lineups_before_their_shuffle(awkward, warehouse, writ
 
 def test_results_are_built_without_sorting_a_scan(awkward):
     assert_lineups_go_unsorted_to_their_teams(final_plan(awkward.results))
+
+
+def test_trade_impact_stores_its_results_without_sorting_a_scan(spark, awkward_dir, written):
+    market.trade_impact(spark, awkward_dir)
+    assert_lineups_go_unsorted_to_their_teams(*written)
