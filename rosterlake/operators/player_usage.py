@@ -100,11 +100,20 @@ def player_ownership(lineups: DataFrame) -> DataFrame:
     # A null player on every roster counts the leagues themselves in the same pass.
     held = F.concat(F.map_keys("players_points"), F.array(F.lit(None)))
     leagues = F.max("rostered_in").over(Window.partitionBy(calendar))
+    span, slot = _span_and_slot()
+    week_bit = F.call_function("shiftleft", F.lit(1), slot)
     counts = (
         lineups.where(F.size("players_points") > 0)
         .withColumn("player_id", F.explode(held))
-        .groupBy(*calendar, player_id, "league_id")
-        .agg(F.bool_or(starter_flag(player_id)).alias("started"))
+        .groupBy("season", span, player_id, "league_id")
+        .agg(
+            F.bit_or(week_bit).alias("weeks_held"),
+            F.bit_or(F.when(starter_flag(player_id), week_bit)).alias("weeks_started"),
+        )
+        .withColumn("slot", F.explode(F.lit([*range(_WEEKS_PER_SPAN)])))
+        .where(F.bit_get("weeks_held", "slot") == 1)
+        .withColumn("week", F.col("span") + F.col("slot"))
+        .withColumn("started", F.bit_get("weeks_started", "slot") == 1)
         .groupBy(*calendar, player_id)
         .agg(F.count("*").alias("rostered_in"), F.count_if("started").alias("started_in"))
         .withColumn("leagues", leagues)

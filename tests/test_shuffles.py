@@ -210,3 +210,15 @@ def test_results_are_built_without_sorting_a_scan(awkward):
 def test_trade_impact_stores_its_results_without_sorting_a_scan(spark, awkward_dir, written):
     market.trade_impact(spark, awkward_dir)
     assert_lineups_go_unsorted_to_their_teams(*written)
+
+
+def test_ownership_shuffles_no_row_per_league_and_week():
+    lineups = frame(
+        [(2024, "L", week, ["p"] * (week % 2), {"p": 0}) for week in (15, 16, 16, 33)],
+        """season int, league_id string, week int,
+        starters array<string>, players_points map<string, int>""",
+    )
+    shares = player_usage.player_ownership(materialize(lineups))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*week#[^)]*league_id", final_plan(shares))
+    counts = shares.select("week", "rostered_in", "started_in", "rostered_change")
+    assert bag(counts) == bag([(15, 1, 1, 1), (16, 1, 0, 0), (33, 1, 1, 1)])
