@@ -222,3 +222,8 @@ def test_ownership_shuffles_no_row_per_league_and_week():
     assert not re.search(r"Exchange hashpartitioning\([^)]*week#[^)]*league_id", final_plan(shares))
     counts = shares.select("week", "rostered_in", "started_in", "rostered_change")
     assert bag(counts) == bag([(15, 1, 1, 1), (16, 1, 0, 0), (33, 1, 1, 1)])
+
+
+def test_stints_reuse_the_shuffle_of_their_lineups(awkward):
+    plan = final_plan(player_usage.roster_stints(awkward.lineups, awkward.transactions))
+    assert plan.split("FileScan")[0].partition("Window")[2].count("Exchange") == 1
