@@ -98,7 +98,7 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     The table is read in `spark`, whichever session the rows come from.
     """
     with Folder(spark, checkpoint_root(spark)).temporary() as folder:
-        yield _through_table(spark, rows, folder.path, (), "zstd")
+        yield _through_table(spark, rows, folder.path, (), compression="zstd")
 
 
 @contextmanager
@@ -124,13 +124,9 @@ def successive_tables(spark: SparkSession) -> Store:
 
 
 def _through_table(
-    spark: SparkSession,
-    rows: DataFrame,
-    folder: str,
-    partition_by: tuple[str, ...],
-    compression: str | None = None,
+    spark: SparkSession, rows: DataFrame, folder: str, partition_by: tuple[str, ...], **options: str
 ) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows", compression=compression)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
