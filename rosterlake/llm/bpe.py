@@ -30,7 +30,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from tokenizers import Tokenizer
 
 from rosterlake.llm.frames import in_buckets
-from rosterlake.llm.texts import as_bytes, even_slices, offsets
+from rosterlake.llm.texts import as_bytes, even_slices, offsets, release_memory
 
 # A word takes the white space before it, and its leading letters are cut from any punctuation. The
 # tokenizer splits at all these places too, so words encode alone exactly as they do in their text.
@@ -174,7 +174,7 @@ def decode(
 def _into_blocks(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for first in batches:
         yield _block(first, batches, block_words)
-        _release_memory()
+        release_memory()
 
 
 def _block(first: pa.RecordBatch, rest: Iterator[pa.RecordBatch], room: int) -> pa.RecordBatch:
@@ -243,7 +243,7 @@ def _encode_shard(
         ids = pa.array([b"".join(map(word_ids, words)) for words in packets], pa.binary())
         yield batch.select(["block", "shard"]).append_column("ids", ids)
     del model, word_ids
-    _release_memory()
+    release_memory()
 
 
 def _ids_by_slot(block: pa.Table, packets: pa.Table, shards: int, word_end: int) -> pa.Array:
@@ -258,7 +258,7 @@ def _ids_by_slot(block: pa.Table, packets: pa.Table, shards: int, word_end: int)
 def _lay_out(block: pa.Table, packets: pa.Table, shards: int, word_end: int) -> pa.Table:
     """Put the ids of a block's words at the positions where the words stand."""
     table = _ids_by_slot(block, packets, shards, word_end)
-    _release_memory()
+    release_memory()
     positions, lengths = (_unpack(block[name][0].as_py()) for name in ("positions", "lengths"))
     starts, keys = offsets(lengths), block["keys"][0].values
     encoded = []
@@ -272,7 +272,7 @@ def _lay_out(block: pa.Table, packets: pa.Table, shards: int, word_end: int) ->
             "bytes": pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers),
         }
         encoded.append(pa.record_batch(columns))
-    _release_memory()
+    release_memory()
     return pa.Table.from_batches(encoded)
 
 
@@ -283,7 +283,7 @@ def _join_pieces(text: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         texts = pa.array([spelling.decode(errors="replace") for spelling in spellings], pa.string())
         return pa.RecordBatch.from_struct_array(heads).append_column(text, texts).remove_column(0)
 
-    _release_memory()
+    release_memory()
     open_head, so_far = None, []
     for batch in batches:
         firsts = np.flatnonzero(batch["head"].is_valid())
@@ -301,16 +301,6 @@ def _join_pieces(text: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield finished(open_head, [b"".join(so_far)])
 
 
-def _release_memory() -> None:
-    """A worker outlives its task, and its allocators would keep the most that it ever needed.
-
-    Arrow's own gives back only part of that, so the worker goes on with the system's.
-    """
-    pa.default_memory_pool().release_unused()
-    pa.set_memory_pool(pa.system_memory_pool())
-    pa.system_memory_pool().release_unused()
-
-
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress natural numbers: a byte for each, and then the large ones in full, byte by byte.
 

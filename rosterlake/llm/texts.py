@@ -39,12 +39,24 @@ def per_text(
 
     @F.arrow_udf(returns)
     def over_runs(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[run]) for run in runs(texts, run_bytes)])
+        values = pa.concat_arrays([compute(texts[run]) for run in runs(texts, run_bytes)])
+        release_memory()
+        return values
 
     # Otherwise a filter on the result is pushed down, and has every text processed twice.
     return over_runs.asNondeterministic()(F.col(text).cast("string"))
 
 
+def release_memory() -> None:
+    """A worker outlives its task, and its allocators would keep the most that it ever needed.
+
+    Arrow's own gives back only part of that, so the worker goes on with the system's.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.system_memory_pool().release_unused()
+
+
 def as_bytes(texts: pa.Array) -> np.ndarray:
     """One `bytes` object per text; null is empty."""
     return texts.cast(pa.binary()).fill_null(b"").to_numpy(zero_copy_only=False)
