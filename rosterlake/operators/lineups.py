@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from rosterlake.operators.fetches import earliest_fetch, latest_fetch
 from rosterlake.operators.joins import spread
 from rosterlake.operators.keys import ENTRY, TEAM
 from rosterlake.operators.membership import USER_COLUMNS, in_horizon, per_horizon_week
+from rosterlake.operators.packing import pack_players, unpack_players
 
 RESULT_COLUMNS = [
     "league_id",
@@ -56,12 +57,19 @@ def current_lineups(fetches: DataFrame) -> DataFrame:
     Few line-ups are fetched twice, so they are shuffled as they are read: choosing among them first
     would sort all of them on both sides of the shuffle. A team's weeks compress well together.
     """
-    return latest_fetch(fetches.repartition(*TEAM), [*TEAM, "week"]).select(fetches.columns)
+    return _one_per_entry(fetches, latest_fetch)
 
 
 def first_lineups(fetches: DataFrame) -> DataFrame:
     """Like `current_lineups`, but the earliest fetch of each entry."""
-    return earliest_fetch(fetches.repartition(*TEAM), [*TEAM, "week"]).select(fetches.columns)
+    return _one_per_entry(fetches, earliest_fetch)
+
+
+def _one_per_entry(
+    fetches: DataFrame, choose: Callable[[DataFrame, Sequence[str]], DataFrame]
+) -> DataFrame:
+    by_team = pack_players(fetches).repartition(*TEAM)
+    return unpack_players(choose(by_team, [*TEAM, "week"])).select(fetches.columns)
 
 
 def explode_player_points(lineups: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import gzip
 import json
 import re
+from decimal import Decimal
 
 import pytest
 
@@ -13,7 +14,8 @@ from rosterlake.operators import drafts, player_usage
 from rosterlake.operators.fetches import earliest_fetch, latest_fetch
 from rosterlake.operators.joins import sieve
 from rosterlake.operators.keys import ENTRY
-from rosterlake.operators.lineups import first_lineups, with_owner
+from rosterlake.operators.lineups import current_lineups, first_lineups, with_owner
+from rosterlake.operators.packing import pack_players
 from rosterlake.operators.similarity import similar_rosters
 from rosterlake.plans import market, steps, tables
 from rosterlake.session import materialize
@@ -227,3 +229,58 @@ def test_ownership_shuffles_no_row_per_league_and_week():
 def test_stints_reuse_the_shuffle_of_their_lineups(awkward):
     plan = final_plan(player_usage.roster_stints(awkward.lineups, awkward.transactions))
     assert plan.split("FileScan")[0].partition("Window")[2].count("Exchange") == 1
+
+
+def season_of_lineups(spark, teams: int):
+    """Fourteen weeks of fifteen players a team, with scores of all sizes that can be packed."""
+    ids = "transform(sequence(1, 15), n -> string(pmod(hash(id DIV 14), 800) * 15 + n))"
+    points = "CAST((pmod(hash(id, player), 65401) - 32700) / 100 AS decimal(10,2))"
+    return spark.range(0, teams * 14, 1, 1).selectExpr(
+        "'L' AS league_id",
+        "id DIV 14 AS roster_id",
+        "int(id % 14 + 1) AS week",
+        f"slice({ids}, 3, 9) AS starters",
+        f"map_from_arrays({ids}, transform({ids}, player -> {points})) AS players_points",
+        "timestamp_seconds(id % 14) AS fetched_at",
+    )
+
+
+def bytes_to_sort(rows) -> int:
+    """The uncompressed size of the last shuffle on the way from the first input to the rows."""
+    rows.collect()
+    step = rows._jdf.queryExecution().executedPlan().executedPlan()
+    while step.nodeName() != "ShuffleQueryStage":
+        step = step.plan() if step.children().isEmpty() else step.children().head()
+    return int(step.getRuntimeStatistics().sizeInBytes())
+
+
+@pytest.mark.parametrize("choose", [current_lineups, first_lineups])
+def test_lineups_are_shuffled_in_less_than_half_their_size(spark, choose):
+    fetches = season_of_lineups(spark, 500)
+    assert bytes_to_sort(choose(fetches)) < bytes_to_sort(fetches.repartition("roster_id")) / 2
+    assert sorted(choose(fetches).collect()) == sorted(fetches.collect())
+
+
+def test_odd_lineups_come_through_their_shuffle_unchanged():
+    one, crowd = Decimal(1), [str(player) for player in range(300)]
+    odd = [
+        (None, None),
+        ([], {}),
+        (None, {"a": one}),
+        (["a"], None),
+        (["b", None, "b", ""], {"": one, "a": None, "b": Decimal("-0.07")}),
+        (["a", "absent"], {"a": one}),
+        (["a,b"], {"a,b": one, "c": one}),
+        (["a"], {"a": Decimal("327.68")}),
+        (["a"], {"a": Decimal("-99999999.99")}),
+        ([None], {"é": None}),
+        (crowd[::-1], dict.fromkeys(crowd, one)),
+    ]
+    fetches = frame(
+        [("L", 1, n, 0, *lineup) for n, lineup in enumerate(odd)],
+        """league_id string, week int, roster_id int, fetched_at int,
+        starters array<string>, players_points map<string, decimal(10,2)>""",
+    )
+    fetches = materialize(fetches)
+    assert sorted(current_lineups(fetches).collect()) == sorted(fetches.collect())
+    assert pack_players(fetches).where("players_points IS NULL").count() == 6
