@@ -134,8 +134,10 @@ class LeagueTables:
     @cached_property
     def transactions(self) -> DataFrame:
         """The current version of each transaction in a horizon week, with its whole payload."""
-        current = latest_fetch(self.feeds["league_transactions"], TRANSACTION)
-        return transactions.in_loaded_weeks(current, self.horizon)
+        return self._current_transactions(self.feeds["league_transactions"])
+
+    def _current_transactions(self, fetches: DataFrame) -> DataFrame:
+        return transactions.in_loaded_weeks(latest_fetch(fetches, TRANSACTION), self.horizon)
 
     @cached_property
     def moves(self) -> DataFrame:
@@ -145,7 +147,8 @@ class LeagueTables:
     @cached_property
     def trades(self) -> DataFrame:
         """One row per player or amount that a trade moves."""
-        return transactions.trade_legs(self.transactions)
+        fetches = transactions.only_trades_in_full(self.feeds["league_transactions"])
+        return transactions.trade_legs(self._current_transactions(fetches))
 
     @cached_property
     def completed_trades(self) -> DataFrame:

@@ -11,6 +11,7 @@ from rosterlake.functions.nested import (
     first_map_key,
     first_map_value,
 )
+from rosterlake.operators.keys import TRANSACTION
 from rosterlake.operators.membership import in_horizon
 
 MOVE_TYPES = ("waiver", "free_agent")
@@ -69,6 +70,13 @@ def free_agent_moves(transactions: DataFrame) -> DataFrame:
     )
 
 
+def only_trades_in_full(fetches: DataFrame) -> DataFrame:
+    """Of any fetch but a trade, keep just the id and time, by which it may still supersede one."""
+    is_trade = F.col("type") == "trade"
+    payload = [name for name in fetches.columns if name not in (*TRANSACTION, "fetched_at")]
+    return fetches.withColumns({name: F.when(is_trade, F.col(name)) for name in payload})
+
+
 def trade_legs(transactions: DataFrame) -> DataFrame:
     """Everything that changes hands in trades, as from-to rows.
 

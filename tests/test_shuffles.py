@@ -6,11 +6,12 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterlake import LeagueTables
 from rosterlake.jobs import audit, league_load, repairs
 from rosterlake.jobs.ledger import LINEUP_LEDGER
-from rosterlake.operators import drafts, player_usage
+from rosterlake.operators import drafts, player_usage, transactions
 from rosterlake.operators.fetches import earliest_fetch, latest_fetch
 from rosterlake.operators.joins import sieve
 from rosterlake.operators.keys import ENTRY
@@ -284,3 +285,19 @@ def test_odd_lineups_come_through_their_shuffle_unchanged():
     fetches = materialize(fetches)
     assert sorted(current_lineups(fetches).collect()) == sorted(fetches.collect())
     assert pack_players(fetches).where("players_points IS NULL").count() == 6
+
+
+def test_trades_are_found_without_shuffling_the_payload_of_moves(awkward):
+    awkward.horizon = F.broadcast(awkward.horizon)
+    from_whole_fetches = transactions.trade_legs(awkward.transactions)
+    assert bytes_to_sort(awkward.trades) < bytes_to_sort(from_whole_fetches)
+    assert bag(awkward.trades) == bag(from_whole_fetches)
+
+
+@pytest.mark.parametrize("days", [-10_000, 10_000])
+def test_only_the_latest_fetch_says_whether_a_transaction_is_a_trade(awkward, days):
+    fetches = awkward.feeds["league_transactions"]
+    at_another_time = F.timestamp_add("day", F.lit(days), "fetched_at")
+    retyped = fetches.withColumns({"type": F.lit("waiver"), "fetched_at": at_another_time})
+    feeds = awkward.feeds.replacing(league_transactions=fetches.union(retyped))
+    assert bag(LeagueTables(feeds).trades) == bag(awkward.trades if days < 0 else [])
