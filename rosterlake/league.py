@@ -142,7 +142,8 @@ class LeagueTables:
     @cached_property
     def moves(self) -> DataFrame:
         """One row per waiver claim or free-agent move."""
-        return transactions.free_agent_moves(self.transactions)
+        fetches = transactions.with_move_fields(self.feeds["league_transactions"])
+        return transactions.free_agent_moves(self._current_transactions(fetches))
 
     @cached_property
     def trades(self) -> DataFrame:

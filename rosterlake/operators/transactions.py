@@ -50,8 +50,21 @@ def transaction_overview(transactions: DataFrame) -> DataFrame:
     )
 
 
+def with_move_fields(transactions: DataFrame) -> DataFrame:
+    """Add the bid and the first roster, add, drop and note: far less to shuffle than their maps."""
+    return transactions.withColumns(
+        {
+            "bid": F.col("settings.waiver_bid"),
+            "roster_id": first_element("roster_ids"),
+            "player_add": first_map_key("adds"),
+            "player_drop": first_map_key("drops"),
+            "notes": first_map_value("metadata"),
+        }
+    )
+
+
 def free_agent_moves(transactions: DataFrame) -> DataFrame:
-    """Waiver claims and free-agent moves of any status, by their first roster, add, drop and note.
+    """Waiver claims and free-agent moves of any status, from transactions `with_move_fields`.
 
     A bid is kept only in leagues that settle waivers by bidding.
     """
@@ -62,11 +75,11 @@ def free_agent_moves(transactions: DataFrame) -> DataFrame:
         "week",
         "transaction_id",
         "status",
-        F.when(F.col("bids_count"), F.col("settings.waiver_bid")).alias("bid"),
-        first_element("roster_ids").alias("roster_id"),
-        first_map_key("adds").alias("player_add"),
-        first_map_key("drops").alias("player_drop"),
-        first_map_value("metadata").alias("notes"),
+        F.when(F.col("bids_count"), F.col("bid")).alias("bid"),
+        "roster_id",
+        "player_add",
+        "player_drop",
+        "notes",
     )
 
 

@@ -17,7 +17,12 @@ from rosterlake.jobs.ledger import LINEUP_LEDGER, TRANSACTION_LEDGER
 from rosterlake.operators.joins import union_batches
 from rosterlake.operators.keys import ENTRY, LEAGUE_WEEK, TRANSACTION
 from rosterlake.operators.lineups import player_results, with_owner
-from rosterlake.operators.transactions import free_agent_moves, in_loaded_weeks, trade_legs
+from rosterlake.operators.transactions import (
+    free_agent_moves,
+    in_loaded_weeks,
+    trade_legs,
+    with_move_fields,
+)
 from rosterlake.session import run_together
 from rosterlake.sources.warehouse import Mark, Warehouse
 from rosterlake.streaming.runner import Cadence, start_stream
@@ -52,7 +57,8 @@ def ingest_transactions(
             seasons = F.array_compact(F.array_distinct(F.array("season", "stored_season")))
             ids = changed.select(F.explode(seasons).alias("season"), *TRANSACTION)
             loaded = in_loaded_weeks(changed.drop("season"), horizon)
-            routes = {MOVES: free_agent_moves(loaded), TRADES: trade_legs(loaded)}.items()
+            moves = free_agent_moves(with_move_fields(loaded))
+            routes = {MOVES: moves, TRADES: trade_legs(loaded)}.items()
             merges = [partial(warehouse.merge, *route, ids, ["season"], mark) for route in routes]
             run_together(warehouse.spark, merges)
 

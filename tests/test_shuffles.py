@@ -301,3 +301,9 @@ def test_only_the_latest_fetch_says_whether_a_transaction_is_a_trade(awkward, da
     retyped = fetches.withColumns({"type": F.lit("waiver"), "fetched_at": at_another_time})
     feeds = awkward.feeds.replacing(league_transactions=fetches.union(retyped))
     assert bag(LeagueTables(feeds).trades) == bag(awkward.trades if days < 0 else [])
+
+
+def test_moves_are_shuffled_without_their_lists_and_maps(awkward, awkward_dir):
+    shuffled = set(re.findall(r"partial_max_by\((\w+)#", final_plan(awkward.moves)))
+    assert "notes" in shuffled and not shuffled & {"roster_ids", "adds", "drops", "metadata"}
+    assert_is_relation(awkward.moves, "free_agent_table", awkward_dir)
