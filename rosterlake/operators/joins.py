@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import reduce
 
@@ -9,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.amounts import or_zero
+from rosterlake.sources.files import input_bytes
 
 _SIEVE_WORDS = 1 << 19
+_INPUT_BYTES_PER_TASK = 8 << 20
 
 
 def splittable(summary: DataFrame) -> DataFrame:
@@ -31,6 +34,18 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
+def spread_by_size(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle rows over as many tasks as their files call for, so that no task grows with them.
+
+    Adaptive execution only merges the session's partitions, and never makes more of them. Rows that
+    come from no file are left to it.
+    """
+    tasks = math.ceil(input_bytes(rows) / _INPUT_BYTES_PER_TASK)
+    if not tasks:
+        return rows.repartition(*key)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *key)
+
+
 def join_in_tiles(
     left: DataFrame, right: DataFrame, key: Sequence[str], band_rows: int = 250
 ) -> DataFrame:

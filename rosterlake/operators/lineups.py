@@ -15,7 +15,7 @@ from rosterlake.functions.scoring import (
     substring_starters,
 )
 from rosterlake.operators.fetches import earliest_fetch, latest_fetch
-from rosterlake.operators.joins import spread
+from rosterlake.operators.joins import spread, spread_by_size
 from rosterlake.operators.keys import ENTRY, TEAM
 from rosterlake.operators.membership import USER_COLUMNS, in_horizon, per_horizon_week
 from rosterlake.operators.packing import pack_players, unpack_players
@@ -68,7 +68,7 @@ def first_lineups(fetches: DataFrame) -> DataFrame:
 def _one_per_entry(
     fetches: DataFrame, choose: Callable[[DataFrame, Sequence[str]], DataFrame]
 ) -> DataFrame:
-    by_team = pack_players(fetches).repartition(*TEAM)
+    by_team = spread_by_size(pack_players(fetches), *TEAM)
     return unpack_players(choose(by_team, [*TEAM, "week"])).select(fetches.columns)
 
 

@@ -235,7 +235,7 @@ def roster_stints(lineups: DataFrame, transactions: DataFrame) -> DataFrame:
     # Week minus row number is constant exactly while the weeks are consecutive.
     stint = F.col("week") - F.row_number().over(Window.partitionBy(ROSTER_SPOT).orderBy("week"))
     stints = (
-        player_results(lineups.repartition(*TEAM))
+        player_results(lineups)
         .withColumn("stint", stint)
         .groupBy(*ROSTER_SPOT, "stint")
         .agg(

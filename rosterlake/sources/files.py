@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_MOST_FILES_TO_MEASURE = 100
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are read from. For very many files it is an estimate."""
+    spark, files = rows.sparkSession, sorted(rows.inputFiles())
+    if not files:
+        return 0
+    as_path, as_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    stride = math.ceil(len(files) / _MOST_FILES_TO_MEASURE)
+    paths = [as_path(as_uri(file)) for file in files[::stride]]
+    settings = spark._jsc.hadoopConfiguration()
+    measured = sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
+    return measured * len(files) // len(paths)
 
 
 class Folder:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rosterlake import LeagueTables
 from rosterlake.jobs import audit, league_load, repairs
 from rosterlake.jobs.ledger import LINEUP_LEDGER
-from rosterlake.operators import drafts, player_usage, transactions
+from rosterlake.operators import drafts, joins, player_usage, transactions
 from rosterlake.operators.fetches import earliest_fetch, latest_fetch
 from rosterlake.operators.joins import sieve
 from rosterlake.operators.keys import ENTRY
@@ -21,6 +21,7 @@ from rosterlake.operators.similarity import similar_rosters
 from rosterlake.plans import market, steps, tables
 from rosterlake.session import materialize
 from rosterlake.sources import landing
+from rosterlake.sources.files import input_bytes
 from rosterlake.streaming import scores, trade_points
 from rosterlake.streaming.runner import Cadence
 from tests.helpers import assert_is_relation, bag, frame
@@ -307,3 +308,30 @@ def test_moves_are_shuffled_without_their_lists_and_maps(awkward, awkward_dir):
     shuffled = set(re.findall(r"partial_max_by\((\w+)#", final_plan(awkward.moves)))
     assert "notes" in shuffled and not shuffled & {"roster_ids", "adds", "drops", "metadata"}
     assert_is_relation(awkward.moves, "free_agent_table", awkward_dir)
+
+
+def test_input_is_measured_in_folders_of_any_name(spark, tmp_path):
+    folder = tmp_path / "50% of a feed"
+    spark.range(0, 1000, 1, 3).write.parquet(str(folder))
+    stored = sum(file.stat().st_size for file in folder.glob("*.parquet"))
+    assert input_bytes(spark.read.parquet(str(folder))) == stored
+    assert input_bytes(spark.range(3)) == 0
+
+
+@pytest.fixture
+def lineup_tasks(awkward, monkeypatch) -> int:
+    """How many tasks the line-ups call for, made more than the session's cores and partitions."""
+    size = input_bytes(awkward.feeds["matchups"])
+    per_task = size // (awkward.settings.sparkSession.sparkContext.defaultParallelism + 20)
+    monkeypatch.setattr(joins, "_INPUT_BYTES_PER_TASK", per_task)
+    return -(-size // per_task)
+
+
+def tasks_by_team(plan: str) -> list[int]:
+    return [*map(int, re.findall(r"roster_id#\d+L, (\d+)\), REPARTITION", plan))]
+
+
+def test_more_lineups_make_more_tasks_for_their_starters(spark, awkward_dir, lineup_tasks):
+    starters = steps.starter_results(spark, awkward_dir)
+    assert tasks_by_team(final_plan(starters)) == [lineup_tasks]
+    assert_is_relation(starters, "starter_results", awkward_dir)
