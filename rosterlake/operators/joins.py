@@ -112,6 +112,13 @@ def sieve(rows: DataFrame, keys: DataFrame, words: int = _SIEVE_WORDS) -> DataFr
     return rows.join(F.broadcast(marks), is_marked, "left_semi")
 
 
+def sieved_semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that match `keys`. Most others are dropped before they would be shuffled."""
+    as_in_rows = [keys[name].cast(rows.schema[name].dataType) for name in keys.columns]
+    likely = sieve(rows, keys.select(as_in_rows))
+    return likely.join(keys, keys.columns, "left_semi").select(rows.columns)
+
+
 def join_zero_fill(rows: DataFrame, amounts: DataFrame, key: Sequence[str]) -> DataFrame:
     """Left-join per-key amounts; rows without a match get 0 for each of them."""
     filled = {name: or_zero(name) for name in amounts.columns if name not in key}

@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake.operators.joins import sieved_semi_join
 from rosterlake.session import apply_plan_settings
 from rosterlake.sources import landing
 from rosterlake.sources.files import Folder
@@ -66,10 +67,11 @@ class Feeds:
         return self._narrowed(lambda rows: rows.where(F.col("league_id").isin(list(league_ids))))
 
     def for_leagues_in(self, leagues: DataFrame) -> Feeds:
-        """Only the leagues that occur in the `league_id` column of a table of any size."""
-        return self._narrowed(
-            lambda rows: rows.join(leagues, "league_id", "left_semi").select(rows.columns)
-        )
+        """Only the leagues that occur in the `league_id` column of a table of any size.
+
+        Other leagues are sieved out as they are read, so even a long list doesn't have them sorted.
+        """
+        return self._narrowed(lambda rows: sieved_semi_join(rows, leagues.select("league_id")))
 
     def _narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Feeds:
         return Feeds(

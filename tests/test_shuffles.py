@@ -335,3 +335,16 @@ def test_more_lineups_make_more_tasks_for_their_starters(spark, awkward_dir, lin
     starters = steps.starter_results(spark, awkward_dir)
     assert tasks_by_team(final_plan(starters)) == [lineup_tasks]
     assert_is_relation(starters, "starter_results", awkward_dir)
+
+
+def assert_sieved_at_the_scan(plan: str, column: str) -> None:
+    scan = re.search(rf"FileScan parquet \[[^\]]*{column}#", plan)
+    assert "BroadcastHashJoin" in plan[: scan.start()].rpartition("Exchange")[2]
+
+
+def test_a_reload_drops_other_leagues_before_any_shuffle(awkward, warehouse, written):
+    league = materialize(awkward.results.select("league_id").limit(1))
+    league_load.reload_leagues(awkward, warehouse, league, ["results"])
+    (results,) = [plan for plan in written if "is_starter" in plan]
+    assert_sieved_at_the_scan(results, "players_points")
+    assert bag(warehouse.read("results")) == bag(awkward.results.join(league, "league_id"))
