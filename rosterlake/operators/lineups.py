@@ -74,8 +74,9 @@ def _one_per_entry(
 
 def explode_player_points(lineups: DataFrame) -> DataFrame:
     """One row per rostered player, with `player_id` and `points` in place of the map."""
-    players = F.explode("players_points").alias("player_id", "points")
-    return lineups.select("*", players).drop("players_points")
+    # A plain `explode` first tests the map for being empty, which would unpack it once more.
+    players = F.explode_outer("players_points").alias("player_id", "points")
+    return lineups.select("*", players).where(F.isnotnull("player_id")).drop("players_points")
 
 
 def player_results(lineups: DataFrame) -> DataFrame:

@@ -348,3 +348,9 @@ def test_a_reload_drops_other_leagues_before_any_shuffle(awkward, warehouse, wri
     (results,) = [plan for plan in written if "is_starter" in plan]
     assert_sieved_at_the_scan(results, "players_points")
     assert bag(warehouse.read("results")) == bag(awkward.results.join(league, "league_id"))
+
+
+def test_results_unpack_each_lineup_once_in_tasks_that_follow_the_feed(awkward, lineup_tasks):
+    plan = final_plan(awkward.results)
+    assert tasks_by_team(plan) == [lineup_tasks]
+    assert plan.count("map_from_arrays") == 1
