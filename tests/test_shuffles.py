@@ -354,3 +354,9 @@ def test_results_unpack_each_lineup_once_in_tasks_that_follow_the_feed(awkward,
     plan = final_plan(awkward.results)
     assert tasks_by_team(plan) == [lineup_tasks]
     assert plan.count("map_from_arrays") == 1
+
+
+def test_starts_of_untraded_players_are_dropped_before_any_shuffle(spark, awkward_dir):
+    impact = market.trade_impact(spark, awkward_dir)
+    assert_sieved_at_the_scan(final_plan(impact), "is_starter")
+    assert_is_relation(impact, "trade_impact", awkward_dir)
