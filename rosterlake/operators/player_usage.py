@@ -246,11 +246,22 @@ def roster_stints(lineups: DataFrame, transactions: DataFrame) -> DataFrame:
         )
         .drop("stint")
     )
+    return _with_arrival(stints, transactions)
+
+
+def _with_arrival(stints: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Add `arrived_by`. Stints stay with their team, and look through its one row per week."""
+    arrival = F.struct("created", "transaction_id", "player_id", "type")
     arrivals = (
         added_players(completed(transactions))
-        .groupBy(*ROSTER_SPOT, F.col("week").alias("first_week"))
-        .agg(F.max_by("type", F.struct("created", "transaction_id")).alias("arrived_by"))
+        .groupBy(*[F.col(name).alias(f"arrival_{name}") for name in ENTRY])
+        .agg(F.sort_array(F.collect_list(arrival), asc=False).alias("latest_first"))
+        .select("*", F.col("latest_first.player_id").alias("arrived"), "latest_first.type")
     )
-    return stints.join(arrivals, [*ROSTER_SPOT, "first_week"], "left").select(
-        *stints.columns, "arrived_by"
+    # As an equality, the week would have the stints shuffled once more.
+    same_week = F.col("first_week").between(F.col("arrival_week"), F.col("arrival_week"))
+    same_team = [F.col(name) == F.col(f"arrival_{name}") for name in TEAM]
+    position = F.array_position("arrived", F.col("player_id")).cast("int")
+    return stints.join(arrivals, [*same_team, same_week], "left").select(
+        *stints.columns, F.get("type", position - 1).alias("arrived_by")
     )

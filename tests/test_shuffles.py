@@ -360,3 +360,10 @@ def test_starts_of_untraded_players_are_dropped_before_any_shuffle(spark, awkwar
     impact = market.trade_impact(spark, awkward_dir)
     assert_sieved_at_the_scan(final_plan(impact), "is_starter")
     assert_is_relation(impact, "trade_impact", awkward_dir)
+
+
+def test_stints_meet_their_arrivals_without_being_shuffled(awkward, awkward_dir, lineup_tasks):
+    stints = player_usage.roster_stints(awkward.lineups, awkward.transactions)
+    above_the_scan = final_plan(stints).split("FileScan")[0]
+    assert above_the_scan.count("Exchange") == 1 and tasks_by_team(above_the_scan) == [lineup_tasks]
+    assert_is_relation(stints, "roster_stints", awkward_dir)
