@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlake import LeagueTables
+from rosterlake import LeagueTables, Warehouse
 from rosterlake.jobs import audit, catalog, league_load, prize_sheets, quarantine, repairs
 from rosterlake.jobs.ledger import LINEUP_LEDGER
 from rosterlake.operators import players
@@ -13,7 +13,7 @@ from rosterlake.operators.fetches import earliest_fetch
 from rosterlake.operators.keys import ENTRY, PLAYER_WEEK, TRANSACTION
 from rosterlake.session import materialize
 from rosterlake.sources import landing
-from rosterlake.sources.schemas import PRIZE_SHEETS
+from rosterlake.sources.schemas import LEAGUE_FEEDS, PRIZE_SHEETS
 from tests.awkward import LEAGUES, START
 from tests.helpers import Crash, CrashingWarehouse, assert_is_relation, bag
 
@@ -54,6 +54,37 @@ def test_leagues_loaded_apart_add_up_to_one_load(awkward_dir, warehouse):
     assert_fully_loaded(warehouse, awkward_dir)
 
 
+def test_a_whole_load_stores_odd_rows_as_a_load_of_each_table_does(
+    spark, awkward, warehouse, tmp_path
+):
+    folder, apart = str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "apart"))
+    for name in LEAGUE_FEEDS:
+        rows = awkward.feeds[name]
+        if "league_id" in rows.columns:
+            repeated = rows.where(F.col("league_id") == LEAGUES[2])
+            rows = rows.union(repeated).union(repeated.withColumn("league_id", F.lit(None)))
+        landing.write_feed(rows, f"{folder}/{name}")
+    league_load.load_leagues(folder, warehouse)
+    league_load.append_tables(LeagueTables.open(spark, folder), apart)
+    assert warehouse.tables() == apart.tables()
+    for name in apart.tables():
+        assert warehouse.read(name).dtypes == apart.read(name).dtypes
+        assert bag(warehouse.read(name)) == bag(apart.read(name))
+
+
+def test_a_load_without_lineups_writes_nothing(awkward, warehouse, tmp_path):
+    for name in LEAGUE_FEEDS.keys() - {"matchups"}:
+        landing.write_feed(awkward.feeds[name], str(tmp_path / name))
+    with pytest.raises(FileNotFoundError):
+        league_load.load_leagues(str(tmp_path), warehouse)
+    assert not warehouse.tables()
+
+
+def test_a_load_of_no_league_stores_empty_tables(awkward_dir, warehouse):
+    league_load.load_leagues(awkward_dir, warehouse, ["unknown"])
+    assert all(warehouse.read(name).isEmpty() for name in [*RELATIONS, LINEUP_LEDGER.table])
+
+
 def test_reload_replaces_only_the_leagues_with_fresh_fetches(awkward, awkward_dir, warehouse):
     matchups, names = awkward.feeds["matchups"], ["results", "matchup"]
     stale = matchups.where(F.col("fetched_at") < START + timedelta(days=32))

@@ -207,6 +207,14 @@ def test_a_reload_sorts_no_lineups_before_their_shuffle(awkward, warehouse, writ
     assert_lineups_go_unsorted_to_their_teams(*written)
 
 
+def test_a_load_reads_lineups_and_members_once_and_no_results(awkward_dir, warehouse, written):
+    league_load.load_leagues(awkward_dir, warehouse)
+    scanned = re.findall(r"FileScan.*?Location: \S+ paths\)\[([^\]]*)", "\n".join(written))
+    for feed in ("matchups", "league_users", "rosters"):
+        assert sum(path.endswith(f"/{feed}.parquet") for path in scanned) == 1
+    assert not any("/results/rows" in path for path in scanned)
+
+
 def test_results_are_built_without_sorting_a_scan(awkward):
     assert_lineups_go_unsorted_to_their_teams(final_plan(awkward.results))
 
