@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.buckets import BUCKET
 from rosterlake.operators.fetches import latest_fetch
+from rosterlake.operators.joins import spread_by_size
 from rosterlake.operators.keys import ENTRY, TEAM, TRANSACTION
-from rosterlake.session import materialized
+from rosterlake.session import cached, materialized
 from rosterlake.sources.warehouse import Mark, Warehouse
 
 
@@ -36,26 +37,30 @@ class FetchLedger:
         A record that is stored already comes with its `stored_season`. The fetches are entered once
         the block has ended well, so a block that is repeated after a failure sees them again.
         """
-        newer = latest_fetch(fetches, self.key)
-        if warehouse.exists(self.table):
-            entered = warehouse.read(self.table, matching=fetches.select(*self.key).distinct())
-            key = F.struct(*self.key)
-            stored = latest_fetch(entered, self.key).select(
-                key.alias("stored_key"),
-                F.col("season").alias("stored_season"),
-                F.col("fetched_at").alias("stored_at"),
-            )
-            is_newer = F.isnull("stored_at") | (F.col("fetched_at") > F.col("stored_at"))
-            # As an equality, the whole key would have the fetches shuffled once more, by all of it.
-            same = [F.col(name) == F.col("stored_key")[name] for name in self.joined_by]
-            same.append(key.between(F.col("stored_key"), F.col("stored_key")))
-            newer = newer.join(stored, same, "left").where(is_newer).drop("stored_key", "stored_at")
-        else:
-            newer = newer.withColumn("stored_season", F.lit(None).cast("int"))
-        with materialized(warehouse.spark, newer) as admitted:
-            yield admitted
-            if not admitted.isEmpty():
-                self.enter(admitted, warehouse, admitted.select(*self.key), mark)
+        # The keys first narrow the ledger's scan and then pick its rows. Once they are kept their
+        # size is known, so a few of them are looked up without shuffling the ledger.
+        with cached(spread_by_size(fetches.select(*self.key).distinct(), *self.key)) as keys:
+            newer = self._newer(fetches, keys, warehouse)
+            with materialized(warehouse.spark, newer) as admitted:
+                yield admitted
+                if not admitted.isEmpty():
+                    self.enter(admitted, warehouse, admitted.select(*self.key), mark)
+
+    def _newer(self, fetches: DataFrame, keys: DataFrame, warehouse: Warehouse) -> DataFrame:
+        newest = latest_fetch(fetches, self.key)
+        if not warehouse.exists(self.table):
+            return newest.withColumn("stored_season", F.lit(None).cast("int"))
+        key = F.struct(*self.key)
+        stored = latest_fetch(warehouse.read(self.table, matching=keys), self.key).select(
+            key.alias("stored_key"),
+            F.col("season").alias("stored_season"),
+            F.col("fetched_at").alias("stored_at"),
+        )
+        is_newer = F.isnull("stored_at") | (F.col("fetched_at") > F.col("stored_at"))
+        # As an equality, the whole key would have the fetches shuffled once more, by all of it.
+        same = [F.col(name) == F.col("stored_key")[name] for name in self.joined_by]
+        same.append(key.between(F.col("stored_key"), F.col("stored_key")))
+        return newest.join(stored, same, "left").where(is_newer).drop("stored_key", "stored_at")
 
     def enter(
         self,

@@ -15,7 +15,7 @@ from rosterlake.session import materialize
 from rosterlake.sources import landing
 from rosterlake.sources.schemas import LEAGUE_FEEDS, PRIZE_SHEETS
 from tests.awkward import LEAGUES, START
-from tests.helpers import Crash, CrashingWarehouse, assert_is_relation, bag
+from tests.helpers import Crash, CrashingWarehouse, assert_is_relation, bag, frame
 
 RELATIONS = {
     "users": "users_table",
@@ -160,6 +160,23 @@ def test_an_older_fetch_does_not_undo_a_load(awkward, warehouse):
     assert versions(warehouse) == before
 
 
+def test_the_ledger_admits_repeated_undated_and_unkeyed_fetches(warehouse):
+    ddl = "season int, league_id string, week int, roster_id int, fetched_at int"
+
+    def admit(*fetches):
+        rows = frame([(2024, league, 1, 1, time) for league, time in fetches], ddl)
+        with LINEUP_LEDGER.admit(rows, warehouse) as admitted:
+            return bag(admitted.select("league_id", "fetched_at"))
+
+    first = [("a", 2), ("b", 2), ("c", None), (None, 2)]
+    assert admit(*first, *first) == bag(first)
+    assert not admit()
+    newer = [("a", 3), ("c", 1), ("d", 1), (None, 1)]
+    assert admit(*newer, ("a", 1), ("b", 2)) == bag(newer)
+    entries = warehouse.read(LINEUP_LEDGER.table).select("league_id", "fetched_at")
+    assert bag(entries) == bag([*newer, ("b", 2), (None, 2)])
+
+
 def test_an_audit_finds_each_kind_of_damage_and_a_reload_mends_it(awkward, warehouse):
     name, league = "free_agent_transactions", F.col("league_id")
     moves = materialize(awkward.moves)

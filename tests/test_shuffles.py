@@ -167,6 +167,22 @@ def test_a_batch_meets_its_owners_and_the_ledger_in_one_shuffle(awkward, warehou
         assert bag(admitted.select(expected.columns)) == bag(expected)
 
 
+def test_the_keys_of_a_batch_are_worked_out_once_and_then_let_go(spark, awkward, warehouse):
+    LINEUP_LEDGER.enter(awkward.fetch_times.where("week = 1"), warehouse)
+    fetches, reads = materialize(awkward.fetch_times), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    kept = set(spark._jsc.getPersistentRDDs())
+    with LINEUP_LEDGER.admit(fetches.mapInArrow(counting, fetches.schema), warehouse):
+        # Once for the keys, and once for the fetches themselves.
+        assert reads.value == 2 * fetches.count()
+    assert set(spark._jsc.getPersistentRDDs()) == kept
+
+
 def test_the_trade_tally_keeps_no_lineups_in_its_state(awkward, awkward_dir, warehouse, stream_of):
     feeds, cadence = map(stream_of, ("matchups", "league_transactions")), Cadence(compact_every=1)
     query = trade_points.maintain_trade_points(*feeds, warehouse, cadence)
