Count a repair's conflicts without shuffling every row again

Symptom: warehouse_dedupe shuffled the whole results table twice, once to remove duplicates and once only to count the conflicts that remain.
Evidence: on 0.06 GB it wrote and read 691 MB of shuffle; 260 MB and 24.0 M rows were for the count, whose tasks were also the largest at 487 MB.
Fix: rows are counted per roster and player with one counter for each week, so a player's season collapses to one row ahead of the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1617 -> 1278 s, shuffle 6.84 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.31 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 504 -> 470 MB; at 6 GB of input CPU 8377 -> 7199 s, shuffle 41.08 -> 25.61 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 7.88 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 504 -> 470 MB; with hot keys, at 1 GB of input CPU 1564 -> 1402 s, shuffle 6.91 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.31 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 504 -> 470 MB.

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.amounts import or_zero
 from rosterlake.jobs.ledger import LINEUP_LEDGER
 from rosterlake.league import LeagueTables
-from rosterlake.operators.keys import LEAGUE_WEEK, PLAYER_WEEK, TEAM
+from rosterlake.operators.keys import LEAGUE_WEEK, PLAYER_WEEK, ROSTER_SPOT, TEAM
 from rosterlake.operators.lineups import pair_opponents, player_results, scores_from_results
 from rosterlake.session import materialize
 from rosterlake.sources.warehouse import Mark, Warehouse
@@ -19,6 +20,7 @@ CHANGE_LOG = "results_changes"
 
 _COMPARED = ("points", "is_starter", "matchup_id")
 _ROWS_PER_TASK = 1_500_000
+_WEEKS_PER_SEASON = 18
 
 
 def result_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -109,11 +111,21 @@ def repair_results(warehouse: Warehouse) -> DataFrame:
     """Remove duplicates from `results`, and count per league the player weeks that still clash."""
     before = warehouse.read("results").groupBy("league_id").agg(F.count("*").alias("rows_before"))
     remove_duplicates(warehouse, "results")
-    after = (
-        _in_portions(warehouse.read("results").select(PLAYER_WEEK), TEAM)
-        .groupBy(PLAYER_WEEK)
-        .count()
+    return before.join(_rows_and_conflicts(warehouse.read("results")), "league_id")
+
+
+def _rows_and_conflicts(repaired: DataFrame) -> DataFrame:
+    """Per league, its number of rows, and of player weeks that have more than one.
+
+    A repair stores each team's rows together. With a counter for each week, a player's season on a
+    roster therefore shrinks to one row ahead of the shuffle. Any other weeks get further rows.
+    """
+    span = F.ceil(F.col("week") / _WEEKS_PER_SEASON)
+    slot = or_zero(F.pmod("week", _WEEKS_PER_SEASON))
+    clashes = [(F.count_if(slot == n) > 1).cast("int") for n in range(_WEEKS_PER_SEASON)]
+    return (
+        repaired.groupBy(*ROSTER_SPOT, span)
+        .agg(F.count("*").alias("rows"), sum(clashes).alias("clashes"))
         .groupBy("league_id")
-        .agg(F.sum("count").alias("rows_after"), F.count_if(F.col("count") > 1).alias("conflicts"))
+        .agg(F.sum("rows").alias("rows_after"), F.sum("clashes").alias("conflicts"))
     )
-    return before.join(after, "league_id")

@@ -215,6 +215,20 @@ def test_repair_removes_repeats_and_counts_conflicts(awkward, warehouse):
     assert warehouse.tables() == ["results"]
 
 
+def test_repair_tells_odd_weeks_apart_and_counts_nulls_as_equal(warehouse):
+    weeks = [None, -(2**31), -18, -1, 0, 1, 17, 18, 19, 36, 2**31 - 1]
+    once = [("once", week, 1, "p", 1) for week in weeks]
+    clashing = [("clashing", week, None, None, points) for week in weeks for points in (None, 1, 2)]
+    rows = [*once, *clashing, (None, 1, 1, "p", 1)]
+    ddl = "league_id string, week int, roster_id int, player_id string, points int"
+    warehouse.append("results", frame(rows * 2, ddl))
+    expected = [("once", 22, 11, 0), ("clashing", 66, 33, 11)]
+    assert bag(repairs.repair_results(warehouse)) == bag(expected)
+    assert bag(warehouse.read("results")) == bag(rows)
+    warehouse.replace("results", frame([], ddl))
+    assert repairs.repair_results(warehouse).isEmpty()
+
+
 @pytest.mark.parametrize(
     "job, feed, name, key",
     [

@@ -14,8 +14,13 @@ from rosterlake.jobs.ledger import LINEUP_LEDGER
 from rosterlake.operators import drafts, joins, player_usage, transactions
 from rosterlake.operators.fetches import earliest_fetch, latest_fetch
 from rosterlake.operators.joins import sieve
-from rosterlake.operators.keys import ENTRY
-from rosterlake.operators.lineups import current_lineups, first_lineups, with_owner
+from rosterlake.operators.keys import ENTRY, PLAYER_WEEK
+from rosterlake.operators.lineups import (
+    current_lineups,
+    explode_player_points,
+    first_lineups,
+    with_owner,
+)
 from rosterlake.operators.packing import pack_players
 from rosterlake.operators.similarity import similar_rosters
 from rosterlake.plans import market, steps, tables
@@ -69,6 +74,18 @@ def test_a_repair_groups_rows_only_in_portions_that_follow_their_number(
     assert f", {tasks}), REPARTITION" in below_the_shuffle and "Aggregate" not in below_the_shuffle
 
 
+def test_conflicts_are_counted_without_shuffling_a_row_per_week(spark, warehouse):
+    results = explode_player_points(season_of_lineups(spark, 20)).select(*PLAYER_WEEK, "points")
+    clashing = results.where("week = 3").withColumn("points", F.lit(None))
+    warehouse.append("results", results.union(clashing))
+    report = repairs.repair_results(warehouse)
+    assert bag(report) == {("L", 20 * 15 * 15, 20 * 15 * 15, 20 * 15): 1}
+    after = report.select("rows_after", "conflicts")
+    above_the_scan = re.split(r"FileScan parquet \[[^\]]*week#", final_plan(after))[0]
+    assert "partial_count" in above_the_scan.rpartition("Exchange")[2]
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*week#\d+,", above_the_scan)
+
+
 def assert_lineups_go_unsorted_to_their_teams(*plans: str) -> None:
     scans = [
         plan[: scan.start()].rpartition("Exchange")[2]
