Order a repair's columns so that its shuffle compresses better

Symptom: the one full shuffle left in warehouse_dedupe took 16 bytes for each stored row.
Evidence: on 0.06 GB it was 429 of 491 MB; in a shuffled row the league id lay between the points and the player id, the two values that change within a line-up.
Fix: the player id goes first through the shuffle, so all that a line-up's rows share is one run; the stored column order stays as it was.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1617 -> 1278 s, shuffle 6.84 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.31 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 504 -> 470 MB; at 6 GB of input CPU 8377 -> 7199 s, shuffle 41.08 -> 25.61 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 7.88 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 504 -> 470 MB; with hot keys, at 1 GB of input CPU 1564 -> 1402 s, shuffle 6.91 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.31 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 504 -> 470 MB.

@@ -93,7 +93,10 @@ def remove_duplicates(warehouse: Warehouse, name: str) -> None:
     """
     rows = warehouse.read(name)
     key = TEAM if set(PLAYER_WEEK) <= set(rows.columns) else rows.columns
-    warehouse.rewrite(name, _in_portions(rows, key).distinct())
+    # A shuffled row ends with its texts, in column order. If the player's comes first, it lies next
+    # to the points, and all that a line-up's rows share is one run, which compresses better.
+    player_first = rows.select(sorted(rows.columns, key=lambda column: column != "player_id"))
+    warehouse.rewrite(name, _in_portions(player_first, key).distinct().select(rows.columns))
 
 
 def _in_portions(stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -74,6 +74,15 @@ def test_a_repair_groups_rows_only_in_portions_that_follow_their_number(
     assert f", {tasks}), REPARTITION" in below_the_shuffle and "Aggregate" not in below_the_shuffle
 
 
+def test_a_repair_shuffles_the_player_first_and_keeps_the_column_order(awkward, warehouse, written):
+    warehouse.append("results", awkward.results, ["season"])
+    before = warehouse.read("results")
+    repairs.remove_duplicates(warehouse, "results")
+    assert re.search(r"Project \[player_id#\d+, league_id#", written[-1].split("Exchange")[1])
+    assert warehouse.read("results").columns == before.columns
+    assert bag(warehouse.read("results")) == bag(before)
+
+
 def test_conflicts_are_counted_without_shuffling_a_row_per_week(spark, warehouse):
     results = explode_player_points(season_of_lineups(spark, 20)).select(*PLAYER_WEEK, "points")
     clashing = results.where("week = 3").withColumn("points", F.lit(None))
