@@ -34,8 +34,8 @@ class FetchLedger:
     ) -> Iterator[DataFrame]:
         """Provide each record's newest fetch, unless the stored one is as new.
 
-        A record that is stored already comes with its `stored_season`. The fetches are entered once
-        the block has ended well, so a block that is repeated after a failure sees them again.
+        A record that `is_stored` already comes with its `stored_season`. The fetches are entered
+        once the block has ended well, so a block that is repeated after a failure sees them again.
         """
         # The keys first narrow the ledger's scan and then pick its rows. Once they are kept their
         # size is known, so a few of them are looked up without shuffling the ledger.
@@ -44,12 +44,15 @@ class FetchLedger:
             with materialized(warehouse.spark, newer) as admitted:
                 yield admitted
                 if not admitted.isEmpty():
-                    self.enter(admitted, warehouse, admitted.select(*self.key), mark)
+                    # Every later lookup reads the replaced keys, so new records aren't among them.
+                    replaced = admitted.where("is_stored").select(*self.key)
+                    self.enter(admitted, warehouse, replaced, mark)
 
     def _newer(self, fetches: DataFrame, keys: DataFrame, warehouse: Warehouse) -> DataFrame:
         newest = latest_fetch(fetches, self.key)
         if not warehouse.exists(self.table):
-            return newest.withColumn("stored_season", F.lit(None).cast("int"))
+            no_season = F.lit(None).cast("int")
+            return newest.withColumns({"stored_season": no_season, "is_stored": F.lit(False)})
         key = F.struct(*self.key)
         stored = latest_fetch(warehouse.read(self.table, matching=keys), self.key).select(
             key.alias("stored_key"),
@@ -60,7 +63,12 @@ class FetchLedger:
         # As an equality, the whole key would have the fetches shuffled once more, by all of it.
         same = [F.col(name) == F.col("stored_key")[name] for name in self.joined_by]
         same.append(key.between(F.col("stored_key"), F.col("stored_key")))
-        return newest.join(stored, same, "left").where(is_newer).drop("stored_key", "stored_at")
+        return (
+            newest.join(stored, same, "left")
+            .where(is_newer)
+            .withColumn("is_stored", F.isnotnull("stored_key"))
+            .drop("stored_key", "stored_at")
+        )
 
     def enter(
         self,

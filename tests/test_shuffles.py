@@ -209,6 +209,18 @@ def test_the_keys_of_a_batch_are_worked_out_once_and_then_let_go(spark, awkward,
     assert set(spark._jsc.getPersistentRDDs()) == kept
 
 
+def test_the_ledger_lists_only_stored_records_as_replaced(spark, awkward, warehouse):
+    fetches = materialize(awkward.fetch_times)
+    stored = fetches.where("week = 1")
+    LINEUP_LEDGER.enter(stored.withColumn("fetched_at", F.timestamp_seconds(F.lit(0))), warehouse)
+    with LINEUP_LEDGER.admit(fetches, warehouse):
+        pass
+    replaced = spark.read.parquet(f"{warehouse.root}/{LINEUP_LEDGER.table}/keys")
+    assert bag(replaced.select(ENTRY)) == bag(stored.select(ENTRY))
+    entries = warehouse.read(LINEUP_LEDGER.table)
+    assert bag(entries) == bag(fetches.select(entries.columns))
+
+
 def test_the_trade_tally_keeps_no_lineups_in_its_state(awkward, awkward_dir, warehouse, stream_of):
     feeds, cadence = map(stream_of, ("matchups", "league_transactions")), Cadence(compact_every=1)
     query = trade_points.maintain_trade_points(*feeds, warehouse, cadence)
