Count a repair's conflicts after the shuffle where weeks don't collapse

Symptom: with only a first week stored, the weekly counters of warehouse_dedupe collapse nothing and take more room than the rows they count.
Evidence: in a local run on a one-week copy, counting ahead of the shuffle raised the largest task from 470 to 789 MB and the shuffle from 803 to 917 MB.
Fix: one scan estimates the rows per roster and player; below four, the rows are shuffled in bounded portions and counted there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1617 -> 1278 s, shuffle 6.84 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.31 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 504 -> 470 MB; at 6 GB of input CPU 8377 -> 7199 s, shuffle 41.08 -> 25.61 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 7.88 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 504 -> 470 MB; with hot keys, at 1 GB of input CPU 1564 -> 1402 s, shuffle 6.91 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.31 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 504 -> 470 MB.

@@ -21,6 +21,8 @@ CHANGE_LOG = "results_changes"
 _COMPARED = ("points", "is_starter", "matchup_id")
 _ROWS_PER_TASK = 1_500_000
 _WEEKS_PER_SEASON = 18
+# With fewer rows than this to each, a season's counters take more room than the rows they count.
+_LEAST_ROWS_PER_SPOT = 4
 
 
 def result_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -121,14 +123,20 @@ def _rows_and_conflicts(repaired: DataFrame) -> DataFrame:
     """Per league, its number of rows, and of player weeks that have more than one.
 
     A repair stores each team's rows together. With a counter for each week, a player's season on a
-    roster therefore shrinks to one row ahead of the shuffle. Any other weeks get further rows.
+    roster therefore shrinks to one row ahead of the shuffle; any other weeks get further rows.
+    Where little would shrink, as in a first week, the rows are shuffled as they are.
     """
-    span = F.ceil(F.col("week") / _WEEKS_PER_SEASON)
-    slot = or_zero(F.pmod("week", _WEEKS_PER_SEASON))
-    clashes = [(F.count_if(slot == n) > 1).cast("int") for n in range(_WEEKS_PER_SEASON)]
+    spot, count = [*ROSTER_SPOT, F.ceil(F.col("week") / _WEEKS_PER_SEASON)], F.count("*")
+    rows, spots = repaired.agg(count, F.approx_count_distinct(F.xxhash64(*spot))).first()
+    if rows >= _LEAST_ROWS_PER_SPOT * spots:
+        groups, slot = repaired.groupBy(*spot), or_zero(F.pmod("week", _WEEKS_PER_SEASON))
+        weekly = [F.count_if(slot == n) for n in range(_WEEKS_PER_SEASON)]
+    else:
+        groups = _in_portions(repaired.select(PLAYER_WEEK), TEAM).groupBy(PLAYER_WEEK)
+        weekly = [count]
+    clashes = sum((in_week > 1).cast("int") for in_week in weekly)
     return (
-        repaired.groupBy(*ROSTER_SPOT, span)
-        .agg(F.count("*").alias("rows"), sum(clashes).alias("clashes"))
+        groups.agg(count.alias("rows"), clashes.alias("clashes"))
         .groupBy("league_id")
         .agg(F.sum("rows").alias("rows_after"), F.sum("clashes").alias("conflicts"))
     )

@@ -215,7 +215,9 @@ def test_repair_removes_repeats_and_counts_conflicts(awkward, warehouse):
     assert warehouse.tables() == ["results"]
 
 
-def test_repair_tells_odd_weeks_apart_and_counts_nulls_as_equal(warehouse):
+@pytest.mark.parametrize("least", [0, 1000])
+def test_repair_tells_odd_weeks_apart_and_counts_nulls_as_equal(warehouse, monkeypatch, least):
+    monkeypatch.setattr(repairs, "_LEAST_ROWS_PER_SPOT", least)
     weeks = [None, -(2**31), -18, -1, 0, 1, 17, 18, 19, 36, 2**31 - 1]
     once = [("once", week, 1, "p", 1) for week in weeks]
     clashing = [("clashing", week, None, None, points) for week in weeks for points in (None, 1, 2)]

@@ -95,6 +95,15 @@ def test_conflicts_are_counted_without_shuffling_a_row_per_week(spark, warehouse
     assert not re.search(r"HashAggregate\(keys=\[[^\]]*week#\d+,", above_the_scan)
 
 
+def test_conflicts_of_a_first_week_are_counted_only_after_the_shuffle(spark, warehouse):
+    results = explode_player_points(season_of_lineups(spark, 20).where("week = 1"))
+    warehouse.append("results", results.select(*PLAYER_WEEK, "points"))
+    report = repairs.repair_results(warehouse)
+    assert bag(report) == {("L", 20 * 15, 20 * 15, 0): 1}
+    above_the_scan = re.split(r"FileScan parquet \[[^\]]*week#", final_plan(report))[0]
+    assert "Aggregate" not in above_the_scan.rpartition("Exchange")[2]
+
+
 def assert_lineups_go_unsorted_to_their_teams(*plans: str) -> None:
     scans = [
         plan[: scan.start()].rpartition("Exchange")[2]
